@@ -13,7 +13,7 @@ def fingerprint(payload: Column | str) -> Column:
 
 def as_hex(digest: Column | str) -> Column:
     """A digest as lower-case hex, the form in which reports show it."""
-    return F.translate(F.hex(digest), "ABCDEF", "abcdef")
+    return F.lower(F.hex(digest))
 
 
 def utf8_bytes(payload: Column | str) -> Column:

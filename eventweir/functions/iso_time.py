@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,16})?)?"
-_ZONE = r"Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00)"
+_HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_SECONDS = r":[0-5]\d(?:\.\d{1,16})?"
+_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))"
 
-_DATE_LENGTH = len("yyyy-MM-dd")
-_AFTER_MINUTES = len("yyyy-MM-ddTHH:mm") + 1
+# What each part that is left out stands for.
+_OMITTED_PARTS = {r"^.{10}$": "T00:00", r"^.{16}(?!:)": ":00", r"^.{16}[\d:.]+$": "Z"}
 
 # What producers write: UTC, always with six fraction digits.
 WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -22,16 +23,12 @@ def parse_iso_time(text: Column, allow_space: bool = False) -> Column:
     A time without a zone is UTC. With `allow_space`, one space may stand for the `T`.
 
     Spark's cast accepts many other forms, so a pattern guards it. It also reads a missing zone as the
-    session's and refuses a zone that follows the minutes, so both are spelled out first.
+    session's and refuses a zone that follows the minutes, so short forms are completed first.
     """
     separator = "[T ]" if allow_space else "T"
-    well_formed = text.rlike(rf"^{_DATE}(?:{separator}{_CLOCK}(?:{_ZONE})?)?\z")
-    date_only = F.octet_length(text) == _DATE_LENGTH
-    has_zone = text.endswith("Z") | F.substring(text, -len("+HH:mm"), 1).isin("+", "-")
-    with_seconds = F.when(F.substring(text, _AFTER_MINUTES, 1) == ":", text).otherwise(
-        F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0)
-    )
-    spelled_out = F.when(date_only, F.concat(text, F.lit("T00:00:00Z"))).otherwise(
-        F.concat(with_seconds, F.when(has_zone, "").otherwise("Z"))
-    )
-    return F.when(well_formed, spelled_out.try_cast("timestamp_ltz"))
+    complete = text.rlike(rf"^{_DATE}{separator}{_HOURS_MINUTES}{_SECONDS}{_ZONE}\z")
+    well_formed = text.rlike(rf"^{_DATE}(?:{separator}{_HOURS_MINUTES}(?:{_SECONDS})?{_ZONE}?)?\z")
+    completed = text
+    for before, part in _OMITTED_PARTS.items():
+        completed = F.regexp_replace(completed, before, f"$0{part}")
+    return F.coalesce(F.when(complete, text), F.when(well_formed, completed)).try_cast("timestamp_ltz")

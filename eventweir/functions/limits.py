@@ -12,16 +12,26 @@ EARLIEST_TIME = "1753-01-01T00:00:00Z"
 LATEST_TIME = "9999-12-31T23:59:59.997Z"
 
 
-def limit_violation(topic: Topic) -> Column:
-    """The first limit that a row of the topic's columns breaks, as `(reason, bad_column)`, or null."""
-    in_range = f"BETWEEN TIMESTAMP '{EARLIEST_TIME}' AND TIMESTAMP '{LATEST_TIME}'"
-    checks = [
+def broken_limit(topic: Topic) -> Column:
+    """The reason for the first limit that a row of the topic's columns breaks, or null."""
+    return _first({condition: reason for reason, _, condition in _limits(topic)})
+
+
+def offending_column(topic: Topic) -> Column:
+    """The name of the column that breaks that limit, or null."""
+    return _first({condition: column for _, column, condition in _limits(topic)})
+
+
+def _limits(topic: Topic) -> list[tuple[str, str, str]]:
+    """Each limit's reason, column, and the SQL condition under which it is broken."""
+    in_range = f"`{topic.time}` >= TIMESTAMP '{EARLIEST_TIME}' AND `{topic.time}` <= TIMESTAMP '{LATEST_TIME}'"
+    return [
         *[("missing_field", column, f"`{column}` IS NULL") for column in topic.columns],
         *[("too_long", f.column, f"length(`{f.column}`) > {f.max_length}") for f in topic.text_fields],
-        ("out_of_range", topic.time, f"`{topic.time}` NOT {in_range}"),
+        ("out_of_range", topic.time, f"NOT ({in_range})"),
     ]
-    cases = " ".join(
-        f"WHEN {broken} THEN named_struct('reason', '{reason}', 'bad_column', '{column}')"
-        for reason, column, broken in checks
-    )
+
+
+def _first(labels: dict[str, str]) -> Column:
+    cases = " ".join(f"WHEN {condition} THEN '{label}'" for condition, label in labels.items())
     return F.expr(f"CASE {cases} END")

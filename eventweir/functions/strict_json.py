@@ -13,68 +13,66 @@ The parser's own limits apply: 1,000 levels of nesting and 50,000 characters in
 
 from __future__ import annotations
 
+import re
 import secrets
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NULL_TOKEN = "null"
+
 _MARK = "="
 _SEAL = secrets.token_hex(8)
 _UNLIMITED = 2**31 - 1
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_LITERAL = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(_UNLIMITED)}
-_WHITE_SPACE = " \t\r\n"
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
-_TYPE_BY_FIRST_CHARACTER = {
-    _MARK: "string",
-    "n": "null",
-    "t": "boolean",
-    "f": "boolean",
-    "[": "array",
-    "{": "object",
-}
-
-
-def parse(text: Column) -> Column:
-    """Run the parser. Keep the result in a column of its own, and pass that column to `members`."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":0}}]'))
-    # A parse error costs an exception, so text that cannot be an object is not even tried.
-    in_braces = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(in_braces, F.from_json(sealed, "array<map<string,string>>", _STRICT))
+_TYPE_BY_FIRST_CHARACTER = {_MARK: "string", "n": "null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
+# Printable ASCII without the quote and the backslash. Java matches a list of characters faster than ranges.
+_PLAIN_CHARACTERS = "".join(chr(code) for code in range(0x20, 0x7F) if chr(code) not in '"\\')
+_PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*"'
+
 
+@dataclass(frozen=True)
+class JsonObject:
+    """The top level of a parsed object, as a map from name tokens to value tokens that may repeat names."""
 
-def members(parsed: Column) -> Column:
-    """A map from name tokens to value tokens, repeats included; null unless the text is one object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_SEAL].isNotNull(), F.get(parsed, 0))
+    members: Column
 
+    def token(self, name: Column, ignore_case: bool = False) -> Column:
+        """The token of the last member called `name`, or null if there is none. Only ASCII case is ignored."""
+        names, name = F.map_keys(self.members), F.concat(F.lit(_MARK), name)
+        if ignore_case:
+            names, name = F.transform(names, _ascii_lower), _ascii_lower(name)
+        return self._last(names, name)
 
-def last_token(members: Column, name: str, ignore_case: bool = False) -> Column:
-    """The token of the last member called `name`, or null if there is none. Only ASCII case is ignored."""
-    names = F.map_keys(members)
-    if ignore_case:
-        names = F.transform(names, lambda key: F.translate(key, string.ascii_uppercase, string.ascii_lowercase))
-        name = name.lower()
-    return _last_token(members, names, F.lit(_MARK + name))
+    def types(self) -> Column:
+        """An array of `(name, type)` with each name once, typed by its last value."""
+        names = F.map_keys(self.members)
+        return F.transform(
+            F.array_distinct(names),
+            lambda name: F.struct(token_text(name).alias("name"), token_type(self._last(names, name)).alias("type")),
+        )
 
+    def _last(self, names: Column, name: Column) -> Column:
+        from_end = F.array_position(F.reverse(names), name).cast("int")
+        value = F.element_at(F.map_values(self.members), -from_end)
+        return F.when(F.array_contains(names, name), F.coalesce(value, F.lit(NULL_TOKEN)))
 
-def member_types(members: Column) -> Column:
-    """An array of `(name, type)` with each name once, typed by its last value."""
-    names = F.map_keys(members)
-    return F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            token_text(name).alias("name"), token_type(_last_token(members, names, name)).alias("type")
-        ),
-    )
 
+def read_object(text: Column, read: Callable[[JsonObject], Column]) -> Column:
+    """Parse `text` once and apply `read` to it. The result is null unless it is exactly one JSON object."""
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":0}}]'))
+
+    def if_whole(values: Column) -> Column:
+        return F.when(F.get(values, 1)[_SEAL].isNotNull(), read(JsonObject(values[0])))
 
-def _last_token(members: Column, names: Column, name: Column) -> Column:
-    from_end = F.array_position(F.reverse(names), name).cast("int")
-    return F.when(from_end > 0, F.coalesce(F.element_at(F.map_values(members), -from_end), F.lit("null")))
+    # A parse error costs an exception, so text that cannot be an object is not even tried.
+    return F.when(text.contains("}"), let(F.from_json(sealed, "array<map<string,string>>", _STRICT), if_whole))
 
 
 def token_text(token: Column) -> Column:
@@ -83,27 +81,33 @@ def token_text(token: Column) -> Column:
 
 
 def token_type(token: Column) -> Column:
-    """One of string, number, boolean, null, array and object; null for an absent token."""
+    """One of string, number, boolean, null, array and object."""
     types = F.create_map(*[F.lit(word) for pair in _TYPE_BY_FIRST_CHARACTER.items() for word in pair])
-    return F.when(token.isNotNull(), F.coalesce(types[F.substring(token, 1, 1)], F.lit("number")))
+    return F.coalesce(types[F.substring(token, 1, 1)], F.lit("number"))
 
 
-def is_plain(text: Column, names: Sequence[str], other_than: Sequence[str] = ()) -> Column:
-    """Whether `text` is an object that `plain_value` can read without a parser.
+def is_plain(text: Column, names: Sequence[str], extras_except: Sequence[str] | None = None) -> Column:
+    """Whether `text` is in the form that producers write, which needs no parser.
 
-    That is the form that producers write: the strings `names` in order, without white space or escapes.
-    Further strings and integers may follow, unless they repeat a name or have one of `other_than`.
+    That form is an object of the ASCII strings `names` in order, without white space or escapes. If
+    `extras_except` is given, strings and integers with names outside both lists may follow.
     """
-    declared = ",".join(f'"{name}":{_PLAIN_STRING}' for name in names)
-    reserved = "|".join([*names, *other_than])
-    further = rf',(?!"(?:{reserved})"){_PLAIN_STRING}:(?:{_PLAIN_STRING}|0|[1-9]\d*)'
-    return text.rlike(rf"^\{{{declared}(?:{further})*+\}}\z")
+    members = ",".join(f'"{name}":{_PLAIN_STRING}' for name in names)
+    if extras_except is not None:
+        reserved = "|".join([*names, *extras_except])
+        members += rf'(?:,(?!"(?:{reserved})"){_PLAIN_STRING}:(?:{_PLAIN_STRING}|0|[1-9]\d*))*+'
+    return text.rlike(rf"^\{{{members}\}}\z")
+
+
+def read_plain(text: Column, names: Sequence[str], read: Callable[[list[Column]], Column]) -> Column:
+    """Apply `read` to the values of `names` in a text that `is_plain`. Each member spans four quotes."""
+    return let(F.split(text, '"'), lambda pieces: read([pieces[4 * index + 3] for index in range(len(names))]))
 
 
-def plain_pieces(text: Column) -> Column:
-    return F.split(text, '"')
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once per row, however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def plain_value(pieces: Column, position: Column) -> Column:
-    """The value of a plain object's member at `position`, from 0. Each member spans four quotes."""
-    return F.get(pieces, position * 4 + 3)
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

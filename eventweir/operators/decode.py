@@ -18,7 +18,7 @@ Names match exactly, the last of a repeated name counts, and undeclared names ar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from eventweir.functions import strict_json
 from eventweir.functions.fingerprint import fingerprint
 from eventweir.functions.iso_time import parse_iso_time
-from eventweir.functions.limits import limit_violation
-from eventweir.topics import SESSION_TOPICS, Field, TimeField, Topic
+from eventweir.functions.limits import broken_limit
+from eventweir.functions.strict_json import NULL_TOKEN
+from eventweir.topics import SESSION_TOPICS, TimeField, Topic, fields_by_column
 
 
 def decode(
@@ -70,75 +71,63 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def _decoder(
     topics: tuple[Topic, ...], tolerant: bool, optional: tuple[tuple[str, str], ...]
 ) -> tuple[list[dict[str, Column]], Column]:
-    """The working columns, in steps that build on each other, and the generator of the final ones.
-
-    Each costly result has a column of its own, so it is computed once per row. Most payloads are in the
-    plain form that producers write and are only split at their quotes; the rest go through the parser.
-    """
-    payload, pieces, members = F.col("payload"), F.col("_pieces"), F.col("_members")
-    fields = _fields_by_column(topics)
-
-    def per_topic(expression: Callable[[Topic], Column | int], among: Sequence[Topic] = topics) -> Column:
-        cases = F
-        for topic in among:
-            cases = cases.when(F.col("topic") == topic.name, expression(topic))
-        return cases
+    """The working columns, in steps that build on each other, and the generator of the final ones."""
+    fields, sent = fields_by_column(topics), F.col("_sent")
+    values = {column: sent[column] for column in (*fields, *dict(optional))}
+    reasons = [sent["reason"]]
+    for column, field in fields.items():
+        if isinstance(field, TimeField):
+            values[column] = parse_iso_time(sent[column], allow_space=tolerant)
+            reasons.append(F.when(sent[column].isNotNull() & F.isnull(column), "bad_timestamp"))
+    reasons.append(_per_topic({topic: broken_limit(topic) for topic in topics}))
 
-    def per_field(column: str, expression: Callable[[int, Field], Column | int]) -> Column:
-        def of_topic(topic: Topic) -> Column | int:
-            position = topic.columns.index(column)
-            return expression(position, topic.fields[position])
+    steps = [{"_sent": _read_fields(topics, tolerant, dict(optional))}, values, {"reason": F.coalesce(*reasons)}]
+    accepted = [F.when(F.isnull("reason"), F.col(column)).alias(column) for column in values]
+    # Catalyst would push a filter on these columns through the steps, repeating the parse for every
+    # mention of it. Filters on the output of a generator stay where they are.
+    return steps, F.inline(F.array(F.struct("reason", *accepted)))
 
-        return per_topic(of_topic, [topic for topic in topics if column in topic.columns])
 
-    def is_plain(topic: Topic) -> Column:
-        return strict_json.is_plain(payload, [f.name for f in topic.fields], [name for _, name in optional])
+def _read_fields(topics: Sequence[Topic], tolerant: bool, optional: Mapping[str, str]) -> Column:
+    """A struct of each column's text as it was sent, and a `reason` if the payload cannot be read that far.
 
-    def token(column: str) -> Column:
-        found = per_field(column, lambda _, field: strict_json.last_token(members, field.name, tolerant))
-        return F.when(members.isNotNull(), found)
+    Most payloads are in the plain form that producers write and are only split at their quotes. The rest
+    go through the parser.
+    """
+    payload, fields = F.col("payload"), fields_by_column(topics)
+    nothing = F.lit(None).cast("string")
+
+    def result(reason: Column, texts: Mapping[str, Column]) -> Column:
+        return F.struct(reason.alias("reason"), *[texts.get(c, nothing).alias(c) for c in (*fields, *optional)])
+
+    def from_plain(topic: Topic) -> Column:
+        names = [field.name for field in topic.fields]
+        texts = strict_json.read_plain(payload, names, lambda values: result(nothing, dict(zip(topic.columns, values))))
+        return F.when(strict_json.is_plain(payload, names, extras_except=list(optional.values())), texts)
+
+    def from_object(parsed: strict_json.JsonObject) -> Column:
+        tokens = [parsed.token(_field_name(topics, column), tolerant).alias(column) for column in fields]
+        tokens += [parsed.token(F.lit(name)).alias(column) for column, name in optional.items()]
+        return strict_json.let(F.struct(*tokens), from_tokens)
+
+    def from_tokens(tokens: Column) -> Column:
+        texts = {column: strict_json.token_text(tokens[column]) for column in (*fields, *optional)}
+        wrong_type = F.lit(False)
+        for column, field in fields.items():
+            is_set = tokens[column].isNotNull() if isinstance(field, TimeField) else tokens[column] != NULL_TOKEN
+            wrong_type |= is_set & texts[column].isNull()
+        return result(F.when(wrong_type, "wrong_type"), texts)
 
-    def text(column: str) -> Column:
-        plain = strict_json.plain_value(pieces, per_field(column, lambda position, _: position))
-        return F.coalesce(plain, strict_json.token_text(F.col(f"_token_{column}")))
+    known = F.col("topic").isin([topic.name for topic in topics])
+    unread = F.when(~known, "unknown_topic").when(payload != "", "malformed_json").otherwise("empty_payload")
+    plain = [] if tolerant else [_per_topic({topic: from_plain(topic) for topic in topics})]
+    return F.coalesce(*plain, F.when(known, strict_json.read_object(payload, from_object)), result(unread, {}))
 
-    def typed(column: str) -> Column:
-        value = F.col(f"_text_{column}")
-        return parse_iso_time(value, allow_space=tolerant) if isinstance(fields[column], TimeField) else value
 
-    plain = F.lit(False) if tolerant else per_topic(is_plain)
-    known = F.col("topic").isin([topic.name for topic in topics])
-    reason = (
-        F.when(~known, "unknown_topic")
-        .when(payload.isNull() | (payload == ""), "empty_payload")
-        .when(pieces.isNull() & members.isNull(), "malformed_json")
-    )
-    for column, field in fields.items():
-        allowed = ["string"] if isinstance(field, TimeField) else ["string", "null"]
-        reason = reason.when(~strict_json.token_type(F.col(f"_token_{column}")).isin(allowed), "wrong_type")
-    for column, field in fields.items():
-        if isinstance(field, TimeField):
-            reason = reason.when(F.col(f"_text_{column}").isNotNull() & F.isnull(column), "bad_timestamp")
-
-    steps = [
-        {"_pieces": F.when(plain, strict_json.plain_pieces(payload))},
-        {"_parsed": F.when(pieces.isNull() & known, strict_json.parse(payload))},
-        {"_members": strict_json.members(F.col("_parsed"))},
-        {f"_token_{column}": token(column) for column in fields},
-        {f"_text_{column}": text(column) for column in fields},
-        {column: typed(column) for column in fields}
-        | {column: strict_json.token_text(strict_json.last_token(members, name)) for column, name in optional},
-        {"reason": reason.otherwise(per_topic(lambda topic: limit_violation(topic)["reason"]))},
-    ]
-    values = [F.when(F.isnull("reason"), F.col(column)).alias(column) for column in (*fields, *dict(optional))]
-    # Catalyst would push a filter on these columns through the steps, repeating the parse for every
-    # mention of it. Filters on the output of a generator stay where they are.
-    return steps, F.inline(F.array(F.struct("reason", *values)))
+def _field_name(topics: Sequence[Topic], column: str) -> Column:
+    """The name of the field that fills `column` in a row's topic; null if the topic has no such column."""
+    return _per_topic({topic: F.lit(f.name) for topic in topics for f in topic.fields if f.column == column})
 
 
-def _fields_by_column(topics: Sequence[Topic]) -> dict[str, Field]:
-    fields: dict[str, Field] = {}
-    for field in (field for topic in topics for field in topic.fields):
-        if fields.setdefault(field.column, field).sql_type != field.sql_type:
-            raise ValueError(f"column {field.column!r} is text in one topic and a time in another")
-    return fields
+def _per_topic(values: Mapping[Topic, Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("topic") == topic.name, value) for topic, value in values.items()])

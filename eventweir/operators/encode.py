@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.iso_time import WIRE_FORMAT
-from eventweir.functions.limits import limit_violation
+from eventweir.functions.limits import broken_limit, offending_column
 from eventweir.topics import Topic
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": WIRE_FORMAT, "timeZone": "UTC"}
@@ -29,5 +29,4 @@ def encode(events: DataFrame, topic: Topic, *carried: str) -> DataFrame:
 
 def check_limits(events: DataFrame, topic: Topic) -> DataFrame:
     """Add the `reason` why an event would not fit the state table, and the `bad_column`; else nulls."""
-    violation = limit_violation(topic)
-    return events.withColumns({"reason": violation["reason"], "bad_column": violation["bad_column"]})
+    return events.withColumns({"reason": broken_limit(topic), "bad_column": offending_column(topic)})

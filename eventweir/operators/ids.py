@@ -43,8 +43,17 @@ def greatest_id(table: DataFrame, id_column: str) -> int:
     return max(table.agg(F.max(id_column)).first()[0] or 0, 0)
 
 
+def lane_of(key: Sequence[str], shift: str = "0") -> str:
+    """SQL for the lane of a key, or for the lane that lies `shift` further on."""
+    return f"pmod(pmod(xxhash64({', '.join(key)}), {ID_LANES}) + {shift}, {ID_LANES}) + 1"
+
+
+def slot_in(lane: str, turn: str) -> str:
+    """SQL for how far above the last id a lane's id number `turn`, from 1, lies."""
+    return f"({turn} - 1L) * {ID_LANES} + {lane}"
+
+
 def _slot(key: Sequence[str], *within: str) -> Column:
-    columns = ", ".join(f"`{column}`" for column in key)
-    lane = F.expr(f"pmod(xxhash64({columns}), {ID_LANES}) + 1")
-    turn = F.row_number().over(Window.partitionBy(*within, lane).orderBy(*key))
-    return (turn.cast("bigint") - 1) * ID_LANES + lane
+    lane = lane_of(key)
+    turn = f"row_number() OVER (PARTITION BY {', '.join([*within, lane])} ORDER BY {', '.join(key)})"
+    return F.expr(slot_in(lane, turn))

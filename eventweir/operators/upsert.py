@@ -7,7 +7,7 @@ The result is that of applying the events one by one in arrival order:
   asks for that. An equal or earlier time does nothing.
 * The id, the other attributes and `insert_date` never change, and nothing is deleted.
 
-It is computed as one aggregation and a join, so a key's events are combined before any shuffle, and
+A key's events are combined before any shuffle, so a stuck session costs no more than its share, and
 neither redeliveries nor batch boundaries affect the values.
 """
 
@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.clock import round_to_tick
-from eventweir.operators.ids import with_ids
-from eventweir.operators.joins import skew_join
+from eventweir.operators.ids import lane_of, slot_in
 from eventweir.operators.records import ARRIVAL
 from eventweir.topics import Topic
 
+# A key that is stored in this many rows is spread over _CROWD_LANES lanes. One row in _CROWD_SAMPLE is counted.
+CROWDED_ROWS = 25_000
+_CROWD_LANES = 1_024
+_CROWD_SAMPLE = 100
+
 
 def match_key(topic: Topic) -> Column:
     """The value by which rows and events of the topic are matched, named `match_key`."""
@@ -73,38 +77,66 @@ def collapse(
     )
 
 
-def merge(stored: DataFrame, incoming: DataFrame, topic: Topic, last_id: int) -> DataFrame:
+def merge(
+    stored: DataFrame, incoming: DataFrame, topic: Topic, last_id: int, crowded: Sequence[str] | None = None
+) -> DataFrame:
     """The state table after a batch, with each row's `outcome`: inserted, advanced or unchanged.
 
     Stored rows that share a key all stay, and each is compared on its own.
 
+    Both sides are sorted together into the lanes of `operators.ids`, each incoming row just ahead of the
+    stored rows of its key. That one shuffle both matches the rows and numbers the new ones.
+
     Args:
         stored: The state table, or just the part of it whose keys the batch may hold.
-        incoming: The result of `collapse`. It is read twice.
+        incoming: The result of `collapse`.
         topic: The event type.
         last_id: New rows are numbered above it.
+        crowded: The table's `crowded_keys`, if they are known already.
     """
-    time = f"`{topic.time}`"
-    columns = stored.columns
-    extra = [column for column in incoming.columns if column not in (*columns, "match_key", "newest_stamp")]
-    stored = stored.select("*", match_key(topic))
-
-    newest = incoming.selectExpr("match_key", f"{time} AS _time", "newest_stamp", *extra)
-    newer = f"_time > {time}"
-    replaced = {
-        topic.time: f"greatest(_time, {time})",
-        "update_date": f"if({topic.stamp_updates} AND {newer}, newest_stamp, update_date)",
-    }
-    existing = skew_join(stored, newest, ["match_key"], "left").selectExpr(
-        *[f"{replaced.get(column, f'`{column}`')} AS `{column}`" for column in (*columns, *extra)],
-        f"if({newer}, 'advanced', 'unchanged') AS outcome",
+    time, id_column = f"`{topic.time}`", topic.id_column
+    extra = [column for column in incoming.columns if column not in (*stored.columns, "match_key", "newest_stamp")]
+    is_crowded = F.col("match_key").isin(list(crowded_keys(stored, topic) if crowded is None else crowded))
+    spread = F.when(is_crowded, _CROWD_LANES).otherwise(1).alias("_spread")
+
+    # The stored rows of a crowded key are dealt over many lanes, and its incoming row goes to all of them.
+    old = stored.select("*", match_key(topic), spread).selectExpr("*", f"pmod(hash({id_column}), _spread) AS _salt")
+    new = incoming.select("*", spread).selectExpr("*", "explode(sequence(0, _spread - 1)) AS _salt")
+    rows = old.unionByName(new, allowMissingColumns=True).selectExpr(
+        "*", f"{lane_of(['match_key'], '_salt')} AS _lane", f"{id_column} IS NOT NULL AS _stored"
     )
 
-    unknown = incoming.join(stored.select("match_key").distinct(), "match_key", "left_anti")
-    inserted = with_ids(unknown, topic.id_column, ["match_key"], last_id).selectExpr(
-        *[f"`{column}`" for column in (*columns, *extra)], "'inserted' AS outcome"
-    )
-    return existing.unionByName(inserted)
+    in_lane = "PARTITION BY _lane ORDER BY match_key, _stored"
+    so_far = f"OVER ({in_lane} ROWS UNBOUNDED PRECEDING)"
+    offer = f"struct({', '.join(['match_key', time, 'newest_stamp', *extra])})"
+    matched = rows.selectExpr(
+        "*",
+        f"last(if(_stored, NULL, {offer}), true) {so_far} AS _offer",
+        f"NOT _stored AND _spread = 1 AND NOT lead(match_key) OVER ({in_lane}) <=> match_key AS _new",
+    ).where("_stored OR _new")
+
+    same_key = "_offer.match_key = match_key"
+    newer = f"{same_key} AND _offer.{time} > {time}"
+    values = {
+        id_column: f"coalesce({id_column}, {slot_in('_lane', f'count_if(_new) {so_far}')} + {last_id})",
+        topic.time: f"if({newer}, _offer.{time}, {time})",
+        "update_date": f"if({topic.stamp_updates} AND {newer}, _offer.newest_stamp, update_date)",
+        **{column: f"if({same_key}, _offer.{column}, NULL)" for column in extra},
+        "outcome": f"CASE WHEN _new THEN 'inserted' WHEN {newer} THEN 'advanced' ELSE 'unchanged' END",
+    }
+    columns = {column: f"`{column}`" for column in stored.columns} | values
+    return matched.selectExpr(*[f"{value} AS `{column}`" for column, value in columns.items()])
+
+
+def crowded_keys(stored: DataFrame, topic: Topic) -> list[str]:
+    """The match keys, found in a sample, that are stored so often that one task should not get all their rows.
+
+    The merge never stores a key again, so the answer holds for as long as only it writes the table. It
+    affects nothing but the speed.
+    """
+    sample = stored.where(f"pmod(xxhash64({topic.id_column}), {_CROWD_SAMPLE}) = 0")
+    counts = sample.groupBy(match_key(topic)).count().where(f"count * {_CROWD_SAMPLE} >= {CROWDED_ROWS}")
+    return [row.match_key for row in counts.orderBy(F.desc("count")).limit(_CROWD_LANES).collect()]
 
 
 def rows_matching(stored: DataFrame, few_events: DataFrame, topic: Topic) -> DataFrame:

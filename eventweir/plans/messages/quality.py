@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions import strict_json
@@ -28,24 +28,30 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every record whose payload is one strict JSON object counts, valid or not and on any topic.
     """
-    objects = (
-        fingerprinted(Inputs(spark, data_dir).log_to_decode())
-        .withColumn("parsed", strict_json.parse(F.col("payload")))
-        .withColumn("members", strict_json.members(F.col("parsed")))
-        .withColumn("shape", strict_json.member_types(F.col("members")))
-    )
+    objects = fingerprinted(Inputs(spark, data_dir).log_to_decode()).withColumn("shape", _shape(F.col("payload")))
     # Few shapes cover nearly all records, so they are counted before they are taken apart.
     shapes = distinct_records(objects, "shape").groupBy("topic", "shape")
     declared = [f"('{topic.name}', '{field.name}')" for topic in SESSION_TOPICS for field in topic.fields]
     return (
         shapes.agg(F.expr("count(*) AS records"), F.expr("min(broker_ts) AS first"), F.expr("max(broker_ts) AS last"))
-        .selectExpr("topic", "records", "first", "last", "inline(shape) AS (field_name, json_type)")
+        .selectExpr("topic", "records", "first", "last", "inline_outer(shape) AS (field_name, json_type)")
+        .where("field_name IS NOT NULL")
         .groupBy("topic", "field_name", "json_type")
         .agg(F.expr("sum(records) AS records"), F.expr("min(first) AS first_seen"), F.expr("max(last) AS last_seen"))
         .selectExpr("*", f"(topic, field_name) IN ({', '.join(declared)}) AS declared")
     )
 
 
+def _shape(payload: Column) -> Column:
+    """An object's `(name, type)` pairs. Payloads with just the declared strings are known without parsing."""
+    known = []
+    for topic in SESSION_TOPICS:
+        names = [field.name for field in topic.fields]
+        pairs = ", ".join(f"named_struct('name', '{name}', 'type', 'string')" for name in names)
+        known.append(F.when(strict_json.is_plain(payload, names), F.expr(f"array({pairs})")))
+    return F.coalesce(*known, strict_json.read_object(payload, strict_json.JsonObject.types))
+
+
 def resent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the valid payloads that a topic holds at several positions. A redelivered row is not a copy."""
     return with_hex_hash(

@@ -29,7 +29,7 @@ def batch_by_size_or_time(spark: SparkSession, data_dir: str, policy: FlushPolic
 def batch_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the log week by week into a table of decoded messages, and return the metrics of each flush."""
     store = TableStore(spark, output_folder(spark, output))
-    by_week = Replay(Inputs(spark, data_dir).log(), F.unix_date(monday_of(utc_day("broker_ts"))))
+    by_week = Replay(Inputs(spark, data_dir).log_to_decode(), F.unix_date(monday_of(utc_day("broker_ts"))))
     consume_replay(by_week, DecodedLogSink(store))
     metrics = ("received", "valid", "rejected", "first_offset", "last_offset", "elapsed_ms")
     return store.read(FLUSHES).select(monday_of(utc_day("first_ts")).alias("batch_week"), *PARTITION, *metrics)

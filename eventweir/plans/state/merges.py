@@ -71,9 +71,7 @@ def backfill_added_field(spark: SparkSession, data_dir: str, output: str | None
 
 def _merge_into_copy(inputs: Inputs, incoming: DataFrame, topic: Topic, output: str | None, extra: str) -> DataFrame:
     stored = inputs.state(topic)
-    with cached(incoming):
-        merged = merge(stored, incoming, topic, greatest_id(stored, topic.id_column))
-        return _write_state(merged, topic, output, extra)
+    return _write_state(merge(stored, incoming, topic, greatest_id(stored, topic.id_column)), topic, output, extra)
 
 
 def _write_state(rows: DataFrame, topic: Topic, output: str | None, *extra: str) -> DataFrame:

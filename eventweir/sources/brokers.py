@@ -44,7 +44,7 @@ class KafkaBroker:
         reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_rows(reader.options(**self.source_options(topics, policy)).load())
 
-    def trigger_millis(self, policy: FlushPolicy) -> int:
+    def poll_millis(self, policy: FlushPolicy) -> int:
         """The source itself waits for a full batch, so the query polls it without pause."""
         return 0
 
@@ -103,7 +103,7 @@ class FolderBroker:
         rows = reader.schema(self.SCHEMA).parquet(self.root)
         return subscribed(rows, topics).select("topic", "partition_no", "log_offset", "broker_ts", "payload")
 
-    def trigger_millis(self, policy: FlushPolicy) -> int:
+    def poll_millis(self, policy: FlushPolicy) -> int:
         """A folder cannot signal that a batch is full, so the query looks at it once per timeout."""
         return policy.timeout_millis
 

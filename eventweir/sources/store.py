@@ -34,6 +34,8 @@ from eventweir.threads import run_together
 
 # How many segments of one level `compact` merges into a segment of the next.
 MERGE_FACTOR = 16
+# An adopted table may be huge, so it starts at a level that merging batches never reaches.
+_ADOPTED_LEVEL = 32
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -117,7 +119,7 @@ class TableStore:
 
             def adopt_table(table: Table) -> None:
                 segment = self._files.absolute(paths[table])
-                transaction.added[table.name][segment] = 0
+                transaction.added[table.name][segment] = _ADOPTED_LEVEL
                 if table.id_column:
                     rows = self._read_segments(table, [segment])
                     transaction.last_ids[table.name] = greatest_id(rows, table.id_column)

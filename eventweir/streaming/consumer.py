@@ -18,7 +18,7 @@ from eventweir.settings import FlushPolicy, Subscription
 from eventweir.sources.brokers import Broker
 from eventweir.sources.store import BatchId
 from eventweir.streaming.batch import Batch, cached_batch
-from eventweir.streaming.queries import start_batches
+from eventweir.streaming.queries import UNTIL_CAUGHT_UP, Trigger, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -69,18 +69,21 @@ class Sink(ABC):
         """Record the next offset of each partition in a batch that has been applied."""
 
 
-def start_consumer(messages: DataFrame, sink: Sink, checkpoint: str, trigger_millis: int = 0) -> StreamingQuery:
+def start_consumer(messages: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Flush a stream of log rows to the sink, resuming from the checkpoint if there is one.
 
     There is no watermark: the state is in the sink's tables, so no event is ever too late.
     """
-    return start_batches(messages, sink.flush, checkpoint, trigger_millis)
+    return start_batches(messages, sink.flush, checkpoint, trigger)
 
 
-def consume(spark: SparkSession, broker: Broker, sink: Sink, checkpoint: str, policy: FlushPolicy) -> StreamingQuery:
+def consume(
+    spark: SparkSession, broker: Broker, sink: Sink, checkpoint: str, policy: FlushPolicy, until_caught_up: bool = False
+) -> StreamingQuery:
     """Subscribe to the sink's topics on a broker, and flush by the policy's size or timeout.
 
     To let topics fail and progress independently, call this once per topic, each with its own checkpoint.
     """
     messages = broker.stream(spark, sink.subscription.topics, policy)
-    return start_consumer(messages, sink, checkpoint, broker.trigger_millis(policy))
+    polling = {"processingTime": f"{broker.poll_millis(policy)} milliseconds"}
+    return start_consumer(messages, sink, checkpoint, UNTIL_CAUGHT_UP if until_caught_up else polling)

@@ -11,6 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from eventweir.sources.store import BatchId, TableStore, Transaction
 from eventweir.sources.tables import Table
 
+# When batches start, as the arguments of `DataStreamWriter.trigger`.
+Trigger = Mapping[str, str | bool]
+WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
+UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+
 # In update mode, a batch without data could only evict state, which the next batch does anyway.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -28,7 +33,7 @@ def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, BatchId], None],
     checkpoint: str,
-    trigger_millis: int = 0,
+    trigger: Trigger | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch: its new rows, or those that an aggregation changed.
@@ -41,7 +46,7 @@ def start_batches(
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    writer = stream.writeStream.outputMode("update").trigger(processingTime=f"{trigger_millis} milliseconds")
+    writer = stream.writeStream.outputMode("update").trigger(**(trigger or WITHOUT_PAUSE))
     with _defaults(spark, {**_NO_EMPTY_BATCHES, **(settings or {})}):
         return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
 

@@ -6,6 +6,7 @@ and the table definitions are derived from it, so a new event type is one more i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -95,6 +96,15 @@ class Topic:
         return f"{self.table}_id"
 
 
+def fields_by_column(topics: Iterable[Topic]) -> dict[str, Field]:
+    """One field for each column that any of the topics has. Topics that share a column share its type."""
+    fields: dict[str, Field] = {}
+    for field in (field for topic in topics for field in topic.fields):
+        if fields.setdefault(field.column, field).sql_type != field.sql_type:
+            raise ValueError(f"column {field.column!r} is text in one topic and a time in another")
+    return fields
+
+
 EMAIL = TextField("Email", "email", max_length=100)
 TIME = TimeField("Time", "event_time")
 SESSION_ID = TextField("SessionId", "session_id", max_length=50)
