@@ -24,7 +24,7 @@ def absent(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     The other columns of `rows` must follow from the key. Copies are combined before the shuffle, and
     the join reuses that shuffle, so a payload crosses the network once.
     """
-    return rows.dropDuplicates(list(key)).join(table.select(*key), list(key), "left_anti")
+    return rows.dropDuplicates(list(key)).join(table.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:

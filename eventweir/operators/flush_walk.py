@@ -47,7 +47,7 @@ class FlushWalk:
         return (row, anchor) if at is None else (int(gates[EXIT_ROW, at]), int(gates[EXIT_ANCHOR, at]))
 
     def batches(self, times: np.ndarray, start: int, row: int, anchor: int, is_last: bool) -> dict[str, np.ndarray]:
-        """The batches that are followed by one of the chunk's own rows, or by the end of the partition."""
+        """The batches that one of the chunk's own rows fills or follows, or that the partition ends with."""
         candidates = self._candidates(times, start)
         flushes = [(row, anchor)]
         while (at := self._next_flush(candidates, *flushes[-1])) is not None:
@@ -58,8 +58,11 @@ class FlushWalk:
         rows, times = rows[rows > row], times[rows > row]
         flush_before = np.searchsorted(flush_rows, rows) - 1
         deadlines = times + self.timeout - (times - anchors[flush_before]) % self.timeout
-        ends = np.flatnonzero(np.append((np.diff(flush_before) != 0) | (np.diff(deadlines) != 0), is_last))
+        last_is_closed = is_last or flush_rows[-1] == rows[-1]
+        ends = np.flatnonzero(np.append((np.diff(flush_before) != 0) | (np.diff(deadlines) != 0), last_is_closed))
         counts = np.diff(ends, prepend=-1)
+        unlisted = rows[ends] >= start - 1
+        ends, counts = ends[unlisted], counts[unlisted]
         return {
             "first_row": rows[ends - counts + 1],
             "row_count": counts,

@@ -139,13 +139,12 @@ def crowded_keys(stored: DataFrame, topic: Topic) -> list[str]:
     return [row.match_key for row in counts.orderBy(F.desc("count")).limit(_CROWD_LANES).collect()]
 
 
-def rows_matching(stored: DataFrame, few_events: DataFrame, topic: Topic) -> DataFrame:
-    """The stored rows that a small batch can touch, found without shuffling the table.
+def matches_any(few_events: DataFrame, topic: Topic) -> Column:
+    """A filter that picks the stored rows that a small batch can touch, without shuffling the table.
 
     The batch's keys are broadcast, so the caller must have counted its rows.
     """
-    keys = F.broadcast(few_events.select(match_key(topic)))
-    return stored.select("*", match_key(topic)).join(keys, "match_key", "left_semi").drop("match_key")
+    return match_key(topic).isin(F.broadcast(few_events.select(match_key(topic))))
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ needs, and moves one batch at a time into a folder that the stream watches.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -85,7 +86,8 @@ def equal_batches(rows: DataFrame, order: Column, batches: int = DEFAULT_BATCHES
 
 def policy_batches(rows: DataFrame, micros: Column, policy: FlushPolicy) -> Column:
     """Batch numbers that rise with the clock `micros`; a batch ends at the policy's size or timeout."""
-    shares = F.from_json(F.lit(str([step / _POLICY_STEPS for step in range(_POLICY_STEPS)])), "array<double>")
+    middles = [(step + 0.5) / _POLICY_STEPS for step in range(_POLICY_STEPS)]
+    shares = F.from_json(F.lit(json.dumps(middles)), "array<double>")
     count, marks = rows.agg(F.count("*"), F.percentile_approx(micros, shares)).first()
     cuts, opened = [], 0
     for step, mark in enumerate(marks or []):
