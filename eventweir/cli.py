@@ -71,8 +71,8 @@ def _backfill(options: argparse.Namespace) -> None:
     subscription = Subscription(_topics(options), options.group)
     inputs = Inputs(build_session(), options.data)
     seed = {} if options.from_empty else inputs.stored_paths(*subscription.topics)
-    settings = BackfillSettings(inputs.path("topic_log"), inputs.path("offset_commits"), options.store, seed, subscription)
-    backfill(inputs.spark, settings).show()
+    log, commits = inputs.path("topic_log"), inputs.path("offset_commits")
+    backfill(inputs.spark, BackfillSettings(log, commits, options.store, seed, subscription)).show()
 
 
 def _publish(options: argparse.Namespace) -> None:

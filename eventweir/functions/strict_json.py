@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventweir.functions.binding import let
+
 NULL_TOKEN = "null"
 
 _MARK = "="
@@ -104,10 +106,5 @@ def read_plain(text: Column, names: Sequence[str], read: Callable[[list[Column]]
     return let(F.split(text, '"'), lambda pieces: read([pieces[4 * index + 3] for index in range(len(names))]))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import strict_json
+from eventweir.functions.binding import let
 from eventweir.functions.fingerprint import fingerprint
 from eventweir.functions.iso_time import parse_iso_time
 from eventweir.functions.limits import broken_limit
@@ -108,7 +109,7 @@ def _read_fields(topics: Sequence[Topic], tolerant: bool, optional: Mapping[str,
     def from_object(parsed: strict_json.JsonObject) -> Column:
         tokens = [parsed.token(_field_name(topics, column), tolerant).alias(column) for column in fields]
         tokens += [parsed.token(F.lit(name)).alias(column) for column, name in optional.items()]
-        return strict_json.let(F.struct(*tokens), from_tokens)
+        return let(F.struct(*tokens), from_tokens)
 
     def from_tokens(tokens: Column) -> Column:
         texts = {column: strict_json.token_text(tokens[column]) for column in (*fields, *optional)}

@@ -30,6 +30,7 @@ CHUNK_ROWS = 10_000
 
 _CHUNK = (*PARTITION, "start")
 _CHUNK_SCHEMA = "topic string, partition_no bigint, start bigint"
+_INTEGERS = pa.list_(pa.int64())
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -80,7 +81,7 @@ def _summaries(chunks: DataFrame, walk: flush_walk.FlushWalk) -> DataFrame:
     def summarize(batches: Batches) -> Batches:
         for batch in batches:
             pairs = zip(batch["times"], batch["start"].to_pylist())
-            gates = pa.array([walk.gates(times.values.to_numpy(), start) for times, start in pairs], pa.list_(pa.int64()))
+            gates = pa.array([walk.gates(times.values.to_numpy(), start) for times, start in pairs], _INTEGERS)
             yield batch.select([*_CHUNK, "origin"]).append_column("gates", gates)
 
     return chunks.mapInArrow(summarize, f"{_CHUNK_SCHEMA}, origin bigint, gates array<bigint>")
@@ -97,7 +98,7 @@ def _beginnings(summaries: DataFrame, walk: flush_walk.FlushWalk) -> DataFrame:
                     last_flush = (-1, origin)
                 beginnings.append(last_flush)
                 last_flush = walk.cross(gates.values.to_numpy(), *last_flush)
-            yield batch.select(list(_CHUNK)).append_column("last_flush", pa.array(beginnings, pa.list_(pa.int64())))
+            yield batch.select(list(_CHUNK)).append_column("last_flush", pa.array(beginnings, _INTEGERS))
 
     in_order = summaries.repartition(*PARTITION).sortWithinPartitions(*_CHUNK)
     return in_order.mapInArrow(chain, f"{_CHUNK_SCHEMA}, last_flush array<bigint>")

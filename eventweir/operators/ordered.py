@@ -21,12 +21,13 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Groups are cut into ranges of about RANGE_ROWS rows, or of more if there would be over MAX_RANGES.
+from eventweir.functions.binding import let
+
+# A range is a part of one task's fair share of the rows, but has at least RANGE_ROWS.
 RANGE_ROWS = 25_000
 MAX_RANGES = 16_384
-_SAMPLES_PER_RANGE = 10
-
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+_RANGES_PER_TASK = 3
+_SAMPLES_PER_RANGE = 16
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,14 @@ class Running:
             window += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"{self.aggregate}({value}) OVER ({window})"
 
+    def combine(self, own: str, others: str) -> str:
+        """Join the result within a row's range and that over the totals of ranges. Either may be null."""
+        if self.part == "overall":
+            return f"coalesce({others}, {own})"
+        if self.aggregate == "sum":
+            return f"coalesce({own}, 0) + coalesce({others}, 0)"
+        return f"{'least' if self.aggregate == 'min' else 'greatest'}({own}, {others})"
+
 
 def before(aggregate: str, value: str) -> Running:
     """The aggregate over the rows that come before the current one."""
@@ -72,40 +81,31 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs:
     Args:
         rows: Read several times, so they should be materialized.
         keys: The grouping columns. With none, all rows form one group.
-        order: Integer or timestamp columns without nulls. Rows that tie stay in one range and come in
-            any order, so the columns should nearly identify a row.
+        order: Integer, boolean or timestamp columns without nulls. Rows that tie stay in one range and
+            come in any order, so the columns should nearly identify a row.
         outputs: The new columns.
     """
-    columns = rows.columns
     position = _position(rows, keys, order)
     cuts = _find_cuts(rows, position)
-    ranged = rows.withColumns({"_group": position[0], "_range": _range_number(position, cuts)})
-    group, group_range = ("_group", *keys), ("_group", *keys, "_range")
-
-    own = {name: running.over(running.value, group_range, order) for name, running in outputs.items()}
-    scanned = ranged.selectExpr("*", *[f"{window} AS _own_{name}" for name, window in own.items()])
-    if not cuts:
-        results = {name: _COMBINE[r.aggregate].format(f"_own_{name}", "NULL") for name, r in outputs.items()}
-        return scanned.selectExpr(*columns, *[f"{result} AS {name}" for name, result in results.items()])
-
-    # One row per range of a cut group: at most twice as many as there are cuts.
-    carried = (
-        ranged.where("_range > 0")
-        .groupBy(*group_range)
-        .agg(*[F.expr(f"{r.aggregate}({r.value}) AS _total_{name}") for name, r in outputs.items()])
-        .selectExpr(
-            *group_range,
-            *[f"{r.over(f'_total_{name}', group, ['_range'])} AS _carried_{name}" for name, r in outputs.items()],
-        )
+    is_cut = F.col("_group").isin(sorted({cut[0] for cut in cuts}))
+    range_number = F.when(is_cut, _cuts_passed(position, cuts)).otherwise(0) if cuts else F.lit(0)
+    ranged = rows.withColumn("_group", position[0]).withColumn("_range", range_number)
+    group, group_range = ["_group", *keys], ["_group", *keys, "_range"]
+
+    scanned = ranged.selectExpr(
+        "*", *[f"{out.over(out.value, group_range, order)} AS _own_{name}" for name, out in outputs.items()]
     )
-    results = {
-        name: f"coalesce(_carried_{name}, _own_{name})"
-        if running.part == "overall"
-        else _COMBINE[running.aggregate].format(f"_own_{name}", f"_carried_{name}")
-        for name, running in outputs.items()
-    }
-    joined = scanned.join(F.broadcast(carried), list(group_range), "left")
-    return joined.selectExpr(*columns, *[f"{result} AS {name}" for name, result in results.items()])
+    if cuts:
+        # One row per range of a cut group: at most twice as many as there are cuts.
+        totals = [F.expr(f"{out.aggregate}({out.value}) AS {name}") for name, out in outputs.items()]
+        others = [f"{out.over(name, group, ['_range'])} AS _others_{name}" for name, out in outputs.items()]
+        carried = ranged.where(is_cut).groupBy(group_range).agg(*totals).selectExpr(*group_range, *others)
+        scanned = scanned.join(F.broadcast(carried), group_range, "left")
+    results = [
+        f"{out.combine(f'_own_{name}', f'_others_{name}' if cuts else 'NULL')} AS {name}"
+        for name, out in outputs.items()
+    ]
+    return scanned.selectExpr(*rows.columns, *results)
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -127,24 +127,26 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Col
 
 def _find_cuts(rows: DataFrame, position: Column) -> list[list[int]]:
     """The sorted positions at which a new range starts within a group. The sample's size is bounded."""
-    count = rows.count()
+    count, settings = rows.count(), rows.sparkSession.conf
     if count <= RANGE_ROWS:
         return []
-    fraction = min(_SAMPLES_PER_RANGE / max(RANGE_ROWS, count / MAX_RANGES), 1.0)
+    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    ranges = min(_RANGES_PER_TASK * int(tasks or settings.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    fraction = min(_SAMPLES_PER_RANGE / max(RANGE_ROWS, count / ranges), 1.0)
     sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(position).collect())
     groups = (list(positions) for _, positions in groupby(sample, key=itemgetter(0)))
     return [cut for positions in groups for cut in positions[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
 
 
-def _range_number(position: Column, cuts: list[list[int]]) -> Column:
-    """0 in a group without cuts; otherwise a positive number that rises at each cut, by binary search."""
-    if not cuts:
-        return F.lit(0)
+def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:
+    """How many cuts lie at or before a position. The binary search keeps the plan short for any number."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(table, passed + step) <= position, passed + step).otherwise(passed)
+    def search(position: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.try_element_at(table, passed + step) <= position, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    is_cut = position[0].isin(sorted({cut[0] for cut in cuts}))
-    return F.when(is_cut, F.aggregate(steps, F.lit(0), advance) + 1).otherwise(0)
+    return let(position, search)

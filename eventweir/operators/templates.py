@@ -22,26 +22,32 @@ RARE_SHARE = 0.1
 # Two messages are merged only if they have this many other words in common.
 SHARED_WORDS = 3
 
-_OBVIOUS_PARAMETER = r"""(?U)"[^"]*"|(?<!\w)'[^']*'(?!\w)|\b[^\W\d]*+\d\w*+(?:[-.:]\w++)*+"""
+_QUOTED = r""""[^"]*"|'(?<!\w')[^']*'(?!\w)"""
+_WORD_WITH_DIGIT = r"(?<!\w)[A-Za-z_]*+\d\w*+(?:[-.:]\w++)*+"
 _TOKEN = r"(?U) ?(?:<\*>|\w+|\S)"
 _WORD = r"(?U)\w"
 
 
-def with_templates(messages: DataFrame, text: str) -> DataFrame:
-    """Add the `template` of the column `text` to each row. `messages` is read twice."""
-    masked = F.regexp_replace(F.regexp_replace(text, _OBVIOUS_PARAMETER, PARAMETER), r"(?U)\s+", " ")
-    messages = messages.withColumn("_shape", F.trim(masked)).withColumn("_shape_id", F.sha1("_shape"))
-    tokens = materialize(
-        messages.groupBy("_shape_id", "_shape")
-        .count()
-        .select("_shape_id", "count", F.regexp_extract_all("_shape", F.lit(_TOKEN), 0).alias("tokens"))
+def shape_of(text: Column | str) -> Column:
+    """The text with its obvious parameters masked and its white space made uniform."""
+    masked = F.regexp_replace(F.regexp_replace(text, _QUOTED, PARAMETER), _WORD_WITH_DIGIT, PARAMETER)
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+
+
+def with_templates(shapes: DataFrame, weight: str) -> DataFrame:
+    """Add the `template` to materialized rows that have a `shape` and stand for `weight` messages each."""
+    shapes = shapes.withColumn("_shape_id", F.sha1("shape"))
+    tokens = (
+        shapes.groupBy("_shape_id", "shape")
+        .agg(F.sum(weight).alias("count"))
+        .select("_shape_id", "count", F.regexp_extract_all("shape", F.lit(_TOKEN), 0).alias("tokens"))
         .selectExpr("_shape_id", "count", "size(tokens) AS length", "posexplode(tokens) AS (place, token)")
     )
     tokens = _merge_near_twins(materialize(_mask_rare_words(tokens)))
     templates = tokens.groupBy("_shape_id").agg(
         F.expr("array_join(sort_array(collect_list(struct(place, token))).token, '') AS template")
     )
-    return skew_join(messages, templates, ["_shape_id"], "left").fillna({"template": ""}).drop("_shape", "_shape_id")
+    return shapes.join(templates, "_shape_id", "left").fillna({"template": ""}).drop("_shape_id")
 
 
 def _mask_rare_words(tokens: DataFrame) -> DataFrame:

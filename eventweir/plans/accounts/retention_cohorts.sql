@@ -1,4 +1,5 @@
-WITH weeks AS (SELECT DISTINCT email, date_trunc('week', login_time AT TIME ZONE 'UTC')::DATE AS week FROM stored_sessions),
+WITH weeks AS (SELECT DISTINCT email, date_trunc('week', login_time AT TIME ZONE 'UTC')::DATE AS week
+    FROM stored_sessions),
 cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
     FROM (SELECT email, min(week) AS cohort_week FROM weeks GROUP BY email)

@@ -102,14 +102,12 @@ def _previous_sessions(sessions: DataFrame) -> DataFrame:
     login takes the best offer so far, if that is recent enough.
     """
     events = (
-        sessions.selectExpr("session_id", "email", "unix_micros(login_time) AS login", "unix_micros(logout_time) AS logout")
+        sessions.selectExpr("*", "unix_micros(login_time) AS login", "unix_micros(logout_time) AS logout")
         .selectExpr("*", "stack(2, greatest(login + 1, logout), false, login, true) AS (instant, is_login)")
         .where("is_login OR logout IS NOT NULL")
         .selectExpr("session_id", "email", "logout", "instant", "is_login", "xxhash64(session_id) AS tie")
     )
     best = before("min", "if(is_login, NULL, struct(-logout, session_id, logout))")
-    return (
-        scan(materialize(events), ["email"], ["instant", "is_login", "tie"], offer=best)
-        .where("is_login")
-        .selectExpr("session_id", f"if(instant - offer.logout <= {RELOGIN_WITHIN}, offer.session_id, NULL) AS previous_session")
-    )
+    logins = scan(materialize(events), ["email"], ["instant", "is_login", "tie"], offer=best).where("is_login")
+    is_recent = f"instant - offer.logout <= {RELOGIN_WITHIN}"
+    return logins.selectExpr("session_id", f"if({is_recent}, offer.session_id, NULL) AS previous_session")

@@ -59,7 +59,8 @@ fields AS NOT MATERIALIZED (
 time_parts AS NOT MATERIALIZED (
     SELECT *, regexp_extract(
         if(origin = 'error', replace(time_text, ' ', 'T'), time_text),
-        '^(\d{4}-\d\d-\d\d)(?:T([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,16}))?)?(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:T([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,16}))?)?'
+            || '(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
         ['day', 'hours', 'minutes', 'seconds', 'fraction', 'sign', 'zone_hours', 'zone_minutes']
     ) AS t
     FROM fields
@@ -89,7 +90,8 @@ judged AS NOT MATERIALIZED (
     FROM timed
 ),
 decoded AS NOT MATERIALIZED (
-    SELECT origin, topic, partition_no, log_offset, sha1, broker_ts, insert_date, error_id, payload, names, types, reason,
+    SELECT origin, topic, partition_no, log_offset, sha1, broker_ts, insert_date, error_id, payload, names, types,
+        reason,
         if(reason IS NULL, email_text, NULL) AS email,
         make_timestamptz(if(reason IS NULL, micros, NULL)) AS event_time,
         if(reason IS NULL, session_text, NULL) AS session_id
@@ -113,13 +115,15 @@ log_sessions AS (
 ),
 stored_sessions AS (
     SELECT *, epoch_us(logout_time) - epoch_us(login_time) AS duration
-    FROM (SELECT session_id, arg_min(email, login_id) AS email, max(event_time) AS login_time FROM stored_logins GROUP BY 1)
+    FROM (SELECT session_id, arg_min(email, login_id) AS email, max(event_time) AS login_time
+        FROM stored_logins GROUP BY 1)
     LEFT JOIN (SELECT session_id, max(event_time) AS logout_time FROM stored_logouts GROUP BY 1) USING (session_id)
 ),
 committed AS (
     SELECT consumer_group, topic, partition_no, next_offset AS committed_offset
     FROM offset_commits
-    QUALIFY row_number() OVER (PARTITION BY consumer_group, topic, partition_no ORDER BY commit_ts DESC, next_offset DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY consumer_group, topic, partition_no ORDER BY commit_ts DESC,
+        next_offset DESC) = 1
 ),
 ingest_committed AS (SELECT * EXCLUDE (consumer_group) FROM committed WHERE consumer_group = 'ingest'),
 checked_outboxes AS (
@@ -134,7 +138,8 @@ checked_outboxes AS (
     FROM outboxes
 ),
 encoded_outboxes AS (
-    SELECT topic, message_no, '{' || if(topic = 'LogIn', concat_ws(',', e, t, s), concat_ws(',', s, t)) || '}' AS payload
+    SELECT topic, message_no, '{' || if(topic = 'LogIn', concat_ws(',', e, t, s),
+        concat_ws(',', s, t)) || '}' AS payload
     FROM (
         SELECT topic, message_no,
             '"Email":' || coalesce(to_json(email)::VARCHAR, 'null') AS e,

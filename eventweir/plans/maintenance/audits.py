@@ -12,6 +12,7 @@ from eventweir.operators.records import (
     IDENTITY,
     PARTITION,
     POSITION,
+    by_topic,
     distinct_records,
     fingerprinted,
     subscribed,
@@ -78,14 +79,13 @@ def _holders(**tables: DataFrame) -> DataFrame:
 def verify_stored_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the archived and dead-lettered payloads that no longer match the hash taken on receipt."""
     inputs = Inputs(spark, data_dir)
-    archives = [
-        inputs.archive(topic).selectExpr("*", f"'{topic.name}' AS topic", f"'{archive_table(topic).name}' AS source_table")
-        for topic in SESSION_TOPICS
-    ]
+    tables = {archive_table(topic).name: by_topic({topic: inputs.archive(topic)}) for topic in SESSION_TOPICS}
+    tables["stored_errors"] = inputs.errors()
+    hashes = (as_hex("payload_sha1").alias("stored_sha1"), F.sha1("payload").alias("actual_sha1"))
     return (
-        union_all([*archives, inputs.errors().selectExpr("*", "'stored_errors' AS source_table")])
+        union_all(rows.withColumn("source_table", F.lit(name)) for name, rows in tables.items())
         .where(fingerprint("payload") != F.col("payload_sha1"))
-        .select("source_table", *POSITION, as_hex("payload_sha1").alias("stored_sha1"), F.sha1("payload").alias("actual_sha1"))
+        .select("source_table", *POSITION, *hashes)
     )
 
 

@@ -61,7 +61,9 @@ def repair_repeated_sessions(spark: SparkSession, data_dir: str, output: str | N
         tables[f"{topic.table}_id_map"] = id_map.where("dropped_id != kept_id")
     written = write_tables(tables, output_folder(spark, output))
     both = by_topic({t: written[t.table].withColumnRenamed(t.id_column, "kept_id") for t in SESSION_TOPICS})
-    return both.select("topic", "session_id", "kept_id", "email", "event_time", "insert_date", "update_date", "rows_merged")
+    return both.select(
+        "topic", "session_id", "kept_id", "email", "event_time", "insert_date", "update_date", "rows_merged"
+    )
 
 
 def redrive_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,7 +82,8 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str, output: str | None
         transaction.clear(ERRORS)
         transaction.write_all(changes)
     values = [f"if(outcome = 'recovered', {column}, NULL) AS {column}" for column in LOGIN.columns]
-    return letters.selectExpr("error_id", "topic", "outcome", "if(outcome = 'still_bad', reason, NULL) AS reason", *values)
+    reason = "if(outcome = 'still_bad', reason, NULL) AS reason"
+    return letters.selectExpr("error_id", "topic", "outcome", reason, *values)
 
 
 def _retry(transaction: Transaction) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators.decode import decode
-from eventweir.operators.records import IDENTITY
-from eventweir.operators.templates import with_templates
+from eventweir.operators.templates import shape_of, with_templates
 from eventweir.sources.tables import Inputs
+from eventweir.workspace import materialize
 
 
 def mine_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,22 +17,23 @@ def mine_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `template`, in which `<*>` stands for a part that varies: its `dead_letters`, their `share`
     of all, and the `example` with the smallest id. `cause` is the most common verdict when the payloads are
     decoded again, with its `cause_share`. It is `transient` where the payload is fine, and `retryable`
-    counts the distinct records of which that is true.
+    counts those letters.
     """
     errors = Inputs(spark, data_dir).errors()
+    shapes = materialize(
+        decode(errors)
+        .groupBy(shape_of("error_text").alias("shape"), F.expr("coalesce(reason, 'transient') AS cause"))
+        .agg(F.expr("count(*) AS letters"), F.expr("min(struct(error_id, error_text)) AS first"))
+    )
     causes = (
-        with_templates(decode(errors).drop("payload"), "error_text")
-        .groupBy("template", F.expr("coalesce(reason, 'transient') AS cause"))
-        .agg(
-            F.expr("count(*) AS letters"),
-            F.count_distinct(*IDENTITY).alias("records"),
-            F.expr("min(struct(error_id, error_text)) AS first"),
-        )
+        with_templates(shapes, weight="letters")
+        .groupBy("template", "cause")
+        .agg(F.expr("sum(letters) AS letters"), F.expr("min(first) AS first"))
     )
     templates = causes.groupBy("template").agg(
         F.expr("sum(letters) AS dead_letters"),
         F.expr("min(struct(-letters, cause, letters)) AS usual"),
-        F.expr("sum(if(cause = 'transient', records, 0)) AS retryable"),
+        F.expr("sum(if(cause = 'transient', letters, 0)) AS retryable"),
         F.expr("min(first) AS first"),
     )
     return templates.selectExpr(

@@ -24,10 +24,11 @@ PRIOR_SESSIONS = 5
 def cluster_account_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each account by its share of logins in each part of the day, and learn four clusters of profiles.
 
-    The search starts from grouping the accounts by their busiest part, and runs on the distinct profiles.
+    The search starts from grouping the accounts by their busiest part. Every account weighs the same.
     """
     shares = [F.expr(f"count_if(hour div 6 = {index}) / count(*) AS {part}") for index, part in enumerate(DAY_PARTS)]
-    accounts = materialize(_session_hours(Inputs(spark, data_dir)).groupBy("email").agg(F.expr("count(*) AS sessions"), *shares))
+    sessions = _session_hours(Inputs(spark, data_dir))
+    accounts = materialize(sessions.groupBy("email").agg(F.expr("count(*) AS sessions"), *shares))
     profile = F.array(*DAY_PARTS)
     busiest = (F.array_position(profile, F.array_max(profile)) - 1).cast("int")
     return accounts.withColumn("cluster_no", refine_clusters(accounts, DAY_PARTS, "1", busiest, k=len(DAY_PARTS)))

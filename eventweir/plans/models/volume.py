@@ -32,8 +32,9 @@ def forecast_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     # These windows see one row per topic and hour, however large the log is.
     of_topic = "OVER (PARTITION BY topic)"
     slope, intercept = (f"regr_{part}(in_whole_week, week + 0.5) {of_topic}" for part in ("slope", "intercept"))
+    is_whole_week = f"count(*) OVER (PARTITION BY topic, week) = {WEEK_HOURS}"
     return (
-        hours.selectExpr("*", f"if(count(*) OVER (PARTITION BY topic, week) = {WEEK_HOURS}, known, NULL) AS in_whole_week")
+        hours.selectExpr("*", f"if({is_whole_week}, known, NULL) AS in_whole_week")
         .selectExpr("*", f"{intercept} + {slope} * weeks AS trend", f"avg(known) {of_topic} AS mean")
         .selectExpr("*", f"greatest(coalesce(trend, mean), {_LEVEL_FLOOR} * mean) AS level")
         .selectExpr("*", "median(try_divide(known, level)) OVER (PARTITION BY topic, weekend, hour_of_day) AS factor")

@@ -39,16 +39,16 @@ def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     day = ["topic", "log_day"]
-    in_order = scan(
-        records, PARTITION, ["broker_ts", "log_offset"], previous=before("max", "struct(broker_ts, log_offset, event_time)")
-    )
+    previous = before("max", "struct(broker_ts, log_offset, event_time)")
+    in_order = scan(records, PARTITION, ["broker_ts", "log_offset"], previous=previous)
     counts = in_order.groupBy(day).agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(delay < 0) AS early"),
         F.expr("count_if(event_time < previous.event_time) AS out_of_order"),
     )
     by_delay = ranked(records, day, ["delay", "partition_no", "log_offset"])
-    return counts.join(by_delay.groupBy(day).agg(*[percentile("delay", p).alias(f"p{p}_us") for p in (50, 95, 99)]), day)
+    delays = by_delay.groupBy(day).agg(*[percentile("delay", p).alias(f"p{p}_us") for p in (50, 95, 99)])
+    return counts.join(delays, day)
 
 
 def store_latency(spark: SparkSession, data_dir: str, policy: FlushPolicy = LOW_LATENCY) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH builds AS (
     SELECT session_id, arg_max(build, arrival) AS build
     FROM (
-        SELECT *, -list_position(list_reverse(names), 'Build') AS place, json_extract_string(payload, '$.*')[place] AS build
+        SELECT *, -list_position(list_reverse(names), 'Build') AS place,
+            json_extract_string(payload, '$.*')[place] AS build
         FROM valid_records
     )
     WHERE topic = 'LogIn' AND types[place] = 'VARCHAR'

@@ -33,7 +33,8 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                      WHEN event_time > previous_time THEN 'update'
                      WHEN event_time = previous_time THEN 'same'
                      ELSE 'stale' END AS effect"""
-    return with_hex_hash(feed.where("in_log").selectExpr(*IDENTITY, "session_id", "event_time", "previous_time", effect))
+    changes = feed.where("in_log").selectExpr(*IDENTITY, "session_id", "event_time", "previous_time", effect)
+    return with_hex_hash(changes)
 
 
 def session_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,5 +10,6 @@ rounded AS (
     GROUP BY session_id
 )
 SELECT logout_id AS stored_id, session_id, greatest(s.event_time, new_time) AS event_time,
-    CASE WHEN logout_id IS NULL THEN 'inserted' WHEN new_time > s.event_time THEN 'advanced' ELSE 'unchanged' END AS outcome
+    CASE WHEN logout_id IS NULL THEN 'inserted' WHEN new_time > s.event_time THEN 'advanced'
+        ELSE 'unchanged' END AS outcome
 FROM stored_logouts s FULL JOIN rounded USING (session_id)

@@ -23,7 +23,8 @@ def run(spark, monkeypatch):
 
 
 def test_kafka_waits_for_a_full_batch_or_the_timeout():
-    assert KafkaBroker("broker.example:9092").source_options(SESSION_TOPICS, FlushPolicy(100, timedelta(seconds=15))) == {
+    policy = FlushPolicy(100, timedelta(seconds=15))
+    assert KafkaBroker("broker.example:9092").source_options(SESSION_TOPICS, policy) == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "LogIn,LogOut",
         "startingOffsets": "earliest",
@@ -46,7 +47,8 @@ def test_publish_and_consume_under_other_topic_names(run, awkward_dir, store, tm
     shared = tmp_path / "settings.txt"
     shared.write_text(f"--topic-folder={tmp_path / 'topics'}\n--login-topic=in\n--logout-topic=out\n")
     run("publish", f"@{shared}", "--data", awkward_dir)
-    run("consume", f"@{shared}", "--store", store.root, "--checkpoint", tmp_path / "progress", "--until-caught-up", *mode)
+    folders = ["--store", store.root, "--checkpoint", tmp_path / "progress"]
+    run("consume", f"@{shared}", *folders, "--until-caught-up", *mode)
     expected = [row[1:5] for row in expected_rows(awkward_dir, "publish_then_ingest") if row[0] == LOGIN.name]
     assert_same_rows(rows_of(current_rows(store.read(state_table(LOGIN)), LOGIN)), expected)
 

@@ -107,10 +107,11 @@ def test_an_added_event_type_gets_its_own_tables(spark, awkward_dir, store):
     for event in events:
         one_by_one.merge(state, event, SESSION_RENEW, at())
     archived = Counter(session for session, _ in {(event["session_id"], event["record"]) for event in events})
-    assert_same_rows(
-        rows_of(ingest_added_event_type(spark, awkward_dir, store.root)),
-        [(r["session_id"], r["device"], r["event_time"], bool(r["update_date"]), archived[r["session_id"]]) for r in state],
-    )
+    renewals = [
+        (row["session_id"], row["device"], row["event_time"], bool(row["update_date"]), archived[row["session_id"]])
+        for row in state
+    ]
+    assert_same_rows(rows_of(ingest_added_event_type(spark, awkward_dir, store.root)), renewals)
     logins = [row[1:] for row in expected_rows(awkward_dir, "ingest_into_database") if row[0] == LOGIN.name]
     assert_same_rows(rows_of(current_rows(store.read(state_table(LOGIN)), LOGIN)), logins)
 

@@ -93,7 +93,8 @@ def test_the_topic_picks_the_schema(spark):
 
 def test_randomly_damaged_payloads(spark):
     dice = random.Random(1)
-    originals = [p for payloads in PAYLOADS_BY_REASON.values() for p in payloads if p and len(p) < 300 and "ud8" not in p]
+    # Damage to a surrogate pair would leave half of it, for which no result is defined.
+    originals = [p for p in sum(PAYLOADS_BY_REASON.values(), []) if p and len(p) < 300 and "ud8" not in p]
     pieces = [*'{}[]",:\\ \n-+.019eTZ=é', "null", '"Time"', '"Email":', '","', ""]
     messages = []
     for _ in range(20_000):
@@ -153,4 +154,5 @@ def test_the_encoded_form(spark):
 def test_times_round_to_ticks(spark, days):
     rounded = {0: 0, 1: 0, 2: 3, 991: 990, 992: 993, 995: 997, 998: 997, 999: 1000}
     times = frame(spark, "time timestamp", [(at(days=days, milliseconds=ms),) for ms in rounded])
-    assert rows_of(times.select(round_to_tick("time"))) == [(at(days=days, milliseconds=ms),) for ms in rounded.values()]
+    expected = [(at(days=days, milliseconds=ms),) for ms in rounded.values()]
+    assert rows_of(times.select(round_to_tick("time"))) == expected
