@@ -32,7 +32,7 @@ _CHUNK = (*PARTITION, "start")
 _CHUNK_SCHEMA = "topic string, partition_no bigint, start bigint"
 _INTEGERS = pa.list_(pa.int64())
 
-Batches = Iterator[pa.RecordBatch]
+ArrowTables = Iterator[pa.RecordBatch]
 
 
 def flush_schedule(log: DataFrame, policy: FlushPolicy) -> DataFrame:
@@ -45,14 +45,19 @@ def flush_schedule(log: DataFrame, policy: FlushPolicy) -> DataFrame:
     walk = flush_walk.FlushWalk(policy.batch_size, policy.timeout_micros)
     chunks = materialize(_chunks(log, policy.batch_size))
     beginnings = _beginnings(_summaries(chunks, walk), walk)
-    batches = materialize(_batches(chunks.join(beginnings, list(_CHUNK)), walk))
-    return scan(batches, PARTITION, ["first_row"], earlier=before("sum", "1L")).selectExpr(
-        *PARTITION,
-        "earlier + 1 AS batch_no",
-        "row_count",
-        "timestamp_micros(first_time) AS first_ts",
-        "timestamp_micros(flush_time) AS flush_ts",
-        f"if(row_count = {policy.batch_size}, 'size', 'timeout') AS cause",
+    listed = materialize(_batches(chunks.join(beginnings, list(_CHUNK)), walk))
+    so_far = "sum(batches) OVER (PARTITION BY topic, partition_no ORDER BY start)"
+    return (
+        listed.join(listed.selectExpr(*_CHUNK, f"{so_far} - batches AS earlier"), list(_CHUNK))
+        .selectExpr(*PARTITION, "earlier", "posexplode(arrays_zip(row_count, first_time, flush_time)) AS (n, batch)")
+        .selectExpr(
+            *PARTITION,
+            "earlier + n + 1 AS batch_no",
+            "batch.row_count",
+            "timestamp_micros(batch.first_time) AS first_ts",
+            "timestamp_micros(batch.flush_time) AS flush_ts",
+            f"if(batch.row_count = {policy.batch_size}, 'size', 'timeout') AS cause",
+        )
     )
 
 
@@ -78,11 +83,11 @@ def _chunks(log: DataFrame, overlap: int) -> DataFrame:
 
 
 def _summaries(chunks: DataFrame, walk: flush_walk.FlushWalk) -> DataFrame:
-    def summarize(batches: Batches) -> Batches:
-        for batch in batches:
-            pairs = zip(batch["times"], batch["start"].to_pylist())
+    def summarize(tables: ArrowTables) -> ArrowTables:
+        for table in tables:
+            pairs = zip(table["times"], table["start"].to_pylist())
             gates = pa.array([walk.gates(times.values.to_numpy(), start) for times, start in pairs], _INTEGERS)
-            yield batch.select([*_CHUNK, "origin"]).append_column("gates", gates)
+            yield table.select([*_CHUNK, "origin"]).append_column("gates", gates)
 
     return chunks.mapInArrow(summarize, f"{_CHUNK_SCHEMA}, origin bigint, gates array<bigint>")
 
@@ -90,27 +95,30 @@ def _summaries(chunks: DataFrame, walk: flush_walk.FlushWalk) -> DataFrame:
 def _beginnings(summaries: DataFrame, walk: flush_walk.FlushWalk) -> DataFrame:
     """For each chunk, the row and time of the last flush by size before it. Summaries are streamed."""
 
-    def chain(batches: Batches) -> Batches:
-        for batch in batches:
+    def chain(tables: ArrowTables) -> ArrowTables:
+        for table in tables:
             beginnings = []
-            for start, origin, gates in zip(batch["start"].to_pylist(), batch["origin"].to_pylist(), batch["gates"]):
+            for start, origin, gates in zip(table["start"].to_pylist(), table["origin"].to_pylist(), table["gates"]):
                 if start == 0:
                     last_flush = (-1, origin)
                 beginnings.append(last_flush)
                 last_flush = walk.cross(gates.values.to_numpy(), *last_flush)
-            yield batch.select(list(_CHUNK)).append_column("last_flush", pa.array(beginnings, _INTEGERS))
+            yield table.select(list(_CHUNK)).append_column("last_flush", pa.array(beginnings, _INTEGERS))
 
     in_order = summaries.repartition(*PARTITION).sortWithinPartitions(*_CHUNK)
     return in_order.mapInArrow(chain, f"{_CHUNK_SCHEMA}, last_flush array<bigint>")
 
 
 def _batches(chunks: DataFrame, walk: flush_walk.FlushWalk) -> DataFrame:
-    def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            for chunk, times in zip(batch.drop_columns("times").to_pylist(), batch["times"]):
-                found = walk.batches(times.values.to_numpy(), chunk["start"], *chunk["last_flush"], chunk["is_last"])
-                partition = {column: pa.repeat(chunk[column], len(found["row_count"])) for column in PARTITION}
-                yield pa.RecordBatch.from_pydict(partition | found)
-
-    columns = "first_row bigint, row_count bigint, first_time bigint, flush_time bigint"
-    return chunks.mapInArrow(cut, f"topic string, partition_no bigint, {columns}")
+    """For each chunk, the number of its `batches` and an array for each of their properties."""
+
+    def cut(tables: ArrowTables) -> ArrowTables:
+        for table in tables:
+            for index, chunk in enumerate(table.drop_columns("times").to_pylist()):
+                times = table["times"][index].values.to_numpy()
+                found = walk.batches(times, chunk["start"], *chunk["last_flush"], chunk["is_last"])
+                row = {column: [chunk[column]] for column in _CHUNK} | {"batches": [len(found["row_count"])]}
+                yield pa.record_batch(row | {name: pa.array([values], _INTEGERS) for name, values in found.items()})
+
+    arrays = "row_count array<bigint>, first_time array<bigint>, flush_time array<bigint>"
+    return chunks.mapInArrow(cut, f"{_CHUNK_SCHEMA}, batches bigint, {arrays}")

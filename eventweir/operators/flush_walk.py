@@ -64,7 +64,6 @@ class FlushWalk:
         unlisted = rows[ends] >= start - 1
         ends, counts = ends[unlisted], counts[unlisted]
         return {
-            "first_row": rows[ends - counts + 1],
             "row_count": counts,
             "first_time": times[ends - counts + 1],
             "flush_time": np.where(counts == self.size, times[ends], deadlines[ends]),

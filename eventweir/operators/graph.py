@@ -12,7 +12,7 @@ from eventweir.operators.joins import skew_join
 from eventweir.operators.records import union_all
 from eventweir.workspace import materialize, materialize_and_measure
 
-_HOPS_PER_PASS = 4
+_STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,47 +43,55 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def hop_distances(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Breadth-first search over nodes that are linked by sharing a hub. A hub's pairs are never listed.
+    """Shortest paths between nodes that are linked by sharing a hub.
 
     Args:
-        memberships: Distinct pairs of strings `(node, hub)`. They are read twice.
+        memberships: Distinct pairs of strings `(node, hub)`, materialized.
         seeds: The distinct values of `node` at which the search starts.
 
     Returns:
         Every reachable `node`, its `hops` from the nearest seed, and `via`, the smallest linked node that
         is one hop nearer.
     """
-    shared = memberships.groupBy("hub").count().where("count > 1").select("hub")
-    spokes = materialize(skew_join(memberships, shared, ["hub"], "left_semi").select("node", "hub"))
-    # A private hub per node carries its label through a hop, so that a pass is one unbranched plan.
-    private = spokes.selectExpr("node", "node AS hub", "true AS private").distinct()
-    spokes = materialize(spokes.selectExpr("*", "false AS private").unionByName(private))
-
-    start = "named_struct('hops', 0, 'via', CAST(NULL AS string), 'fresh', true) AS label"
-    labels, fresh = materialize_and_measure(seeds.selectExpr("node", start), F.count("*"))
-    found, depth = [labels], 0
-    while fresh:
-        # A node's neighbours are at most one hop nearer, so older nodes can never be met again.
-        labels = labels.where(f"label.hops >= {depth - 1}")
-        for _ in range(_HOPS_PER_PASS):
-            labels = _hop(labels, spokes)
-        labels, fresh = materialize_and_measure(labels, F.expr("count_if(label.fresh)"))
-        found.append(labels.where(f"label.hops > {depth}"))
-        depth += _HOPS_PER_PASS
-    return union_all(found).select("node", "label.hops", "label.via")
-
-
-def _hop(labels: DataFrame, spokes: DataFrame) -> DataFrame:
-    """Keep every label, and label the neighbours of the fresh nodes, which become the fresh ones."""
-    kept = "named_struct('hops', label.hops, 'via', label.via, 'fresh', false)"
-    passed_on = "named_struct('hops', label.hops + 1, 'via', node, 'fresh', true)"
-    at_hubs = (
-        skew_join(spokes, labels, ["node"])
-        .where("private OR label.fresh")
-        .groupBy("hub", "private")
-        .agg(F.expr(f"min(if(private, {kept}, {passed_on})) AS label"))
-    )
-    return skew_join(spokes, at_hubs, ["hub", "private"]).groupBy("node").agg(F.expr("min(label) AS label"))
+    arcs = materialize(_arcs(memberships, seeds))
+    start = "named_struct('hops', 0, 'via', CAST(NULL AS string), 'improved', true) AS label"
+    labels, improved = seeds.selectExpr(f"{_vertex('node')} AS vertex", start), True
+    while improved:
+        for _ in range(_STEPS_PER_PASS):
+            labels = _relax(labels, arcs)
+        labels, improved = materialize_and_measure(labels, F.expr("count_if(label.improved)"))
+    return labels.where("NOT vertex.is_hub").selectExpr("vertex.name AS node", "label.hops", "label.via")
+
+
+def _vertex(name: str, is_hub: bool = False) -> str:
+    return f"named_struct('name', {name}, 'is_hub', {is_hub})"
+
+
+def _arcs(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The distinct arcs `(vertex, neighbour)`, in both directions.
+
+    A hub of two is just an edge. A larger one is a vertex of its own, so its pairs are never listed. Every
+    vertex has a loop, which carries its label through a step and so keeps the plan from branching.
+    """
+    hubs = memberships.groupBy("hub").agg(*map(F.expr, ["count(*) AS size", "min(node) AS a", "max(node) AS b"]))
+    spokes = skew_join(memberships, hubs.where("size > 2"), ["hub"], "left_semi")
+    edges = [
+        hubs.where("size = 2").selectExpr(f"{_vertex('a')} AS a", f"{_vertex('b')} AS b"),
+        spokes.selectExpr(f"{_vertex('node')} AS a", f"{_vertex('hub', is_hub=True)} AS b"),
+        seeds.selectExpr(f"{_vertex('node')} AS a", f"{_vertex('node')} AS b"),
+    ]
+    return union_all(edges).selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, neighbour)").distinct()
+
+
+def _relax(labels: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Offer every label that has just improved to the neighbours. An offer wins only if it is better."""
+    offer = """CASE
+        WHEN vertex = neighbour THEN named_struct('hops', label.hops, 'via', label.via, 'improved', false)
+        WHEN vertex.is_hub THEN label
+        ELSE named_struct('hops', label.hops + 1, 'via', vertex.name, 'improved', true)
+    END"""
+    offers = skew_join(arcs, labels, ["vertex"]).where("label.improved OR vertex = neighbour")
+    return offers.groupBy("neighbour").agg(F.expr(f"min({offer})")).toDF("vertex", "label")
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:

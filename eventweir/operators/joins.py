@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most rows that are ever broadcast. Such rows are narrow: keys of bounded length and a few numbers.
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     records = distinct_records(_named_logins(spark, data_dir), "email", "session_id")
     uses = materialize(records.groupBy(F.expr("email AS node"), F.expr("session_id AS hub")).count())
     suspect = uses.groupBy("hub").agg(F.expr("sum(count) AS records")).orderBy(F.desc("records"), "hub").limit(1)
-    exposed = uses.join(F.broadcast(suspect), "hub", "left_semi")
+    exposed = materialize(uses.join(F.broadcast(suspect), "hub", "left_semi"))
     return hop_distances(uses, exposed).toDF("email", "hops", "via_email")
 
 

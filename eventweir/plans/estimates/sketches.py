@@ -23,19 +23,19 @@ PER_MILLES = (500, 900, 950, 990, 999)
 HOT_COUNTERS = 10_000
 HOT_SHARE = 0.0015
 
+# Tasks' sketches are first merged within this many shards, so that no task has to merge them all.
+MERGE_SHARDS = 512
+
 
 def approx_distinct_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one sketch of the sessions per topic and day, and estimate days and weeks from those alone."""
+    events = valid_rows(Inputs(spark, data_dir).log_to_decode()).withColumn("log_day", utc_day("broker_ts"))
     # The sketch ignores empty strings, and an empty session id is valid, so ids are hashed first.
-    sketch = F.expr(f"hll_sketch_agg(xxhash64(session_id), {HLL_PRECISION}) AS sketch")
-    days = write_table(
-        valid_rows(Inputs(spark, data_dir).log_to_decode())
-        .groupBy("topic", utc_day("broker_ts").alias("log_day"))
-        .agg(F.expr("count(*) AS row_count"), sketch),
-        f"{output_folder(spark, output)}/session_sketches",
-    )
+    build = f"hll_sketch_agg(xxhash64(session_id), {HLL_PRECISION})"
+    days = _sketches(events, ["topic", "log_day"], build, merge="hll_union_agg(sketch)")
     return (
-        days.withColumn("log_week", monday_of("log_day"))
+        write_table(days, f"{output_folder(spark, output)}/session_sketches")
+        .withColumn("log_week", monday_of("log_day"))
         .selectExpr("*", "stack(2, 'day', log_day, 'week', log_week) AS (grain, period_start)")
         .groupBy("topic", "grain", "period_start")
         .agg(F.expr("sum(row_count) AS row_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS sessions"))
@@ -47,12 +47,12 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sketch keeps integers. Delays of centuries do occur, and a double could not hold them exactly.
     """
+    events = valid_rows(Inputs(spark, data_dir).log_to_decode())
+    delays = events.withColumn("delay", micros_between("event_time", "broker_ts"))
+    build, merge = f"kll_sketch_agg_bigint(delay, {KLL_SIZE})", f"kll_merge_agg_bigint(sketch, {KLL_SIZE})"
     quantiles = ", ".join(f"{p}, kll_sketch_get_quantile_bigint(sketch, {p / 1000}D)" for p in PER_MILLES)
     return (
-        valid_rows(Inputs(spark, data_dir).log_to_decode())
-        .withColumn("delay", micros_between("event_time", "broker_ts"))
-        .groupBy("topic")
-        .agg(F.expr("count(*) AS row_count"), F.expr(f"kll_sketch_agg_bigint(delay, {KLL_SIZE}) AS sketch"))
+        _sketches(delays, ["topic"], build, merge)
         .selectExpr("topic", "row_count", f"stack({len(PER_MILLES)}, {quantiles}) AS (per_mille, delay_us)")
         .select("topic", "per_mille", "row_count", "delay_us")
     )
@@ -60,15 +60,27 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the session ids that flood the topics, in one pass with a fixed number of counters per task."""
-    top = f"approx_top_k(session_id, {int(2 / HOT_SHARE)}, {HOT_COUNTERS}) AS top"
+    build = f"approx_top_k_accumulate(session_id, {HOT_COUNTERS})"
+    merge = f"approx_top_k_combine(sketch, {HOT_COUNTERS})"
+    top = f"approx_top_k_estimate(sketch, {int(2 / HOT_SHARE)})"
     return (
-        valid_rows(Inputs(spark, data_dir).log_to_decode())
-        .selectExpr("count(*) AS total_rows", top)
-        .selectExpr("inline(top) AS (session_id, estimated_rows)", "total_rows")
+        _sketches(valid_rows(Inputs(spark, data_dir).log_to_decode()), [], build, merge)
+        .selectExpr(f"inline_outer({top}) AS (session_id, estimated_rows)", "row_count AS total_rows")
         .where(f"estimated_rows >= {HOT_SHARE} * total_rows")
     )
 
 
+def _sketches(rows: DataFrame, keys: list[str], build: str, merge: str) -> DataFrame:
+    """The `row_count` and the `sketch` of each group that has rows, by the two given aggregates."""
+    shards = (
+        rows.withColumn("shard", F.spark_partition_id() % MERGE_SHARDS)
+        .groupBy(*keys, "shard")
+        .agg(F.expr("count(*) AS row_count"), F.expr(f"{build} AS sketch"))
+    )
+    groups = shards.groupBy(*keys or [F.lit("all")])
+    return groups.agg(F.expr("sum(row_count) AS row_count"), F.expr(f"{merge} AS sketch"))
+
+
 def approx_archive_membership(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a Bloom filter of the archives and screen each record with it; only likely replays need a lookup."""
     inputs = Inputs(spark, data_dir)

@@ -29,7 +29,7 @@ def rebuild_state_from_archive(spark: SparkSession, data_dir: str, output: str |
     """
     damaged = F.when(fingerprint("payload") != F.col("payload_sha1"), "damaged")
     judged = decode(Inputs(spark, data_dir).archives()).withColumn("reason", F.coalesce(damaged, "reason"))
-    with cached(judged):
+    with cached(judged, eager=True):
         tables = {"quarantine": rejected(judged).select(*IDENTITY, "payload", "insert_date", "reason")}
         for topic in SESSION_TOPICS:
             events = valid(subscribed(judged, [topic]))

@@ -23,7 +23,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_and_split_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each row to the folder of its route, divided by day, and count what each route got per day."""
     decoded = decode(Inputs(spark, data_dir).log_to_decode()).drop("payload_sha1")
-    with cached(decoded.withColumn("log_day", utc_day("broker_ts"))) as messages:
+    with cached(decoded.withColumn("log_day", utc_day("broker_ts")), eager=True) as messages:
         routes = split_routes(messages, SESSION_TOPICS, "log_day")
         # Without this, every task would open a file for every day. Spark splits a day that is too large.
         by_day = {route: rows.hint("rebalance", "log_day") for route, rows in routes.items()}

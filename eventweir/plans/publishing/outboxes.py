@@ -17,7 +17,7 @@ from eventweir.sources.tables import Inputs
 from eventweir.streaming.producer import publish, start_producer
 from eventweir.streaming.store_sink import StoreSink
 from eventweir.threads import run_together
-from eventweir.topics import SESSION_TOPICS, Topic
+from eventweir.topics import LOGIN, LOGOUT, SESSION_TOPICS, Topic
 from eventweir.workspace import output_folder, write_tables
 
 
@@ -39,9 +39,9 @@ def publish_events_stream(spark: SparkSession, data_dir: str, output: str | None
     def start(*outboxes: DataFrame) -> StreamingQuery:
         return start_producer(dict(zip(SESSION_TOPICS, outboxes)), broker, f"{folder}/checkpoint")
 
-    replays = run_together(spark, replay, SESSION_TOPICS)
-    play_together(replays, start, batches=1)
-    play_together(replays, start)
+    with replay(LOGIN) as logins, replay(LOGOUT) as logouts:
+        play_together([logins, logouts], start, batches=1)
+        play_together([logins, logouts], start)
     return broker.read(spark).selectExpr(
         "topic", "message_no", "bigint(octet_length(payload)) AS payload_bytes", "sha1(payload) AS sha1"
     )

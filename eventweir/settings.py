@@ -16,7 +16,7 @@ DEFAULT_GROUP = "ingest"
 class FlushPolicy:
     """A batch is flushed when it holds `batch_size` messages, bad ones included, or after `timeout`."""
 
-    batch_size: int = 1_000_000
+    batch_size: int = 500_000
     timeout: timedelta = timedelta(minutes=1)
 
     def __post_init__(self) -> None:

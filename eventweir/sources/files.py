@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class TemporaryFolder:
+    """A folder that this run made for itself. Nothing else can be removed through this module."""
+
+    path: str
+    remove: Callable[[], object]
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
@@ -34,12 +44,13 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that did not exist, and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
+    def make_temporary_folder(self, parent: str) -> TemporaryFolder:
+        """Make a folder with a new name inside `parent`. It is removed when the application ends, if not before."""
+        path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        folder = self._path(path)
+        self._fs.mkdirs(folder)
+        self._fs.deleteOnExit(folder)
+        return TemporaryFolder(path, remove=lambda: self._fs.delete(folder, True))
 
     def rename(self, source: str, target: str) -> None:
         """Rename without ever replacing the target."""

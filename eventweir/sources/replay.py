@@ -25,23 +25,32 @@ _POLICY_STEPS = 1_200
 
 
 class Replay:
-    """`rows` as a stream whose batches are the values of the integer `batch_of`, in ascending order."""
+    """`rows` as a stream whose batches are the values of the integer `batch_of`, in ascending order.
+
+    Use it in a `with` block, at whose end its copy of the rows is removed.
+    """
 
     def __init__(self, rows: DataFrame, batch_of: Column) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
-        folder = scratch_folder(self._spark)
-        self._files = FileSystem(self._spark, folder)
-        self._staged, self._watched = f"{folder}/staged", f"{folder}/watched"
+        self._folder = scratch_folder(self._spark)
+        self._files = FileSystem(self._spark, self._folder.path)
+        self._staged, self._watched = f"{self._folder.path}/staged", f"{self._folder.path}/watched"
         rows.withColumn("batch", batch_of).write.partitionBy("batch").parquet(self._staged)
         self._files.make_folder(self._watched)
         names = [name for name in self._files.names(self._staged) if name.startswith("batch=")]
         self.waiting = sorted(int(name.removeprefix("batch=")) for name in names)
 
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
     @classmethod
-    def in_arrival_order(cls, log: DataFrame, policy: FlushPolicy | None = None) -> Replay:
-        """Replay a log in batches cut by `policy` on the broker's clock, or else in a few equal ones."""
-        clock = F.unix_micros("broker_ts")
-        return cls(log, policy_batches(log, clock, policy) if policy else equal_batches(log, clock))
+    def in_arrival_order(cls, log: DataFrame, batches: int | FlushPolicy = DEFAULT_BATCHES) -> Replay:
+        """Replay a log in a number of equal batches, or in those that a policy cuts on the broker's clock."""
+        cut = policy_batches if isinstance(batches, FlushPolicy) else equal_batches
+        return cls(log, cut(log, F.unix_micros("broker_ts"), batches))
 
     def stream(self) -> DataFrame:
         """The batches released so far and from now on."""
@@ -81,14 +90,15 @@ def play_together(
 def equal_batches(rows: DataFrame, order: Column, batches: int = DEFAULT_BATCHES) -> Column:
     """Batch numbers that rise with the number `order` and give each batch about as many rows."""
     shares = [batch / batches for batch in range(1, batches)]
-    return _batch_number(order, rows.agg(F.percentile_approx(order, shares)).first()[0] or [])
+    cuts = rows.agg(F.percentile_approx(order, shares, accuracy=50 * batches)).first()[0]
+    return _batch_number(order, cuts or [])
 
 
 def policy_batches(rows: DataFrame, micros: Column, policy: FlushPolicy) -> Column:
     """Batch numbers that rise with the clock `micros`; a batch ends at the policy's size or timeout."""
     middles = [(step + 0.5) / _POLICY_STEPS for step in range(_POLICY_STEPS)]
     shares = F.from_json(F.lit(json.dumps(middles)), "array<double>")
-    count, marks = rows.agg(F.count("*"), F.percentile_approx(micros, shares)).first()
+    count, marks = rows.agg(F.count("*"), F.percentile_approx(micros, shares, accuracy=2 * _POLICY_STEPS)).first()
     cuts, opened = [], 0
     for step, mark in enumerate(marks or []):
         full = (step - opened) * count >= policy.batch_size * _POLICY_STEPS

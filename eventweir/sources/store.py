@@ -231,6 +231,10 @@ class Transaction:
             self.added[table.name][segment] = 0
             self.last_ids[table.name] = max(last_id, self.last_ids.get(table.name, 0))
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this transaction has written to a table so far."""
+        return self._store.read(table, Snapshot(segments=self.added))
+
     def write_numbered(self, table: Table, rows_above: Callable[[int], DataFrame]) -> None:
         """Write rows that need new ids. `rows_above(last_id)` builds them with ids above `last_id`."""
 

@@ -110,7 +110,7 @@ def _update_visits(logins: DataFrame, transaction: Transaction) -> None:
             .distinct()
             .join(known.selectExpr("*", "true AS known"), [*visit, "session_id"], "left")
         )
-        with cached(members):
+        with cached(members, eager=True):
             visits = (
                 members.groupBy(*visit, *totals)
                 .agg(F.expr("known_sessions + count_if(known IS NULL) AS sessions"))

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from eventweir.sources.files import FileSystem
+from eventweir.sources.files import FileSystem, TemporaryFolder
 from eventweir.threads import run_together
 
 
@@ -28,21 +28,15 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/eventweir/{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The folder that a job was asked to write to, or else a new one."""
-    return output or new_folder(spark, "output")
+    """The folder that a job was asked to write to, or else a new one, which is kept."""
+    return output or f"{shared_root(spark)}/eventweir/output-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that is removed when the application ends."""
-    folder = new_folder(spark, "scratch")
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make a new folder that lasts until it is removed or the application ends."""
+    parent = f"{shared_root(spark)}/eventweir"
+    return FileSystem(spark, parent).make_temporary_folder(parent)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -61,7 +55,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str, *partition_by: st
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives the loss of executors."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return write_table(rows, f"{scratch_folder(rows.sparkSession).path}/rows")
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | None]:
@@ -72,10 +66,15 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the actions inside the block. A lost part is recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the actions inside the block. A lost part is recomputed.
+
+    Use `eager` if the first actions run side by side, since each would otherwise compute the rows itself.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

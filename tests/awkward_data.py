@@ -12,8 +12,8 @@ from datetime import datetime, timedelta, timezone
 
 from tests.support import at, login, logout, sha1
 
-SESSIONS = [f"s{n}" for n in range(90)] + ["", " ", "S1", "s1 ", " s1", "s1\t", "é", "É", "￮", "😀" * 50]
-EMAILS = [f"u{n}@d{n % 3}.example" for n in range(60)] + ["", "U1@d1.example", 'q"\\@x', "￮@x", "😀@x"]
+SESSIONS = [f"s{n}" for n in range(90)] + ["", " ", "S1", "s1 ", " s1", "s1\t", "é", "É", "\uffee", "😀" * 50]
+EMAILS = [f"u{n}@d{n % 3}.example" for n in range(60)] + ["", "U1@d1.example", 'q"\\@x', "\uffee@x", "😀@x"]
 WRONG_CLOCKS = [
     datetime(1753, 1, 1, tzinfo=timezone.utc),
     datetime(1969, 12, 31, 23, 59, 59, 998500, tzinfo=timezone.utc),
@@ -72,7 +72,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     # A reconnect loop: each session begins five minutes after the one before has ended.
     logins += [(9000 + n, "loop@x", at(50, minutes=6 * n), f"loop{n}", at(60), None) for n in range(21)]
     logouts += [(9000 + n, at(50, minutes=6 * n + 1), f"loop{n}", at(60), None) for n in range(21)]
-    texts = [None, "x" * 51, "y" * 101, "\x01\x1f\x7f\n/ ", *SESSIONS[-20:]]
+    texts = [None, "x" * 51, "y" * 101, "\x01\x1f\x7f\n/\u2028", *SESSIONS[-20:]]
     return {
         "topic_log": log,
         "offset_commits": [

@@ -33,10 +33,10 @@ PAYLOADS_BY_REASON = {
     None: [
         GOOD,
         f" \r\n{GOOD}\t",
-        GOOD.replace("SessionId", r"SessionId"),
+        GOOD.replace("SessionId", r"Session\u0049d"),
         GOOD.replace("a@example.com", "").replace("s1", ""),
         GOOD.replace("a@example.com", "e" * 100).replace("s1", "😀" * 50),
-        GOOD.replace("s1", r"=\"\\\u0000😀"),
+        GOOD.replace("s1", r"=\"\\\u0000\ud83d\ude00"),
         GOOD.replace("s1", "null"),
         '{"Time":17,"Email":{"a":1,"a":2},' + GOOD[1:],
         with_member('"Email":"last@example.com"'),
@@ -51,7 +51,7 @@ PAYLOADS_BY_REASON = {
     ],
     "empty_payload": [None, ""],
     "malformed_json": [
-        *[" ", "null", "[]", "42", '"}"', f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), "﻿" + GOOD],
+        *[" ", "null", "[]", "42", '"}"', f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), "\ufeff" + GOOD],
         *[GOOD + tail for tail in ("]", "}", ",", " x", GOOD, f",{GOOD}", ",{}]", "\x00", "//")],
         *map(with_member, ["", '"a":NaN', '"a":01', '"a":+1', '"a":1.', '"a":"\t"', r'"a":"\x"', "a:1", '"a":tru']),
         '{"a":"}' + r"\"" * 50_000,
@@ -109,7 +109,7 @@ def test_randomly_damaged_payloads(spark):
 def test_the_tolerant_decoder_relaxes_only_ascii_case_and_the_separator(spark):
     reasons = {
         '{"email":"A","TIME":"2024-01-01 10:00","sessionid":"x","SESSIONID":"S"}': None,
-        GOOD.replace("SessionId", "Sessionİd"): "missing_field",
+        GOOD.replace("SessionId", "Session\u0130d"): "missing_field",
         with_time("2024-01-01  10:00"): "bad_timestamp",
         with_member('"time":5'): "wrong_type",
     }
