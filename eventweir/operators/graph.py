@@ -12,7 +12,10 @@ from eventweir.operators.joins import skew_join
 from eventweir.operators.records import union_all
 from eventweir.workspace import materialize, materialize_and_measure
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 8
+
+# The first character of a vertex, which keeps a node and a hub of the same name apart.
+_NODE, _HUB = "n", "h"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,21 +57,19 @@ def hop_distances(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
         is one hop nearer.
     """
     arcs = materialize(_arcs(memberships, seeds))
-    start = "named_struct('hops', 0, 'via', CAST(NULL AS string), 'improved', true) AS label"
-    labels, improved = seeds.selectExpr(f"{_vertex('node')} AS vertex", start), True
+    labels = seeds.selectExpr(f"'{_NODE}' || node AS vertex", "0 AS hops", "string(NULL) AS via", "true AS improved")
+    steps = "{labels}"
+    for _ in range(_STEPS_PER_PASS):
+        steps = f"({_relaxed(steps)})"
+    improved = True
     while improved:
-        for _ in range(_STEPS_PER_PASS):
-            labels = _relax(labels, arcs)
-        labels, improved = materialize_and_measure(labels, F.expr("count_if(label.improved)"))
-    return labels.where("NOT vertex.is_hub").selectExpr("vertex.name AS node", "label.hops", "label.via")
-
-
-def _vertex(name: str, is_hub: bool = False) -> str:
-    return f"named_struct('name', {name}, 'is_hub', {is_hub})"
+        labels = arcs.sparkSession.sql(steps, labels=labels, arcs=arcs)
+        labels, improved = materialize_and_measure(labels, F.count_if("improved"))
+    return labels.where(f"startswith(vertex, '{_NODE}')").selectExpr("substring(vertex, 2) AS node", "hops", "via")
 
 
 def _arcs(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The distinct arcs `(vertex, neighbour)`, in both directions.
+    """The distinct arcs `(source, target)`, in both directions.
 
     A hub of two is just an edge. A larger one is a vertex of its own, so its pairs are never listed. Every
     vertex has a loop, which carries its label through a step and so keeps the plan from branching.
@@ -76,22 +77,29 @@ def _arcs(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     hubs = memberships.groupBy("hub").agg(*map(F.expr, ["count(*) AS size", "min(node) AS a", "max(node) AS b"]))
     spokes = skew_join(memberships, hubs.where("size > 2"), ["hub"], "left_semi")
     edges = [
-        hubs.where("size = 2").selectExpr(f"{_vertex('a')} AS a", f"{_vertex('b')} AS b"),
-        spokes.selectExpr(f"{_vertex('node')} AS a", f"{_vertex('hub', is_hub=True)} AS b"),
-        seeds.selectExpr(f"{_vertex('node')} AS a", f"{_vertex('node')} AS b"),
+        hubs.where("size = 2").selectExpr(f"'{_NODE}' || a AS a", f"'{_NODE}' || b AS b"),
+        spokes.selectExpr(f"'{_NODE}' || node AS a", f"'{_HUB}' || hub AS b"),
+        seeds.selectExpr(f"'{_NODE}' || node AS a", f"'{_NODE}' || node AS b"),
     ]
-    return union_all(edges).selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, neighbour)").distinct()
-
-
-def _relax(labels: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Offer every label that has just improved to the neighbours. An offer wins only if it is better."""
-    offer = """CASE
-        WHEN vertex = neighbour THEN named_struct('hops', label.hops, 'via', label.via, 'improved', false)
-        WHEN vertex.is_hub THEN label
-        ELSE named_struct('hops', label.hops + 1, 'via', vertex.name, 'improved', true)
-    END"""
-    offers = skew_join(arcs, labels, ["vertex"]).where("label.improved OR vertex = neighbour")
-    return offers.groupBy("neighbour").agg(F.expr(f"min({offer})")).toDF("vertex", "label")
+    return union_all(edges).selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (source, target)").distinct()
+
+
+def _relaxed(labels: str) -> str:
+    """SQL that offers every label that has just improved to the neighbours, where it wins only if it is better.
+
+    The join includes a hash of its key for the reason that `skew_join` gives.
+    """
+    return f"""
+        SELECT vertex, best.* FROM (
+            SELECT target AS vertex, min(CASE
+                WHEN source = target THEN struct(hops, via, false AS improved)
+                WHEN startswith(source, '{_HUB}') THEN struct(hops, via, improved)
+                ELSE struct(hops + 1 AS hops, substring(source, 2) AS via, improved)
+            END) AS best
+            FROM {labels} JOIN {{arcs}} ON vertex = source AND hash(vertex) = hash(source)
+            WHERE improved OR source = target
+            GROUP BY target
+        )"""
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:

@@ -23,6 +23,5 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     aggregated by the join key does not, because its partitioning is reused. Joining on a hash of the key
     as well gives it a shuffle of its own. A small side is still broadcast as usual.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
+    left, right = (side.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key_hash") for side in (rows, other))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -12,7 +12,7 @@ from eventweir.functions.fingerprint import fingerprint, utf8_bytes
 from eventweir.operators.archive import new_archive_rows, new_dead_letters
 from eventweir.operators.decode import decode
 from eventweir.operators.records import IDENTITY, by_topic, valid_rows, with_hex_hash
-from eventweir.plans.ingestion.consume import BATCH_STAMP
+from eventweir.plans.defaults import BATCH_STAMP
 from eventweir.sources.cold_storage import export_archives, read_export
 from eventweir.sources.store import TableStore
 from eventweir.sources.tables import ERRORS, Inputs, archive_table

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.clock import MILLISECOND, micros_between
 from eventweir.functions.fingerprint import as_hex, fingerprint
+from eventweir.operators.joins import broadcast_if_small
 from eventweir.operators.offsets import IS_PENDING, with_committed_offset
 from eventweir.operators.records import (
     IDENTITY,
@@ -34,9 +35,18 @@ def reconcile_log_with_store(
     """Account for every subscribed record: `archived`, `dead_lettered`, `both`, `pending` or `lost`.
 
     A record is lost if the group has committed past it and no table holds it. Lost records are written in
-    the shape of the log, ready for replay. Theirs are the only payloads that are shuffled.
+    the shape of the log, ready for replay.
+    """
+    tallies, lost = reconcile(Inputs(spark, data_dir), group)
+    write_table(lost, f"{output_folder(spark, output)}/lost_records")
+    return tallies
+
+
+def reconcile(inputs: Inputs, group: str) -> tuple[DataFrame, DataFrame]:
+    """The records counted by partition and status, and the lost ones with their payloads.
+
+    Records are compared by identity alone. Payloads are fetched afterwards, for the few that are lost.
     """
-    inputs = Inputs(spark, data_dir)
     log = fingerprinted(subscribed(inputs.log()))
     records = _holders(log=log, archived=inputs.archives(), dead=subscribed(inputs.errors())).where("log")
     status = f"""CASE WHEN archived AND dead THEN 'both'
@@ -45,18 +55,18 @@ def reconcile_log_with_store(
                       WHEN {IS_PENDING} THEN 'pending'
                       ELSE 'lost' END AS status"""
     # Lost records keep a group each, so that one pass yields both the totals and their identities.
-    tallies = materialize(
+    groups = materialize(
         with_committed_offset(records, inputs.commits(), group)
         .selectExpr(*IDENTITY, status)
         .groupBy(*PARTITION, "status", F.expr("if(status = 'lost', struct(log_offset, payload_sha1), NULL) AS lost"))
         .agg(F.expr("count(*) AS records"), F.expr("min(log_offset) AS first"), F.expr("max(log_offset) AS last"))
     )
-    lost_rows = log.join(tallies.where("status = 'lost'").select(*PARTITION, "lost.*"), list(IDENTITY), "left_semi")
-    lost = distinct_records(lost_rows, "payload").select(*inputs.log().columns)
-    write_table(lost, f"{output_folder(spark, output)}/lost_records")
-    return tallies.groupBy(*PARTITION, "status").agg(
+    tallies = groups.groupBy(*PARTITION, "status").agg(
         F.expr("sum(records) AS records"), F.expr("min(first) AS first_offset"), F.expr("max(last) AS last_offset")
     )
+    identities = broadcast_if_small(groups.where("status = 'lost'").select(*PARTITION, "lost.*"))
+    lost = distinct_records(log.join(identities, list(IDENTITY), "left_semi"), "payload")
+    return tallies, lost.select(*inputs.log().columns)
 
 
 def offset_reuse(spark: SparkSession, data_dir: str) -> DataFrame:

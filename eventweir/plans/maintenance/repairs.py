@@ -1,4 +1,4 @@
-"""Repair the state tables: from the archives, from their own repeated rows, or from the dead letters."""
+"""Repair the state tables: from the archives, their own repeated rows, the log or the dead letters."""
 
 from __future__ import annotations
 
@@ -12,9 +12,13 @@ from eventweir.operators.ids import with_ids
 from eventweir.operators.joins import skew_join
 from eventweir.operators.records import IDENTITY, by_topic, subscribed
 from eventweir.operators.upsert import changed_rows, collapse, merge
+from eventweir.plans.maintenance.audits import reconcile
+from eventweir.plans.summaries import count_changes
+from eventweir.settings import DEFAULT_GROUP, Subscription
 from eventweir.sources.store import TableStore, Transaction
 from eventweir.sources.tables import ERRORS, Inputs, Table, archive_table, state_table
 from eventweir.streaming.consumer import utc_now
+from eventweir.streaming.store_sink import StoreSink
 from eventweir.topics import LOGIN, SESSION_TOPICS, Topic
 from eventweir.workspace import cached, materialize, output_folder, write_tables
 
@@ -66,6 +70,22 @@ def repair_repeated_sessions(spark: SparkSession, data_dir: str, output: str | N
     )
 
 
+def replay_lost_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, group: str = DEFAULT_GROUP
+) -> DataFrame:
+    """Ingest the records that the group committed past but never stored, and count what changes in each table.
+
+    No backfill would reach them, since it starts at the committed offsets. They are applied to copies of the
+    stored tables under a group name of their own, so the consumer's progress does not move.
+    """
+    inputs, store = Inputs(spark, data_dir), TableStore(spark, output_folder(spark, output))
+    store.adopt(inputs.stored_paths(*SESSION_TOPICS))
+    before = store.snapshot()
+    _, lost = reconcile(inputs, group)
+    StoreSink(store, Subscription(group=f"{group}-replay")).flush(lost)
+    return count_changes(store, before, SESSION_TOPICS)
+
+
 def redrive_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retry each dead letter with the tolerant decoder: `recovered`, `already_archived` or `still_bad`.
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.clock import monday_of, utc_day
 from eventweir.operators.flush_schedule import flush_schedule
 from eventweir.operators.records import PARTITION
+from eventweir.plans.defaults import LOW_LATENCY
 from eventweir.plans.ingestion.consume import consume_replay
 from eventweir.settings import FlushPolicy
 from eventweir.sources.replay import Replay
@@ -18,8 +17,6 @@ from eventweir.sources.tables import Inputs
 from eventweir.streaming.store_sink import FLUSHES, DecodedLogSink
 from eventweir.workspace import output_folder
 
-LOW_LATENCY = FlushPolicy(batch_size=100, timeout=timedelta(seconds=15))
-
 
 def batch_by_size_or_time(spark: SparkSession, data_dir: str, policy: FlushPolicy = LOW_LATENCY) -> DataFrame:
     """Cut each partition of the log into the batches that a flush policy gives, to try it before using it."""

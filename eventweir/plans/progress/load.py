@@ -18,7 +18,7 @@ from eventweir.operators.records import (
     subscribed,
     valid_records,
 )
-from eventweir.plans.progress.batches import LOW_LATENCY
+from eventweir.plans.defaults import LOW_LATENCY
 from eventweir.settings import FlushPolicy
 from eventweir.sources.tables import Inputs
 from eventweir.workspace import materialize

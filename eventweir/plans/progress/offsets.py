@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from eventweir.operators.joins import broadcast_if_small, skew_join
 from eventweir.operators.offsets import IS_PENDING, committed_offsets, resume
 from eventweir.operators.ordered import before, scan
 from eventweir.operators.records import PARTITION, POSITION, distinct_records, fingerprinted, subscribed
+from eventweir.plans.defaults import CUTOVER
 from eventweir.settings import DEFAULT_GROUP
 from eventweir.sources.tables import Inputs
 from eventweir.workspace import materialize
@@ -79,6 +82,25 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rewind_to_time(spark: SparkSession, data_dir: str, since: datetime = CUTOVER) -> DataFrame:
+    """Find the offsets to commit so that everything that arrived from `since` on is read again.
+
+    That is what a faulty release calls for. Offsets do not always rise with time, so `next_offset` is the
+    smallest one of any such row, or the partition's end if there is none. `rows_to_read` is the cost of the
+    rewind, and `earlier_rows` the part of it that arrived before `since`.
+    """
+    log = subscribed(Inputs(spark, data_dir).log()).withColumn("wanted", F.col("broker_ts") >= since)
+    start = F.expr("coalesce(min(log_offset) FILTER (WHERE wanted), max(log_offset) + 1) AS next_offset")
+    return (
+        skew_join(log, broadcast_if_small(materialize(log.groupBy(*PARTITION).agg(start))), PARTITION)
+        .groupBy(*PARTITION, "next_offset")
+        .agg(
+            F.expr("count_if(log_offset >= next_offset) AS rows_to_read"),
+            F.expr("count_if(log_offset >= next_offset AND NOT wanted) AS earlier_rows"),
+        )
+    )
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of offsets that a partition never delivered, with the times on either side."""
     offsets = (

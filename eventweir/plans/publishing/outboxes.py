@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventweir.operators.decode import rejected, valid
 from eventweir.operators.encode import check_limits
 from eventweir.operators.records import by_topic, union_all
-from eventweir.plans.ingestion.consume import current_rows_with_archived
+from eventweir.plans.summaries import current_rows_with_archived
 from eventweir.sources.brokers import FolderBroker
 from eventweir.sources.replay import Replay, equal_batches, play_together
 from eventweir.sources.store import TableStore

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.operators.joins import skew_join
 from eventweir.operators.ordered import after, before, overall, scan
-from eventweir.operators.records import ARRIVAL, IDENTITY, valid_records, with_hex_hash
+from eventweir.operators.records import ARRIVAL, IDENTITY, valid_records, valid_rows, with_hex_hash
 from eventweir.operators.sessions import login_sessions
 from eventweir.sources.tables import Inputs
 from eventweir.topics import LOGIN
@@ -55,6 +55,26 @@ def session_version_history(spark: SparkSession, data_dir: str, output: str | No
     return write_table(history, f"{output_folder(spark, output)}/session_history")
 
 
+def compact_topic_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the shortest part of the log from which a new consumer arrives at the same logins and logouts.
+
+    A broker cannot compact these topics: the messages have no key, and keeping only the latest would lose
+    the first email. A session needs its first record and the first one that has its greatest time.
+    """
+    log = Inputs(spark, data_dir).log_to_decode()
+    row = f"struct({_ARRIVAL}, payload)"
+    needed = (
+        valid_rows(log)
+        .groupBy(*_SESSION)
+        .agg(
+            F.expr(f"min({row}) AS first"),
+            F.expr(f"min_by({row}, struct(-unix_micros(event_time), {_ARRIVAL})) AS newest"),
+        )
+        .selectExpr("topic", "inline(if(first = newest, array(first), array(first, newest)))")
+    )
+    return write_table(needed.select(*log.columns), Inputs(spark, output_folder(spark, output)).path("topic_log"))
+
+
 def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the emails that the login merge discards because their session already has another."""
     inputs = Inputs(spark, data_dir)

@@ -8,7 +8,7 @@ import pytest
 
 from eventweir import cli
 from eventweir.operators.encode import encode
-from eventweir.plans.ingestion.consume import current_rows
+from eventweir.plans.summaries import current_rows
 from eventweir.settings import FlushPolicy
 from eventweir.sources.brokers import KafkaBroker, from_kafka_rows, to_kafka_rows
 from eventweir.sources.tables import outbox_schema, state_table

@@ -12,11 +12,11 @@ from eventweir.operators.records import subscribed
 from eventweir.plans.ingestion.consume import (
     SESSION_RENEW,
     consume_replay,
-    current_rows,
     ingest_added_event_type,
     ingest_topics_backfill,
 )
 from eventweir.plans.ingestion.recovery import FaultyStore
+from eventweir.plans.summaries import current_rows
 from eventweir.settings import BackfillSettings, FlushPolicy, Subscription
 from eventweir.sources.database import Connection, Database, in_process_database
 from eventweir.sources.replay import Replay

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from eventweir.operators import flush_schedule, ordered
 from eventweir.operators.flush_walk import FlushWalk
 from eventweir.operators.ordered import after, before, overall, percentile, ranked, scan
-from eventweir.plans.progress.batches import LOW_LATENCY, batch_by_size_or_time
+from eventweir.plans.defaults import LOW_LATENCY
+from eventweir.plans.progress.batches import batch_by_size_or_time
 from eventweir.settings import FlushPolicy
 from tests import one_by_one
 from tests.support import assert_same_rows, frame, read_input, rows_of

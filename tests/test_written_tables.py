@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from eventweir.operators.records import IDENTITY, by_topic, fingerprinted
 from eventweir.plans.maintenance import archives, audits, repairs
 from eventweir.plans.messages.decoding import route_and_split_messages
+from eventweir.plans.state.history import compact_topic_log
 from eventweir.sources.cold_storage import export_archives, read_export
 from eventweir.sources.tables import ERRORS, Inputs, archive_table, state_table
 from eventweir.topics import LOGIN, SESSION_TOPICS
 from tests import one_by_one
-from tests.support import assert_same_rows, at, login, read_input, rows_of, sha1, write_inputs
+from tests.support import assert_same_rows, at, expected_rows, login, read_input, rows_of, sha1, write_inputs
 
 
 def test_an_export_round_trips_and_a_rerun_does_not_double_it(spark, awkward_dir, tmp_path):
@@ -58,6 +59,13 @@ def test_lost_records_are_written_for_replay(spark, awkward_dir, tmp_path):
         assert fingerprinted(lost).join(table, list(IDENTITY), "left_semi").count() == 0
 
 
+def test_a_compacted_log_gives_the_same_sessions(spark, awkward_dir, tmp_path):
+    compacted = rows_of(compact_topic_log(spark, awkward_dir))
+    sessions = expected_rows(awkward_dir, "ingest_into_database")
+    assert len(compacted) < 2 * len(sessions)
+    assert_same_rows(expected_rows(write_inputs(tmp_path, topic_log=compacted), "ingest_into_database"), sessions)
+
+
 def test_a_rebuild_quarantines_what_it_cannot_use(spark, awkward_dir, tmp_path):
     repairs.rebuild_state_from_archive(spark, awkward_dir, str(tmp_path))
     verdicts = [
