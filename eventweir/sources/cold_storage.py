@@ -1,4 +1,10 @@
-"""Raw archives as JSON lines, in folders by topic and day, for storage that outlives any table format."""
+"""Raw archives as JSON lines, for storage that outlives any table format.
+
+    <folder>/000002/topic=LogIn/insert_day=2024-03-01/part-*.json
+
+Each export gets the next number and replaces the earlier ones for readers the moment it is complete. One that
+fails halfway therefore never costs the last good copy. Earlier exports are left for their owner to remove.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.functions.clock import utc_day
 from eventweir.functions.iso_time import WIRE_FORMAT
+from eventweir.sources.files import FileSystem
 
 SCHEMA = (
     "partition_no bigint, log_offset bigint, payload string, payload_sha1 binary, insert_date timestamp,"
     " topic string, insert_day date"
 )
-_TIMES = {"timestampFormat": WIRE_FORMAT, "timeZone": "UTC"}
+_FORMAT = {"timestampFormat": WIRE_FORMAT, "timeZone": "UTC", "lineSep": "\n"}
+_COMPLETE = "_COMPLETE"
 
 
-def export_archives(archives: DataFrame, folder: str) -> None:
-    """Write archive rows that have a `topic`. A rerun replaces the days that it holds and no others."""
-    (
-        archives.withColumn("insert_day", utc_day("insert_date"))
-        .hint("rebalance", "topic", "insert_day")
-        .write.options(partitionOverwriteMode="dynamic", **_TIMES)
-        .partitionBy("topic", "insert_day")
-        .json(folder, mode="overwrite", lineSep="\n")
-    )
+def export_archives(archives: DataFrame, folder: str) -> str:
+    """Write archive rows that have a `topic` as the folder's current export, and return its path."""
+    files = FileSystem(archives.sparkSession, folder)
+    export = f"{folder}/{max(map(int, _export_names(files, folder)), default=0) + 1:06d}"
+    by_day = archives.withColumn("insert_day", utc_day("insert_date")).hint("rebalance", "topic", "insert_day")
+    by_day.write.options(**_FORMAT).partitionBy("topic", "insert_day").json(export)
+    files.publish_text(f"{export}/{_COMPLETE}", "")
+    return export
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported rows. A line that cannot be read, or that lacks a column, fails the job."""
-    rows = spark.read.schema(SCHEMA).options(**_TIMES).json(folder, mode="FAILFAST", lineSep="\n")
+    """The rows of the current export. A line that cannot be read, or that lacks a column, fails the job."""
+    files = FileSystem(spark, folder)
+    complete = [name for name in _export_names(files, folder) if files.exists(f"{folder}/{name}/{_COMPLETE}")]
+    if not complete:
+        raise FileNotFoundError(f"{folder} holds no complete export")
+    rows = spark.read.schema(SCHEMA).options(**_FORMAT).json(f"{folder}/{max(complete, key=int)}", mode="FAILFAST")
     whole = " AND ".join(f"{column} IS NOT NULL" for column in rows.columns)
     return rows.where(f"assert_true({whole}, 'an exported line lacks a column') IS NULL")
+
+
+def _export_names(files: FileSystem, folder: str) -> list[str]:
+    return [name for name in files.names(folder) if name.isdigit()]

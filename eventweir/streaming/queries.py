@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -28,6 +29,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query's settings pass through the session, which all threads share.
+_START_LOCK = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -47,7 +51,7 @@ def start_batches(
         handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     writer = stream.writeStream.outputMode("update").trigger(**(trigger or WITHOUT_PAUSE))
-    with _defaults(spark, {**_NO_EMPTY_BATCHES, **(settings or {})}):
+    with _START_LOCK, _defaults(spark, {**_NO_EMPTY_BATCHES, **(settings or {})}):
         return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
 
 

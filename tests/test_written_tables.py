@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,19 +19,20 @@ from tests import one_by_one
 from tests.support import assert_same_rows, at, expected_rows, login, read_input, rows_of, sha1, write_inputs
 
 
-def test_an_export_round_trips_and_a_rerun_does_not_double_it(spark, awkward_dir, tmp_path):
+def test_an_export_comes_back_unchanged_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
     rows = Inputs(spark, awkward_dir).archives()
-    export_archives(rows, str(tmp_path))
     export_archives(rows.where("topic = 'LogIn'"), str(tmp_path))
+    export_archives(rows, str(tmp_path))
+    with pytest.raises((PySparkException, Py4JJavaError), match="broken off"):
+        export_archives(rows.where("assert_true(topic = 'LogIn', 'broken off') IS NULL"), str(tmp_path))
     assert_same_rows(rows_of(read_export(spark, str(tmp_path)).select(*rows.columns)), rows_of(rows))
 
 
-# Both lines are damaged on purpose.
+# Both lines are made up, and damaged on purpose.
 @pytest.mark.parametrize("line", ['{"partition_no":1,"log_off', '{"partition_no":1}'])
-def test_an_unreadable_exported_line_fails_the_reload(spark, tmp_path, line):
-    day = tmp_path / "topic=LogIn" / "insert_day=2024-03-14"
-    day.mkdir(parents=True)
-    (day / "part-0.json").write_text(line)
+def test_an_unreadable_exported_line_fails_the_reload(spark, awkward_dir, tmp_path, line):
+    export = Path(export_archives(Inputs(spark, awkward_dir).archives(), str(tmp_path)))
+    (export / "topic=LogIn" / "insert_day=2024-03-14" / "damaged.json").write_text(line)
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE|lacks a column"):
         read_export(spark, str(tmp_path)).count()
 
