@@ -68,6 +68,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL")
 
 
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Blank the payloads that were decoded, for jobs that cache rows and keep only rejected payloads."""
+    return decoded.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+
+
 @cache
 def _decoder(
     topics: tuple[Topic, ...], tolerant: bool, optional: tuple[tuple[str, str], ...]

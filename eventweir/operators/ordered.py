@@ -26,7 +26,7 @@ from eventweir.functions.binding import let
 # A range is a part of one task's fair share of the rows, but has at least RANGE_ROWS.
 RANGE_ROWS = 25_000
 MAX_RANGES = 16_384
-_RANGES_PER_TASK = 3
+RANGES_PER_TASK = 3
 _SAMPLES_PER_RANGE = 16
 
 
@@ -131,7 +131,7 @@ def _find_cuts(rows: DataFrame, position: Column) -> list[list[int]]:
     if count <= RANGE_ROWS:
         return []
     tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    ranges = min(_RANGES_PER_TASK * int(tasks or settings.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    ranges = min(RANGES_PER_TASK * int(tasks or settings.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     fraction = min(_SAMPLES_PER_RANGE / max(RANGE_ROWS, count / ranges), 1.0)
     sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(position).collect())
     groups = (list(positions) for _, positions in groupby(sample, key=itemgetter(0)))

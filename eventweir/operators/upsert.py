@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.clock import round_to_tick
 from eventweir.operators.ids import lane_of, slot_in
-from eventweir.operators.records import ARRIVAL
+from eventweir.operators.records import ARRIVAL, union_all
 from eventweir.topics import Topic
 
 # A key that is stored in this many rows is spread over _CROWD_LANES lanes. One row in _CROWD_SAMPLE is counted.
@@ -28,6 +28,8 @@ CROWDED_ROWS = 25_000
 _CROWD_LANES = 1_024
 _CROWD_SAMPLE = 100
 
+_LANE_ORDER = "PARTITION BY _lane ORDER BY match_key, _stored"
+
 
 def match_key(topic: Topic) -> Column:
     """The value by which rows and events of the topic are matched, named `match_key`."""
@@ -84,9 +86,6 @@ def merge(
 
     Stored rows that share a key all stay, and each is compared on its own.
 
-    Both sides are sorted together into the lanes of `operators.ids`, each incoming row just ahead of the
-    stored rows of its key. That one shuffle both matches the rows and numbers the new ones.
-
     Args:
         stored: The state table, or just the part of it whose keys the batch may hold.
         incoming: The result of `collapse`.
@@ -96,24 +95,14 @@ def merge(
     """
     time, id_column = f"`{topic.time}`", topic.id_column
     extra = [column for column in incoming.columns if column not in (*stored.columns, "match_key", "newest_stamp")]
-    is_crowded = F.col("match_key").isin(list(crowded_keys(stored, topic) if crowded is None else crowded))
-    spread = F.when(is_crowded, _CROWD_LANES).otherwise(1).alias("_spread")
-
-    # The stored rows of a crowded key are dealt over many lanes, and its incoming row goes to all of them.
-    old = stored.select("*", match_key(topic), spread).selectExpr("*", f"pmod(hash({id_column}), _spread) AS _salt")
-    new = incoming.select("*", spread).selectExpr("*", "explode(sequence(0, _spread - 1)) AS _salt")
-    rows = old.unionByName(new, allowMissingColumns=True).selectExpr(
-        "*", f"{lane_of(['match_key'], '_salt')} AS _lane", f"{id_column} IS NOT NULL AS _stored"
-    )
-
-    in_lane = "PARTITION BY _lane ORDER BY match_key, _stored"
-    so_far = f"OVER ({in_lane} ROWS UNBOUNDED PRECEDING)"
+    crowded = crowded_keys(stored, topic) if crowded is None else crowded
     offer = f"struct({', '.join(['match_key', time, 'newest_stamp', *extra])})"
-    matched = rows.selectExpr(
+    so_far = f"OVER ({_LANE_ORDER} ROWS UNBOUNDED PRECEDING)"
+    matched = _in_lanes(stored, incoming, topic, crowded).selectExpr(
         "*",
         f"last(if(_stored, NULL, {offer}), true) {so_far} AS _offer",
-        f"NOT _stored AND _spread = 1 AND NOT lead(match_key) OVER ({in_lane}) <=> match_key AS _new",
-    ).where("_stored OR _new")
+        f"NOT (_stored OR _crowded OR lead(match_key) OVER ({_LANE_ORDER}) <=> match_key) AS _new",
+    )
 
     same_key = "_offer.match_key = match_key"
     newer = f"{same_key} AND _offer.{time} > {time}"
@@ -125,14 +114,32 @@ def merge(
         "outcome": f"CASE WHEN _new THEN 'inserted' WHEN {newer} THEN 'advanced' ELSE 'unchanged' END",
     }
     columns = {column: f"`{column}`" for column in stored.columns} | values
-    return matched.selectExpr(*[f"{value} AS `{column}`" for column, value in columns.items()])
+    return matched.where("_stored OR _new").selectExpr(*[f"{value} AS `{name}`" for name, value in columns.items()])
+
+
+def _in_lanes(stored: DataFrame, incoming: DataFrame, topic: Topic, crowded: Sequence[str]) -> DataFrame:
+    """Both sides together, each row with the lane that `operators.ids` gives its key.
+
+    In `_LANE_ORDER`, an incoming row comes just ahead of the stored rows of its key. So one shuffle both
+    matches the rows and numbers the new ones, where joins would need several. The stored rows of a crowded
+    key are dealt over many lanes, and its incoming row goes to all of them.
+    """
+    is_crowded = F.col("match_key").isin(list(crowded)).alias("_crowded")
+    lanes = f"if(_crowded, {_CROWD_LANES}, 1)"
+    old = stored.select("*", match_key(topic), is_crowded).selectExpr(
+        "*", "true AS _stored", f"pmod(hash({topic.id_column}), {lanes}) AS _salt"
+    )
+    new = incoming.select("*", is_crowded).selectExpr(
+        "*", "false AS _stored", f"explode(sequence(0, {lanes} - 1)) AS _salt"
+    )
+    return union_all([old, new]).selectExpr("*", f"{lane_of(['match_key'], '_salt')} AS _lane")
 
 
 def crowded_keys(stored: DataFrame, topic: Topic) -> list[str]:
     """The match keys, found in a sample, that are stored so often that one task should not get all their rows.
 
     The merge never stores a key again, so the answer holds for as long as only it writes the table. It
-    affects nothing but the speed.
+    affects nothing but the speed. Only the largest are listed: any other holds under 0.1% of the table.
     """
     sample = stored.where(f"pmod(xxhash64({topic.id_column}), {_CROWD_SAMPLE}) = 0")
     counts = sample.groupBy(match_key(topic)).count().where(f"count * {_CROWD_SAMPLE} >= {CROWDED_ROWS}")

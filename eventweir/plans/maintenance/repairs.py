@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.fingerprint import fingerprint
 from eventweir.operators.archive import archive_rows
-from eventweir.operators.decode import decode, rejected, valid
+from eventweir.operators.decode import decode, rejected, valid, without_valid_payloads
 from eventweir.operators.ids import with_ids
 from eventweir.operators.joins import skew_join
 from eventweir.operators.records import IDENTITY, by_topic, subscribed
@@ -32,8 +32,8 @@ def rebuild_state_from_archive(spark: SparkSession, data_dir: str, output: str |
     Rows whose payload is invalid or no longer matches its hash are quarantined instead of used.
     """
     damaged = F.when(fingerprint("payload") != F.col("payload_sha1"), "damaged")
-    judged = decode(Inputs(spark, data_dir).archives()).withColumn("reason", F.coalesce(damaged, "reason"))
-    with cached(judged, eager=True):
+    decoded = decode(Inputs(spark, data_dir).archives()).withColumn("reason", F.coalesce(damaged, "reason"))
+    with cached(without_valid_payloads(decoded), eager=True) as judged:
         tables = {"quarantine": rejected(judged).select(*IDENTITY, "payload", "insert_date", "reason")}
         for topic in SESSION_TOPICS:
             events = valid(subscribed(judged, [topic]))

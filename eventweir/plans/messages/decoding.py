@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.clock import utc_day
-from eventweir.operators.decode import decode
+from eventweir.operators.decode import decode, without_valid_payloads
 from eventweir.operators.records import IDENTITY, union_all, with_hex_hash
 from eventweir.operators.routing import split_routes
 from eventweir.sources.tables import Inputs
@@ -22,7 +22,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_and_split_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each row to the folder of its route, divided by day, and count what each route got per day."""
-    decoded = decode(Inputs(spark, data_dir).log_to_decode()).drop("payload_sha1")
+    decoded = without_valid_payloads(decode(Inputs(spark, data_dir).log_to_decode())).drop("payload_sha1")
     with cached(decoded.withColumn("log_day", utc_day("broker_ts")), eager=True) as messages:
         routes = split_routes(messages, SESSION_TOPICS, "log_day")
         # Without this, every task would open a file for every day. Spark splits a day that is too large.

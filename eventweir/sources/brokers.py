@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.operators.records import subscribed
 from eventweir.settings import FlushPolicy
+from eventweir.sources.files import FileSystem
 from eventweir.topics import Topic
 
 
@@ -98,7 +99,8 @@ class FolderBroker:
         return spark.read.schema(self.SCHEMA).parquet(self.root)
 
     def stream(self, spark: SparkSession, topics: Sequence[Topic], policy: FlushPolicy) -> DataFrame:
-        """The topics as one stream, oldest files first."""
+        """The topics as one stream, oldest files first. The stream may start before anything is published."""
+        FileSystem(spark, self.root).make_folder(self.root)
         reader = spark.readStream.option("maxBytesPerTrigger", policy.batch_size * self.MESSAGE_BYTES)
         rows = reader.schema(self.SCHEMA).parquet(self.root)
         return subscribed(rows, topics).select("topic", "partition_no", "log_offset", "broker_ts", "payload")

@@ -9,6 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+# Columns of the log, of decoded rows and of state tables, which no field may fill.
+_RESERVED_COLUMNS = frozenset(
+    "topic partition_no log_offset broker_ts payload payload_sha1 message_no reason bad_column"
+    " match_key key_sha1 newest_stamp outcome insert_date update_date".split()
+)
+
 
 @dataclass(frozen=True)
 class TextField:
@@ -65,6 +71,8 @@ class Topic:
         names = {field.name for field in self.fields}
         if not len(names) == len(set(self.columns)) == len(self.fields):
             raise ValueError(f"topic {self.name!r} repeats a field name or a column")
+        if reserved := set(self.columns) & {*_RESERVED_COLUMNS, self.id_column}:
+            raise ValueError(f"topic {self.name!r} uses the reserved columns {sorted(reserved)}")
         for word in (self.table, *self.columns, *names):
             if not (word.isascii() and word.isidentifier()):
                 raise ValueError(f"{word!r} in topic {self.name!r} is not a plain identifier")

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one that is off by 5:45 hours.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         "spark.log.level": "OFF",
     }
     return build_session("local[6]", settings)

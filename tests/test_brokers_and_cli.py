@@ -10,8 +10,11 @@ from eventweir import cli
 from eventweir.operators.encode import encode
 from eventweir.plans.summaries import current_rows
 from eventweir.settings import FlushPolicy
-from eventweir.sources.brokers import KafkaBroker, from_kafka_rows, to_kafka_rows
+from eventweir.sources.brokers import FolderBroker, KafkaBroker, from_kafka_rows, to_kafka_rows
 from eventweir.sources.tables import outbox_schema, state_table
+from eventweir.streaming.consumer import consume
+from eventweir.streaming.producer import publish
+from eventweir.streaming.store_sink import StoreSink
 from eventweir.topics import LOGIN, LOGOUT, SESSION_TOPICS
 from tests.support import assert_same_rows, at, expected_rows, frame, rows_of
 
@@ -42,6 +45,19 @@ def test_messages_map_to_and_from_the_columns_of_the_kafka_connector(spark):
     assert rows_of(from_kafka_rows(delivered)) == [("LogOut", 3, 9, at(), messages.first().payload)]
 
 
+def test_a_running_consumer_picks_up_what_is_published_later(spark, store, tmp_path):
+    broker, policy = FolderBroker(str(tmp_path / "topics")), FlushPolicy(timeout=timedelta(milliseconds=200))
+    query = consume(spark, broker, StoreSink(store), str(tmp_path / "progress"), policy)
+    try:
+        for number in (1, 2):
+            query.processAllAvailable()
+            publish({LOGOUT: frame(spark, outbox_schema(LOGOUT), [(number, "s1", at(number))])}, broker)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(current_rows(store.read(state_table(LOGOUT)), LOGOUT)) == [("s1", at(2), True)]
+
+
 @pytest.mark.parametrize("mode", [[], ["--independent"]], ids=["together", "independent"])
 def test_publish_and_consume_under_other_topic_names(run, awkward_dir, store, tmp_path, mode):
     shared = tmp_path / "settings.txt"

@@ -127,7 +127,13 @@ def test_topics_may_name_and_limit_a_shared_column_differently(spark):
 
 @pytest.mark.parametrize(
     "fields",
-    [(TIME,), LOGIN.text_fields, (*LOGIN.fields, LOGIN.fields[0]), (TIME, TextField("a b", "session_id", 5))],
+    [
+        (TIME,),
+        LOGIN.text_fields,
+        (*LOGIN.fields, LOGIN.fields[0]),
+        (*LOGIN.fields, TextField("Reason", "reason", 5)),
+        (TIME, TextField("a b", "session_id", 5)),
+    ],
 )
 def test_a_topic_is_checked_when_it_is_declared(fields):
     with pytest.raises(ValueError):

@@ -1,33 +1,64 @@
-"""Every job that SQL can state is compared with its statement."""
+"""Every job that SQL can state is compared with its statement, on sample, awkward and empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from eventweir.operators import ordered
 from eventweir.plans import cross_check
 from eventweir.plans.catalog import jobs
-from eventweir.topics import LOGIN, LOGOUT
 from tests.support import assert_same_rows, expected_rows, read_input, rows_of, run_sql
 
 JOBS = jobs()
+STATED = [name for name in JOBS if name in cross_check.names()]
+
+on_tables_with_rows = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+
+
+@pytest.fixture(scope="module")
+def running_jobs(spark, request):
+    """The jobs of all selected tests, started a few at a time, since one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "running_jobs" in item.fixturenames]
 
+    def run(name: str, data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request, monkeypatch) -> str:
-    if request.param == "awkward_dir":
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
         # Small ranges make these few rows take the path that a hot key takes at scale.
-        monkeypatch.setattr(ordered, "RANGE_ROWS", 15)
-    return request.getfixturevalue(request.param)
+        patch.setattr(ordered, "RANGE_ROWS", 15)
+        patch.setattr(ordered, "RANGES_PER_TASK", 100)
+        runs = [(case["name"], request.getfixturevalue(case["folder"])) for case in cases]
+        yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(request, folder) -> str:
+    return request.getfixturevalue(folder)
+
 
+@pytest.fixture
+def result(running_jobs, name, data_dir) -> pa.Table:
+    return running_jobs[name, data_dir].result()
 
-@pytest.mark.parametrize("name", [name for name in cross_check.names() if name in JOBS])
-def test_job_matches_its_statement(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, cross_check.statement(name))
-    assert result.columns == expected.column_names
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(result, data_dir, name):
+    expected = run_sql(data_dir, cross_check.statement(name))
+    assert result.column_names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_accept_empty_tables(result):
+    assert result.num_rows == 0
+
+
 def without_new_ids(rows: list[tuple], stored: list[tuple]) -> list[tuple]:
     """Check that ids are unique and that new ones lie above the stored ones, then blank the new ones."""
     ids, stored_ids = [row[0] for row in rows], {row[0] for row in stored}
@@ -36,36 +67,39 @@ def without_new_ids(rows: list[tuple], stored: list[tuple]) -> list[tuple]:
     return [row if row[0] in stored_ids else (None, *row[1:]) for row in rows]
 
 
-@pytest.mark.parametrize("topic", [LOGIN, LOGOUT], ids=lambda topic: topic.table)
-def test_one_topic_is_merged_into_the_stored_rows(spark, data_dir, topic):
-    rows = rows_of(JOBS[f"ingest_{topic.table}_topic"](spark, data_dir))
-    expected = [
-        (row_id, *([email] if topic is LOGIN else []), *rest)
-        for name, row_id, email, *rest in expected_rows(data_dir, "merged_session_rows")
-        if name == topic.name
-    ]
-    assert_same_rows(without_new_ids(rows, read_input(data_dir, f"stored_{topic.table}s")), expected)
+@on_tables_with_rows
+@pytest.mark.parametrize("name", ["ingest_login_topic"])
+def test_logins_are_merged_into_the_stored_ones(result, data_dir):
+    expected = [row[1:] for row in expected_rows(data_dir, "merged_session_rows") if row[0] == "LogIn"]
+    assert_same_rows(without_new_ids(rows_of(result), read_input(data_dir, "stored_logins")), expected)
+
 
+@on_tables_with_rows
+@pytest.mark.parametrize("name", ["ingest_logout_topic"])
+def test_logouts_are_merged_into_the_stored_ones(result, data_dir):
+    expected = [(row[1], *row[3:]) for row in expected_rows(data_dir, "merged_session_rows") if row[0] == "LogOut"]
+    assert_same_rows(without_new_ids(rows_of(result), read_input(data_dir, "stored_logouts")), expected)
 
-def test_rejects_extend_the_dead_letters(spark, data_dir):
-    rows = without_new_ids(rows_of(JOBS["dead_letter_append"](spark, data_dir)), read_input(data_dir, "stored_errors"))
+
+@on_tables_with_rows
+@pytest.mark.parametrize("name", ["dead_letter_append"])
+def test_rejects_extend_the_dead_letters(result, data_dir):
+    rows = without_new_ids(rows_of(result), read_input(data_dir, "stored_errors"))
     assert_same_rows(rows, expected_rows(data_dir, "extended_dead_letters"))
 
 
-def test_nightly_ids_grow_with_the_insert_date(spark, data_dir):
-    rows = sorted(rows_of(JOBS["ids_and_audit_stamps"](spark, data_dir)), key=lambda row: row[1])
+@on_tables_with_rows
+@pytest.mark.parametrize("name", ["ids_and_audit_stamps"])
+def test_nightly_ids_grow_with_the_insert_date(result, data_dir):
+    rows = sorted(rows_of(result), key=lambda row: row[1])
     assert rows[0][1] > 0 and len({row[1] for row in rows}) == len(rows)
     assert [row[3] for row in rows] == sorted(row[3] for row in rows)
     assert_same_rows([(row[0], *row[2:]) for row in rows], expected_rows(data_dir, "nightly_logout_stamps"))
 
 
-def test_each_weekly_flush_is_measured(spark, data_dir):
-    rows = rows_of(JOBS["batch_metrics"](spark, data_dir))
+@on_tables_with_rows
+@pytest.mark.parametrize("name", ["batch_metrics"])
+def test_each_weekly_flush_is_measured(result, data_dir):
+    rows = rows_of(result)
     assert all(row[-1] >= 0 for row in rows)
     assert_same_rows([row[:-1] for row in rows], expected_rows(data_dir, "weekly_batch_counts"))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    expected = expected_rows(empty_dir, name) if name in cross_check.names() else []
-    assert_same_rows(rows_of(JOBS[name](spark, empty_dir)), expected)

@@ -26,6 +26,7 @@ SCHEMA = "name string, place bigint, amount bigint"
 @pytest.fixture(params=[10, 10_000], ids=["cut", "whole"])
 def groups(request, monkeypatch) -> dict[str, list[int]]:
     monkeypatch.setattr(ordered, "RANGE_ROWS", request.param)
+    monkeypatch.setattr(ordered, "RANGES_PER_TASK", 100)
     dice = random.Random(3)
     return {name: [dice.randrange(-9, 9) for _ in range(size)] for name, size in {"hot": 300, "": 41, "x": 1}.items()}
 
