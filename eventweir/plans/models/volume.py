@@ -12,6 +12,8 @@ from eventweir.topics import SESSION_TOPICS
 
 WEEK_HOURS = 7 * 24
 
+# The percentile of a week's hours at which they are clipped.
+_CLIPPED_ABOVE = 0.95
 # A falling trend is followed down to this share of the mean level and no further.
 _LEVEL_FLOOR = 0.25
 
@@ -20,24 +22,22 @@ def forecast_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each topic's hourly volume for the log's last seven days from the hours before them.
 
     The forecast is a level times a seasonal factor. The level is a line through the means of whole weeks.
-    The factor is the median ratio to the level for that hour of a working day or of a weekend day; as a
-    median, it ignores the bursts of a stuck client. The `actual` counts are returned beside it.
+    The factor is the median ratio to the level for that hour of a working day or of a weekend day. The
+    bursts of a stuck client sway neither, as a week's busiest hours are clipped before its mean is taken.
+    The `actual` counts are returned beside the forecast.
     """
-    hours = _hourly_counts(Inputs(spark, data_dir).log()).selectExpr(
-        "*",
-        "if(week < 0, actual, NULL) AS known",
-        "pmod(hour, 24) AS hour_of_day",
-        "weekday(date_from_unix_date(int(floor(hour / 24)))) >= 5 AS weekend",
-    )
     # These windows see one row per topic and hour, however large the log is.
-    of_topic = "OVER (PARTITION BY topic)"
+    of_topic, of_week = "OVER (PARTITION BY topic)", "OVER (PARTITION BY topic, week)"
+    of_season = "OVER (PARTITION BY topic, pmod(hour, 24), weekday(date_from_unix_date(int(floor(hour / 24)))) >= 5)"
     slope, intercept = (f"regr_{part}(in_whole_week, week + 0.5) {of_topic}" for part in ("slope", "intercept"))
-    is_whole_week = f"count(*) OVER (PARTITION BY topic, week) = {WEEK_HOURS}"
     return (
-        hours.selectExpr("*", f"if({is_whole_week}, known, NULL) AS in_whole_week")
-        .selectExpr("*", f"{intercept} + {slope} * weeks AS trend", f"avg(known) {of_topic} AS mean")
+        _hourly_counts(Inputs(spark, data_dir).log())
+        .repartition("topic")
+        .selectExpr("*", f"if(week < 0, least(actual, percentile(actual, {_CLIPPED_ABOVE}) {of_week}), NULL) AS usual")
+        .selectExpr("*", f"if(count(*) {of_week} = {WEEK_HOURS}, usual, NULL) AS in_whole_week")
+        .selectExpr("*", f"{intercept} + {slope} * weeks AS trend", f"avg(usual) {of_topic} AS mean")
         .selectExpr("*", f"greatest(coalesce(trend, mean), {_LEVEL_FLOOR} * mean) AS level")
-        .selectExpr("*", "median(try_divide(known, level)) OVER (PARTITION BY topic, weekend, hour_of_day) AS factor")
+        .selectExpr("*", f"median(if(week < 0, try_divide(actual, level), NULL)) {of_season} AS factor")
         .where("week = 0")
         .selectExpr(
             "topic",

@@ -98,6 +98,10 @@ class TableStore:
         segments = (snapshot or self.snapshot()).segments.get(table.name, {})
         return self._read_segments(table, list(segments), where).drop("_version")
 
+    def changed_since(self, table: Table, snapshot: Snapshot) -> DataFrame:
+        """The rows of a keyed table that were written after a snapshot. Older files are skipped."""
+        return self.read(table, where=f"_version > {snapshot.version}")
+
     def has_applied(self, batch: BatchId | None) -> bool:
         return batch is not None and self.snapshot().batches.get(batch.writer, -1) >= batch.number
 

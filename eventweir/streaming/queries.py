@@ -20,6 +20,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # In update mode, a batch without data could only evict state, which the next batch does anyway.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# For state that the traffic does not add to. Each batch commits a file per state partition, so there are few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 # For state that grows with the data: keep it off the heap, and upload only what each batch changed.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,7 +54,7 @@ def start_batches(
         handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     writer = stream.writeStream.outputMode("update").trigger(**(trigger or WITHOUT_PAUSE))
-    with _START_LOCK, _defaults(spark, {**_NO_EMPTY_BATCHES, **(settings or {})}):
+    with _START_LOCK, _settings(spark, {**_NO_EMPTY_BATCHES, **(settings or {})}):
         return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
 
 
@@ -90,13 +93,16 @@ def checkpoint_in(store: TableStore, name: str) -> str:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A query copies them as it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

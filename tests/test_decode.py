@@ -54,6 +54,7 @@ PAYLOADS_BY_REASON = {
         *[" ", "null", "[]", "42", '"}"', f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), "\ufeff" + GOOD],
         *[GOOD + tail for tail in ("]", "}", ",", " x", GOOD, f",{GOOD}", ",{}]", "\x00", "//")],
         *map(with_member, ["", '"a":NaN', '"a":01', '"a":+1', '"a":1.', '"a":"\t"', r'"a":"\x"', "a:1", '"a":tru']),
+        *map(with_member, ['"a":"open\n', '"a":"open\n,"b":1', '"a":[1?]', '"a":{"b":1?']),
         '{"a":"}' + r"\"" * 50_000,
     ],
     "wrong_type": [*map(with_member, ['"Email":5', '"Time":17', '"Time":null', '"SessionId":["s"]', '"Email":1e999'])],

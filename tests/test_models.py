@@ -17,11 +17,12 @@ from eventweir.plans.models.volume import forecast_topic_volume
 from tests.support import at, logout, read_input, rows_of, sha1, write_inputs
 
 
-def test_the_forecast_beats_repeating_last_week(spark, larger_dir):
-    counts = defaultdict(int)
-    for topic, _, _, arrived, _ in read_input(larger_dir, "topic_log"):
+@pytest.mark.parametrize("flood", [0, 20_000])
+def test_the_forecast_beats_repeating_last_week(spark, larger_dir, tmp_path, flood):
+    log, counts = read_input(larger_dir, "topic_log") + [("LogIn", 0, 0, at(days=-5), None)] * flood, defaultdict(int)
+    for topic, _, _, arrived, _ in log:
         counts[topic, arrived.replace(minute=0, second=0, microsecond=0)] += 1
-    rows = rows_of(forecast_topic_volume(spark, larger_dir))
+    rows = rows_of(forecast_topic_volume(spark, write_inputs(tmp_path, topic_log=log)))
     assert len({row[:2] for row in rows}) == len(rows) == 336
     assert all(actual == counts[topic, hour] and forecast >= 0 for topic, hour, actual, forecast in rows)
     for name in ("LogIn", "LogOut"):
