@@ -12,7 +12,7 @@ from datetime import timedelta
 from eventweir.plans.catalog import jobs
 from eventweir.plans.ingestion.consume import backfill
 from eventweir.session import build_session
-from eventweir.settings import DEFAULT_GROUP, BackfillSettings, FlushPolicy, Subscription
+from eventweir.settings import DEFAULT_GROUP, BackfillSettings, FlushPolicy, SettingsError, Subscription
 from eventweir.sources.brokers import FolderBroker, KafkaBroker
 from eventweir.sources.database import Database
 from eventweir.sources.store import TableStore
@@ -26,15 +26,18 @@ from eventweir.topics import LOGIN, LOGOUT, Topic
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("eventweir").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except SettingsError as mistake:
+        parser.error(str(mistake))
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items()), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventweir.operators.joins import broadcast_if_small, skew_join
@@ -11,6 +17,12 @@ from eventweir.operators.records import PARTITION
 # Whether a row that `with_committed_offset` has joined is still to be read.
 IS_PENDING = "committed_offset IS NULL OR log_offset >= committed_offset"
 
+# The most partitions whose offsets are fetched to build a scan filter, and the most ranges in one.
+_FILTERED_PARTITIONS = 100_000
+_FILTER_RANGES = 32
+
+Item = TypeVar("Item")
+
 
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """Each group's `committed_offset` per partition: that of its latest commit, the largest on a tie.
@@ -23,13 +35,43 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
 
 def with_committed_offset(rows: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Add the group's `committed_offset` for each row's partition; null where it has none."""
-    committed = committed_offsets(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
-    return skew_join(rows, broadcast_if_small(committed), PARTITION, "left")
+    return skew_join(rows, broadcast_if_small(_offsets_of(commits, group)), PARTITION, "left")
 
 
 def resume(log: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """The rows at or above the group's committed offset, and all rows of partitions without one."""
-    return with_committed_offset(log, commits, group).where(IS_PENDING)
+    """The rows at or above the group's `committed_offset`, and all rows of partitions without one.
+
+    A join decides. It cannot reach the scan, so a coarser filter goes first and skips the files and row
+    groups that the group has left behind.
+    """
+    committed = _offsets_of(commits, group)
+    known = committed.orderBy(*PARTITION).take(_FILTERED_PARTITIONS)
+    if len(known) < _FILTERED_PARTITIONS:
+        committed = F.broadcast(committed)
+    for topic, partitions in groupby(known, key=attrgetter("topic")):
+        log = log.where((F.col("topic") != topic) | ~F.expr(_certainly_consumed(list(partitions))))
+    return skew_join(log, committed, PARTITION, "left").where(IS_PENDING)
+
+
+def _offsets_of(commits: DataFrame, group: str) -> DataFrame:
+    return committed_offsets(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
+
+
+def _certainly_consumed(partitions: Sequence[Row]) -> str:
+    """SQL that holds only below the committed offsets of one topic's sorted partitions."""
+    ranges = [
+        f"partition_no BETWEEN {run[0].partition_no} AND {run[-1].partition_no}"
+        f" AND log_offset < {min(partition.committed_offset for partition in run)}"
+        for run in filter_runs(partitions)
+        if run[-1].partition_no - run[0].partition_no == len(run) - 1
+    ]
+    return " OR ".join(ranges) or "false"
+
+
+def filter_runs(partitions: Sequence[Item]) -> list[Sequence[Item]]:
+    """Divide sorted partitions into so few runs that a filter with one range for each stays short."""
+    width = math.ceil(len(partitions) / _FILTER_RANGES) or 1
+    return [partitions[start : start + width] for start in range(0, len(partitions), width)]
 
 
 def high_water(log: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from eventweir.topics import SESSION_TOPICS, Topic
 DEFAULT_GROUP = "ingest"
 
 
+class SettingsError(ValueError):
+    """A setting is missing or makes no sense."""
+
+
 @dataclass(frozen=True)
 class FlushPolicy:
     """A batch is flushed when it holds `batch_size` messages, bad ones included, or after `timeout`."""
@@ -21,9 +25,9 @@ class FlushPolicy:
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:
-            raise ValueError(f"batch_size must be at least 1, not {self.batch_size}")
+            raise SettingsError(f"batch_size must be at least 1, not {self.batch_size}")
         if self.timeout < timedelta(milliseconds=1):
-            raise ValueError(f"timeout must be at least a millisecond, not {self.timeout}")
+            raise SettingsError(f"timeout must be at least a millisecond, not {self.timeout}")
 
     @property
     def timeout_micros(self) -> int:
@@ -44,15 +48,15 @@ class Subscription:
     def __post_init__(self) -> None:
         _require(group=self.group)
         if not self.topics:
-            raise ValueError("at least one topic is required")
+            raise SettingsError("at least one topic is required")
         names = [topic.name for topic in self.topics]
         tables = [ERRORS.name, *[name for t in self.topics for name in (t.table, archive_table(t).name)]]
         for name in names:
             _require(topic=name)
         if len(set(names)) < len(names):
-            raise ValueError(f"topic names repeat: {names}")
+            raise SettingsError(f"topic names repeat: {names}")
         if len(set(tables)) < len(tables):
-            raise ValueError(f"table names repeat: {tables}")
+            raise SettingsError(f"table names repeat: {tables}")
 
 
 @dataclass(frozen=True)
@@ -78,10 +82,10 @@ class BackfillSettings:
         store = f"{self.store.rstrip('/')}/"
         for path in (self.log, self.commits, *self.seed.values()):
             if store.startswith(f"{path.rstrip('/')}/"):
-                raise ValueError(f"the store {self.store} lies inside the input {path}")
+                raise SettingsError(f"the store {self.store} lies inside the input {path}")
 
 
 def _require(**values: str) -> None:
     for name, value in values.items():
         if not isinstance(value, str) or not value.strip():
-            raise ValueError(f"{name} is required")
+            raise SettingsError(f"{name} is required")

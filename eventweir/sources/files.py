@@ -6,7 +6,12 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a freshly read frame, from the listing that Spark has already made."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 @dataclass(frozen=True)
@@ -31,10 +36,6 @@ class FileSystem:
         """The path with its scheme and authority."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.operators.records import by_topic
-from eventweir.sources.files import FileSystem
+from eventweir.sources.files import scan_bytes
 from eventweir.topics import SESSION_TOPICS, Topic
 
 # Spark gives a scan one task per 4 MB at best, which leaves cores idle on a small log.
@@ -85,7 +85,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     records reuses.
     """
     log, cores = spark.read.schema(LOG_SCHEMA).parquet(path), spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < FileSystem(spark, path).size(path) < cores * _SPLIT_BYTES / 2:
+    if _WORTH_SPREADING_BYTES < scan_bytes(log) < cores * _SPLIT_BYTES / 2:
         return log.repartition(cores, "partition_no", "log_offset")
     return log
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,13 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.operators.offsets import filter_runs
 from eventweir.operators.records import PARTITION, subscribed
 from eventweir.topics import Topic
 from eventweir.workspace import cached
 
-# The most ranges in a filter. Beyond that, neighbouring partitions share one.
-_OFFSET_RANGES = 32
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -48,12 +45,11 @@ class Batch:
         nearly every row group before the search for records that are stored already.
         """
         partitions = self.summary.sort_by("partition_no").drop_columns("first_ts").to_pylist()
-        width = math.ceil(len(partitions) / _OFFSET_RANGES) or 1
         ranges = [
-            f"partition_no BETWEEN {group[0]['partition_no']} AND {group[-1]['partition_no']}"
-            f" AND log_offset >= {min(partition['first_offset'] for partition in group)}"
-            f" AND log_offset <= {max(partition['last_offset'] for partition in group)}"
-            for group in (partitions[start : start + width] for start in range(0, len(partitions), width))
+            f"partition_no BETWEEN {run[0]['partition_no']} AND {run[-1]['partition_no']}"
+            f" AND log_offset >= {min(partition['first_offset'] for partition in run)}"
+            f" AND log_offset <= {max(partition['last_offset'] for partition in run)}"
+            for run in filter_runs(partitions)
         ]
         return " OR ".join(ranges) or "false"
 

@@ -81,3 +81,10 @@ def test_a_listed_job_runs_and_saves_its_result(run, spark, sample_dir, tmp_path
     run("run", "session_durations", "--data", sample_dir, "--save", tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert_same_rows(rows_of(saved), expected_rows(sample_dir, "session_durations"))
+
+
+def test_a_bad_setting_is_reported_before_anything_is_written(run, tmp_path, capsys):
+    folders = ["--topic-folder", tmp_path / "a", "--store", tmp_path / "b", "--checkpoint", tmp_path / "c"]
+    with pytest.raises(SystemExit):
+        run("consume", *folders, "--batch-size", 0)
+    assert "batch_size must be at least 1" in capsys.readouterr().err and not any(tmp_path.iterdir())

@@ -17,7 +17,7 @@ from eventweir.plans.ingestion.consume import (
 )
 from eventweir.plans.ingestion.recovery import FaultyStore
 from eventweir.plans.summaries import current_rows
-from eventweir.settings import BackfillSettings, FlushPolicy, Subscription
+from eventweir.settings import BackfillSettings, FlushPolicy, SettingsError, Subscription
 from eventweir.sources.database import Connection, Database, in_process_database
 from eventweir.sources.replay import Replay
 from eventweir.sources.store import TableStore
@@ -181,5 +181,5 @@ def test_the_database_survives_a_load_that_ran_twice(spark, database, monkeypatc
     ],
 )
 def test_bad_settings_are_refused(build):
-    with pytest.raises(ValueError):
+    with pytest.raises(SettingsError):
         build()

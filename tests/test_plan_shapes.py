@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from eventweir.operators import joins, ordered
 from eventweir.operators.joins import broadcast_if_small, skew_join
+from eventweir.operators.offsets import resume
 from eventweir.operators.ordered import before, scan
 from eventweir.operators.records import valid_records, valid_rows
 from eventweir.operators.upsert import collapse, matches_any, merge
 from eventweir.sources.store import TableStore
-from eventweir.sources.tables import LOG_SCHEMA, Inputs, state_table
+from eventweir.sources.tables import COMMITS_SCHEMA, LOG_SCHEMA, Inputs, state_table
 from eventweir.streaming.batch import cached_batch
 from eventweir.topics import LOGIN
 from eventweir.workspace import materialize, shared_root
-from tests.support import at, frame
+from tests.support import assert_same_rows, at, frame, rows_of
 
 
 @pytest.fixture
@@ -98,6 +99,20 @@ def test_the_offset_filter_is_short_complete_and_pushed_to_the_scan(cluster_like
     assert "GreaterThanOrEqual(log_offset" in plan_of(Inputs(cluster_like, sample_dir).archive(LOGIN).where(condition))
 
 
+def test_resuming_filters_in_the_scan(cluster_like, sample_dir, plan_of):
+    inputs = Inputs(cluster_like, sample_dir)
+    pushed = re.findall(r"PushedFilters: .*", plan_of(resume(inputs.log(), inputs.commits(), "ingest")))
+    assert "log_offset" in pushed[0].split("ReadSchema")[0]
+
+
+def test_resuming_many_partitions_keeps_those_without_a_commit(spark):
+    log = [("Log'In", partition, offset, at(), None) for partition in range(200) for offset in range(9)]
+    commits = [("ingest", "Log'In", partition, 2 + partition % 5, at()) for partition in range(200) if partition % 17]
+    pending = resume(frame(spark, LOG_SCHEMA, log), frame(spark, COMMITS_SCHEMA, commits), "ingest")
+    expected = [row for row in log if row[1] % 17 == 0 or row[2] >= 2 + row[1] % 5]
+    assert_same_rows(rows_of(pending.drop("committed_offset")), expected)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
