@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from eventweir.plans.catalog import jobs
 from eventweir.plans.ingestion.consume import backfill
 from eventweir.session import build_session
@@ -16,13 +18,18 @@ from eventweir.settings import DEFAULT_GROUP, BackfillSettings, FlushPolicy, Set
 from eventweir.sources.brokers import FolderBroker, KafkaBroker
 from eventweir.sources.database import Database
 from eventweir.sources.store import TableStore
-from eventweir.sources.tables import Inputs
+from eventweir.sources.tables import ERRORS, Inputs, archive_table, state_table
 from eventweir.streaming.consumer import consume
 from eventweir.streaming.database_sink import DatabaseSink
 from eventweir.streaming.producer import publish
-from eventweir.streaming.store_sink import StoreSink
+from eventweir.streaming.store_sink import FLUSHES, StoreSink
 from eventweir.threads import run_together
-from eventweir.topics import LOGIN, LOGOUT, Topic
+from eventweir.topics import LOGIN, LOGOUT, SESSION_TOPICS, Topic
+
+_TABLES = {
+    table.name: table
+    for table in (*map(state_table, SESSION_TOPICS), *map(archive_table, SESSION_TOPICS), ERRORS, FLUSHES)
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,12 +50,9 @@ def _list_jobs(options: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no tables of its own; use --save to keep its result")
-    result = job(build_session(), options.data, **({"output": options.output} if options.output else {}))
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=60)
+        raise SettingsError(f"{options.job} writes no tables of its own; use --save to keep its result")
+    folders = {"output": options.output} if options.output else {}
+    _deliver(job(build_session(), options.data, **folders), options.save)
 
 
 def _consume(options: argparse.Namespace) -> None:
@@ -83,6 +87,25 @@ def _publish(options: argparse.Namespace) -> None:
     publish({topic: inputs.outbox(topic) for topic in _topics(options)}, options.broker)
 
 
+def _read_table(options: argparse.Namespace) -> None:
+    _deliver(TableStore(build_session(), options.store).read(_TABLES[options.table]), options.save)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    store = TableStore(build_session(), options.store)
+    for table in _TABLES.values():
+        store.compact(table, whole=True)
+        for folder in store.unused_segments(table):
+            print(folder)
+
+
+def _deliver(rows: DataFrame, path: str | None) -> None:
+    if path:
+        rows.write.parquet(path)
+    else:
+        rows.show(truncate=60)
+
+
 def _topics(options: argparse.Namespace) -> tuple[Topic, ...]:
     matching = {option: getattr(options, option, False) for option in ("loose_keys", "round_times")}
     return replace(LOGIN, name=options.login_topic, **matching), replace(LOGOUT, name=options.logout_topic, **matching)
@@ -92,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
 
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--save", help="write the result to this Parquet path instead of showing its first rows")
+
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--store", required=True, help="root folder of a table store")
+
     topics = argparse.ArgumentParser(add_help=False)
     topics.add_argument("--login-topic", default=LOGIN.name)
     topics.add_argument("--logout-topic", default=LOGOUT.name)
@@ -110,11 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="name every job").set_defaults(command=_list_jobs)
 
-    run = commands.add_parser("run", parents=[data], help="run one job")
+    run = commands.add_parser("run", parents=[data, saving], help="run one job")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--output", help="folder for the tables that the job writes")
-    run.add_argument("--save", help="write the result to this Parquet path instead of showing its first rows")
 
     consumer = commands.add_parser("consume", parents=[broker, merging], help="stream the topics into tables")
     consumer.set_defaults(command=_consume)
@@ -127,11 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     consumer.add_argument("--independent", action="store_true", help="give each topic its own batches and progress")
     consumer.add_argument("--until-caught-up", action="store_true", help="stop once the waiting messages are in")
 
-    catch_up = commands.add_parser("backfill", parents=[data, merging], help="apply a backlog as one batch")
+    catch_up = commands.add_parser("backfill", parents=[data, store, merging], help="apply a backlog as one batch")
     catch_up.set_defaults(command=_backfill)
-    catch_up.add_argument("--store", required=True, help="root folder of a table store")
     catch_up.add_argument("--from-empty", action="store_true", help="do not start a new store from the stored tables")
 
     producer = commands.add_parser("publish", parents=[data, broker, topics], help="publish the outboxes")
     producer.set_defaults(command=_publish)
+
+    reader = commands.add_parser("read", parents=[store, saving], help="read one table of a store")
+    reader.set_defaults(command=_read_table)
+    reader.add_argument("table", choices=_TABLES)
+
+    rewrite = "rewrite each table of an idle store as one folder, and list the folders that can then go"
+    commands.add_parser("compact", parents=[store], help=rewrite).set_defaults(command=_compact)
     return parser

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def fingerprint(payload: Column | str) -> Column:
     """The 20 bytes of SHA-1 over the payload's UTF-8 text. A null payload hashes as an empty one."""
-    return F.unhex(F.sha1(F.coalesce(payload, F.lit(""))))
+    digest = F.unhex(F.sha1(F.coalesce(payload, F.lit(""))))
+    # The digest is never null. Unless Catalyst can see that, it computes it again for a join's null check.
+    return F.coalesce(digest, F.lit(b""))
 
 
 def as_hex(digest: Column | str) -> Column:

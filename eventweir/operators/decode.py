@@ -19,8 +19,9 @@ Names match exactly, the last of a repeated name counts, and undeclared names ar
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ def decode(
         optional: Further columns to fill, each from the top-level string of the given name. Anything
             but a string counts as absent and rejects nothing.
     """
-    steps, verdict = _decoder(tuple(topics), tolerant, tuple((optional or {}).items()))
+    context = messages.sparkSession.sparkContext
+    steps, verdict = _decoder(context, tuple(topics), tolerant, tuple((optional or {}).items()))
     if "payload_sha1" not in messages.columns:
         messages = messages.withColumn("payload_sha1", fingerprint("payload"))
     kept = messages.columns
@@ -73,11 +75,14 @@ def without_valid_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
 
 
-@cache
+@lru_cache
 def _decoder(
-    topics: tuple[Topic, ...], tolerant: bool, optional: tuple[tuple[str, str], ...]
+    context: SparkContext, topics: tuple[Topic, ...], tolerant: bool, optional: tuple[tuple[str, str], ...]
 ) -> tuple[list[dict[str, Column]], Column]:
-    """The working columns, in steps that build on each other, and the generator of the final ones."""
+    """The working columns, in steps that build on each other, and the generator of the final ones.
+
+    Building them takes about a thousand calls into the JVM, so they are kept for as long as its `context`.
+    """
     fields, sent = fields_by_column(topics), F.col("_sent")
     values = {column: sent[column] for column in (*fields, *dict(optional))}
     reasons = [sent["reason"]]

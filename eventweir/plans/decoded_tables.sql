@@ -74,7 +74,7 @@ timed AS NOT MATERIALIZED (
     END AS micros
     FROM time_parts
 ),
-judged AS NOT MATERIALIZED (
+checked AS NOT MATERIALIZED (
     SELECT *, CASE
         WHEN topic NOT IN ('LogIn', 'LogOut') THEN 'unknown_topic'
         WHEN coalesce(payload, '') = '' THEN 'empty_payload'
@@ -95,7 +95,7 @@ decoded AS NOT MATERIALIZED (
         if(reason IS NULL, email_text, NULL) AS email,
         make_timestamptz(if(reason IS NULL, micros, NULL)) AS event_time,
         if(reason IS NULL, session_text, NULL) AS session_id
-    FROM judged
+    FROM checked
 ),
 decoded_rows AS (SELECT * EXCLUDE (insert_date, error_id) FROM decoded WHERE origin = 'log'),
 records AS (

@@ -33,10 +33,10 @@ def rebuild_state_from_archive(spark: SparkSession, data_dir: str, output: str |
     """
     damaged = F.when(fingerprint("payload") != F.col("payload_sha1"), "damaged")
     decoded = decode(Inputs(spark, data_dir).archives()).withColumn("reason", F.coalesce(damaged, "reason"))
-    with cached(without_valid_payloads(decoded), eager=True) as judged:
-        tables = {"quarantine": rejected(judged).select(*IDENTITY, "payload", "insert_date", "reason")}
+    with cached(without_valid_payloads(decoded), eager=True) as checked:
+        tables = {"quarantine": rejected(checked).select(*IDENTITY, "payload", "insert_date", "reason")}
         for topic in SESSION_TOPICS:
-            events = valid(subscribed(judged, [topic]))
+            events = valid(subscribed(checked, [topic]))
             sessions = collapse(events, topic, F.col("insert_date"), _ARCHIVE_ORDER, records=F.count("*"))
             numbered = with_ids(sessions, topic.id_column, ["match_key"], last_id=0)
             tables[topic.table] = numbered.select(*state_table(topic).columns, "records")

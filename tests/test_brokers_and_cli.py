@@ -69,10 +69,16 @@ def test_publish_and_consume_under_other_topic_names(run, awkward_dir, store, tm
     assert_same_rows(rows_of(current_rows(store.read(state_table(LOGIN)), LOGIN)), expected)
 
 
-def test_backfill_fills_the_store(run, sample_dir, store):
+def test_a_backfilled_store_is_compacted_and_read(run, spark, sample_dir, store, tmp_path, capsys):
     run("backfill", "--data", sample_dir, "--store", store.root)
+    capsys.readouterr()
+    run("compact", "--store", store.root)
+    unused, used = capsys.readouterr().out.split(), store.read(state_table(LOGOUT)).inputFiles()
+    assert unused and all(store.root.removeprefix("file:") in path for path in (*unused, *used))
+
+    run("read", "logout", "--store", store.root, "--save", tmp_path / "logouts")
     rows_after = {row[0]: row[-1] for row in expected_rows(sample_dir, "ingest_topics_backfill")}
-    assert store.read(state_table(LOGOUT)).count() == rows_after["logout"]
+    assert spark.read.parquet(str(tmp_path / "logouts")).count() == rows_after["logout"]
 
 
 def test_a_listed_job_runs_and_saves_its_result(run, spark, sample_dir, tmp_path, capsys):

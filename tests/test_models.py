@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they have not seen."""
+"""The learned models, checked on data that they have not seen."""
 
 from __future__ import annotations
 
