@@ -89,7 +89,7 @@ def _raise_timeouts(changed: DataFrame, transaction: Transaction) -> None:
 
         # A deadline before the old clock was settled by an earlier batch.
         unsettled = then.isNull() | (F.col("deadline") >= then)
-        unanswered = "deadline IS NOT NULL AND (first_logout_ts IS NULL OR first_logout_ts > deadline)"
+        unanswered = "session_id IS NOT NULL AND (first_logout_ts IS NULL OR first_logout_ts > deadline)"
         watched = (
             waiting.where("session_id IS NOT NULL")
             .join(changed, "session_id", "left_anti")
