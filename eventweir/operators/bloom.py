@@ -15,22 +15,30 @@ KEYS_PER_BLOCK = 16
 _WORDS = range(4)
 
 
-def build_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The non-empty blocks of a filter sized for `rows`. Each also holds the number of `blocks`."""
-    blocks = rows.count() // KEYS_PER_BLOCK + 1
+def blocks_for(keys: int) -> int:
+    return keys // KEYS_PER_BLOCK + 1
+
+
+def build_filter(rows: DataFrame, key: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """The non-empty blocks of a filter, by default one sized for `rows`. Each also holds the number of `blocks`."""
+    blocks = blocks or blocks_for(rows.count())
     words = [F.expr(f"bit_or({_mask(word)}) AS word_{word}") for word in _WORDS]
-    return _hashed(rows, key, blocks).groupBy("block").agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    return _hashed(rows, key, blocks).groupBy("block").agg(*words).selectExpr("*", f"{blocks}L AS blocks")
 
 
-def probe_filter(rows: DataFrame, key: Sequence[str], bloom_filter: DataFrame, result: str) -> DataFrame:
+def probe_filter(
+    rows: DataFrame, key: Sequence[str], bloom_filter: DataFrame, result: str, blocks: int | None = None
+) -> DataFrame:
     """Add the column `result`: false if the row's key is certainly not in the filter, else true.
 
-    The key columns must have the types that they had when the filter was built.
+    The key columns must have the types that they had when the filter was built. The number of `blocks` is
+    read from the filter unless it is given.
     """
-    any_block = bloom_filter.select("blocks").first()
-    hashed = _hashed(rows, key, any_block.blocks if any_block else 1)
+    if blocks is None:
+        (blocks,) = bloom_filter.select("blocks").first() or (1,)
     all_set = " AND ".join(f"(word_{word} & {_mask(word)}) <=> {_mask(word)}" for word in _WORDS)
-    return hashed.join(bloom_filter, "block", "left").selectExpr(*rows.columns, f"{all_set} AS {result}")
+    probed = _hashed(rows, key, blocks).join(bloom_filter, "block", "left")
+    return probed.selectExpr(*rows.columns, f"{all_set} AS {result}")
 
 
 def _hashed(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what was counted, and stay balanced when one key holds most of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.operators.bloom import blocks_for, build_filter, probe_filter
+
 # The most rows that are ever broadcast. Such rows are narrow: keys of bounded length and a few numbers.
 BROADCAST_ROWS = 500_000
 
@@ -16,6 +18,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def narrow_to_keys(table: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Thin out a large table in its scan, ahead of a shuffle in which only the rows with the given keys matter.
+
+    Those rows always stay, and others may. What is broadcast depends on `key_count`, the counted rows of
+    `keys`: the keys themselves, for up to 16 times as many a Bloom filter, and beyond that nothing.
+    """
+    if key_count <= BROADCAST_ROWS:
+        return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    if (blocks := blocks_for(key_count)) <= BROADCAST_ROWS:
+        summary = F.broadcast(build_filter(keys, keys.columns, blocks))
+        return probe_filter(table, keys.columns, summary, "_maybe", blocks).where("_maybe").drop("_maybe")
+    return table
+
+
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can split a hot key of `rows` over many tasks.
 

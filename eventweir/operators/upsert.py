@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.clock import round_to_tick
 from eventweir.operators.ids import lane_of, slot_in
+from eventweir.operators.joins import narrow_to_keys
 from eventweir.operators.records import ARRIVAL, union_all
 from eventweir.topics import Topic
 
@@ -146,12 +147,10 @@ def crowded_keys(stored: DataFrame, topic: Topic) -> list[str]:
     return [row.match_key for row in counts.orderBy(F.desc("count")).limit(_CROWD_LANES).collect()]
 
 
-def matches_any(few_events: DataFrame, topic: Topic) -> Column:
-    """A filter that picks the stored rows that a small batch can touch, without shuffling the table.
-
-    The batch's keys are broadcast, so the caller must have counted its rows.
-    """
-    return match_key(topic).isin(F.broadcast(few_events.select(match_key(topic))))
+def rows_in_reach(stored: DataFrame, events: DataFrame, event_count: int, topic: Topic) -> DataFrame:
+    """The stored rows that a batch of counted events can touch, and perhaps more, picked without a shuffle."""
+    keyed = stored.select("*", match_key(topic))
+    return narrow_to_keys(keyed, events.select(match_key(topic)), event_count).drop("match_key")
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ MERGE_FACTOR = 16
 # An adopted table may be huge, so it starts at a level that merging batches never reaches.
 _ADOPTED_LEVEL = 32
 
+# A condition, or a function that drops rows from a frame.
+RowFilter = Column | str | Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another process committed to the store while a transaction was open."""
@@ -89,7 +92,7 @@ class TableStore:
                 self._last_foreign_version = version
             return self._head
 
-    def read(self, table: Table, snapshot: Snapshot | None = None, where: Column | str = "true") -> DataFrame:
+    def read(self, table: Table, snapshot: Snapshot | None = None, where: RowFilter = "true") -> DataFrame:
         """The table as of the call. Later commits do not change the returned frame.
 
         `where` filters in the scan, before a keyed table's versions are compared. If it holds for an old
@@ -167,13 +170,12 @@ class TableStore:
             last_id = max(self._claimed_ids[table.name], self._head.last_ids.get(table.name, 0))
             self._claimed_ids[table.name] = max(last_id, use(last_id))
 
-    def _read_segments(self, table: Table, segments: list[str], where: Column | str = "true") -> DataFrame:
+    def _read_segments(self, table: Table, segments: list[str], where: RowFilter = "true") -> DataFrame:
         if not segments:
             return table.empty(self.spark)
-        if not table.key:
-            return self.spark.read.schema(table.schema).parquet(*segments).where(where)
-        rows = self.spark.read.schema(f"{table.schema}, _version bigint").parquet(*segments).where(where)
-        if len(segments) == 1:
+        rows = self.spark.read.schema(table.schema + (", _version bigint" if table.key else "")).parquet(*segments)
+        rows = where(rows) if callable(where) else rows.where(where)
+        if not table.key or len(segments) == 1:
             return rows
         age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _version DESC NULLS LAST)"
         return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
@@ -219,7 +221,7 @@ class Transaction:
         self.dropped: set[str] = set()
         self.last_ids: dict[str, int] = {}
 
-    def read(self, table: Table, where: Column | str = "true") -> DataFrame:
+    def read(self, table: Table, where: RowFilter = "true") -> DataFrame:
         return self._store.read(table, self.snapshot, where)
 
     def write(self, table: Table, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.functions.clock import HOUR, micros_between, shifted
 from eventweir.operators.decode import decode
-from eventweir.operators.joins import BROADCAST_ROWS, skew_join
+from eventweir.operators.joins import narrow_to_keys, skew_join
 from eventweir.operators.records import ARRIVAL, valid_rows
 from eventweir.sources.store import TableStore, Transaction
 from eventweir.sources.tables import Table
@@ -104,15 +104,13 @@ def _raise_timeouts(changed: DataFrame, transaction: Transaction) -> None:
 def start_enriching_logouts(log: DataFrame, store: TableStore, sessions: DataFrame) -> StreamingQuery:
     """Append each valid logout row to `ENRICHED_LOGOUTS` with its session's email and login time, if known.
 
-    `sessions` is a fixed table with one row per `session_id`. A small batch picks its sessions out of the
+    `sessions` is a fixed table with one row per `session_id`. A batch picks its sessions out of the
     scan, so that the table is not shuffled for every batch.
     """
 
     def write(logouts: DataFrame, transaction: Transaction) -> None:
         with cached(logouts):
-            needed = sessions
-            if logouts.count() <= BROADCAST_ROWS:
-                needed = sessions.join(F.broadcast(logouts.select("session_id")), "session_id", "left_semi")
+            needed = narrow_to_keys(sessions, logouts.select("session_id"), logouts.count())
             transaction.write(ENRICHED_LOGOUTS, skew_join(logouts, needed, ["session_id"], "left"))
 
     columns = ("partition_no", "log_offset", "session_id", "event_time AS logout_time")

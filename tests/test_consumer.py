@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventweir.operators import joins
 from eventweir.operators.records import subscribed
 from eventweir.plans.ingestion.consume import (
     SESSION_RENEW,
@@ -22,7 +23,6 @@ from eventweir.sources.database import Connection, Database, in_process_database
 from eventweir.sources.replay import Replay
 from eventweir.sources.store import TableStore
 from eventweir.sources.tables import ERRORS, LOG_SCHEMA, Inputs, archive_table, state_table
-from eventweir.streaming import store_sink
 from eventweir.streaming.database_sink import OFFSETS, DatabaseSink
 from eventweir.streaming.queries import start_batches
 from eventweir.streaming.store_sink import FLUSHES, StoreSink, stored_progress
@@ -72,7 +72,7 @@ def test_an_empty_batch_writes_nothing(store, log):
 
 
 def test_batches_too_large_to_broadcast_give_the_same_tables(store, log, as_one_batch, monkeypatch):
-    monkeypatch.setattr(store_sink, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     consume_replay(Replay.in_arrival_order(log), StoreSink(store))
     assert values(store.read) == values(as_one_batch.read)
 

@@ -13,7 +13,7 @@ from eventweir.operators.joins import broadcast_if_small, skew_join
 from eventweir.operators.offsets import resume
 from eventweir.operators.ordered import before, scan
 from eventweir.operators.records import valid_records, valid_rows
-from eventweir.operators.upsert import collapse, matches_any, merge
+from eventweir.operators.upsert import collapse, merge, rows_in_reach
 from eventweir.sources.store import TableStore
 from eventweir.sources.tables import COMMITS_SCHEMA, LOG_SCHEMA, Inputs, state_table
 from eventweir.streaming.batch import cached_batch
@@ -82,13 +82,19 @@ def test_the_merge_shuffles_the_table_once(cluster_like, sample_dir, plan_of):
     assert plan.count("Exchange") == plan.count("FileScan") == 2 and "partial_min" in plan
 
 
-def test_a_small_batch_narrows_the_table_before_any_shuffle(cluster_like, sample_dir, tmp_path, plan_of):
-    logins, store = Inputs(cluster_like, sample_dir).state(LOGIN), TableStore(cluster_like, str(tmp_path))
-    for _ in range(2):
+@pytest.mark.parametrize("broadcast_rows", [100, 10], ids=["keys", "bloom_filter"])
+def test_a_batch_narrows_the_table_before_any_shuffle(cluster_like, tmp_path, plan_of, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    table, store = state_table(LOGIN), TableStore(cluster_like, str(tmp_path))
+    for hour in (1, 2):
+        logins = [(n, "a", at(hour), f"s{n}", at(), None) for n in range(1_000)]
         with store.transaction() as transaction:
-            transaction.write(state_table(LOGIN), logins)
-    plan = plan_of(store.read(state_table(LOGIN), where=matches_any(logins, LOGIN)))
+            transaction.write(table, frame(cluster_like, table.schema, logins))
+    events = frame(cluster_like, table.schema, logins[:100])
+    narrowed = store.read(table, where=lambda rows: rows_in_reach(rows, events, 100, LOGIN))
+    plan, rows = plan_of(narrowed), rows_of(narrowed)
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert set(logins[:100]) <= set(rows) <= set(logins) and len(rows) < 110
 
 
 def test_the_offset_filter_is_short_complete_and_pushed_to_the_scan(cluster_like, sample_dir, plan_of):
