@@ -82,7 +82,7 @@ def replay_lost_records(
     store.adopt(inputs.stored_paths(*SESSION_TOPICS))
     before = store.snapshot()
     _, lost = reconcile(inputs, group)
-    StoreSink(store, Subscription(group=f"{group}-replay")).flush(lost)
+    StoreSink(store, Subscription(group=f"{group}-replay")).flush(materialize(lost))
     return count_changes(store, before, SESSION_TOPICS)
 
 

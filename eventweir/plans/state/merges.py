@@ -14,7 +14,7 @@ from eventweir.operators.records import ARRIVAL, distinct_records, subscribed, v
 from eventweir.operators.upsert import collapse, merge
 from eventweir.sources.tables import Inputs, state_table
 from eventweir.topics import LOGIN, LOGOUT, Topic
-from eventweir.workspace import cached, output_folder, write_table
+from eventweir.workspace import materialize, output_folder, write_table
 
 
 def upsert_logins_loose_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,9 +49,9 @@ def ids_and_audit_stamps(spark: SparkSession, data_dir: str, output: str | None
     applied one after the other.
     """
     events = valid_rows(Inputs(spark, data_dir).log_to_decode(), [LOGOUT])
-    with cached(collapse(events, LOGOUT, stamp=shifted(span_start("broker_ts", DAY), DAY))) as sessions:
-        logouts = with_ids_by_batch(sessions, LOGOUT.id_column, ["match_key"], last_id=0, batch="insert_date")
-        written = _write_state(logouts, LOGOUT, output)
+    sessions = materialize(collapse(events, LOGOUT, stamp=shifted(span_start("broker_ts", DAY), DAY)))
+    logouts = with_ids_by_batch(sessions, LOGOUT.id_column, ["match_key"], last_id=0, batch="insert_date")
+    written = _write_state(logouts, LOGOUT, output)
     return written.select("session_id", "logout_id", "event_time", "insert_date", "update_date")
 
 

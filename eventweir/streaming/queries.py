@@ -17,25 +17,34 @@ Trigger = Mapping[str, str | bool]
 WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# In update mode, a batch without data could only evict state, which the next batch does anyway.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_EVERY_QUERY = {
+    # In update mode, a batch without data could only evict state, which the next batch does anyway.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Otherwise a small batch that is cached after a shuffle keeps every one of the shuffle's partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 # For state that the traffic does not add to. Each batch commits a file per state partition, so there are few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
-# For state that grows with the data: keep it off the heap, and upload only what each batch changed.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # A query's settings pass through the session, which all threads share.
 _START_LOCK = threading.Lock()
 
 
+def large_state(partitions: int | None = None) -> dict[str, str]:
+    """Settings for state that grows with the data: it stays off the heap, and a batch uploads only its changes.
+
+    The number of `partitions`, by default that of the session's shuffles, is fixed once a checkpoint exists.
+    """
+    prefix = "spark.sql.streaming.stateStore"
+    return {
+        f"{prefix}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{prefix}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{prefix}.rocksdb.trackTotalNumberOfRows": "false",
+        **({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}),
+    }
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, BatchId], None],
@@ -54,7 +63,7 @@ def start_batches(
         handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     writer = stream.writeStream.outputMode("update").trigger(**(trigger or WITHOUT_PAUSE))
-    with _START_LOCK, _settings(spark, {**_NO_EMPTY_BATCHES, **(settings or {})}):
+    with _START_LOCK, _settings(spark, {**_EVERY_QUERY, **(settings or {})}):
         return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
 
 

@@ -16,7 +16,7 @@ from eventweir.operators.joins import narrow_to_keys, skew_join
 from eventweir.operators.records import ARRIVAL, valid_rows
 from eventweir.sources.store import TableStore, Transaction
 from eventweir.sources.tables import Table
-from eventweir.streaming.queries import LARGE_STATE, start_writing
+from eventweir.streaming.queries import large_state, start_writing
 from eventweir.topics import LOGIN, LOGOUT
 from eventweir.workspace import cached
 
@@ -43,7 +43,7 @@ _FIRST_LOGIN = f"min(struct({', '.join(ARRIVAL)}, email)) {_LOGINS} AS first_log
 _FIRST_LOGOUT = f"min(broker_ts) {_LOGOUTS} AS first_logout_ts"
 
 
-def start_pairing(log: DataFrame, store: TableStore) -> StreamingQuery:
+def start_pairing(log: DataFrame, store: TableStore, state_partitions: int | None = None) -> StreamingQuery:
     """Keep `PAIRS`: the sessions with both a login and a logout, whichever came first and however long before.
 
     Later records revise a pair's times. Rows may come in any order.
@@ -61,10 +61,10 @@ def start_pairing(log: DataFrame, store: TableStore) -> StreamingQuery:
         .selectExpr("*", "first_login.email", "greatest(first_login.broker_ts, first_logout_ts) AS paired_at")
         .withColumn("duration_us", micros_between("login_time", "logout_time"))
     )
-    return start_writing(pairs, store, [PAIRS], settings=LARGE_STATE)
+    return start_writing(pairs, store, [PAIRS], settings=large_state(state_partitions))
 
 
-def start_timeout_alerts(log: DataFrame, store: TableStore) -> StreamingQuery:
+def start_timeout_alerts(log: DataFrame, store: TableStore, state_partitions: int | None = None) -> StreamingQuery:
     """Append to `TIMEOUTS`, once, each session whose logout has not arrived 12 hours after its first login.
 
     The clock is the greatest `broker_ts` of any row, so rows must come in that order. Rejected rows have no
@@ -76,7 +76,7 @@ def start_timeout_alerts(log: DataFrame, store: TableStore) -> StreamingQuery:
         .agg(F.expr(_FIRST_LOGIN), F.expr(_FIRST_LOGOUT), F.expr("max(broker_ts) AS last_ts"))
         .select("*", "first_login.email", shifted("first_login.broker_ts", LOGOUT_DUE_AFTER).alias("deadline"))
     )
-    return start_writing(sessions, store, [TIMEOUTS, _WAITING], _raise_timeouts, LARGE_STATE)
+    return start_writing(sessions, store, [TIMEOUTS, _WAITING], _raise_timeouts, large_state(state_partitions))
 
 
 def _raise_timeouts(changed: DataFrame, transaction: Transaction) -> None:
