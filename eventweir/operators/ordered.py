@@ -133,7 +133,7 @@ def _find_cuts(rows: DataFrame, position: Column) -> list[list[int]]:
     tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     ranges = min(RANGES_PER_TASK * int(tasks or settings.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     fraction = min(_SAMPLES_PER_RANGE / max(RANGE_ROWS, count / ranges), 1.0)
-    sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(position).collect())
+    sample = sorted(row[0] for row in rows.sample(fraction=fraction, seed=0).select(position).collect())
     groups = (list(positions) for _, positions in groupby(sample, key=itemgetter(0)))
     return [cut for positions in groups for cut in positions[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
 
