@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.operators.joins import skew_join
+from eventweir.operators.joins import hot_keys, skew_join
 from eventweir.operators.records import union_all
-from eventweir.workspace import materialize, materialize_and_measure
+from eventweir.workspace import Scratch, materialize, materialize_and_measure
 
 _STEPS_PER_PASS = 8
 
@@ -25,20 +25,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The edges never grow in number, and paths halve with each pass.
     """
     edges = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower").distinct()
-    edges, moved = materialize_and_measure(edges, F.count("*"))
-    while moved:
-        # Large star: an edge's lower end moves on to that end's own smallest neighbour.
-        onward = _smallest_neighbours(edges).withColumnRenamed("node", "lower")
-        edges = skew_join(edges, onward, ["lower"], "left").selectExpr(
-            "node", "coalesce(smallest, lower) AS lower", "smallest IS NOT NULL AS moved"
-        )
-        # Small star: a node keeps only its smallest lower neighbour and attaches the others to it.
-        edges = skew_join(edges, _smallest_neighbours(edges), ["node"]).selectExpr(
-            "if(lower = smallest, node, lower) AS node", "smallest AS lower", "moved OR lower != smallest AS moved"
-        )
-        edges = edges.groupBy("node", "lower").agg(F.expr("max(moved) AS moved"))
-        edges, moved = materialize_and_measure(edges, F.expr("count_if(moved)"))
-    return edges.selectExpr("node", "lower AS component")
+    with Scratch() as scratch:
+        edges, moved = scratch.measure(edges)
+        while moved:
+            earlier = edges
+            edges, moved = scratch.measure(_star_steps(earlier), "count_if(moved)")
+            scratch.release(earlier)
+        return scratch.keep(edges).selectExpr("node", "lower AS component")
+
+
+def _star_steps(edges: DataFrame) -> DataFrame:
+    hot = hot_keys(edges.selectExpr("explode(array(node, lower)) AS vertex"), ["vertex"])
+    # Large star: an edge's lower end moves on to that end's own smallest neighbour.
+    onward = _smallest_neighbours(edges).withColumnRenamed("node", "lower")
+    edges = skew_join(edges, onward, ["lower"], "left", hot).selectExpr(
+        "node", "coalesce(smallest, lower) AS lower", "smallest IS NOT NULL AS moved"
+    )
+    # Small star: a node keeps only its smallest lower neighbour and attaches the others to it.
+    edges = skew_join(edges, _smallest_neighbours(edges), ["node"], hot=hot).selectExpr(
+        "if(lower = smallest, node, lower) AS node", "smallest AS lower", "moved OR lower != smallest AS moved"
+    )
+    return edges.groupBy("node", "lower").agg(F.expr("max(moved) AS moved"))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.operators.bloom import blocks_for, build_filter, probe_filter
@@ -12,6 +12,11 @@ from eventweir.operators.bloom import blocks_for, build_filter, probe_filter
 # The most rows that are ever broadcast. Such rows are narrow: keys of bounded length and a few numbers.
 BROADCAST_ROWS = 500_000
 
+# A key gets one lane for every _LANE_ROWS of its rows, as estimated from a sample.
+_LANE_ROWS = 1_000
+_SAMPLED_SHARE = 0.01
+_MOST_HOT_KEYS = 1_024
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count `rows` and mark them for broadcast if they are few; otherwise leave the join to shuffle."""
@@ -32,12 +37,42 @@ def narrow_to_keys(table: DataFrame, keys: DataFrame, key_count: int) -> DataFra
     return table
 
 
-def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution can split a hot key of `rows` over many tasks.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the most frequent keys, each with the number of lanes to spread its rows over.
+
+    A sample is counted on the executors, and at most `_MOST_HOT_KEYS` counts come back. They choose a
+    partitioning and never change a result.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(_key_hash(keys)).sample(fraction=_SAMPLED_SHARE, seed=0).groupBy("_key_hash").count()
+    lanes = counts.selectExpr("_key_hash", f"ceil(count / {_SAMPLED_SHARE * _LANE_ROWS}) AS lanes").where("lanes > 1")
+    return {key: min(wanted, 4 * tasks) for key, wanted in lanes.orderBy(F.desc("lanes")).take(_MOST_HOT_KEYS)}
+
+
+def skew_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
+) -> DataFrame:
+    """An equi-join that salts the hot keys of `rows`, so that no task gets all rows of one.
+
+    The rows of a hot key are dealt over its lanes by a hash of their columns, which a retried task repeats,
+    and its rows in `other` are copied to every lane. Both sides come straight from a shuffle, so adaptive
+    execution can still split what the salt cannot, such as wholly equal rows, or broadcast a small side.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just
-    aggregated by the join key does not, because its partitioning is reused. Joining on a hash of the key
-    as well gives it a shuffle of its own. A small side is still broadcast as usual.
+    Args:
+        how: `inner`, `left`, `left_semi` or `left_anti`.
+        hot: The `hot_keys` of `rows`, or of anything cheaper with the same keys. Without it, `rows` are
+            read once more to find them.
     """
-    left, right = (side.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key_hash") for side in (rows, other))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    hot = hot_keys(rows, keys) if hot is None else hot
+    left, right = (side.select("*", _key_hash(keys)) for side in (rows, other))
+    if not hot:
+        return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    lanes = f"if(_key_hash IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[_key_hash], 1)"
+    left = left.selectExpr("*", f"int(pmod(xxhash64(*), {lanes})) AS _lane")
+    right = right.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    return left.join(right, ["_key_hash", "_lane", *keys], how).drop("_key_hash", "_lane")
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_key_hash")

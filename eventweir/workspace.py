@@ -11,10 +11,18 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.sources.files import FileSystem, TemporaryFolder
 from eventweir.threads import run_together
 
+# Once a table is written, the shuffle files behind it are of no further use. Spark would keep them until it
+# happens to collect its garbage.
+_SCRATCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session that names none gets a temporary one."""
@@ -65,6 +73,61 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return written, observation.get["value"]
 
 
+class Scratch:
+    """The intermediate tables of a job of many steps, kept on disk no longer than they are needed.
+
+    Leaving the `with` block removes every table that was neither released already nor passed to `keep`.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and free the shuffle files that it took."""
+        folder = scratch_folder(rows.sparkSession)
+        with session_settings(rows.sparkSession, _SCRATCH_SETTINGS):
+            table = write_table(rows, f"{folder.path}/rows")
+        self._folders[table] = folder
+        return table
+
+    def measure(self, rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, int]:
+        """Like `write`, and evaluate the SQL `aggregate` in the same pass. Null counts as 0."""
+        observation = Observation()
+        table = self.write(rows.observe(observation, F.expr(aggregate).alias("value")))
+        return table, observation.get["value"] or 0
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table last until the application ends."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of the block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the actions inside the block. A lost part is recomputed.
