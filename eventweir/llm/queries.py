@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.llm.backoff import score_against_rest
 from eventweir.llm.bpe import BytePairCodec
+from eventweir.llm.decontamination import find_leaks
+from eventweir.llm.jaccard import Similarity, near_duplicate_groups
 from eventweir.llm.licenses import scan_licenses
+from eventweir.llm.passages import cut_repeated_passages
 from eventweir.llm.pretokens import tokenizer_file
 from eventweir.llm.quality import score_quality
 from eventweir.llm.token_counts import TokenCounter
@@ -15,6 +19,7 @@ from eventweir.llm.urls import Rule, judge_urls
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1_024
+CLOSE_COPIES = Similarity(words=4, percent=85)
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -47,11 +52,21 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are close copies of each other, directly or through others."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document is or declares."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def backoff_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surprising each document is to a trigram model of all the others."""
+    return score_against_rest(read_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a ranking that was learned without the held-out labels."""
     scores = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
@@ -66,6 +81,16 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, and what was cut."""
+    return cut_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document quotes."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
