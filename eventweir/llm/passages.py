@@ -3,8 +3,8 @@
 1. Under each of several hash functions, a document's shingles are grouped into compact windows.
 2. Each window is joined to the first window with its signature, so a passage that a million documents share
    makes a million matches and not their square.
-3. An interval join finds the stretches where enough hash functions agree on one source and one alignment.
-4. Those stretches are verified on the words of both documents.
+3. An interval join finds the stretches where enough hash functions agree on one source.
+4. Those stretches and their surroundings are verified on the words of both documents.
 
 The first holder of a signature may have only a part of a passage, and so hide the document that has all of it.
 A last step therefore compares exactly those stretches that step 4 left open although all their signatures
@@ -165,32 +165,41 @@ def _matches(shared: DataFrame, hot: dict[int, int]) -> DataFrame:
 
 
 def _agreeing(matches: DataFrame, repeat: Repeat) -> DataFrame:
-    """For each alignment, the words from `start` up to `end` that hold all passages on which enough hashes agree.
+    """For each source and alignment, the words from `start` up to `end` that are worth verifying.
 
-    The intervals of one hash function never overlap, so a sweep over their ends counts the functions.
+    The intervals of one hash function never overlap, so a sweep over their ends counts the functions that agree.
+    They need not agree on the alignment, which an added or lost word changes. A margin on both sides lets the
+    verification follow a passage to its ends, where the hashes may happen to differ.
     """
     ends = matches.selectExpr("key", "source", "shift", "stack(2, first, 1, last + 1, -1) AS (at, change)")
-    sweep = "OVER (PARTITION BY key, source, shift ORDER BY at, change)"
+    sweep = "OVER (PARTITION BY key, source ORDER BY at, change, shift)"
     depths = ends.selectExpr("*", f"sum(change) {sweep} AS agreeing", f"lead(at) {sweep} AS until")
     enough = depths.where(f"agreeing >= {repeat.min_agreeing} AND at < until").groupBy("key", "source", "shift")
-    return enough.agg(F.min("at").alias("start"), (F.max("until") - 1 + repeat.min_words).alias("end"))
+    margin = repeat.min_words
+    return enough.agg(
+        F.expr(f"greatest(min(at) - {margin}, 0) AS start"), F.expr(f"max(until) + {repeat.min_words + margin} AS end")
+    )
 
 
 def _with_words(candidates: DataFrame, corpus: Corpus, scratch: Scratch) -> DataFrame:
-    """Add the `words` of each candidate and its `source_words`, as hashes."""
-    sides = candidates.selectExpr(
-        "*", "stack(2, true, key, start, end, false, source, start + shift, end + shift) AS (is_own, holder, low, high)"
-    )
+    """Add the `words` of each candidate and as many `source_words`, as hashes; 0 beyond the ends of the source."""
+    own, source = "true, key, start, end", "false, source, greatest(start + shift, 0), end + shift"
+    sides = candidates.selectExpr("*", f"stack(2, {own}, {source}) AS (is_own, holder, low, high)")
     wanted = sides.selectExpr("*", f"explode(sequence(low - low % {_TILE_WORDS}, high - 1, {_TILE_WORDS})) AS tile")
     holders = scratch.write(sides.selectExpr("holder AS key").distinct())
-    fetched = skew_join(wanted, _tiles(corpus.texts_of(holders)), ["holder", "tile"])
-    fetched = fetched.withColumn("words", F.expr("slice(words, greatest(low - tile, 0) + 1, high - greatest(low, tile))"))
+    fetched = skew_join(wanted, _tiles(corpus.texts_of(holders)), ["holder", "tile"]).withColumn(
+        "words", F.expr("slice(words, greatest(low - tile, 0) + 1, high - greatest(low, tile))")
+    )
 
     def gathered(side: str) -> Column:
         return F.expr(f"flatten(sort_array(collect_list(if({side}, struct(tile, words), NULL))).words)")
 
-    by_candidate = fetched.groupBy("key", "source", "shift", "start")
-    return by_candidate.agg(gathered("is_own").alias("words"), gathered("NOT is_own").alias("source_words"))
+    padded = "concat(array_repeat(0, -(start + shift)), found, array_repeat(0, size(words)))"
+    return (
+        fetched.groupBy("key", "source", "shift", "start")
+        .agg(gathered("is_own").alias("words"), gathered("NOT is_own").alias("found"))
+        .selectExpr("key", "source", "start", "words", f"slice({padded}, 1, size(words)) AS source_words")
+    )
 
 
 def _tiles(texts: DataFrame) -> DataFrame:

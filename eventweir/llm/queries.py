@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def reference_sql(job: str) -> str:
+    """A job's result stated a second time, in plain SQL for DuckDB over views named like the tables."""
+    return Path(__file__).with_name(f"{job}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """Marks the third of the documents whose labels are kept for measuring accuracy."""
     return F.expr("crc32(CAST(doc_id AS string)) % 3 <=> 1")
