@@ -35,7 +35,7 @@ def map_slices(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in _slices(batch[by], size):
+            for start, length in slices_of(batch[by], size):
                 yield pa.record_batch(list(compute(batch.slice(start, length))), schema=arrow_schema)
 
     return rows.mapInArrow(apply, schema)
@@ -45,12 +45,13 @@ def map_column(column: Column, compute: Callable[[pa.Array], pa.Array], result_t
     """Like `map_slices`, for a function that gives one value for each value of one column."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values.slice(*part)) for part in _slices(values, SLICE_BYTES)])
+        return pa.concat_arrays([compute(values.slice(*part)) for part in slices_of(values)])
 
     return F.arrow_udf(apply, result_type)(column)
 
 
-def _slices(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+def slices_of(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """The start and length of each slice."""
     lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
     before = np.concatenate([[0], np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)])
     start = 0

@@ -16,8 +16,10 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from eventweir.llm.batches import map_column, map_slices, whole_text
+from eventweir.llm.batches import map_column, map_slices, slices_of, whole_text
 from eventweir.llm.ragged import Ragged, from_lengths, ranges, raw_bytes, to_binary
 from eventweir.llm.words import hash_runs
 
@@ -59,8 +61,7 @@ def digest(text: Column | str, ranks: Sequence[int]) -> Column:
 
     An empty or null text has no filter. One that is shorter than a window is its own only feature.
     """
-    table = np.array([*ranks, _NO_WINDOW], np.int64)
-    return map_column(whole_text(text), lambda texts: _filters(features(raw_bytes(texts), table)), "binary")
+    return map_column(whole_text(text), lambda texts: _filters(features(raw_bytes(texts), ranks)), "binary")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -75,6 +76,26 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.arrow_udf(compare, "double")(first, second)
 
 
+def compare_versions(ranks: Sequence[int], text: Column | str, *versions: Column | str) -> Column:
+    """A struct of the `digests` of a text and of each of its versions, and the versions' `likenesses` to the text.
+
+    It equals what `digest` and `likeness` give, but takes one pass, and digests equal texts of nearby rows once.
+    """
+    result_type = "struct<digests: array<binary>, likenesses: array<double>>"
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        results = []
+        for start, length in slices_of(columns[0]):
+            coded = pa.concat_arrays([texts.slice(start, length) for texts in columns]).dictionary_encode()
+            digests = _filters(features(raw_bytes(coded.dictionary), ranks)).take(coded.indices).to_pylist()
+            for own, *others in (digests[row::length] for row in range(length)):
+                results.append(([own, *others], [compare_digests(own, other) for other in others]))
+        return pa.array(results, arrow_type)
+
+    return F.arrow_udf(compare, result_type)(*map(whole_text, (text, *versions)))
+
+
 def entropy_classes(texts: Ragged) -> np.ndarray:
     """The class of the window that starts at each byte; `ENTROPY_CLASSES` where it would run past its text.
 
@@ -97,9 +118,9 @@ def entropy_classes(texts: Ragged) -> np.ndarray:
     return classes
 
 
-def features(texts: Ragged, ranks: np.ndarray) -> Ragged:
+def features(texts: Ragged, ranks: Sequence[int]) -> Ragged:
     """The hashes of each text's features, in the order of the text."""
-    starts = _elect(entropy_classes(texts), ranks)
+    starts = _elect(entropy_classes(texts), np.array([*ranks, _NO_WINDOW], np.int64))
     windows = sliding_window_view(np.pad(texts.values, (0, WINDOW_BYTES)), WINDOW_BYTES)[starts]
     parts = WINDOW_BYTES // 8
     hashes = hash_runs(windows.reshape(-1).view("<u8"), np.arange(len(starts)) * parts, parts)
