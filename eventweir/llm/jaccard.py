@@ -38,7 +38,7 @@ LEADING_FRAGMENTS = 2
 # Bit i of a document's parities says whether an odd number of its shingles fall into cell i. Two sets
 # differ in at least as many shingles as their parities do in bits.
 _PARITIES = [f"parity_{word}" for word in range(8)]
-_FIRST_PIVOTS = 64
+FIRST_PIVOTS = 64
 
 
 @dataclass(frozen=True)
@@ -177,7 +177,7 @@ class _FragmentJoin:
         typical = F.min_by(F.struct("*"), F.struct(F.expr("size - rest"), "key")).alias("leader")
         leaders = self.postings.groupBy("shingle").agg(typical).select("leader.*")
         links, _ = self.verify(self.candidates(self.postings, leaders, "key != pivot.key"))
-        components, pivots = connected_components(links), _FIRST_PIVOTS
+        components, pivots = connected_components(links), FIRST_PIVOTS
         while True:
             postings, most_outsiders = self._scratch.measure(self._unsettled(components), "max(outsiders)")
             if not most_outsiders:

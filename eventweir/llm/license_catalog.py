@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LICENSE_TEXTS = Path(__file__).with_name("license_texts")
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A notice is one choice from each of these, with the name of a licence before the last.
@@ -63,7 +64,7 @@ def _names() -> Iterator[tuple[str, str]]:
 
 
 def _full_texts() -> Iterator[tuple[str, str]]:
-    for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
+    for path in sorted(LICENSE_TEXTS.glob("*.txt")):
         name, text = path.stem, path.read_text(encoding="utf-8")
         for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):
             yield name, f"{title}\n\n{text}"

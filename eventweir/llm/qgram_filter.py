@@ -18,8 +18,8 @@ from eventweir.llm.ragged import Ragged, code_points, ranges
 # The low bytes of Q characters fill one integer. Characters or slots that collide only add hits.
 Q = 8
 
-_HITS_AT_ONCE = 1_000_000
-_ALIGNMENTS_AT_ONCE = 2_048
+HITS_AT_ONCE = 1_000_000
+ALIGNMENTS_AT_ONCE = 2_048
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,8 +54,8 @@ class PatternIndex:
         chars = code_points(texts)
         found = np.empty((3, 0), np.int64)
         for bands in self._bands(chars):
-            for start in range(0, bands.shape[1], _ALIGNMENTS_AT_ONCE):
-                text, pattern, diagonal = bands[:, start : start + _ALIGNMENTS_AT_ONCE]
+            for start in range(0, bands.shape[1], ALIGNMENTS_AT_ONCE):
+                text, pattern, diagonal = bands[:, start : start + ALIGNMENTS_AT_ONCE]
                 edits = self._align(chars, text, pattern, diagonal)
                 found = _fewest(np.hstack([found, np.stack([text, pattern, edits])[:, edits <= self._budgets[pattern]]]))
         return found
@@ -77,7 +77,7 @@ class PatternIndex:
         sizes = self._slot_starts[slots[positions] + 1] - firsts
         hits_so_far, start = np.cumsum(sizes), 0
         while start < len(positions):
-            end = np.searchsorted(hits_so_far, hits_so_far[start] + _HITS_AT_ONCE)
+            end = np.searchsorted(hits_so_far, hits_so_far[start] + HITS_AT_ONCE)
             run = slice(start, np.searchsorted(positions, positions[end - 1] + self._reach))
             yield self._count(chars, positions[run], ranges(firsts[run], sizes[run]))
             start = end
