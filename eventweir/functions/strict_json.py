@@ -8,7 +8,8 @@ tell the number `5` from the string `"5"`. Two small rewrites of the text close
 * The text is wrapped in an array that ends with a secret member. Exactly one value was given if and only
   if that member is found in second place.
 
-The parser's own limits apply: 1,000 levels of nesting and 50,000 characters in a name.
+The parser gives up on a name of over 50,000 characters, and on copying a value that is nested 1,000 deep. So a
+long text that it refuses is read a second time, in a slower way that has neither limit.
 """
 
 from __future__ import annotations
@@ -30,7 +31,15 @@ _MARK = "="
 _SEAL = secrets.token_hex(8)
 _UNLIMITED = 2**31 - 1
 _STRING_LITERAL = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(_UNLIMITED)}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(_UNLIMITED)),
+}
+# No shorter text can reach a limit of the parser.
+_LONG_TEXT_BYTES = 1_000
+_ONLY_SOUND_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
+_LEXEME = r'"(?:[^"\\]++|\\.)*+"|[^\s"\[\]{}:,]++|\S'
 _TYPE_BY_FIRST_CHARACTER = {_MARK: "string", "n": "null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 # Printable ASCII without the quote and the backslash. Java matches a list of characters faster than ranges.
@@ -40,41 +49,82 @@ _PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*"'
 
 @dataclass(frozen=True)
 class JsonObject:
-    """The top level of a parsed object, as a map from name tokens to value tokens that may repeat names."""
+    """The top level of a parsed object, as arrays of name tokens, which may repeat, and of value tokens."""
 
-    members: Column
+    names: Column
+    values: Column
 
     def token(self, name: Column, ignore_case: bool = False) -> Column:
         """The token of the last member called `name`, or null if there is none. Only ASCII case is ignored."""
-        names, name = F.map_keys(self.members), F.concat(F.lit(_MARK), name)
+        names, name = self.names, F.concat(F.lit(_MARK), name)
         if ignore_case:
             names, name = F.transform(names, _ascii_lower), _ascii_lower(name)
         return self._last(names, name)
 
     def types(self) -> Column:
         """An array of `(name, type)` with each name once, typed by its last value."""
-        names = F.map_keys(self.members)
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(token_text(name).alias("name"), token_type(self._last(names, name)).alias("type")),
-        )
+
+        def typed(name: Column) -> Column:
+            return F.struct(token_text(name).alias("name"), token_type(self._last(self.names, name)).alias("type"))
+
+        return F.transform(F.array_distinct(self.names), typed)
 
     def _last(self, names: Column, name: Column) -> Column:
         from_end = F.array_position(F.reverse(names), name).cast("int")
-        value = F.element_at(F.map_values(self.members), -from_end)
-        return F.when(F.array_contains(names, name), F.coalesce(value, F.lit(NULL_TOKEN)))
+        return F.when(F.array_contains(names, name), F.coalesce(F.element_at(self.values, -from_end), F.lit(NULL_TOKEN)))
 
 
 def read_object(text: Column, read: Callable[[JsonObject], Column]) -> Column:
-    """Parse `text` once and apply `read` to it. The result is null unless it is exactly one JSON object."""
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":0}}]'))
+    """Parse `text` and apply `read` to it. The result is null unless it is exactly one JSON object."""
 
-    def if_whole(values: Column) -> Column:
-        return F.when(F.get(values, 1)[_SEAL].isNotNull(), read(JsonObject(values[0])))
+    def if_parsed(members: Column) -> Column:
+        return F.when(members.isNotNull(), read(JsonObject(members["names"], members["values"])))
 
+    members = F.coalesce(_members(text), F.when(F.octet_length(text) > _LONG_TEXT_BYTES, _members_unlimited(text)))
     # A parse error costs an exception, so text that cannot be an object is not even tried.
-    return F.when(text.contains("}"), let(F.from_json(sealed, "array<map<string,string>>", _STRICT), if_whole))
+    return F.when(text.contains("}"), let(members, if_parsed))
+
+
+def _members(text: Column) -> Column:
+    def if_whole(values: Column) -> Column:
+        members = F.struct(F.map_keys(values[0]).alias("names"), F.map_values(values[0]).alias("values"))
+        return F.when(F.get(values, 1)[_SEAL].isNotNull(), members)
+
+    return let(F.from_json(_sealed(_marked(text)), "array<map<string,string>>", _STRICT), if_whole)
+
+
+def _members_unlimited(text: Column) -> Column:
+    """Like `_members`, but the parser meets none of the names and skips nested values instead of copying them.
+
+    It checks the text with its strings emptied. Then it reads a rewrite in which each name and each value is
+    an object with a `token`, and with `children` if it has any.
+    """
+
+    def as_node(lexeme: Column) -> Column:
+        return (
+            F.when(lexeme.isin("[", "{"), F.concat(F.lit('{"token":"'), lexeme, F.lit('","children":[')))
+            .when(lexeme.isin("]", "}"), "]}")
+            .when(lexeme.isin(":", ","), ",")
+            .otherwise(F.concat(F.lit('{"token":'), lexeme, F.lit("}")))
+        )
+
+    def alternating(tokens: Column) -> Column:
+        names, values = F.filter(tokens, lambda _, n: n % 2 == 0), F.filter(tokens, lambda _, n: n % 2 == 1)
+        return F.struct(names.alias("names"), values.alias("values"))
+
+    outline = F.from_json(_sealed(F.regexp_replace(text, _STRING_LITERAL, '""')), f"array<struct<`{_SEAL}`:int>>", _STRICT)
+    is_object = text.rlike(r"^\s*\{") & text.rlike(_ONLY_SOUND_STRINGS) & F.get(outline, 1)[_SEAL].isNotNull()
+    tree = F.array_join(F.transform(F.regexp_extract_all(_marked(text), F.lit(_LEXEME), 0), as_node), "")
+    top_level = F.from_json(tree, "children array<struct<token:string>>", _STRICT)["children"]["token"]
+    return F.when(is_object, let(top_level, alternating))
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]'))
 
 
 def token_text(token: Column) -> Column:

@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from eventweir.functions.clock import round_to_tick
 from eventweir.operators.decode import decode, valid
 from eventweir.operators.encode import encode
+from eventweir.plans.messages.quality import payload_schema_drift
 from eventweir.sources.tables import outbox_schema
 from eventweir.topics import LOGIN, TIME, TextField, TimeField, Topic
 from tests import one_by_one
-from tests.support import assert_same_rows, at, frame, rows_of, sha1
+from tests.support import assert_same_rows, at, frame, rows_of, sha1, write_inputs
 
 MESSAGES = "topic string, payload string"
 GOOD = '{"Email":"a@example.com","Time":"2024-01-01T10:00:00","SessionId":"s1"}'
@@ -92,21 +93,44 @@ def test_the_topic_picks_the_schema(spark):
     assert rows_of(decoded) == [(None, None, "s1"), ("unknown_topic", None, None), ("unknown_topic", None, None)]
 
 
-def test_randomly_damaged_payloads(spark):
+@pytest.mark.parametrize(("padding", "count"), [("", 20_000), (f'"{"n" * 50_001}":0,', 1_500)], ids=["short", "long_name"])
+def test_randomly_damaged_payloads(spark, padding, count):
     dice = random.Random(1)
     # Damage to a surrogate pair would leave half of it, for which no result is defined.
     originals = [p for p in sum(PAYLOADS_BY_REASON.values(), []) if p and len(p) < 300 and "ud8" not in p]
     pieces = [*'{}[]",:\\ \n-+.019eTZ=é', "null", '"Time"', '"Email":', '","', ""]
     messages = []
-    for _ in range(20_000):
+    for _ in range(count):
         payload = dice.choice(originals)
         for _ in range(dice.randint(1, 2)):
             place = dice.randrange(len(payload) + 1)
             payload = payload[:place] + dice.choice(pieces) + payload[place + dice.randrange(2) :]
-        messages.append((dice.choice(["LogIn", "LogOut"]), payload))
+        messages.append((dice.choice(["LogIn", "LogOut"]), payload.replace("{", "{" + padding, 1)))
     assert_decoded_like_one_by_one(spark, messages)
 
 
+@pytest.mark.parametrize("tolerant", [False, True])
+def test_neither_depth_nor_the_length_of_a_name_is_limited(spark, tolerant):
+    reasons = {with_member(f'"{"n" * 60_000}":{value}'): None for value in ("1", " 1", '{"a":[]}')}
+    for depth in (499, 500, 750, 12_000):
+        deep = '[{"a":' * depth + r'"]\""' + "}]" * depth
+        reasons |= {with_member(f'"Deep":{deep}'): None, f'{{"Email":{deep},{GOOD[1:]}': None}
+        reasons[with_member(f'"Email":{deep}')] = "wrong_type"
+        damaged = [deep[:-1], deep.replace("}]", "]}", 1), deep.replace('"]', '"\t'), deep.replace('""', '"",')]
+        reasons |= {with_member(f'"Deep":{value}'): "malformed_json" for value in damaged}
+        reasons |= dict.fromkeys([deep, with_member(f'"Deep":{deep}') + ",{}"], "malformed_json")
+    decoded = decode(frame(spark, MESSAGES, [("LogIn", payload) for payload in reasons]), tolerant=tolerant)
+    expected = [(reason, None if reason else "a@example.com") for reason in reasons.values()]
+    assert rows_of(decoded.select("reason", "email")) == expected
+
+
+def test_deep_values_and_long_names_show_as_schema_drift(spark, tmp_path):
+    payload = f'{{"a":{"[" * 20_000}{"]" * 20_000},"{"n" * 60_000}":null,"b":-1e999,"c":true,"d":{{}},"e":"["}}'
+    drift = payload_schema_drift(spark, write_inputs(tmp_path, topic_log=[("Other", 0, 0, at(), payload)]))
+    types = {"a": "array", "n" * 60_000: "null", "b": "number", "c": "boolean", "d": "object", "e": "string"}
+    assert dict(rows_of(drift.select("field_name", "json_type"))) == types
+
+
 def test_the_tolerant_decoder_relaxes_only_ascii_case_and_the_separator(spark):
     reasons = {
         '{"email":"A","TIME":"2024-01-01 10:00","sessionid":"x","SESSIONID":"S"}': None,
