@@ -21,7 +21,7 @@ from eventweir.llm.ragged import Ragged, code_points
 from eventweir.llm.words import ngrams, word_hashes
 from eventweir.workspace import materialize
 
-# None of these depends on a language, so the model cannot come to prefer one.
+# None of these looks at which words a text has, so the model serves any language with spaces between them.
 FEATURES = (
     "upper_case_share",
     "digit_share",
@@ -29,7 +29,6 @@ FEATURES = (
     "exclamation_share",
     "punctuation_share",
     "line_break_share",
-    "log_word_length",
     "shortness",
     "stutter_share",
     "repeated_trigram_share",
@@ -102,13 +101,12 @@ def text_features(texts: pa.Array) -> list[np.ndarray]:
     stutters = rows[1:][(words.values[1:] == words.values[:-1]) & (rows[1:] == rows[:-1])]
 
     def share(part: np.ndarray, whole: np.ndarray, prior: int) -> np.ndarray:
-        """The prior keeps a very short text from reaching an extreme value by chance."""
-        return part / (whole + prior)
+        """The prior keeps a very short text from an extreme value, and the root lets a little junk count."""
+        return np.sqrt(part / (whole + prior) + 0.01)
 
     return [
         share(chars[_UPPER], chars[_UPPER] + chars[_LOWER], 10),
         *[share(chars[kind], n_chars, 10) for kind in (_DIGIT, _SYMBOL, _EXCLAMATION, _PUNCTUATION, _BREAK)],
-        np.log1p(share(n_chars - chars[_SPACE] - chars[_BREAK], n_words, 1)),
         1 / np.sqrt(1 + n_words),
         share(np.bincount(stutters, minlength=len(words)), n_words, 2),
         share(trigrams.lengths - trigrams.distinct()[0].lengths, trigrams.lengths, 2),
