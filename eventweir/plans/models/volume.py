@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.clock import HOUR, span_no
 from eventweir.operators.records import subscribed
-from eventweir.sources.tables import Inputs
+from eventweir.sources.tables import Inputs, Table
 from eventweir.topics import SESSION_TOPICS
 
 WEEK_HOURS = 7 * 24
+# How far back the model looks. This bounds the counts that are collected, whatever time the log spans.
+MEMORY_WEEKS = 8
 
+_FORECAST = Table("forecast", "topic string, hour_start timestamp, actual bigint, forecast double")
+# A week weighs this much in the trend, compared with the one after it.
+_FADING = 0.5
 # The percentile of a week's hours at which they are clipped.
-_CLIPPED_ABOVE = 0.95
+_CLIPPED_ABOVE = 95
 # A falling trend is followed down to this share of the mean level and no further.
 _LEVEL_FLOOR = 0.25
 
@@ -21,42 +28,68 @@ _LEVEL_FLOOR = 0.25
 def forecast_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each topic's hourly volume for the log's last seven days from the hours before them.
 
-    The forecast is a level times a seasonal factor. The level is a line through the means of whole weeks.
-    The factor is the median ratio to the level for that hour of a working day or of a weekend day. The
-    bursts of a stuck client sway neither, as a week's busiest hours are clipped before its mean is taken.
-    The `actual` counts are returned beside the forecast.
+    A seasonal model with a trend competes with simply repeating the week before, and the one that would have
+    done better on the last known week is used. The `actual` counts are returned beside the forecast.
     """
-    # These windows see one row per topic and hour, however large the log is.
-    of_topic, of_week = "OVER (PARTITION BY topic)", "OVER (PARTITION BY topic, week)"
-    of_season = "OVER (PARTITION BY topic, pmod(hour, 24), weekday(date_from_unix_date(int(floor(hour / 24)))) >= 5)"
-    slope, intercept = (f"regr_{part}(in_whole_week, week + 0.5) {of_topic}" for part in ("slope", "intercept"))
-    return (
-        _hourly_counts(Inputs(spark, data_dir).log())
-        .repartition("topic")
-        .selectExpr("*", f"if(week < 0, least(actual, percentile(actual, {_CLIPPED_ABOVE}) {of_week}), NULL) AS usual")
-        .selectExpr("*", f"if(count(*) {of_week} = {WEEK_HOURS}, usual, NULL) AS in_whole_week")
-        .selectExpr("*", f"{intercept} + {slope} * weeks AS trend", f"avg(usual) {of_topic} AS mean")
-        .selectExpr("*", f"greatest(coalesce(trend, mean), {_LEVEL_FLOOR} * mean) AS level")
-        .selectExpr("*", f"median(if(week < 0, try_divide(actual, level), NULL)) {of_season} AS factor")
-        .where("week = 0")
-        .selectExpr(
-            "topic",
-            f"timestamp_micros(hour * {HOUR}) AS hour_start",
-            "actual",
-            "coalesce(level * factor, level, 0D) AS forecast",
-        )
-    )
-
-
-def _hourly_counts(log: DataFrame) -> DataFrame:
-    """Rows per topic and hour, with zeros, to the end of the log's last day. Week 0 is the last seven days."""
-    hour = span_no("broker_ts", HOUR)
-    calendar = (
-        log.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-        .selectExpr("first", "last - pmod(last, 24) + 24 AS end")
-        .selectExpr("end", f"explode(sequence(least(first, end - {WEEK_HOURS}), end - 1)) AS hour")
-        .selectExpr("hour", f"(hour - end) / {WEEK_HOURS} + 1 AS weeks")
-        .withColumns({"week": F.floor("weeks"), "topic": F.explode(F.lit([topic.name for topic in SESSION_TOPICS]))})
-    )
-    counts = subscribed(log).groupBy("topic", hour.alias("hour")).agg(F.expr("count(*) AS actual"))
-    return calendar.join(counts, ["topic", "hour"], "left").fillna({"actual": 0})
+    log, hour = Inputs(spark, data_dir).log(), span_no("broker_ts", HOUR)
+    first, last = log.agg(F.min(hour), F.max(hour)).first()
+    if last is None:
+        return _FORECAST.empty(spark)
+    end = last - last % 24 + 24
+    now = end - WEEK_HOURS
+    start = min(max(first, now - MEMORY_WEEKS * WEEK_HOURS), now)
+
+    counts = {topic.name: np.zeros(end - start, np.int64) for topic in SESSION_TOPICS}
+    for topic, at, count in subscribed(log).where(hour >= start).groupBy("topic", hour).count().collect():
+        counts[topic][at - start] = count
+    hours = pa.array(np.arange(now, end) * HOUR, pa.timestamp("us", "UTC"))
+    weeks = [
+        [[topic] * WEEK_HOURS, hours, series[-WEEK_HOURS:], forecast_week(series[:-WEEK_HOURS], now)]
+        for topic, series in counts.items()
+    ]
+    return spark.createDataFrame(pa.concat_tables(pa.table(week, _FORECAST.columns) for week in weeks))
+
+
+def forecast_week(history: np.ndarray, now: int) -> np.ndarray:
+    """The week from the hour `now` on, counted from 1970, given the counts of the hours up to it."""
+    history = _since_traffic_began(history.astype(float))
+    if len(history) < WEEK_HOURS:
+        return _seasonal_forecast(history, now)
+    earlier, last_week = history[:-WEEK_HOURS], history[-WEEK_HOURS:]
+    if len(earlier) < WEEK_HOURS:
+        return last_week
+    trials = _seasonal_forecast(earlier, now - WEEK_HOURS), earlier[-WEEK_HOURS:]
+    model_error, repeat_error = (np.abs(trial - last_week).sum() for trial in trials)
+    return _seasonal_forecast(history, now) if model_error < repeat_error else last_week
+
+
+def _since_traffic_began(history: np.ndarray) -> np.ndarray:
+    """Drop the idle time after a stray early row: start with the first day that is half as busy as of late."""
+    if not history.any():
+        return history
+    busy_hours_ahead = np.convolve(history > 0, np.ones(24))[23:]
+    return history[np.argmax((history > 0) & (busy_hours_ahead >= np.median(busy_hours_ahead[-WEEK_HOURS:]) / 2)) :]
+
+
+def _seasonal_forecast(history: np.ndarray, now: int) -> np.ndarray:
+    """A level, times the median ratio to it for that hour of a working day or of a weekend day."""
+    if not history.any():
+        return np.zeros(WEEK_HOURS)
+    ahead = np.arange(-len(history), WEEK_HOURS)
+    day, hour = np.divmod(now + ahead, 24)
+    season = hour + 24 * ~np.is_busday(day.astype("datetime64[D]"))
+    level = _level(history, ahead)
+    ratios, seen = history / level[: len(history)], season[: len(history)]
+    factors = {kind: np.median(ratios[seen == kind]) for kind in set(seen)}
+    return level[len(history) :] * [factors.get(kind, np.median(ratios)) for kind in season[len(history) :]]
+
+
+def _level(history: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """A line through the means of whole weeks. Their busiest hours are clipped, so a stuck client cannot sway it."""
+    weeks = history[len(history) % WEEK_HOURS :].reshape(-1, WEEK_HOURS)
+    if len(weeks) < 2:
+        return np.ones(len(ahead))
+    means = np.minimum(weeks, np.percentile(weeks, _CLIPPED_ABOVE, axis=1, keepdims=True)).mean(axis=1)
+    ages = np.arange(len(weeks))[::-1]
+    trend = np.polyfit(-(ages + 0.5) * WEEK_HOURS, means, 1, w=np.sqrt(_FADING**ages))
+    return np.maximum(np.polyval(trend, ahead), _LEVEL_FLOOR * means.mean() or 1)

@@ -17,9 +17,14 @@ from eventweir.plans.models.volume import forecast_topic_volume
 from tests.support import at, logout, read_input, rows_of, sha1, write_inputs
 
 
-@pytest.mark.parametrize("flood", [0, 20_000])
-def test_the_forecast_beats_repeating_last_week(spark, larger_dir, tmp_path, flood):
-    log, counts = read_input(larger_dir, "topic_log") + [("LogIn", 0, 0, at(days=-5), None)] * flood, defaultdict(int)
+@pytest.mark.parametrize(
+    ("days", "more_rows"), [(0, 0), (-5, 20_000), (-75, 1), (-50, 1), (-19_796, 1), (-99_000, 1)], ids=str
+)
+def test_the_forecast_beats_repeating_last_week_despite_floods_and_stray_rows(
+    spark, larger_dir, tmp_path, days, more_rows
+):
+    log = read_input(larger_dir, "topic_log") + [("LogIn", 0, 0, at(days=days), None)] * more_rows
+    counts = defaultdict(int)
     for topic, _, _, arrived, _ in log:
         counts[topic, arrived.replace(minute=0, second=0, microsecond=0)] += 1
     rows = rows_of(forecast_topic_volume(spark, write_inputs(tmp_path, topic_log=log)))
