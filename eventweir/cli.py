@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from eventweir.plans.catalog import jobs
@@ -21,14 +22,17 @@ from eventweir.sources.store import TableStore
 from eventweir.sources.tables import ERRORS, Inputs, archive_table, state_table
 from eventweir.streaming.consumer import consume
 from eventweir.streaming.database_sink import DatabaseSink
+from eventweir.streaming.journal import JOURNAL, Journal
 from eventweir.streaming.producer import publish
 from eventweir.streaming.store_sink import FLUSHES, StoreSink
 from eventweir.threads import run_together
 from eventweir.topics import LOGIN, LOGOUT, SESSION_TOPICS, Topic
 
+logger = logging.getLogger(__name__)
+
 _TABLES = {
     table.name: table
-    for table in (*map(state_table, SESSION_TOPICS), *map(archive_table, SESSION_TOPICS), ERRORS, FLUSHES)
+    for table in (*map(state_table, SESSION_TOPICS), *map(archive_table, SESSION_TOPICS), ERRORS, FLUSHES, JOURNAL)
 }
 
 
@@ -60,16 +64,29 @@ def _consume(options: argparse.Namespace) -> None:
     subscriptions = [Subscription(_topics(options), options.group)]
     if options.independent:
         subscriptions = [Subscription((topic,), options.group) for topic in _topics(options)]
+    if options.journal and not options.store:
+        raise SettingsError("--journal needs --store")
     spark = build_session()
     if options.store:
         store = TableStore(spark, options.store)
         sinks = [StoreSink(store, subscription) for subscription in subscriptions]
+        if options.journal:
+            journal = Journal(store)
+            for sink in sinks:
+                sink.watch(journal.note)
     else:
-        sinks = [DatabaseSink(Database(spark, options.jdbc), subscription) for subscription in subscriptions]
+        database = Database(spark, options.jdbc, dict(options.jdbc_property), options.connections)
+        sinks = [DatabaseSink(database, subscription) for subscription in subscriptions]
 
     def run(sink: StoreSink | DatabaseSink) -> None:
-        checkpoint = f"{options.checkpoint}/{'+'.join(topic.table for topic in sink.subscription.topics)}"
-        consume(spark, options.broker, sink, checkpoint, policy, options.until_caught_up).awaitTermination()
+        topics = sink.subscription.topics
+        checkpoint = f"{options.checkpoint}/{'+'.join(topic.table for topic in topics)}"
+        try:
+            consume(spark, options.broker, sink, checkpoint, policy, options.until_caught_up).awaitTermination()
+        except StreamingQueryException as failure:
+            # It is raised only once the other streams have ended too, which may be never.
+            logger.error("%s stopped: %s", " and ".join(topic.name for topic in topics), failure)
+            raise
 
     run_together(spark, run, sinks)
 
@@ -111,6 +128,13 @@ def _topics(options: argparse.Namespace) -> tuple[Topic, ...]:
     return replace(LOGIN, name=options.login_topic, **matching), replace(LOGOUT, name=options.logout_topic, **matching)
 
 
+def _property(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
@@ -149,6 +173,16 @@ def _parser() -> argparse.ArgumentParser:
     sinks = consumer.add_mutually_exclusive_group(required=True)
     sinks.add_argument("--store", help="root folder of a table store")
     sinks.add_argument("--jdbc", help="address of a relational database")
+    consumer.add_argument(
+        "--jdbc-property",
+        type=_property,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a connection property, such as user; keep a password in an @file",
+    )
+    consumer.add_argument("--connections", type=int, default=Database.CONNECTIONS, help="per bulk load")
+    consumer.add_argument("--journal", action="store_true", help="note every flush and its outcome in the store")
     consumer.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     consumer.add_argument("--batch-size", type=int, default=FlushPolicy.batch_size, help="messages per flush")
     consumer.add_argument("--timeout", type=float, default=FlushPolicy.timeout.total_seconds(), help="in seconds")

@@ -71,7 +71,8 @@ class JsonObject:
 
     def _last(self, names: Column, name: Column) -> Column:
         from_end = F.array_position(F.reverse(names), name).cast("int")
-        return F.when(F.array_contains(names, name), F.coalesce(F.element_at(self.values, -from_end), F.lit(NULL_TOKEN)))
+        value = F.element_at(self.values, -from_end)
+        return F.when(F.array_contains(names, name), F.coalesce(value, F.lit(NULL_TOKEN)))
 
 
 def read_object(text: Column, read: Callable[[JsonObject], Column]) -> Column:
@@ -112,7 +113,8 @@ def _members_unlimited(text: Column) -> Column:
         names, values = F.filter(tokens, lambda _, n: n % 2 == 0), F.filter(tokens, lambda _, n: n % 2 == 1)
         return F.struct(names.alias("names"), values.alias("values"))
 
-    outline = F.from_json(_sealed(F.regexp_replace(text, _STRING_LITERAL, '""')), f"array<struct<`{_SEAL}`:int>>", _STRICT)
+    emptied = F.regexp_replace(text, _STRING_LITERAL, '""')
+    outline = F.from_json(_sealed(emptied), f"array<struct<`{_SEAL}`:int>>", _STRICT)
     is_object = text.rlike(r"^\s*\{") & text.rlike(_ONLY_SOUND_STRINGS) & F.get(outline, 1)[_SEAL].isNotNull()
     tree = F.array_join(F.transform(F.regexp_extract_all(_marked(text), F.lit(_LEXEME), 0), as_node), "")
     top_level = F.from_json(tree, "children array<struct<token:string>>", _STRICT)["children"]["token"]

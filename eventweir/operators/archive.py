@@ -22,7 +22,7 @@ def absent(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct `rows` whose key is not in `table`, which has each key once.
 
     The other columns of `rows` must follow from the key. Copies are combined before the shuffle, and
-    the join reuses that shuffle, so a payload crosses the network once.
+    the join reuses that shuffle.
     """
     return rows.dropDuplicates(list(key)).join(table.select(*key), list(key), "left_anti").select(*rows.columns)
 

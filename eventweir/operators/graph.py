@@ -5,17 +5,11 @@ Every pass is written to the shared folder, which keeps the plans short and surv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventweir.operators.joins import hot_keys, skew_join
-from eventweir.operators.records import union_all
-from eventweir.workspace import Scratch, materialize, materialize_and_measure
-
-_STEPS_PER_PASS = 8
-
-# The first character of a vertex, which keeps a node and a hub of the same name apart.
-_NODE, _HUB = "n", "h"
+from eventweir.operators.joins import BROADCAST_ROWS, hot_keys, skew_join
+from eventweir.workspace import Scratch, scratch_folder, write_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,7 +47,10 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def hop_distances(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Shortest paths between nodes that are linked by sharing a hub.
+    """Shortest paths between nodes that are linked by sharing a hub, found breadth first.
+
+    Each hop joins only the frontier, and passes through a hub instead of listing its pairs. Links go both
+    ways, so a neighbour of the frontier is new unless it lies in the frontier or in the one before.
 
     Args:
         memberships: Distinct pairs of strings `(node, hub)`, materialized.
@@ -63,50 +60,41 @@ def hop_distances(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
         Every reachable `node`, its `hops` from the nearest seed, and `via`, the smallest linked node that
         is one hop nearer.
     """
-    arcs = materialize(_arcs(memberships, seeds))
-    labels = seeds.selectExpr(f"'{_NODE}' || node AS vertex", "0 AS hops", "string(NULL) AS via", "true AS improved")
-    steps = "{labels}"
-    for _ in range(_STEPS_PER_PASS):
-        steps = f"({_relaxed(steps)})"
-    improved = True
-    while improved:
-        labels = arcs.sparkSession.sql(steps, labels=labels, arcs=arcs)
-        labels, improved = materialize_and_measure(labels, F.count_if("improved"))
-    return labels.where(f"startswith(vertex, '{_NODE}')").selectExpr("substring(vertex, 2) AS node", "hops", "via")
-
-
-def _arcs(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The distinct arcs `(source, target)`, in both directions.
-
-    A hub of two is just an edge. A larger one is a vertex of its own, so its pairs are never listed. Every
-    vertex has a loop, which carries its label through a step and so keeps the plan from branching.
-    """
-    hubs = memberships.groupBy("hub").agg(*map(F.expr, ["count(*) AS size", "min(node) AS a", "max(node) AS b"]))
-    spokes = skew_join(memberships, hubs.where("size > 2"), ["hub"], "left_semi")
-    edges = [
-        hubs.where("size = 2").selectExpr(f"'{_NODE}' || a AS a", f"'{_NODE}' || b AS b"),
-        spokes.selectExpr(f"'{_NODE}' || node AS a", f"'{_HUB}' || hub AS b"),
-        seeds.selectExpr(f"'{_NODE}' || node AS a", f"'{_NODE}' || node AS b"),
-    ]
-    return union_all(edges).selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (source, target)").distinct()
+    spark = memberships.sparkSession
+    folder = scratch_folder(spark).path
 
+    def settle(nodes: DataFrame, hops: int) -> tuple[DataFrame, int]:
+        """Write a frontier. Also returns a bound on the number of its nodes and of their hubs."""
+        observation = Observation()
+        nodes = nodes.observe(observation, F.expr("sum(degree + 1) AS reach"))
+        return write_table(nodes, f"{folder}/hops={hops}"), observation.get["reach"] or 0
 
-def _relaxed(labels: str) -> str:
-    """SQL that offers every label that has just improved to the neighbours, where it wins only if it is better.
+    with Scratch() as scratch:
+        links = _shared_memberships(memberships, scratch)
+        hot = {key: hot_keys(links, [key]) for key in ("node", "hub")}
 
-    The join includes a hash of its key for the reason that `skew_join` gives.
-    """
-    return f"""
-        SELECT vertex, best.* FROM (
-            SELECT target AS vertex, min(CASE
-                WHEN source = target THEN struct(hops, via, false AS improved)
-                WHEN startswith(source, '{_HUB}') THEN struct(hops, via, improved)
-                ELSE struct(hops + 1 AS hops, substring(source, 2) AS via, improved)
-            END) AS best
-            FROM {labels} JOIN {{arcs}} ON vertex = source AND hash(vertex) = hash(source)
-            WHERE improved OR source = target
-            GROUP BY target
-        )"""
+        def attach(rows: DataFrame, other: DataFrame, key: str, at_most: int, how: str = "inner") -> DataFrame:
+            if at_most <= BROADCAST_ROWS:
+                return rows.join(F.broadcast(other), key, how)
+            return skew_join(rows, other, [key], how, hot[key])
+
+        start = seeds.select("node").join(links.select("node", "degree").distinct(), "node", "left")
+        frontier, reach = settle(start.selectExpr("node", "coalesce(degree, 0) AS degree", "string(NULL) AS via"), 0)
+        earlier, earlier_reach, hops = frontier.limit(0), 0, 0
+        while reach:
+            hubs = attach(links, frontier.select("node"), "node", reach).groupBy("hub").agg(F.expr("min(node) AS via"))
+            visited = frontier.union(earlier).select("node")
+            new = attach(attach(links, hubs, "hub", reach), visited, "node", reach + earlier_reach, "left_anti")
+            earlier, earlier_reach, hops = frontier, reach, hops + 1
+            frontier, reach = settle(new.groupBy("node", "degree").agg(F.expr("min(via) AS via")), hops)
+    return spark.read.schema("node string, via string, hops int").parquet(folder).select("node", "hops", "via")
+
+
+def _shared_memberships(memberships: DataFrame, scratch: Scratch) -> DataFrame:
+    """Those in hubs of more than one node, with the `degree`: the number of such hubs that the node is in."""
+    hubs = memberships.groupBy("hub").count().where("count > 1")
+    shared = scratch.write(skew_join(memberships.select("node", "hub"), hubs, ["hub"], "left_semi"))
+    return scratch.write(skew_join(shared, shared.groupBy("node").agg(F.expr("count(*) AS degree")), ["node"]))
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
@@ -114,17 +102,17 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
 
     Every pass replaces a node's pointer with its pointer's pointer, so a chain of n takes log n passes.
     """
-    paths = pointers.selectExpr("node", "parent AS root", "1 AS depth", "true AS climbing")
-    climbing = True
-    while climbing:
-        ahead = paths.selectExpr("node AS root", "struct(root, depth, climbing) AS ahead")
-        jumped = skew_join(paths.where("climbing"), ahead, ["root"], "left").selectExpr(
-            "node",
-            "coalesce(ahead.root, root) AS root",
-            "depth + coalesce(ahead.depth, 0) AS depth",
-            "coalesce(ahead.climbing, false) AS climbing",
-        )
-        paths, climbing = materialize_and_measure(
-            paths.where("NOT climbing").unionByName(jumped), F.expr("count_if(climbing)")
-        )
-    return paths.drop("climbing")
+    with Scratch() as scratch:
+        steps = pointers.selectExpr("node", "parent AS root", "1 AS depth", "true AS climbing")
+        paths, climbing = scratch.measure(steps)
+        while climbing:
+            earlier, ahead = paths, paths.selectExpr("node AS root", "struct(root, depth, climbing) AS ahead")
+            jumped = skew_join(paths.where("climbing"), ahead, ["root"], "left").selectExpr(
+                "node",
+                "coalesce(ahead.root, root) AS root",
+                "depth + coalesce(ahead.depth, 0) AS depth",
+                "coalesce(ahead.climbing, false) AS climbing",
+            )
+            paths, climbing = scratch.measure(paths.where("NOT climbing").unionByName(jumped), "count_if(climbing)")
+            scratch.release(earlier)
+        return scratch.keep(paths).drop("climbing")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.operators.joins import skew_join
+from eventweir.operators.joins import hot_keys, skew_join
 
 # How many tasks can number a batch at once.
 ID_LANES = 16_384
@@ -25,7 +25,7 @@ def with_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int)
 def with_ids_by_batch(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int, batch: str) -> DataFrame:
     """The ids that `with_ids` would give if it numbered one `batch` value after the other.
 
-    `rows` is read twice. The only serial step sums one number per batch.
+    `rows` is read several times. The only serial step sums one number per batch.
     """
     slotted = rows.withColumn(id_column, _slot(key, batch))
     earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
@@ -34,7 +34,7 @@ def with_ids_by_batch(rows: DataFrame, id_column: str, key: Sequence[str], last_
         .agg(F.max(id_column).alias("_used"))
         .select(batch, F.coalesce(F.sum("_used").over(earlier), F.lit(0)).alias("_used"))
     )
-    numbered = skew_join(slotted, used_before, [batch])
+    numbered = skew_join(slotted, used_before, [batch], hot=hot_keys(rows, [batch]))
     return numbered.withColumn(id_column, F.col(id_column) + F.col("_used") + last_id).drop("_used")
 
 

@@ -18,9 +18,16 @@ _SAMPLED_SHARE = 0.01
 _MOST_HOT_KEYS = 1_024
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count `rows` and mark them for broadcast if they are few; otherwise leave the join to shuffle."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark `rows` for broadcast if they are few. They are counted unless a bound is given."""
+    return F.broadcast(rows) if (rows.count() if at_most is None else at_most) <= BROADCAST_ROWS else rows
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a table that is usually small: by broadcast if its count allows that, and else by `skew_join`."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return skew_join(rows, table, keys, how)
 
 
 def narrow_to_keys(table: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

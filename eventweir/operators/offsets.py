@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.operators.joins import broadcast_if_small, skew_join
+from eventweir.operators.joins import broadcast_if_small, lookup
 from eventweir.operators.records import PARTITION
 
 # Whether a row that `with_committed_offset` has joined is still to be read.
 IS_PENDING = "committed_offset IS NULL OR log_offset >= committed_offset"
 
-# The most partitions whose offsets are fetched to build a scan filter, and the most ranges in one.
-_FILTERED_PARTITIONS = 100_000
-_FILTER_RANGES = 32
+# The most ranges in a scan filter. Beyond that, partitions share a range, and the filter lets more through.
+FILTER_RANGES = 128
+
+# The next offset to read for each topic and partition. It is as large as the broker's layout, whatever the traffic.
+Offsets = Mapping[tuple[str, int], int]
+
+_OFFSETS_SCHEMA = pa.schema({"topic": pa.string(), "partition_no": pa.int64(), "committed_offset": pa.int64()})
 
 Item = TypeVar("Item")
 
@@ -35,42 +40,80 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
 
 def with_committed_offset(rows: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Add the group's `committed_offset` for each row's partition; null where it has none."""
-    return skew_join(rows, broadcast_if_small(_offsets_of(commits, group)), PARTITION, "left")
+    return lookup(rows, _of_group(commits, group), PARTITION, "left")
+
+
+def group_offsets(commits: DataFrame, group: str) -> Offsets:
+    """Where one group stands."""
+    return {(topic, partition): offset for topic, partition, offset in _of_group(commits, group).collect()}
+
+
+def _of_group(commits: DataFrame, group: str) -> DataFrame:
+    return committed_offsets(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
+
+
+def offsets_table(spark: SparkSession, offsets: Offsets) -> DataFrame:
+    rows = [dict(zip(_OFFSETS_SCHEMA.names, (*partition, offset))) for partition, offset in offsets.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _OFFSETS_SCHEMA))
 
 
 def resume(log: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """The rows at or above the group's `committed_offset`, and all rows of partitions without one.
+    """The rows that the group has yet to read; see `starting_at`."""
+    return starting_at(log, group_offsets(commits, group))
 
-    A join decides. It cannot reach the scan, so a coarser filter goes first and skips the files and row
-    groups that the group has left behind.
-    """
-    committed = _offsets_of(commits, group)
-    known = committed.orderBy(*PARTITION).take(_FILTERED_PARTITIONS)
-    if len(known) < _FILTERED_PARTITIONS:
-        committed = F.broadcast(committed)
-    for topic, partitions in groupby(known, key=attrgetter("topic")):
-        log = log.where((F.col("topic") != topic) | ~F.expr(_certainly_consumed(list(partitions))))
-    return skew_join(log, committed, PARTITION, "left").where(IS_PENDING)
 
+def starting_at(log: DataFrame, offsets: Offsets) -> DataFrame:
+    """The rows of a batch or a stream at or above their `committed_offset`, and all of partitions without one.
 
-def _offsets_of(commits: DataFrame, group: str) -> DataFrame:
-    return committed_offsets(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
+    A join decides. It cannot reach the scan, so a coarser filter goes first and skips the files and row
+    groups that have been left behind.
+    """
+    known = sorted((*partition, offset) for partition, offset in offsets.items())
+    for topic, partitions in groupby(known, key=itemgetter(0)):
+        log = log.where((F.col("topic") != topic) | ~F.expr(_certainly_consumed([row[1:] for row in partitions])))
+    committed = broadcast_if_small(offsets_table(log.sparkSession, offsets), len(offsets))
+    return log.join(committed, list(PARTITION), "left").where(IS_PENDING)
 
 
-def _certainly_consumed(partitions: Sequence[Row]) -> str:
-    """SQL that holds only below the committed offsets of one topic's sorted partitions."""
+def _certainly_consumed(partitions: Sequence[tuple[int, int]]) -> str:
+    """SQL that holds only below the offsets of one topic's sorted partitions."""
     ranges = [
-        f"partition_no BETWEEN {run[0].partition_no} AND {run[-1].partition_no}"
-        f" AND log_offset < {min(partition.committed_offset for partition in run)}"
-        for run in filter_runs(partitions)
-        if run[-1].partition_no - run[0].partition_no == len(run) - 1
+        f"partition_no BETWEEN {numbers[0]} AND {numbers[-1]} AND log_offset < {min(offsets)}"
+        for numbers, offsets in (zip(*run) for run in _filter_runs(partitions))
+        if numbers[-1] - numbers[0] == len(numbers) - 1
     ]
     return " OR ".join(ranges) or "false"
 
 
-def filter_runs(partitions: Sequence[Item]) -> list[Sequence[Item]]:
+def offset_spans(log: DataFrame) -> pa.Table:
+    """The `first_offset` and `last_offset` of each topic and partition."""
+    ends = F.expr("min(log_offset) AS first_offset"), F.expr("max(log_offset) AS last_offset")
+    return log.groupBy(*PARTITION).agg(*ends).toArrow()
+
+
+def within_spans(spans: pa.Table, columns: Sequence[str]) -> str:
+    """SQL that every position in the `offset_spans` meets, for a table in which `columns` name the partition.
+
+    New records lie at the end of their partitions. Where each file holds one partition, this lets the search
+    for records that are stored already skip the row groups of all earlier offsets.
+    """
+    by_offset = spans.select([*columns, "first_offset", "last_offset"]).sort_by("first_offset").to_pylist()
+    ranges = []
+    for run in _filter_runs(by_offset):
+        values = {column: sorted({_literal(span[column]) for span in run}) for column in columns}
+        partitions = [f"{column} IN ({', '.join(values[column])})" for column in columns]
+        first, last = run[0]["first_offset"], max(span["last_offset"] for span in run)
+        ranges.append(" AND ".join([*partitions, f"log_offset >= {first}", f"log_offset <= {last}"]))
+    return " OR ".join(ranges) or "false"
+
+
+def _literal(value: str | int) -> str:
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+
+
+def _filter_runs(partitions: Sequence[Item]) -> list[Sequence[Item]]:
     """Divide sorted partitions into so few runs that a filter with one range for each stays short."""
-    width = math.ceil(len(partitions) / _FILTER_RANGES) or 1
+    width = math.ceil(len(partitions) / FILTER_RANGES) or 1
     return [partitions[start : start + width] for start in range(0, len(partitions), width)]
 
 

@@ -1,4 +1,8 @@
-"""Send each decoded message to exactly one route."""
+"""Send each decoded message to exactly one route.
+
+A topic has the routes `<table>_events` and `<table>_rejects`, and messages of other topics are `unrouted`.
+Events have their topic's columns. The other rows keep their position, payload and reason.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +11,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.operators.decode import rejected, valid
-from eventweir.operators.records import POSITION, subscribed
-from eventweir.topics import Topic
+from eventweir.operators.records import POSITION
+from eventweir.topics import Topic, fields_by_column
+
+_EVIDENCE = (*POSITION, "broker_ts", "payload", "reason")
+
 
+def with_routes(decoded: DataFrame, topics: Sequence[Topic], *carried: str) -> DataFrame:
+    """Each row's `route`, the values that this route keeps, and the `carried` columns. All else is null."""
+    is_valid = F.col("reason").isNull()
+    tables = F.coalesce(*[F.when(F.col("topic") == topic.name, topic.table) for topic in topics])
+    route = F.coalesce(F.concat(tables, F.when(is_valid, "_events").otherwise("_rejects")), F.lit("unrouted"))
+    evidence = [F.when(~is_valid, F.col(column)).alias(column) for column in _EVIDENCE]
+    return decoded.select(route.alias("route"), *fields_by_column(topics), *evidence, *carried)
 
-def split_routes(decoded: DataFrame, topics: Sequence[Topic], *carried: str) -> dict[str, DataFrame]:
-    """The routes `<table>_events` and `<table>_rejects` of each topic, and `unrouted` for other topics.
 
-    Events have their topic's columns. The other rows keep their position, payload and reason. All of
-    them keep the `carried` columns.
-    """
-    evidence = (*POSITION, "broker_ts", "payload", "reason", *carried)
-    routes = {}
+def split_routes(routed: DataFrame, topics: Sequence[Topic], *carried: str) -> dict[str, DataFrame]:
+    """The rows of each route with just its own columns. Written by `route`, each reads only its own folder."""
+    columns = {"unrouted": _EVIDENCE}
     for topic in topics:
-        messages = subscribed(decoded, [topic])
-        routes[f"{topic.table}_events"] = valid(messages).select(*topic.attributes, topic.time, topic.key, *carried)
-        routes[f"{topic.table}_rejects"] = rejected(messages).select(*evidence)
-    routes["unrouted"] = decoded.where(~F.col("topic").isin([topic.name for topic in topics])).select(*evidence)
-    return routes
+        columns[f"{topic.table}_events"] = (*topic.attributes, topic.time, topic.key)
+        columns[f"{topic.table}_rejects"] = _EVIDENCE
+    return {route: routed.where(F.col("route") == route).select(*own, *carried) for route, own in columns.items()}

@@ -39,7 +39,12 @@ def match_key(topic: Topic) -> Column:
 
 
 def collapse(
-    events: DataFrame, topic: Topic, stamp: Column, order: Sequence[str] = ARRIVAL, **extra: Column
+    events: DataFrame,
+    topic: Topic,
+    stamp: Column,
+    order: Sequence[str] = ARRIVAL,
+    within: Sequence[str] = (),
+    **extra: Column,
 ) -> DataFrame:
     """Reduce events to the row that each key would get in an empty table.
 
@@ -49,6 +54,7 @@ def collapse(
         stamp: When an event is written. A constant for one batch; for several batches at once, a value
             that does not fall along `order`.
         order: The order in which the events apply.
+        within: Columns whose values are reduced separately, and kept.
         extra: Further aggregates per key. `merge` carries them to every row of the key.
 
     Returns:
@@ -61,7 +67,7 @@ def collapse(
     first_values = ", ".join(f"`{column}`" for column in (*order, "_stamp", *topic.columns))
     grouped = (
         events.withColumn("_stamp", stamp)
-        .groupBy(match_key(topic))
+        .groupBy(*within, match_key(topic))
         .agg(
             F.expr(f"min(struct({first_values})) AS _first"),
             F.expr(f"min(struct(-unix_micros({time}), _stamp, {time})) AS _newest"),
@@ -69,6 +75,7 @@ def collapse(
         )
     )
     return grouped.selectExpr(
+        *within,
         "match_key",
         *[f"_first.`{column}`" for column in topic.attributes],
         f"_newest.{time}",

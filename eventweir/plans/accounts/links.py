@@ -42,4 +42,4 @@ def exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _named_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logins, except those with an empty email or session id, which would link strangers."""
-    return valid_rows(Inputs(spark, data_dir).log_to_decode(), [LOGIN]).where("email != '' AND session_id != ''")
+    return valid_rows(Inputs(spark, data_dir).log(), [LOGIN]).where("email != '' AND session_id != ''")

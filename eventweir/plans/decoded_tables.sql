@@ -17,13 +17,13 @@ outboxes AS (
     SELECT 'LogOut' AS topic, * FROM logout_outbox
 ),
 
--- Dead letters are decoded tolerantly, everything else strictly.
+-- Messages of the origin 'error' are decoded tolerantly, all others strictly.
 messages AS NOT MATERIALIZED (
     SELECT 'log' AS origin, * FROM log_rows
     UNION ALL BY NAME
     SELECT 'archive' AS origin, * FROM archives
     UNION ALL BY NAME
-    SELECT 'error' AS origin, * FROM errors
+    SELECT unnest(['error', 'strict_error']) AS origin, * FROM errors
 ),
 -- DuckDB accepts trailing commas, NaN and Infinity, so these are looked for outside the strings.
 objects AS NOT MATERIALIZED (

@@ -29,7 +29,7 @@ MERGE_SHARDS = 512
 
 def approx_distinct_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one sketch of the sessions per topic and day, and estimate days and weeks from those alone."""
-    events = valid_rows(Inputs(spark, data_dir).log_to_decode()).withColumn("log_day", utc_day("broker_ts"))
+    events = valid_rows(Inputs(spark, data_dir).log()).withColumn("log_day", utc_day("broker_ts"))
     # The sketch ignores empty strings, and an empty session id is valid, so ids are hashed first.
     build = f"hll_sketch_agg(xxhash64(session_id), {HLL_PRECISION})"
     days = _sketches(events, ["topic", "log_day"], build, merge="hll_union_agg(sketch)")
@@ -47,7 +47,7 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sketch keeps integers. Delays of centuries do occur, and a double could not hold them exactly.
     """
-    events = valid_rows(Inputs(spark, data_dir).log_to_decode())
+    events = valid_rows(Inputs(spark, data_dir).log())
     delays = events.withColumn("delay", micros_between("event_time", "broker_ts"))
     build, merge = f"kll_sketch_agg_bigint(delay, {KLL_SIZE})", f"kll_merge_agg_bigint(sketch, {KLL_SIZE})"
     quantiles = ", ".join(f"{p}, kll_sketch_get_quantile_bigint(sketch, {p / 1000}D)" for p in PER_MILLES)
@@ -64,7 +64,7 @@ def approx_hot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     merge = f"approx_top_k_combine(sketch, {HOT_COUNTERS})"
     top = f"approx_top_k_estimate(sketch, {int(2 / HOT_SHARE)})"
     return (
-        _sketches(valid_rows(Inputs(spark, data_dir).log_to_decode()), [], build, merge)
+        _sketches(valid_rows(Inputs(spark, data_dir).log()), [], build, merge)
         .selectExpr(f"inline_outer({top}) AS (session_id, estimated_rows)", "row_count AS total_rows")
         .where(f"estimated_rows >= {HOT_SHARE} * total_rows")
     )

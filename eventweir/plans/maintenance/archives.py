@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.fingerprint import fingerprint, utf8_bytes
 from eventweir.operators.archive import new_archive_rows, new_dead_letters
 from eventweir.operators.decode import decode
+from eventweir.operators.offsets import offset_spans, within_spans
 from eventweir.operators.records import IDENTITY, by_topic, valid_rows, with_hex_hash
 from eventweir.plans.defaults import BATCH_STAMP
 from eventweir.sources.cold_storage import export_archives, read_export
@@ -25,15 +27,15 @@ def archive_insert_if_absent(
 ) -> DataFrame:
     """Add each valid record to a copy of its topic's archive unless it is there; return both archives."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_folder(spark, output))
-    log, archives = inputs.log_to_decode(), {topic: archive_table(topic) for topic in SESSION_TOPICS}
+    log, archives = inputs.log(), {topic: archive_table(topic) for topic in SESSION_TOPICS}
     store.adopt({archive: inputs.path(archive.name) for archive in archives.values()})
+    spans, changes = offset_spans(log), {}
     with store.transaction() as transaction:
-        transaction.write_all(
-            {
-                archive: new_archive_rows(valid_rows(log, [topic]), transaction.read(archive), F.lit(stamp))
-                for topic, archive in archives.items()
-            }
-        )
+        for topic, archive in archives.items():
+            nearby = within_spans(spans.filter(pc.field("topic") == topic.name), archive.offsets_within)
+            stored = transaction.read(archive, nearby)
+            changes[archive] = new_archive_rows(valid_rows(log, [topic]), stored, F.lit(stamp))
+        transaction.write_all(changes)
     archived = by_topic({topic: store.read(archive) for topic, archive in archives.items()})
     return with_hex_hash(archived.select(*IDENTITY, "payload", "insert_date"))
 
@@ -43,13 +45,16 @@ def dead_letter_append(spark: SparkSession, data_dir: str, output: str | None =
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_folder(spark, output))
     store.adopt(inputs.stored_paths())
     with store.transaction() as transaction:
-        decoded = decode(inputs.log_to_decode())
-        transaction.write_numbered(ERRORS, partial(new_dead_letters, decoded, transaction.read(ERRORS)))
+        nearby = transaction.read(ERRORS, within_spans(offset_spans(inputs.log()), ERRORS.offsets_within))
+        transaction.write_numbered(ERRORS, partial(new_dead_letters, decode(inputs.log()), nearby))
     return with_hex_hash(store.read(ERRORS).select("error_id", *IDENTITY, "payload", "error_text"))
 
 
 def export_and_reload_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export both archives as JSON lines, read them back, and total each topic and day as a receipt."""
+    """Export both archives as JSON lines, read them back, and total each topic and day as a receipt.
+
+    A rerun into the same `output` replaces the folders of the days that differ and leaves the others.
+    """
     folder = f"{output_folder(spark, output)}/archive_export"
     export_archives(Inputs(spark, data_dir).archives(), folder)
     return (

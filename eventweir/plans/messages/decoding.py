@@ -6,34 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.clock import utc_day
-from eventweir.operators.decode import decode, without_valid_payloads
-from eventweir.operators.records import IDENTITY, union_all, with_hex_hash
-from eventweir.operators.routing import split_routes
+from eventweir.operators.decode import decode
+from eventweir.operators.records import IDENTITY, with_hex_hash
+from eventweir.operators.routing import with_routes
 from eventweir.sources.tables import Inputs
 from eventweir.topics import SESSION_TOPICS
-from eventweir.workspace import cached, output_folder, write_tables
+from eventweir.workspace import output_folder, write_table
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of the log its fingerprint and either its typed values or its reason for rejection."""
-    decoded = decode(Inputs(spark, data_dir).log_to_decode())
+    decoded = decode(Inputs(spark, data_dir).log())
     return with_hex_hash(decoded.select(*IDENTITY, "reason", "email", "event_time", "session_id"))
 
 
 def route_and_split_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each row to the folder of its route, divided by day, and count what each route got per day."""
-    decoded = without_valid_payloads(decode(Inputs(spark, data_dir).log_to_decode())).drop("payload_sha1")
-    with cached(decoded.withColumn("log_day", utc_day("broker_ts")), eager=True) as messages:
-        routes = split_routes(messages, SESSION_TOPICS, "log_day")
-        # Without this, every task would open a file for every day. Spark splits a day that is too large.
-        by_day = {route: rows.hint("rebalance", "log_day") for route, rows in routes.items()}
-        written = write_tables(by_day, output_folder(spark, output), "log_day")
-    return (
-        union_all(rows.withColumn("route", F.lit(route)) for route, rows in written.items())
-        .groupBy("route", "log_day")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT session_id) AS sessions"),
-            F.expr("max(event_time) AS latest_time"),
-        )
+    decoded = decode(Inputs(spark, data_dir).log()).withColumn("log_day", utc_day("broker_ts"))
+    # Without this shuffle, every task would open a file for every route and day. Spark splits a day that is too large.
+    routed = with_routes(decoded, SESSION_TOPICS, "log_day").hint("rebalance", "route", "log_day")
+    written = write_table(routed, f"{output_folder(spark, output)}/routes", "route", "log_day")
+    return written.groupBy("route", "log_day").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(DISTINCT session_id) AS sessions"),
+        F.expr("max(event_time) AS latest_time"),
     )

@@ -15,7 +15,7 @@ from eventweir.topics import SESSION_TOPICS
 
 def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each topic's records per day by outcome, which is `valid` or the reason for rejection."""
-    records = distinct_records(decode(Inputs(spark, data_dir).log_to_decode()), "reason")
+    records = distinct_records(decode(Inputs(spark, data_dir).log()), "reason")
     return (
         records.groupBy("topic", utc_day("broker_ts").alias("log_day"), F.expr("coalesce(reason, 'valid') AS outcome"))
         .agg(F.expr("count(*) AS records"), F.expr("count(DISTINCT payload_sha1) AS payloads"))
@@ -28,7 +28,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every record whose payload is one strict JSON object counts, valid or not and on any topic.
     """
-    objects = fingerprinted(Inputs(spark, data_dir).log_to_decode()).withColumn("shape", _shape(F.col("payload")))
+    objects = fingerprinted(Inputs(spark, data_dir).log()).withColumn("shape", _shape(F.col("payload")))
     # Few shapes cover nearly all records, so they are counted before they are taken apart.
     shapes = distinct_records(objects, "shape").groupBy("topic", "shape")
     declared = [f"('{topic.name}', '{field.name}')" for topic in SESSION_TOPICS for field in topic.fields]
@@ -55,7 +55,7 @@ def _shape(payload: Column) -> Column:
 def resent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the valid payloads that a topic holds at several positions. A redelivered row is not a copy."""
     return with_hex_hash(
-        valid_records(Inputs(spark, data_dir).log_to_decode(), "session_id")
+        valid_records(Inputs(spark, data_dir).log(), "session_id")
         .groupBy("topic", "payload_sha1", "session_id")
         .agg(
             F.expr("count(*) AS copies"),

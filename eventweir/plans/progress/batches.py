@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventweir.functions.clock import monday_of, utc_day
 from eventweir.operators.flush_schedule import flush_schedule
@@ -26,7 +25,7 @@ def batch_by_size_or_time(spark: SparkSession, data_dir: str, policy: FlushPolic
 def batch_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the log week by week into a table of decoded messages, and return the metrics of each flush."""
     store = TableStore(spark, output_folder(spark, output))
-    with Replay(Inputs(spark, data_dir).log_to_decode(), F.unix_date(monday_of(utc_day("broker_ts")))) as by_week:
+    with Replay.week_by_week(Inputs(spark, data_dir).log()) as by_week:
         consume_replay(by_week, DecodedLogSink(store))
     metrics = ("received", "valid", "rejected", "first_offset", "last_offset", "elapsed_ms")
     return store.read(FLUSHES).select(monday_of(utc_day("first_ts")).alias("batch_week"), *PARTITION, *metrics)

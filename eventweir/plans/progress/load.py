@@ -30,7 +30,7 @@ def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     A record is out of order if its time is earlier than that of the one before it in its partition.
     """
     records = materialize(
-        valid_records(Inputs(spark, data_dir).log_to_decode(), "event_time").select(
+        valid_records(Inputs(spark, data_dir).log(), "event_time").select(
             "topic",
             *ARRIVAL,
             "event_time",
@@ -81,7 +81,7 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each partition's rows with its topic's mean, and name the session with the most valid rows."""
     # Rejected rows have no session and form one group, which counts for the load but cannot be the top.
     sessions = (
-        decode(Inputs(spark, data_dir).log_to_decode())
+        decode(Inputs(spark, data_dir).log())
         .groupBy(*PARTITION, "session_id")
         .agg(F.count("*").alias("messages"), F.sum(utf8_bytes("payload")).alias("bytes"))
     )

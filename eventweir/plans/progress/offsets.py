@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.operators.joins import broadcast_if_small, skew_join
+from eventweir.operators.joins import lookup
 from eventweir.operators.offsets import IS_PENDING, committed_offsets, resume
 from eventweir.operators.ordered import before, scan
 from eventweir.operators.records import PARTITION, POSITION, distinct_records, fingerprinted, subscribed
@@ -30,19 +30,30 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many records each group has yet to read in each partition, and how old the oldest is.
 
     A group follows every topic in which it has committed. Records are counted rather than offsets
-    subtracted, because offsets have gaps and are reused.
+    subtracted, because offsets have gaps and are reused. They are summed up between a partition's committed
+    offsets first, so only those sums are repeated for each group.
     """
     inputs = Inputs(spark, data_dir)
     committed = committed_offsets(inputs.commits())
-    followed = inputs.commits().select("consumer_group", "topic").distinct()
-    records = skew_join(distinct_records(fingerprinted(inputs.log())), broadcast_if_small(followed), ["topic"])
+    stops = committed.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("stops"))
+    stretches = (
+        lookup(distinct_records(fingerprinted(inputs.log())), stops, PARTITION, "left")
+        .groupBy(*PARTITION, F.expr("array_max(filter(stops, stop -> stop <= log_offset))"))
+        .agg(
+            F.expr("min(log_offset) AS log_offset"),
+            F.expr("max(log_offset) AS last"),
+            F.expr("min(broker_ts) AS since"),
+            F.expr("count(*) AS records"),
+        )
+    )
     return (
-        skew_join(records, broadcast_if_small(committed), _CONSUMER, "left")
+        stretches.join(committed.select("consumer_group", "topic").distinct(), "topic")
+        .join(committed, list(_CONSUMER), "left")
         .groupBy(*_CONSUMER, "committed_offset")
         .agg(
-            F.expr("max(log_offset) + 1 AS end_offset"),
-            F.expr(f"count_if({IS_PENDING}) AS pending"),
-            F.expr(f"min(broker_ts) FILTER (WHERE {IS_PENDING}) AS oldest_pending_ts"),
+            F.expr("max(last) + 1 AS end_offset"),
+            F.expr(f"sum(if({IS_PENDING}, records, 0)) AS pending"),
+            F.expr(f"min(since) FILTER (WHERE {IS_PENDING}) AS oldest_pending_ts"),
         )
     )
 
@@ -92,7 +103,7 @@ def rewind_to_time(spark: SparkSession, data_dir: str, since: datetime = CUTOVER
     log = subscribed(Inputs(spark, data_dir).log()).withColumn("wanted", F.col("broker_ts") >= since)
     start = F.expr("coalesce(min(log_offset) FILTER (WHERE wanted), max(log_offset) + 1) AS next_offset")
     return (
-        skew_join(log, broadcast_if_small(materialize(log.groupBy(*PARTITION).agg(start))), PARTITION)
+        lookup(log, materialize(log.groupBy(*PARTITION).agg(start)), PARTITION)
         .groupBy(*PARTITION, "next_offset")
         .agg(
             F.expr("count_if(log_offset >= next_offset) AS rows_to_read"),

@@ -11,7 +11,7 @@ from eventweir.operators.encode import check_limits
 from eventweir.operators.records import by_topic, union_all
 from eventweir.plans.summaries import current_rows_with_archived
 from eventweir.sources.brokers import FolderBroker
-from eventweir.sources.replay import Replay, equal_batches, play_together
+from eventweir.sources.replay import Replay, play_together
 from eventweir.sources.store import TableStore
 from eventweir.sources.tables import Inputs
 from eventweir.streaming.producer import publish, start_producer
@@ -34,7 +34,8 @@ def publish_events_stream(spark: SparkSession, data_dir: str, output: str | None
 
     def replay(topic: Topic) -> Replay:
         outbox = inputs.outbox(topic)
-        return Replay(outbox, equal_batches(outbox, F.col("message_no")))
+        thirds = outbox.agg(F.percentile_approx("message_no", [1 / 3, 2 / 3], accuracy=100)).first()[0] or []
+        return Replay(outbox, sum(((F.col("message_no") >= cut).cast("int") for cut in thirds), F.lit(0)))
 
     def start(*outboxes: DataFrame) -> StreamingQuery:
         return start_producer(dict(zip(SESSION_TOPICS, outboxes)), broker, f"{folder}/checkpoint")

@@ -24,7 +24,7 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     stored = inputs.states().groupBy(*_SESSION).agg(F.expr("max(event_time) AS event_time"))
-    records = valid_records(inputs.log_to_decode(), "session_id", "event_time")
+    records = valid_records(inputs.log(), "session_id", "event_time")
     # A session's stored time takes part as one more row, which precedes all of its records.
     lead = ["false AS in_log", "timestamp_micros(0) AS broker_ts", "0L AS partition_no", "0L AS log_offset"]
     times = records.selectExpr("*", "true AS in_log").unionByName(stored.selectExpr("*", *lead), True)
@@ -39,7 +39,7 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every version that a session's row goes through, with the span of broker time that it held."""
-    records = valid_records(Inputs(spark, data_dir).log_to_decode(), *LOGIN.columns).drop("payload_sha1")
+    records = valid_records(Inputs(spark, data_dir).log(), *LOGIN.columns).drop("payload_sha1")
     compared = scan(materialize(records), _SESSION, ARRIVAL, previous_time=before("max", "event_time"))
     versions = scan(
         materialize(compared.where("previous_time IS NULL OR event_time > previous_time").drop("previous_time")),
@@ -59,18 +59,24 @@ def compact_topic_log(spark: SparkSession, data_dir: str, output: str | None = N
     """Write the shortest part of the log from which a new consumer arrives at the same logins and logouts.
 
     A broker cannot compact these topics: the messages have no key, and keeping only the latest would lose
-    the first email. A session needs its first record and the first one that has its greatest time.
+    the first email and whether a logout was updated. A session needs its first record and one with its
+    greatest time. For a login, the latter is enough if it has the first email too.
     """
-    log = Inputs(spark, data_dir).log_to_decode()
+    log = Inputs(spark, data_dir).log()
     row = f"struct({_ARRIVAL}, payload)"
+    is_enough = f"topic = '{LOGIN.name}' AND of_first_email.age = newest.age"
     needed = (
         valid_rows(log)
-        .groupBy(*_SESSION)
+        .groupBy(*_SESSION, "email")
         .agg(
             F.expr(f"min({row}) AS first"),
-            F.expr(f"min_by({row}, struct(-unix_micros(event_time), {_ARRIVAL})) AS newest"),
+            F.expr(f"min(struct(-unix_micros(event_time) AS age, {row} AS row)) AS own"),
+        )
+        .groupBy(*_SESSION)
+        .agg(*map(F.expr, ["min(first) AS first", "min(own) AS newest", "min_by(own, first) AS of_first_email"]))
+        .selectExpr(
+            "topic", f"inline(if({is_enough}, array(of_first_email.row), array_distinct(array(first, newest.row))))"
         )
-        .selectExpr("topic", "inline(if(first = newest, array(first), array(first, newest)))")
     )
     return write_table(needed.select(*log.columns), Inputs(spark, output_folder(spark, output)).path("topic_log"))
 
@@ -79,7 +85,7 @@ def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the emails that the login merge discards because their session already has another."""
     inputs = Inputs(spark, data_dir)
     claims = materialize(
-        valid_records(inputs.log_to_decode(), "session_id", "email", topics=[LOGIN])
+        valid_records(inputs.log(), "session_id", "email", topics=[LOGIN])
         .groupBy("session_id", F.expr("email AS other_email"))
         .agg(F.expr("count(*) AS records"), F.expr(f"min(struct({_ARRIVAL})) AS first"))
     )

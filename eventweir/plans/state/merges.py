@@ -24,7 +24,7 @@ def upsert_logins_loose_keys(spark: SparkSession, data_dir: str, output: str | N
     and `spellings` counts the exact ids that were merged.
     """
     topic = replace(LOGIN, loose_keys=True)
-    events = valid_rows(Inputs(spark, data_dir).log_to_decode(), [LOGIN])
+    events = valid_rows(Inputs(spark, data_dir).log(), [LOGIN])
     sessions = collapse(events, topic, F.current_timestamp(), spellings=F.count_distinct("session_id"))
     logins = with_ids(sessions, topic.id_column, ["match_key"], last_id=0)
     return _write_state(logins, topic, output, "spellings").select("session_id", "email", "event_time", "spellings")
@@ -36,7 +36,7 @@ def upsert_logouts_rounded_times(spark: SparkSession, data_dir: str, output: str
     Without the rounding, the replay of an event whose stored time was rounded down would count as newer.
     """
     inputs, topic = Inputs(spark, data_dir), replace(LOGOUT, round_times=True)
-    incoming = collapse(valid_rows(inputs.log_to_decode(), [LOGOUT]), topic, F.current_timestamp())
+    incoming = collapse(valid_rows(inputs.log(), [LOGOUT]), topic, F.current_timestamp())
     return _merge_into_copy(inputs, incoming, topic, output, "outcome").selectExpr(
         "if(outcome = 'inserted', NULL, logout_id) AS stored_id", "session_id", "event_time", "outcome"
     )
@@ -48,7 +48,7 @@ def ids_and_audit_stamps(spark: SparkSession, data_dir: str, output: str | None
     All days are merged in a single pass. Ids and audit dates come out exactly as if the batches had been
     applied one after the other.
     """
-    events = valid_rows(Inputs(spark, data_dir).log_to_decode(), [LOGOUT])
+    events = valid_rows(Inputs(spark, data_dir).log(), [LOGOUT])
     sessions = materialize(collapse(events, LOGOUT, stamp=shifted(span_start("broker_ts", DAY), DAY)))
     logouts = with_ids_by_batch(sessions, LOGOUT.id_column, ["match_key"], last_id=0, batch="insert_date")
     written = _write_state(logouts, LOGOUT, output)
@@ -61,7 +61,7 @@ def backfill_added_field(spark: SparkSession, data_dir: str, output: str | None
     A session takes the value of its last record that has one. A redelivery does not make a record later.
     """
     inputs = Inputs(spark, data_dir)
-    events = valid(decode(subscribed(inputs.log_to_decode(), [LOGIN]), [LOGIN], optional={"build": "Build"}))
+    events = valid(decode(subscribed(inputs.log(), [LOGIN]), [LOGIN], optional={"build": "Build"}))
     last_build = F.expr(f"max_by(build, struct({', '.join(ARRIVAL)})) FILTER (WHERE build IS NOT NULL)")
     records = distinct_records(events, *LOGIN.columns, "build")
     incoming = collapse(records, LOGIN, F.current_timestamp(), build=last_build)

@@ -6,17 +6,22 @@ Both deliver rows of `(topic, partition_no, log_offset, broker_ts, payload)` and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventweir.operators.offsets import Offsets, starting_at
 from eventweir.operators.records import subscribed
 from eventweir.settings import FlushPolicy
 from eventweir.sources.files import FileSystem
 from eventweir.topics import Topic
 
+# How Kafka's connector names the earliest offset that a partition still has.
+_EARLIEST = -2
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -28,22 +33,31 @@ class KafkaBroker:
         if not self.servers.strip():
             raise ValueError("the list of Kafka servers is required")
 
-    def source_options(self, topics: Sequence[Topic], policy: FlushPolicy) -> dict[str, str]:
+    def source_options(self, topics: Sequence[Topic], policy: FlushPolicy, start: str = "earliest") -> dict[str, str]:
         """Options under which a batch starts as soon as it is full, or else when the timeout passes."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(topic.name for topic in topics),
-            "startingOffsets": "earliest",
+            "startingOffsets": start,
             "minOffsetsPerTrigger": str(policy.batch_size),
             "maxOffsetsPerTrigger": str(policy.batch_size),
             "maxTriggerDelay": f"{policy.timeout_millis}ms",
         }
 
-    def stream(self, spark: SparkSession, topics: Sequence[Topic], policy: FlushPolicy) -> DataFrame:
-        """The topics as one stream, from the earliest record unless a checkpoint says otherwise."""
+    def stream(self, spark: SparkSession, topics: Sequence[Topic], policy: FlushPolicy, offsets: Offsets) -> DataFrame:
+        """The topics as one stream, from the given offsets unless a checkpoint says otherwise."""
+        start = starting_offsets(offsets, self.partition_counts(spark, topics)) if offsets else "earliest"
         # Without minPartitions, a partition that holds most of a batch is decoded by a single task.
         reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka_rows(reader.options(**self.source_options(topics, policy)).load())
+        return from_kafka_rows(reader.options(**self.source_options(topics, policy, start)).load())
+
+    def partition_counts(self, spark: SparkSession, topics: Sequence[Topic]) -> dict[str, int]:
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create({"bootstrap.servers": self.servers})
+        try:
+            described = admin.describeTopics([topic.name for topic in topics]).allTopicNames().get()
+            return {topic.name: described[topic.name].partitions().size() for topic in topics}
+        finally:
+            admin.close()
 
     def poll_millis(self, policy: FlushPolicy) -> int:
         """The source itself waits for a full batch, so the query polls it without pause."""
@@ -58,6 +72,15 @@ class KafkaBroker:
         return writer.option("kafka.bootstrap.servers", self.servers).start(checkpointLocation=checkpoint)
 
 
+def starting_offsets(offsets: Offsets, partition_counts: Mapping[str, int]) -> str:
+    """The connector's option of that name. It has to list every partition, also those without an offset."""
+    by_topic = {
+        topic: {partition: offsets.get((topic, partition), _EARLIEST) for partition in range(count)}
+        for topic, count in partition_counts.items()
+    }
+    return json.dumps(by_topic)
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """The connector's rows as log rows. Keys are not used."""
     return rows.selectExpr(
@@ -77,8 +100,9 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
 class FolderBroker:
     """Topics as Parquet folders `<root>/topic=<name>`.
 
-    A message's offset is its `message_no`, so no task has to count for the others. The partition number
-    is always 0; the files of a topic are written and read in parallel all the same.
+    A message's offset is its `message_no`, so no task has to count for the others, and those numbers must
+    rise from one publication to the next. The partition number is always 0; the files of a topic are written
+    and read in parallel all the same.
     """
 
     root: str
@@ -98,12 +122,12 @@ class FolderBroker:
         """Everything that the topics hold now."""
         return spark.read.schema(self.SCHEMA).parquet(self.root)
 
-    def stream(self, spark: SparkSession, topics: Sequence[Topic], policy: FlushPolicy) -> DataFrame:
+    def stream(self, spark: SparkSession, topics: Sequence[Topic], policy: FlushPolicy, offsets: Offsets) -> DataFrame:
         """The topics as one stream, oldest files first. The stream may start before anything is published."""
         FileSystem(spark, self.root).make_folder(self.root)
         reader = spark.readStream.option("maxBytesPerTrigger", policy.batch_size * self.MESSAGE_BYTES)
-        rows = reader.schema(self.SCHEMA).parquet(self.root)
-        return subscribed(rows, topics).select("topic", "partition_no", "log_offset", "broker_ts", "payload")
+        rows = starting_at(subscribed(reader.schema(self.SCHEMA).parquet(self.root), topics), offsets)
+        return rows.select("topic", "partition_no", "log_offset", "broker_ts", "payload")
 
     def poll_millis(self, policy: FlushPolicy) -> int:
         """A folder cannot signal that a batch is full, so the query looks at it once per timeout."""

@@ -1,47 +1,81 @@
 """Raw archives as JSON lines, for storage that outlives any table format.
 
-    <folder>/000002/topic=LogIn/insert_day=2024-03-01/part-*.json
+    <folder>/export=000001/topic=LogIn/insert_day=2024-03-01/part-*.json
+    <folder>/export=000001/_FOLDERS
 
-Each export gets the next number and replaces the earlier ones for readers the moment it is complete. One that
-fails halfway therefore never costs the last good copy. Earlier exports are left for their owner to remove.
+An export writes only the days whose folder is missing, damaged or out of date, so a rerun doubles no row. Its
+last step is to list the folders that then make up the archives. One that fails halfway therefore never costs
+the last good copy. The folders that were replaced are left for their owner to remove.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.functions.clock import utc_day
 from eventweir.functions.iso_time import WIRE_FORMAT
+from eventweir.operators.joins import lookup
 from eventweir.sources.files import FileSystem
+from eventweir.sources.tables import Table
+from eventweir.workspace import materialize
 
-SCHEMA = (
+EXPORT = Table(
+    "export",
     "partition_no bigint, log_offset bigint, payload string, payload_sha1 binary, insert_date timestamp,"
-    " topic string, insert_day date"
+    " topic string, insert_day date",
 )
+_DAY = ("topic", "insert_day")
 _FORMAT = {"timestampFormat": WIRE_FORMAT, "timeZone": "UTC", "lineSep": "\n"}
-_COMPLETE = "_COMPLETE"
+_LIST = "_FOLDERS"
+
 
+def export_archives(archives: DataFrame, folder: str) -> list[str]:
+    """Bring the folder up to date with archive rows that have a `topic`. Returns the subfolders that can now go."""
+    spark, files = archives.sparkSession, FileSystem(archives.sparkSession, folder)
+    rows = archives.withColumn("insert_day", utc_day("insert_date"))
+    earlier, kept = _current_folders(files, folder) or [], []
+    if earlier:
+        stored = _read(spark, folder, earlier, "PERMISSIVE")
+        subfolder = r"regexp_extract(_metadata.file_path, '(export=\\d+/[^/]+/[^/]+)/[^/]+$')"
+        stored = stored.withColumn("subfolder", F.expr(f"url_decode(replace({subfolder}, '+', '%2B'))"))
+        intact = materialize(_checksums(stored, "subfolder").join(_checksums(rows), [*_DAY, "lines", "checksum"]))
+        kept = [row.subfolder for row in intact.select("subfolder").collect()]
+        rows = lookup(rows, intact, _DAY, "left_anti")
 
-def export_archives(archives: DataFrame, folder: str) -> str:
-    """Write archive rows that have a `topic` as the folder's current export, and return its path."""
-    files = FileSystem(archives.sparkSession, folder)
-    export = f"{folder}/{max(map(int, _export_names(files, folder)), default=0) + 1:06d}"
-    by_day = archives.withColumn("insert_day", utc_day("insert_date")).hint("rebalance", "topic", "insert_day")
-    by_day.write.options(**_FORMAT).partitionBy("topic", "insert_day").json(export)
-    files.publish_text(f"{export}/{_COMPLETE}", "")
-    return export
+    name = f"export={max((int(name[-6:]) for name in _exports(files, folder)), default=0) + 1:06d}"
+    rows.hint("rebalance", *_DAY).write.options(**_FORMAT).partitionBy(*_DAY).json(f"{folder}/{name}")
+    topics = [f"{name}/{topic}" for topic in files.names(f"{folder}/{name}") if topic.startswith("topic=")]
+    written = [f"{topic}/{day}" for topic in topics for day in files.names(f"{folder}/{topic}")]
+    files.publish_text(f"{folder}/{name}/{_LIST}", json.dumps(sorted(kept + written)))
+    return [f"{folder}/{subfolder}" for subfolder in sorted(set(earlier) - set(kept))]
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the current export. A line that cannot be read, or that lacks a column, fails the job."""
-    files = FileSystem(spark, folder)
-    complete = [name for name in _export_names(files, folder) if files.exists(f"{folder}/{name}/{_COMPLETE}")]
-    if not complete:
+    """The rows of the latest complete export. A line that cannot be read, or that lacks a column, fails the job."""
+    if (subfolders := _current_folders(FileSystem(spark, folder), folder)) is None:
         raise FileNotFoundError(f"{folder} holds no complete export")
-    rows = spark.read.schema(SCHEMA).options(**_FORMAT).json(f"{folder}/{max(complete, key=int)}", mode="FAILFAST")
+    rows = _read(spark, folder, subfolders, "FAILFAST").select(*EXPORT.columns) if subfolders else EXPORT.empty(spark)
     whole = " AND ".join(f"{column} IS NOT NULL" for column in rows.columns)
     return rows.where(f"assert_true({whole}, 'an exported line lacks a column') IS NULL")
 
 
-def _export_names(files: FileSystem, folder: str) -> list[str]:
-    return [name for name in files.names(folder) if name.isdigit()]
+def _read(spark: SparkSession, folder: str, subfolders: list[str], mode: str) -> DataFrame:
+    reader = spark.read.schema(EXPORT.schema).options(**_FORMAT, basePath=folder)
+    return reader.json([f"{folder}/{subfolder}" for subfolder in subfolders], mode=mode)
+
+
+def _checksums(rows: DataFrame, *carried: str) -> DataFrame:
+    checksum = F.sum(F.xxhash64(*EXPORT.columns).cast("decimal(28)")).alias("checksum")
+    return rows.groupBy(*_DAY, *carried).agg(F.count("*").alias("lines"), checksum)
+
+
+def _current_folders(files: FileSystem, folder: str) -> list[str] | None:
+    lists = (f"{folder}/{name}/{_LIST}" for name in reversed(_exports(files, folder)))
+    return next((json.loads(files.read_text(path)) for path in lists if files.exists(path)), None)
+
+
+def _exports(files: FileSystem, folder: str) -> list[str]:
+    return [name for name in files.names(folder) if name.startswith("export=")]

@@ -1,27 +1,31 @@
 """Replay a stored table as a stream.
 
 Spark's file source takes files by age, which says nothing about the order of the rows in them. A replay
-therefore divides the rows into batches in one pass without a shuffle, each batch in as many files as it
-needs, and moves one batch at a time into a folder that the stream watches.
+therefore writes the rows out in batches, each in as many files as it needs, and moves one batch at a time
+into a folder that the stream watches.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventweir.functions.clock import monday_of, utc_day
+from eventweir.operators.ordered import before, scan
+from eventweir.operators.records import ARRIVAL
 from eventweir.settings import FlushPolicy
 from eventweir.sources.files import FileSystem
 from eventweir.workspace import scratch_folder
 
-DEFAULT_BATCHES = 3
+# Nobody waits for the rows of a stored log, so a replay leaves its batches open for long.
+REPLAY_POLICY = FlushPolicy(timeout=timedelta(weeks=2))
 
-# A policy is followed to within this fraction of the log, which also bounds the number of batches.
-_POLICY_STEPS = 1_200
+# A file is read by one task, so a batch is written as many small ones.
+_FILE_ROWS = 10_000
 
 
 class Replay:
@@ -31,11 +35,12 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, batch_of: Column) -> None:
-        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._spark, self._schema = rows.sparkSession, rows.drop("batch").schema
         self._folder = scratch_folder(self._spark)
         self._files = FileSystem(self._spark, self._folder.path)
         self._staged, self._watched = f"{self._folder.path}/staged", f"{self._folder.path}/watched"
-        rows.withColumn("batch", batch_of).write.partitionBy("batch").parquet(self._staged)
+        writer = rows.withColumn("batch", batch_of).write.option("maxRecordsPerFile", _FILE_ROWS)
+        writer.partitionBy("batch").parquet(self._staged)
         self._files.make_folder(self._watched)
         names = [name for name in self._files.names(self._staged) if name.startswith("batch=")]
         self.waiting = sorted(int(name.removeprefix("batch=")) for name in names)
@@ -47,10 +52,14 @@ class Replay:
         self._folder.remove()
 
     @classmethod
-    def in_arrival_order(cls, log: DataFrame, batches: int | FlushPolicy = DEFAULT_BATCHES) -> Replay:
-        """Replay a log in a number of equal batches, or in those that a policy cuts on the broker's clock."""
-        cut = policy_batches if isinstance(batches, FlushPolicy) else equal_batches
-        return cls(log, cut(log, F.unix_micros("broker_ts"), batches))
+    def in_arrival_order(cls, log: DataFrame, policy: FlushPolicy | None = None) -> Replay:
+        """Replay a log in the batches that a policy, by default `REPLAY_POLICY`, cuts on the broker's clock."""
+        return cls(policy_batches(log, policy or REPLAY_POLICY), F.col("batch"))
+
+    @classmethod
+    def week_by_week(cls, log: DataFrame) -> Replay:
+        """Replay a log with one batch for each week of the broker's clock that has rows."""
+        return cls(log, F.unix_date(monday_of(utc_day("broker_ts"))))
 
     def stream(self) -> DataFrame:
         """The batches released so far and from now on."""
@@ -78,39 +87,30 @@ def play_together(
     """Like `Replay.play`, for a query that reads several replays. `start` receives one stream for each."""
     query = start(*[replay.stream() for replay in replays])
     try:
-        query.processAllAvailable()
-        for _ in range(max(len(replay.waiting) for replay in replays) if batches is None else batches):
-            for replay in replays:
-                replay.release()
-            query.processAllAvailable()
+        feed(query, replays, batches)
     finally:
         query.stop()
 
 
-def equal_batches(rows: DataFrame, order: Column, batches: int = DEFAULT_BATCHES) -> Column:
-    """Batch numbers that rise with the number `order` and give each batch about as many rows."""
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(order, shares, accuracy=50 * batches)).first()[0]
-    return _batch_number(order, cuts or [])
-
-
-def policy_batches(rows: DataFrame, micros: Column, policy: FlushPolicy) -> Column:
-    """Batch numbers that rise with the clock `micros`; a batch ends at the policy's size or timeout."""
-    middles = [(step + 0.5) / _POLICY_STEPS for step in range(_POLICY_STEPS)]
-    shares = F.from_json(F.lit(json.dumps(middles)), "array<double>")
-    count, marks = rows.agg(F.count("*"), F.percentile_approx(micros, shares, accuracy=2 * _POLICY_STEPS)).first()
-    cuts, opened = [], 0
-    for step, mark in enumerate(marks or []):
-        full = (step - opened) * count >= policy.batch_size * _POLICY_STEPS
-        if full or mark - marks[opened] >= policy.timeout_micros:
-            cuts.append(mark)
-            opened = step
-    return _batch_number(micros, cuts)
-
-
-def _batch_number(order: Column, cuts: Sequence[int]) -> Column:
-    """How many of the ascending `cuts` lie at or below `order`."""
-    number = F.when(F.lit(False), 0)
-    for batch, cut in enumerate(cuts):
-        number = number.when(order < cut, batch)
-    return number.otherwise(len(cuts))
+def feed(query: StreamingQuery, replays: Sequence[Replay], batches: int | None = None) -> None:
+    """Release the next `batches` (all by default) to a running query, each once it has caught up."""
+    query.processAllAvailable()
+    for _ in range(max(len(replay.waiting) for replay in replays) if batches is None else batches):
+        for replay in replays:
+            replay.release()
+        query.processAllAvailable()
+
+
+def policy_batches(log: DataFrame, policy: FlushPolicy) -> DataFrame:
+    """Add each row's `batch`, which is named by the number of rows that arrived before it began.
+
+    No batch has more rows than the policy's size, or lasts as long as its timeout. Exact ranks cut the log
+    into runs of that size. The timer starts with each run, and cuts one that fills too slowly.
+    """
+    ranked = scan(log.withColumn("_tie", F.xxhash64("topic")), [], [*ARRIVAL, "_tie"], _rank=before("sum", "1L"))
+    waited = "unix_micros(broker_ts) - unix_micros(min(broker_ts) OVER (PARTITION BY _run))"
+    return (
+        ranked.selectExpr("*", f"_rank div {policy.batch_size} AS _run")
+        .selectExpr("*", f"({waited}) div {policy.timeout_micros} AS _timeouts")
+        .selectExpr(*log.columns, "min(_rank) OVER (PARTITION BY _run, _timeouts) AS batch")
+    )

@@ -7,7 +7,7 @@ to a new folder, a *segment*, which means nothing until one small commit file li
     <root>/_commits/000000000007.json
 
 A batch writes only the rows that it adds or changes, so its writes do not grow with the tables. In a keyed
-table the reader keeps the latest version of each row. Nothing is ever overwritten or removed.
+table, the reader lays the latest of those changes over the first segment. Nothing is ever overwritten or removed.
 
 Any number of processes may read a store. One process at a time may write it, from any number of threads
 as long as each keyed table has one writer. The file system must rename atomically, as it must for
@@ -20,22 +20,26 @@ import json
 import threading
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.operators.ids import greatest_id
+from eventweir.operators.joins import broadcast_if_small
 from eventweir.sources.files import FileSystem
 from eventweir.sources.tables import Table
 from eventweir.threads import run_together
 
-# How many segments of one level `compact` merges into a segment of the next.
+# How many segments of one level `compact` merges into a segment of the next, unless that takes more than
+# MERGE_ROWS, which would hold up a stream.
 MERGE_FACTOR = 16
-# An adopted table may be huge, so it starts at a level that merging batches never reaches.
+MERGE_ROWS = 10_000_000
+# An adopted table starts at a level that merging batches never reaches.
 _ADOPTED_LEVEL = 32
+# The offsets of a partition are dealt to the writing tasks in runs of this many, so a busy one spans many files.
+_OFFSET_RUN = 2**18
 
 # A condition, or a function that drops rows from a frame.
 RowFilter = Column | str | Callable[[DataFrame], DataFrame]
@@ -53,22 +57,49 @@ class BatchId:
     number: int
 
 
+@dataclass(frozen=True)
+class Segment:
+    """What is known about a folder of rows.
+
+    Attributes:
+        level: How often its rows have been merged.
+        written: The rows written to it, or to the segments that it merges. It holds no more than that.
+        replacing: How many of those had an id that was in use, and so took the place of an earlier row.
+    """
+
+    level: int
+    written: int
+    replacing: int = 0
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The content of one commit file.
 
     Attributes:
         version: The commit's number, from 1.
-        segments: For each table, its folders and how often each has been merged.
+        segments: For each table, its folders from the oldest to the newest.
         last_ids: For each table, the greatest id handed out.
         batches: For each writer, the number of the last batch applied.
     """
 
     version: int = 0
-    segments: dict[str, dict[str, int]] = field(default_factory=dict)
+    segments: dict[str, dict[str, Segment]] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> Snapshot:
+        content = json.loads(text)
+        for segments in content["segments"].values():
+            segments.update({path: Segment(**segment) for path, segment in segments.items()})
+        return cls(**content)
+
+    def row_counts(self, table: Table) -> tuple[int, int]:
+        """How many rows have been inserted and how many replaced so far. A keyed table needs an id for this."""
+        total = _merged(self.segments.get(table.name, {}).values())
+        return total.written - total.replacing, total.replacing
+
 
 class TableStore:
     """The tables under one root folder."""
@@ -88,7 +119,7 @@ class TableStore:
         with self._head_lock:
             version = self._latest_version()
             if version > self._head.version:
-                self._head = Snapshot(**json.loads(self._files.read_text(self._commit_path(version))))
+                self._head = Snapshot.from_json(self._files.read_text(self._commit_path(version)))
                 self._last_foreign_version = version
             return self._head
 
@@ -99,11 +130,7 @@ class TableStore:
         version of a row, it must therefore hold for the latest.
         """
         segments = (snapshot or self.snapshot()).segments.get(table.name, {})
-        return self._read_segments(table, list(segments), where).drop("_version")
-
-    def changed_since(self, table: Table, snapshot: Snapshot) -> DataFrame:
-        """The rows of a keyed table that were written after a snapshot. Older files are skipped."""
-        return self.read(table, where=f"_version > {snapshot.version}")
+        return self._read_segments(table, segments, where).drop("_version")
 
     def has_applied(self, batch: BatchId | None) -> bool:
         return batch is not None and self.snapshot().batches.get(batch.writer, -1) >= batch.number
@@ -125,28 +152,28 @@ class TableStore:
         with self.transaction() as transaction:
 
             def adopt_table(table: Table) -> None:
-                segment = self._files.absolute(paths[table])
-                transaction.added[table.name][segment] = _ADOPTED_LEVEL
-                if table.id_column:
-                    rows = self._read_segments(table, [segment])
-                    transaction.last_ids[table.name] = greatest_id(rows, table.id_column)
+                path = self._files.absolute(paths[table])
+                measures = "count(*)", f"max({table.id_column or 0})"
+                count, last_id = self._scan(table, [path]).selectExpr(*measures).first()
+                transaction.added[table.name][path] = Segment(_ADOPTED_LEVEL, count)
+                transaction.last_ids[table.name] = last_id or 0
 
             run_together(self.spark, adopt_table, paths)
 
     def compact(self, table: Table, whole: bool = False) -> None:
-        """Merge small segments so that their number stays logarithmic; with `whole`, merge them all.
+        """Merge the newest segments if they are many and small; with `whole`, merge them all.
 
-        Most calls find nothing to do, so a stream can afford one after every batch.
+        Most calls find nothing to do and none rewrites much, so a stream can afford one after every batch.
         """
         with self._table_locks[table.name]:
             segments = self.snapshot().segments.get(table.name, {})
-            crowded = [level for level, count in Counter(segments.values()).items() if count >= MERGE_FACTOR]
-            merged = {path: level for path, level in segments.items() if whole or level in crowded}
-            if not merged:
+            if not (merged := segments if whole else _worth_merging(segments)):
                 return
             with self.transaction() as transaction:
-                rows = self._read_segments(table, list(merged)).hint("rebalance")
-                transaction.added[table.name][self.write_segment(table, rows)] = max(merged.values()) + 1
+                rows = self._read_segments(table, merged)
+                rows = _by_offset(rows, table) if table.offsets_within else rows.hint("rebalance")
+                path = self.write_segment(table, rows)
+                transaction.added[table.name][path] = _merged(merged.values())
                 transaction.dropped.update(merged)
 
     def unused_segments(self, table: Table) -> list[str]:
@@ -158,7 +185,12 @@ class TableStore:
     def write_segment(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees yet."""
         segment = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(segment)
+        if table.offsets_within:
+            # A subfolder for each partition starts a new file wherever the partition changes.
+            rows = rows.withColumn("shard", F.xxhash64(*table.offsets_within))
+            rows.sortWithinPartitions("shard", "log_offset").write.partitionBy("shard").parquet(segment)
+        else:
+            rows.write.parquet(segment)
         return segment
 
     def claim_ids(self, table: Table, use: Callable[[int], int]) -> None:
@@ -170,15 +202,24 @@ class TableStore:
             last_id = max(self._claimed_ids[table.name], self._head.last_ids.get(table.name, 0))
             self._claimed_ids[table.name] = max(last_id, use(last_id))
 
-    def _read_segments(self, table: Table, segments: list[str], where: RowFilter = "true") -> DataFrame:
+    def _read_segments(self, table: Table, segments: Mapping[str, Segment], where: RowFilter = "true") -> DataFrame:
+        """The first segment holds the bulk of a keyed table. It is not shuffled unless the changes are many too."""
         if not segments:
             return table.empty(self.spark)
-        rows = self.spark.read.schema(table.schema + (", _version bigint" if table.key else "")).parquet(*segments)
-        rows = where(rows) if callable(where) else rows.where(where)
-        if not table.key or len(segments) == 1:
-            return rows
-        age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _version DESC NULLS LAST)"
-        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+        base, *changes = segments
+        if not table.key or not changes:
+            return self._scan(table, segments, where)
+        latest = changed = self._scan(table, changes, where)
+        if len(changes) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _version DESC)"
+            latest = changed.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+        replaced = broadcast_if_small(changed.select(*table.key), sum(segments[path].written for path in changes))
+        return latest.unionByName(self._scan(table, [base], where).join(replaced, list(table.key), "left_anti"))
+
+    def _scan(self, table: Table, paths: Iterable[str], where: RowFilter = "true") -> DataFrame:
+        reader = self.spark.read.schema(table.schema + (", _version bigint" if table.key else ""))
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        return where(rows) if callable(where) else rows.where(where)
 
     def _commit(self, transaction: Transaction, batch: BatchId | None) -> None:
         with self._head_lock:
@@ -217,7 +258,7 @@ class Transaction:
     def __init__(self, store: TableStore, snapshot: Snapshot) -> None:
         self._store = store
         self.snapshot = snapshot
-        self.added: dict[str, dict[str, int]] = defaultdict(dict)
+        self.added: dict[str, dict[str, Segment]] = defaultdict(dict)
         self.dropped: set[str] = set()
         self.last_ids: dict[str, int] = {}
 
@@ -228,14 +269,14 @@ class Transaction:
         """Append rows, or upsert them if the table has a key, in which they must then be unique."""
         version = [f"{self.snapshot.version + 1}L AS _version"] if table.key else []
         rows = rows.selectExpr(*[f"`{column}`" for column in table.columns], *version)
-        observation = Observation()
-        # The maximum is null if and only if there are no rows.
-        rows = rows.observe(observation, F.expr(f"max({table.id_column or 0}) AS last_id"))
-        segment = self._store.write_segment(table, rows)
-        last_id = observation.get["last_id"]
-        if last_id is not None:
-            self.added[table.name][segment] = 0
-            self.last_ids[table.name] = max(last_id, self.last_ids.get(table.name, 0))
+        rows = _by_offset(rows, table) if table.offsets_within else rows
+        row_id, observation = table.id_column or "bigint(NULL)", Observation()
+        is_replacing = f"{bool(table.key)} AND {row_id} <= {self.snapshot.last_ids.get(table.name, 0)}"
+        measures = ["count(*) AS written", f"count_if({is_replacing}) AS replacing", f"max({row_id}) AS last_id"]
+        path = self._store.write_segment(table, rows.observe(observation, *map(F.expr, measures)))
+        if (seen := observation.get).get("written"):
+            self.added[table.name][path] = Segment(0, seen["written"], seen["replacing"])
+            self.last_ids[table.name] = max(seen["last_id"] or 0, self.last_ids.get(table.name, 0))
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to a table so far."""
@@ -257,3 +298,29 @@ class Transaction:
     def clear(self, table: Table) -> None:
         """Leave the table with only the rows that this transaction writes."""
         self.dropped.update(self.snapshot.segments.get(table.name, {}))
+
+
+def _by_offset(rows: DataFrame, table: Table) -> DataFrame:
+    runs = rows.withColumn("_run", F.expr(f"log_offset div {_OFFSET_RUN}"))
+    return runs.hint("rebalance", *table.offsets_within, "_run").drop("_run")
+
+
+def _worth_merging(segments: Mapping[str, Segment]) -> dict[str, Segment]:
+    """The newest segments, back to the oldest that crowds its level. Merging only those keeps all in order."""
+    paths, levels, rows, merged = list(segments), Counter(), 0, []
+    for index in reversed(range(len(paths))):
+        segment = segments[paths[index]]
+        levels[segment.level] += 1
+        if (rows := rows + segment.written) > MERGE_ROWS:
+            break
+        if levels[segment.level] >= MERGE_FACTOR:
+            merged = paths[index:]
+    return {path: segments[path] for path in merged}
+
+
+def _merged(segments: Collection[Segment]) -> Segment:
+    return Segment(
+        max((segment.level for segment in segments), default=0) + 1,
+        sum(segment.written for segment in segments),
+        sum(segment.replacing for segment in segments),
+    )

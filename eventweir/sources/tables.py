@@ -6,14 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.operators.records import by_topic
-from eventweir.sources.files import scan_bytes
+from eventweir.operators.records import PARTITION, by_topic
 from eventweir.topics import SESSION_TOPICS, Topic
 
-# Spark gives a scan one task per 4 MB at best, which leaves cores idle on a small log.
-_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
-
 
 @dataclass(frozen=True)
 class Table:
@@ -24,12 +19,15 @@ class Table:
         schema: Its columns, as `name type` pairs separated by commas.
         key: If set, a written row replaces the earlier one with the same key. Otherwise rows add up.
         id_column: A surrogate id, whose greatest value the store remembers.
+        offsets_within: For a table that is searched by `log_offset`, the columns that name a broker partition.
+            A store then gives each file runs of offsets of one partition.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     id_column: str | None = None
+    offsets_within: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -52,6 +50,7 @@ ERRORS = Table(
     "error_id bigint, topic string, partition_no bigint, log_offset bigint,"
     " payload string, payload_sha1 binary, error_text string",
     id_column="error_id",
+    offsets_within=PARTITION,
 )
 
 
@@ -70,6 +69,7 @@ def archive_table(topic: Topic) -> Table:
     return Table(
         f"{topic.table}_archive",
         "partition_no bigint, log_offset bigint, payload string, payload_sha1 binary, insert_date timestamp",
+        offsets_within=("partition_no",),
     )
 
 
@@ -78,18 +78,6 @@ def outbox_schema(topic: Topic) -> str:
     return ", ".join(["message_no bigint", *[f"{field.column} {field.sql_type}" for field in topic.fields]])
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A log to decode, spread over all cores if it is too small for its scan to occupy them.
-
-    A large log is never shuffled here. A small one is spread by position, which a later grouping into
-    records reuses.
-    """
-    log, cores = spark.read.schema(LOG_SCHEMA).parquet(path), spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < scan_bytes(log) < cores * _SPLIT_BYTES / 2:
-        return log.repartition(cores, "partition_no", "log_offset")
-    return log
-
-
 class Inputs:
     """The input tables in one folder, read with declared schemas."""
 
@@ -104,10 +92,6 @@ class Inputs:
         """Every row that the broker delivered."""
         return self._read("topic_log", LOG_SCHEMA)
 
-    def log_to_decode(self) -> DataFrame:
-        """The log, laid out for a job that decodes it; see `read_log`."""
-        return read_log(self.spark, self.path("topic_log"))
-
     def commits(self) -> DataFrame:
         """The history of every consumer group's progress."""
         return self._read("offset_commits", COMMITS_SCHEMA)

@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.operators.offsets import filter_runs
+from eventweir.operators.offsets import within_spans
 from eventweir.operators.records import PARTITION, subscribed
+from eventweir.sources.tables import Table
 from eventweir.topics import Topic
 from eventweir.workspace import cached
 
@@ -38,20 +39,9 @@ class Batch:
         """How many rows were `received`, `valid` or `rejected`."""
         return sum(self.summary[kind].to_pylist())
 
-    def offset_filter(self) -> str:
-        """A SQL condition that every position in the batch meets.
-
-        A batch lies at the end of each partition, so on an archive of any size this lets the scan skip
-        nearly every row group before the search for records that are stored already.
-        """
-        partitions = self.summary.sort_by("partition_no").drop_columns("first_ts").to_pylist()
-        ranges = [
-            f"partition_no BETWEEN {run[0]['partition_no']} AND {run[-1]['partition_no']}"
-            f" AND log_offset >= {min(partition['first_offset'] for partition in run)}"
-            f" AND log_offset <= {max(partition['last_offset'] for partition in run)}"
-            for run in filter_runs(partitions)
-        ]
-        return " OR ".join(ranges) or "false"
+    def offset_filter(self, table: Table) -> str:
+        """A SQL condition for the rows of a table that lie among the batch's offsets."""
+        return within_spans(self.summary, table.offsets_within)
 
 
 @contextmanager

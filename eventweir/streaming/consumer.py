@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
@@ -9,20 +10,26 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.operators.decode import decode
+from eventweir.operators.offsets import Offsets
 from eventweir.settings import FlushPolicy, Subscription
 from eventweir.sources.brokers import Broker
+from eventweir.sources.files import FileSystem
 from eventweir.sources.store import BatchId
 from eventweir.streaming.batch import Batch, cached_batch
 from eventweir.streaming.queries import UNTIL_CAUGHT_UP, Trigger, start_batches
+from eventweir.topics import Topic
 
 logger = logging.getLogger(__name__)
 
 Clock = Callable[[], datetime]
+# Hears of one topic's part of a flush, and of the failure if there was one.
+FlushListener = Callable[[Topic, Batch, Exception | None], None]
 
 
 def utc_now() -> datetime:
@@ -40,6 +47,12 @@ class Sink(ABC):
     def __init__(self, subscription: Subscription | None = None, clock: Clock = utc_now) -> None:
         self.subscription = subscription or Subscription()
         self._clock = clock
+        self._listeners: list[FlushListener] = [_log_flush]
+        self._reached: dict[str, dict[tuple[str, int], int]] = {}
+
+    def watch(self, listener: FlushListener) -> None:
+        """Have `listener` told after every flush, before a failure is raised."""
+        self._listeners.append(listener)
 
     def flush(self, messages: DataFrame, batch_id: BatchId | None = None) -> None:
         """Decode and write one batch of log rows, from a stream or not. An empty batch writes nothing."""
@@ -54,19 +67,47 @@ class Sink(ABC):
     def write(self, batch: Batch, batch_id: BatchId | None = None) -> None:
         """Apply a batch and then store its progress."""
         started = time.monotonic()
-        self.apply(batch, F.lit(self._clock()), batch_id)
-        elapsed_ms = int((time.monotonic() - started) * 1000)
-        self.store_progress(batch, elapsed_ms, batch_id)
-        valid, rejected = batch.count("valid"), batch.count("rejected")
-        logger.info("flushed %d valid and %d rejected messages in %d ms", valid, rejected, elapsed_ms)
+        try:
+            self.apply(batch, F.lit(self._clock()), batch_id)
+            self.store_progress(self._progress(batch, batch_id), int((time.monotonic() - started) * 1000), batch_id)
+        except Exception as failure:
+            self._tell_listeners(batch, failure)
+            raise
+        self._tell_listeners(batch, None)
+
+    @abstractmethod
+    def committed_offsets(self) -> Offsets:
+        """Where the group stands by the progress stored last, even if earlier progress was further on."""
 
     @abstractmethod
     def apply(self, batch: Batch, stamp: Column, batch_id: BatchId | None) -> None:
         """Change the tables. For each topic, either all of the changes become visible or none."""
 
     @abstractmethod
-    def store_progress(self, batch: Batch, elapsed_ms: int, batch_id: BatchId | None) -> None:
-        """Record the next offset of each partition in a batch that has been applied."""
+    def store_progress(self, progress: pa.Table, elapsed_ms: int, batch_id: BatchId | None) -> None:
+        """Record the summary of an applied batch, which has the `next_offset` of each partition."""
+
+    def _progress(self, batch: Batch, batch_id: BatchId | None) -> pa.Table:
+        """Offsets may come out of order, so one stream never moves back. Only a new start can rewind."""
+        reached = self._reached.setdefault(batch_id.writer, {}) if batch_id else {}
+        partitions = list(zip(batch.summary["topic"].to_pylist(), batch.summary["partition_no"].to_pylist()))
+        for partition, last in zip(partitions, batch.summary["last_offset"].to_pylist()):
+            reached[partition] = max(last, reached.get(partition, last))
+        return batch.summary.append_column("next_offset", pa.array([reached[p] + 1 for p in partitions], pa.int64()))
+
+    def _tell_listeners(self, batch: Batch, failure: Exception | None) -> None:
+        for listener in self._listeners:
+            for topic in self.subscription.topics:
+                if (part := batch.of(topic)).count("received"):
+                    listener(topic, part, failure)
+
+
+def _log_flush(topic: Topic, batch: Batch, failure: Exception | None) -> None:
+    if failure:
+        logger.error("%s: the flush of %d messages failed: %s", topic.name, batch.count("received"), failure)
+    else:
+        counts = batch.count("valid"), batch.count("rejected")
+        logger.info("%s: flushed %d valid and %d rejected messages", topic.name, *counts)
 
 
 def start_consumer(messages: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
@@ -82,8 +123,19 @@ def consume(
 ) -> StreamingQuery:
     """Subscribe to the sink's topics on a broker, and flush by the policy's size or timeout.
 
-    To let topics fail and progress independently, call this once per topic, each with its own checkpoint.
+    A new checkpoint starts at the offsets that the group has stored in the sink, and a partition without one
+    at its earliest record. To let topics fail and progress independently, call this once per topic, each with
+    its own checkpoint.
     """
-    messages = broker.stream(spark, sink.subscription.topics, policy)
+    messages = broker.stream(spark, sink.subscription.topics, policy, _starting_offsets(spark, sink, checkpoint))
     polling = {"processingTime": f"{broker.poll_millis(policy)} milliseconds"}
     return start_consumer(messages, sink, checkpoint, UNTIL_CAUGHT_UP if until_caught_up else polling)
+
+
+def _starting_offsets(spark: SparkSession, sink: Sink, checkpoint: str) -> Offsets:
+    """Where the checkpoint's stream began. Taking the offsets anew on a restart could skip rows that are still due."""
+    files, path = FileSystem(spark, checkpoint), f"{checkpoint}/starting_offsets.json"
+    if not files.exists(path):
+        offsets = {} if files.names(f"{checkpoint}/offsets") else sink.committed_offsets()
+        files.publish_text(path, json.dumps(list(offsets.items())))
+    return {tuple(partition): offset for partition, offset in json.loads(files.read_text(path))}

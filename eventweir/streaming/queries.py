@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.sources.store import BatchId, TableStore, Transaction
 from eventweir.sources.tables import Table
+from eventweir.workspace import session_settings
 
 # When batches start, as the arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, str | bool]
@@ -63,7 +63,7 @@ def start_batches(
         handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     writer = stream.writeStream.outputMode("update").trigger(**(trigger or WITHOUT_PAUSE))
-    with _START_LOCK, _settings(spark, {**_EVERY_QUERY, **(settings or {})}):
+    with _START_LOCK, session_settings(spark, {**_EVERY_QUERY, **(settings or {})}):
         return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
 
 
@@ -99,19 +99,3 @@ def start_writing(
 def checkpoint_in(store: TableStore, name: str) -> str:
     """A checkpoint folder that stays with the tables whose progress it records."""
     return f"{store.root}/_checkpoints/{name}"
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of the block. A query copies them as it starts."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

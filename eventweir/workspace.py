@@ -6,11 +6,13 @@ Everything lives under `spark.checkpoint.dir`, which all executors can reach and
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.sources.files import FileSystem, TemporaryFolder
@@ -18,10 +20,10 @@ from eventweir.threads import run_together
 
 # Once a table is written, the shuffle files behind it are of no further use. Spark would keep them until it
 # happens to collect its garbage.
-_SCRATCH_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_settings: dict[SparkSession, ExitStack] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,9 +49,9 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return FileSystem(spark, parent).make_temporary_folder(parent)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Write `rows` as Parquet to a path that must not exist yet, and read them back."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
@@ -66,13 +68,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession).path}/rows")
 
 
-def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | None]:
-    """Like `materialize`, and evaluate `aggregate` over the rows in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, aggregate.alias("value")))
-    return written, observation.get["value"]
-
-
 class Scratch:
     """The intermediate tables of a job of many steps, kept on disk no longer than they are needed.
 
@@ -91,8 +86,8 @@ class Scratch:
     def write(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, and free the shuffle files that it took."""
         folder = scratch_folder(rows.sparkSession)
-        with session_settings(rows.sparkSession, _SCRATCH_SETTINGS):
-            table = write_table(rows, f"{folder.path}/rows")
+        with _shuffle_cleanup(rows.sparkSession):
+            table = write_table(rows, f"{folder.path}/rows", compression="zstd")
         self._folders[table] = folder
         return table
 
@@ -128,6 +123,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session, so the first to come changes the setting and the last to leave restores it."""
+    with _cleanup_lock:
+        if not _cleanup_users[spark]:
+            _cleanup_settings[spark] = ExitStack()
+            _cleanup_settings[spark].enter_context(session_settings(spark, _SHUFFLE_CLEANUP))
+        _cleanup_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= 1
+            if not _cleanup_users[spark]:
+                del _cleanup_users[spark]
+                _cleanup_settings.pop(spark).close()
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the actions inside the block. A lost part is recomputed.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -18,7 +19,9 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one that is off by 5:45 hours.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
+        # Few plans here run long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC"
+        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.log.level": "OFF",
     }
     return build_session("local[6]", settings)
@@ -34,6 +37,13 @@ def larger_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Samples with nulls, repeated rows and repeated keys. They lie beside the others, if they are there."""
+    folder = Path(os.environ["TEST_DATA_DIR"], "sf0.001").resolve().with_name("odd")
+    return str(folder) if folder.is_dir() else pytest.skip(f"{folder} does not exist")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))

@@ -31,6 +31,7 @@ from tests import one_by_one
 from tests.support import assert_same_rows, at, expected_rows, frame, login, logout, read_input, rows_of
 
 FIVE_TABLES = [*map(state_table, SESSION_TOPICS), *map(archive_table, SESSION_TOPICS), ERRORS]
+SMALL_BATCHES = FlushPolicy(300, timedelta(weeks=9))
 SMALL_LOG = [("LogIn", 0, 1, at(1), login("s1", "a", at(1))), ("LogIn", 0, 2, at(2), "{")]
 
 
@@ -73,13 +74,13 @@ def test_an_empty_batch_writes_nothing(store, log):
 
 def test_batches_too_large_to_broadcast_give_the_same_tables(store, log, as_one_batch, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    consume_replay(Replay.in_arrival_order(log), StoreSink(store))
+    consume_replay(Replay.in_arrival_order(log, SMALL_BATCHES), StoreSink(store))
     assert values(store.read) == values(as_one_batch.read)
 
 
 @pytest.mark.parametrize("broken", [archive_table(LOGOUT), FLUSHES], ids=lambda table: table.name)
 def test_a_stream_recovers_from_a_failed_write(spark, log, as_one_batch, tmp_path, broken):
-    store, replay = FaultyStore(spark, str(tmp_path)), Replay.in_arrival_order(log)
+    store, replay = FaultyStore(spark, str(tmp_path)), Replay.in_arrival_order(log, SMALL_BATCHES)
     consume_replay(replay, StoreSink(store), batches=1)
     lasting = ("login_id", "session_id", "insert_date")
     first_logins, progress = rows_of(store.read(state_table(LOGIN)).select(*lasting)), rows_of(stored_progress(store))

@@ -93,7 +93,7 @@ def test_the_topic_picks_the_schema(spark):
     assert rows_of(decoded) == [(None, None, "s1"), ("unknown_topic", None, None), ("unknown_topic", None, None)]
 
 
-@pytest.mark.parametrize(("padding", "count"), [("", 20_000), (f'"{"n" * 50_001}":0,', 1_500)], ids=["short", "long_name"])
+@pytest.mark.parametrize(("padding", "count"), [("", 20_000), (f'"{"n" * 50_001}":0,', 1_500)], ids=["short", "long"])
 def test_randomly_damaged_payloads(spark, padding, count):
     dice = random.Random(1)
     # Damage to a surrogate pair would leave half of it, for which no result is defined.

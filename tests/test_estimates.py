@@ -6,10 +6,13 @@ import bisect
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from eventweir.operators.bloom import build_filter, probe_filter
+from eventweir.operators.encode import encode
 from eventweir.plans.estimates import sketches
+from eventweir.topics import LOGOUT
 from eventweir.workspace import write_table
 from tests import one_by_one
 from tests.support import read_input, rows_of, sha1
@@ -80,3 +83,21 @@ def test_a_large_filter_is_small_and_rarely_wrong(spark, tmp_path):
     hits, false_hits = probed.selectExpr(f"count_if(id < {keys})", f"count_if(id >= {keys})").first()
     assert hits == keys and false_hits < keys / 400
     assert sum(path.stat().st_size for path in (tmp_path / "filter").iterdir()) < 2.6 * keys
+
+
+def test_the_bounds_hold_for_a_log_that_overflows_every_sketch(spark, tmp_path):
+    total = 400_000
+    # Of every thousand rows, a hundred are of one session and two of another. A third has under one.
+    session = "if(id % 10 = 0, 'stuck', if(id % 500 = 1, 'hot', if(id % 1100 = 2, 'warm', string(id))))"
+    events = spark.range(total).selectExpr("id", f"{session} AS session_id", "timestamp_micros(-id * id) AS event_time")
+    positions = ["0L AS partition_no", "id AS log_offset", "timestamp_micros(0) AS broker_ts"]
+    log = encode(events, LOGOUT, "id").selectExpr("topic", *positions, "payload")
+    write_table(log, f"{tmp_path}/topic_log.parquet")
+    assert total > 10 * max(sketches.KLL_SIZE, sketches.HOT_COUNTERS, 2**sketches.HLL_PRECISION)
+
+    for _, per_mille, _, delay_us in rows_of(sketches.approx_lateness_quantiles(spark, str(tmp_path))):
+        assert np.sqrt(delay_us) == pytest.approx(total * per_mille / 1000, abs=0.0005 * total)
+    hot = {session: estimate for session, estimate, _ in rows_of(sketches.approx_hot_sessions(spark, str(tmp_path)))}
+    assert hot == pytest.approx({"stuck": total / 10, "hot": total / 500}, abs=0.001 * total)
+    estimates = [row[-1] for row in rows_of(sketches.approx_distinct_sessions(spark, str(tmp_path)))]
+    assert estimates == pytest.approx([events.select("session_id").distinct().count()] * 2, rel=0.05)

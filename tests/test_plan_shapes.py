@@ -5,21 +5,24 @@ from __future__ import annotations
 import re
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.operators import joins, ordered
-from eventweir.operators.joins import broadcast_if_small, skew_join
+from eventweir.operators import joins, offsets, ordered
+from eventweir.operators.joins import lookup, skew_join
 from eventweir.operators.offsets import resume
 from eventweir.operators.ordered import before, scan
 from eventweir.operators.records import valid_records, valid_rows
 from eventweir.operators.upsert import collapse, merge, rows_in_reach
+from eventweir.plans.ingestion.consume import ingest_topics_backfill
 from eventweir.sources.store import TableStore
-from eventweir.sources.tables import COMMITS_SCHEMA, LOG_SCHEMA, Inputs, state_table
+from eventweir.sources.tables import COMMITS_SCHEMA, ERRORS, LOG_SCHEMA, Inputs, archive_table, state_table
 from eventweir.streaming.batch import cached_batch
+from eventweir.streaming.store_sink import StoreSink
 from eventweir.topics import LOGIN
 from eventweir.workspace import materialize, shared_root
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, login, rows_of
 
 
 @pytest.fixture
@@ -47,24 +50,27 @@ def plan_of(capsys):
 def test_payloads_are_parsed_once_in_the_jvm_and_never_shuffled(spark, sample_dir, plan_of):
     records = valid_records(Inputs(spark, sample_dir).log(), "email", topics=[LOGIN]).where("email != ''")
     plan = plan_of(records, "formatted")
-    assert plan.count("from_json") == 1 and "Python" not in plan
+    assert plan.count("from_json(ArrayType(MapType") == 1 and "Python" not in plan
     assert "EqualTo(topic,LogIn)" in plan
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
     assert "payload#" not in shuffled
 
 
-def test_a_hot_join_key_is_split_even_against_an_aggregate(cluster_like, plan_of):
-    rows = cluster_like.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 512) AS filler")
-    joined = skew_join(rows, rows.groupBy("key").count(), ["key"], "left")
-    assert len(joined.collect()) == 30_000
-    assert "skew=true" in plan_of(joined)
+@pytest.mark.parametrize(("how", "count"), [("inner", 45_000), ("left", 90_000), ("left_anti", 45_000)])
+def test_a_hot_join_key_is_salted_without_the_help_of_adaptive_execution(cluster_like, how, count):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", False)
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = cluster_like.range(90_000, numPartitions=2).selectExpr(key, "id")
+    joined = skew_join(rows, rows.where("key % 2 = 0").groupBy("key").count(), ["key"], how)
+    tasks = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == count and max(tasks) < 15_000
 
 
 def test_a_broadcast_depends_on_the_count(cluster_like, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     rows = cluster_like.range(100)
-    assert "Broadcast" in plan_of(skew_join(rows, broadcast_if_small(cluster_like.range(10)), ["id"]))
-    assert "Broadcast" not in plan_of(skew_join(rows, broadcast_if_small(cluster_like.range(11)), ["id"]))
+    assert "Broadcast" in plan_of(lookup(rows, cluster_like.range(10), ["id"]))
+    assert "Broadcast" not in plan_of(lookup(rows, cluster_like.range(11), ["id"]))
 
 
 def test_a_scan_spreads_a_group_that_arrives_in_one_instant(cluster_like, monkeypatch):
@@ -86,22 +92,61 @@ def test_the_merge_shuffles_the_table_once(cluster_like, sample_dir, plan_of):
 def test_a_batch_narrows_the_table_before_any_shuffle(cluster_like, tmp_path, plan_of, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     table, store = state_table(LOGIN), TableStore(cluster_like, str(tmp_path))
-    for hour in (1, 2):
+    for hour in (1, 2, 3):
         logins = [(n, "a", at(hour), f"s{n}", at(), None) for n in range(1_000)]
         with store.transaction() as transaction:
             transaction.write(table, frame(cluster_like, table.schema, logins))
     events = frame(cluster_like, table.schema, logins[:100])
     narrowed = store.read(table, where=lambda rows: rows_in_reach(rows, events, 100, LOGIN))
     plan, rows = plan_of(narrowed), rows_of(narrowed)
-    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    for above_scan in plan.split("FileScan")[:-1]:
+        assert above_scan.rfind("Exchange hashpartitioning") < above_scan.rfind("BroadcastHashJoin")
     assert set(logins[:100]) <= set(rows) <= set(logins) and len(rows) < 110
 
 
+def test_reading_state_after_small_batches_shuffles_only_their_rows(cluster_like, sample_dir, tmp_path, plan_of):
+    table, store = state_table(LOGIN), TableStore(cluster_like, str(tmp_path))
+    store.adopt(Inputs(cluster_like, sample_dir).stored_paths(LOGIN))
+    for shuffles in (0, 1):
+        with store.transaction() as transaction:
+            transaction.write(table, frame(cluster_like, table.schema, [(1, "a", at(shuffles), "s1", at(), None)]))
+        changes, base = plan_of(store.read(table)).split("BroadcastHashJoin")
+        assert changes.count("Exchange hashpartitioning") == shuffles and "stored_logins" not in changes
+        assert "Exchange hashpartitioning" not in base and "stored_logins" in base
+
+
+def test_a_backfill_counts_its_changes_without_reading_the_tables(spark, sample_dir, plan_of):
+    plan = plan_of(ingest_topics_backfill(spark, sample_dir))
+    assert "FileScan" not in plan and "Exchange" not in plan
+
+
+def test_a_batch_of_new_offsets_meets_no_stored_row_group(spark, store):
+    starts = {("LogIn", 0): 0, ("LogIn", 1): 2**32, ("LogIn", 2): 900, ("Other", 0): 60}
+
+    def matching_row_groups(table, flush: int) -> int:
+        files = ds.dataset([path.removeprefix("file://") for path in store.read(table).inputFiles()])
+        wanted = ds.scalar(False)
+        for (topic, partition), start in starts.items():
+            offset, same_topic = ds.field("log_offset"), ds.field("topic") if table == ERRORS else ds.scalar("LogIn")
+            within = (offset >= start + 4 * flush) & (offset < start + 4 * flush + 4)
+            wanted |= (same_topic == topic) & (ds.field("partition_no") == partition) & within
+        return sum(len(file.split_by_row_group(wanted)) for file in files.get_fragments())
+
+    sink = StoreSink(store)
+    for flush in range(20):
+        payloads = {n: login(f"s{n}", "a", at()) if n % 2 else "{" for n in range(4 * flush, 4 * flush + 4)}
+        log = [(*place, start + n, at(), text) for place, start in starts.items() for n, text in payloads.items()]
+        sink.flush(frame(spark, LOG_SCHEMA, log).coalesce(1))
+    for table, partitions in ((archive_table(LOGIN), 3), (ERRORS, 4)):
+        assert [segment.level for segment in store.snapshot().segments[table.name].values()] == [1, 0, 0, 0, 0]
+        assert [matching_row_groups(table, flush) for flush in (3, 19, 20)] == [partitions, partitions, 0]
+
+
 def test_the_offset_filter_is_short_complete_and_pushed_to_the_scan(cluster_like, sample_dir, plan_of):
     log = frame(cluster_like, LOG_SCHEMA, [("LogIn", n % 500, 7 * n, at(), None) for n in range(2_000)])
     with cached_batch(log) as batch:
-        condition = batch.offset_filter()
-    assert condition.count(" OR ") < 32 and log.where(condition).count() == 2_000
+        condition = batch.offset_filter(archive_table(LOGIN))
+    assert condition.count(" OR ") < offsets.FILTER_RANGES and log.where(condition).count() == 2_000
     assert "GreaterThanOrEqual(log_offset" in plan_of(Inputs(cluster_like, sample_dir).archive(LOGIN).where(condition))
 
 

@@ -83,11 +83,21 @@ def test_compaction_keeps_the_content_in_few_segments(store, monkeypatch):
         write(store, KEYED, (f"k{amount % 4}", -amount))
         store.compact(KEYED)
     latest = [("k0", -8), ("k1", -9), ("k2", -10), ("k3", -7)]
-    assert content(store, KEYED) == latest and len(store.snapshot().segments[KEYED.name]) == 3
+    assert content(store, KEYED) == latest and len(store.snapshot().segments[KEYED.name]) == 2
     store.compact(KEYED, whole=True)
     assert content(store, KEYED) == latest and len(store.snapshot().segments[KEYED.name]) == 1
 
 
+def test_a_stream_s_compaction_leaves_large_segments_alone(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(store_module, "MERGE_ROWS", 5)
+    for amount, count in enumerate([4, 4, 1, 1, 1]):
+        write(store, KEYED, *[(f"k{n}", amount) for n in range(count)])
+        store.compact(KEYED)
+    assert [segment.written for segment in store.snapshot().segments[KEYED.name].values()] == [4, 5, 2]
+    assert content(store, KEYED) == [("k0", 4), ("k1", 1), ("k2", 1), ("k3", 1)]
+
+
 def test_an_adopted_table_is_extended_but_never_touched(spark, store, tmp_path):
     source = tmp_path / "source"
     frame(spark, KEYED.schema, [("a", 1), ("b", 1)]).write.parquet(str(source))
