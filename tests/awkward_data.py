@@ -13,7 +13,8 @@ from datetime import datetime, timedelta, timezone
 from tests.support import at, login, logout, sha1
 
 SESSIONS = [f"s{n}" for n in range(90)] + ["", " ", "S1", "s1 ", " s1", "s1\t", "é", "É", "\uffee", "😀" * 50]
-EMAILS = [f"u{n}@d{n % 3}.example" for n in range(60)] + ["", "U1@d1.example", 'q"\\@x', "\uffee@x", "😀@x"]
+DOMAINS = ["d0.example", "d1.example", "Tessivo.example", "tessivo.example.org"]
+EMAILS = [f"u{n}@{DOMAINS[n % 4]}" for n in range(60)] + ["", "U1@d1.example", 'q"\\@x', "\uffee@x", "😀@x"]
 WRONG_CLOCKS = [
     datetime(1753, 1, 1, tzinfo=timezone.utc),
     datetime(1969, 12, 31, 23, 59, 59, 998500, tzinfo=timezone.utc),
@@ -29,6 +30,7 @@ CORRUPTIONS = [
     lambda payload: payload.replace("T0", " 0").replace("T1", " 1"),
     lambda payload: payload[:-1] + ',"Time":null}',
     lambda payload: payload[:-1] + ',"Meta":{"a":1,"a":[2]},"Meta":[1e999],"Ok":true,"":-0.5}',
+    lambda payload: payload.replace("@", r"\u0040"),
     lambda payload: json.dumps(json.loads(payload), indent=1, sort_keys=True, ensure_ascii=False),
 ]
 

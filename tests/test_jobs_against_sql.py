@@ -1,8 +1,11 @@
-"""Every job that SQL can state is compared with its statement, on sample, awkward and empty tables."""
+"""Every job that SQL can state is compared with its statement, on sample, odd, awkward and empty tables."""
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from datetime import timedelta
 
 import pyarrow as pa
 import pytest
@@ -10,12 +13,14 @@ import pytest
 from eventweir.operators import ordered
 from eventweir.plans import cross_check
 from eventweir.plans.catalog import jobs
+from eventweir.settings import FlushPolicy
+from eventweir.sources import replay
 from tests.support import assert_same_rows, expected_rows, read_input, rows_of, run_sql
 
 JOBS = jobs()
 STATED = [name for name in JOBS if name in cross_check.names()]
 
-on_tables_with_rows = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+on_tables_with_rows = pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "awkward_dir"])
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +35,13 @@ def running_jobs(spark, request):
         # Small ranges make these few rows take the path that a hot key takes at scale.
         patch.setattr(ordered, "RANGE_ROWS", 15)
         patch.setattr(ordered, "RANGES_PER_TASK", 100)
-        runs = [(case["name"], request.getfixturevalue(case["folder"])) for case in cases]
-        yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+        patch.setattr(replay, "REPLAY_POLICY", FlushPolicy(timeout=timedelta(hours=200)))
+        runs = {}
+        for case in cases:
+            with suppress(pytest.skip.Exception):
+                arguments = case["name"], request.getfixturevalue(case["folder"])
+                runs[arguments] = pool.submit(run, *arguments)
+        yield runs
         pool.shutdown(cancel_futures=True)
 
 
@@ -45,7 +55,7 @@ def result(running_jobs, name, data_dir) -> pa.Table:
     return running_jobs[name, data_dir].result()
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(result, data_dir, name):
     expected = run_sql(data_dir, cross_check.statement(name))
@@ -103,3 +113,16 @@ def test_each_weekly_flush_is_measured(result, data_dir):
     rows = rows_of(result)
     assert all(row[-1] >= 0 for row in rows)
     assert_same_rows([row[:-1] for row in rows], expected_rows(data_dir, "weekly_batch_counts"))
+
+
+@on_tables_with_rows
+@pytest.mark.parametrize("name", ["republish_keyed_by_session"])
+def test_a_session_s_records_are_republished_in_one_partition_in_order(result, data_dir):
+    rows, partition_of, written = sorted(rows_of(result), key=lambda row: (row[4], *row[1:3])), {}, Counter()
+    assert_same_rows([row[:-2] for row in rows], expected_rows(data_dir, "keyed_records"))
+    for topic, *_, key, partition, offset in rows:
+        assert 0 <= partition < 64 and offset == written[topic, partition]
+        assert key is None or partition_of.setdefault(key, partition) == partition
+        written[topic, partition] += 1
+    for partitions in (partition_of.values(), [row[-2] for row in rows if row[-3] is None]):
+        assert max(Counter(partitions).values()) <= len(partitions) / 32 + 20

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from collections import defaultdict
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from eventweir.operators.records import IDENTITY, by_topic, fingerprinted
-from eventweir.plans.maintenance import archives, audits, repairs
+from eventweir.operators.routing import split_routes
+from eventweir.plans.maintenance import archives, audits, erasure, repairs
 from eventweir.plans.messages.decoding import route_and_split_messages
 from eventweir.plans.state.history import compact_topic_log
 from eventweir.sources.cold_storage import export_archives, read_export
 from eventweir.sources.tables import ERRORS, Inputs, archive_table, state_table
-from eventweir.topics import LOGIN, SESSION_TOPICS
+from eventweir.topics import LOGIN, LOGOUT, SESSION_TOPICS
 from tests import one_by_one
 from tests.support import assert_same_rows, at, expected_rows, login, read_input, rows_of, sha1, write_inputs
 
@@ -28,11 +29,21 @@ def test_an_export_comes_back_unchanged_and_a_rerun_replaces_it(spark, awkward_d
     assert_same_rows(rows_of(read_export(spark, str(tmp_path)).select(*rows.columns)), rows_of(rows))
 
 
+def test_a_rerun_of_the_export_writes_only_the_days_that_differ(spark, awkward_dir, tmp_path):
+    rows = Inputs(spark, awkward_dir).archives().replace("LogOut", "Log Out/%+é")
+    assert export_archives(rows, str(tmp_path)) == export_archives(rows, str(tmp_path)) == []
+    assert sum(path.read_bytes().count(b"\n") for path in tmp_path.rglob("*.json")) == rows.count()
+
+    fewer = rows.where(f"NOT (topic = 'LogIn' AND insert_date BETWEEN '{at(11)}' AND '{at(12)}')")
+    assert export_archives(fewer, str(tmp_path)) == [f"{tmp_path}/export=000001/topic=LogIn/insert_day=2024-03-14"]
+    assert_same_rows(rows_of(read_export(spark, str(tmp_path)).select(*rows.columns)), rows_of(fewer))
+
+
 # Both lines are made up, and damaged on purpose.
 @pytest.mark.parametrize("line", ['{"partition_no":1,"log_off', '{"partition_no":1}'])
 def test_an_unreadable_exported_line_fails_the_reload(spark, awkward_dir, tmp_path, line):
-    export = Path(export_archives(Inputs(spark, awkward_dir).archives(), str(tmp_path)))
-    (export / "topic=LogIn" / "insert_day=2024-03-14" / "damaged.json").write_text(line)
+    export_archives(Inputs(spark, awkward_dir).archives(), str(tmp_path))
+    (tmp_path / "export=000001/topic=LogIn/insert_day=2024-03-14/damaged.json").write_text(line)
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE|lacks a column"):
         read_export(spark, str(tmp_path)).count()
 
@@ -44,7 +55,10 @@ def test_a_second_append_adds_nothing(spark, awkward_dir, tmp_path, job):
 
 def test_routes_have_their_own_columns(spark, awkward_dir, tmp_path):
     route_and_split_messages(spark, awkward_dir, str(tmp_path))
-    columns = {route.name: spark.read.parquet(str(route)).columns for route in tmp_path.iterdir()}
+    written = spark.read.parquet(str(tmp_path / "routes"))
+    columns = {route: rows.columns for route, rows in split_routes(written, SESSION_TOPICS, "log_day").items()}
+    for row in written.toArrow().to_pylist():
+        assert {column for column, value in row.items() if value is not None} <= {"route", *columns[row["route"]]}
     evidence = ["topic", "partition_no", "log_offset", "broker_ts", "payload", "reason", "log_day"]
     assert columns == {
         "login_events": ["email", "event_time", "session_id", "log_day"],
@@ -69,6 +83,36 @@ def test_a_compacted_log_gives_the_same_sessions(spark, awkward_dir, tmp_path):
     assert_same_rows(expected_rows(write_inputs(tmp_path, topic_log=compacted), "ingest_into_database"), sessions)
 
 
+def test_a_compacted_log_has_no_record_to_spare(spark, awkward_dir):
+    def outcome(events: list[dict]) -> list[dict]:
+        state, topic = [], LOGIN if events[0]["topic"] == LOGIN.name else LOGOUT
+        for event in events:
+            one_by_one.merge(state, event, topic, at())
+        return state
+
+    def by_session(log: list[tuple]) -> dict[tuple, list[dict]]:
+        sessions = defaultdict(list)
+        for event in one_by_one.valid_rows(log):
+            sessions[event["topic"], event["session_id"]].append(event)
+        return sessions
+
+    kept = by_session(rows_of(compact_topic_log(spark, awkward_dir)))
+    for session, events in by_session(read_input(awkward_dir, "topic_log")).items():
+        assert len(kept[session]) == (1 if outcome(events) in [outcome([event]) for event in events] else 2)
+
+
+def test_an_erasure_removes_the_rows_of_its_receipt_and_no_others(spark, awkward_dir, tmp_path):
+    receipt = erasure.erase_domain_accounts(spark, awkward_dir, str(tmp_path)).collect()
+    names = {"login": "stored_logins", "logout": "stored_logouts", "error": "stored_errors"}
+    for target in ("login", "logout", "login_archive", "logout_archive", "error"):
+        before, after = (read_input(folder, names.get(target, target)) for folder in (awkward_dir, str(tmp_path)))
+        gone = {(row.row_id,) if target in names else row[3:] for row in receipt if row.target == target}
+        kept = [row for row in before if (row[:1] if target in names else (*row[:2], row[3].hex())) not in gone]
+        assert len(kept) == len(before) - len(gone)
+        assert_same_rows(after, kept)
+    assert receipt and erasure.erase_domain_accounts(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_rebuild_quarantines_what_it_cannot_use(spark, awkward_dir, tmp_path):
     repairs.rebuild_state_from_archive(spark, awkward_dir, str(tmp_path))
     verdicts = [
