@@ -93,7 +93,8 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, leak: Leak, block_segments: int
         ]
         if not matches:
             matches = [segments.selectExpr("0L AS key", "segment", "0L AS edits")]
-        quoted = skew_join(union_all(matches), segments.drop("text"), ["segment"]).groupBy("key", "item_id", "n_segments")
+        found = skew_join(union_all(matches), segments.drop("text"), ["segment"])
+        quoted = found.groupBy("key", "item_id", "n_segments")
         return scratch.keep(scratch.write(quoted.agg(F.count("*").alias("found"), F.sum("edits").alias("edits"))))
 
 

@@ -188,7 +188,8 @@ def _threshold(ranked: DataFrame, model: QualityModel, share: float | None) -> f
     if low == high:
         return low or 0.0
     by_bin = ranked.groupBy(F.floor((F.col("strength") - low) / (high - low) * _BINS))
-    _, counts, least, most = np.array(sorted(by_bin.agg(F.count("*"), F.min("strength"), F.max("strength")).collect())).T
+    bins = by_bin.agg(F.count("*"), F.min("strength"), F.max("strength")).collect()
+    _, counts, least, most = np.array(sorted(bins)).T
     cuts = np.concatenate([[low], (most[:-1] + least[1:]) / 2, [high + 1]])
     below = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
     return float(cuts[np.argmin(np.abs(below - (expected if share is None else share)))])

@@ -1,6 +1,7 @@
 -- Each page's host and path, and the verdict of the longest rule that fits them.
 WITH rules (rule_host, rule_path, verdict) AS (
-    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ),
 addresses AS (
     SELECT page_id,

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from eventweir.llm import qgram_filter, queries
-from eventweir.llm.decontamination import drop_contaminated, find_leaks, normalize
+from eventweir.llm.decontamination import Leak, drop_contaminated, find_leaks, normalize, segments_of
 from eventweir.llm.qgram_filter import PatternIndex, edit_budgets
 from tests.llm.texts import AWKWARD_TEXTS, Author, documents, read_texts
 from tests.support import frame, rows_of
@@ -46,9 +47,11 @@ def test_the_filter_loses_no_occurrence_and_invents_none(monkeypatch, letters, h
     patterns = [noise(120, 8) for _ in range(10)] + ["a" * 40]
     quotes = [with_typos(dice, pattern, dice.randrange(len(pattern) // 6), letters) for pattern in patterns * 5]
     gaps = [pattern[:20] + noise(12) + pattern[20 + dice.randrange(12) :] for pattern in patterns]
-    texts = ["", "a" * 300, *[noise(40) + quote[dice.randrange(3) :] + noise(n % 2 * 40) for n, quote in enumerate(quotes + gaps)]]
+    texts = [noise(40) + quote[dice.randrange(3) :] + noise(n % 2 * 40) for n, quote in enumerate(quotes + gaps)]
+    texts += ["", "a" * 300]
     budgets = edit_budgets(np.array([len(pattern) for pattern in patterns]), 10)
-    distances = [[t, p, fewest_edits(pattern, text)] for t, text in enumerate(texts) for p, pattern in enumerate(patterns)]
+    pairs = product(enumerate(texts), enumerate(patterns))
+    distances = [[t, p, fewest_edits(pattern, text)] for (t, text), (p, pattern) in pairs]
     expected = [row for row in distances if row[2] <= budgets[row[1]]]
     assert len(expected) > 30 and PatternIndex(patterns, 10).search(texts).T.tolist() == expected
 
@@ -57,7 +60,8 @@ def test_the_filter_loses_no_occurrence_and_invents_none(monkeypatch, letters, h
 def test_quotes_are_found_through_case_spacing_typos_and_cuts(spark, block_segments):
     author = Author(18)
     question, essay = author.text(40)[:150], author.text(90)[:470].strip()
-    benchmark = [(1, question), (1, question), (2, essay), (3, "too short"), (4, None), (None, ""), (5, question.upper())]
+    benchmark = [(1, question), (1, question), (2, essay), (5, question.upper())]
+    benchmark += [(3, "too short"), (4, None), (None, "")]
     texts = [
         f"{author.prose(4_000)}{question.upper().replace(' ', '  ')}",
         with_typos(author, essay, 12),
@@ -85,4 +89,6 @@ def test_the_job_flags_every_verbatim_quote_in_the_samples_and_few_others(spark,
     leaks = [(row.doc_id, leak) for row in queries.benchmark_leaks(spark, larger_dir).collect() for leak in row.leaks]
     exact = {(doc_id, leak.item_id) for doc_id, leak in leaks if leak.found == leak.n_segments and not leak.edits}
     assert verbatim and exact == verbatim
-    assert all(fewest_edits(items[leak.item_id], texts[doc_id]) <= len(items[leak.item_id]) - 70 for doc_id, leak in leaks)
+    for doc_id, leak in leaks:
+        segments = segments_of(items[leak.item_id], Leak())
+        assert leak.found == sum(10 * fewest_edits(segment, texts[doc_id]) <= len(segment) for segment in segments)

@@ -69,7 +69,8 @@ def test_likeness_follows_the_shared_content(spark, ranks):
     text, other, very_long = author.prose(60), author.prose(60), author.prose(12_000)
     half = text[: len(text) // 2]
     pairs = [(text, text), (text, f"{other[:77]} {text}"), (text, author.reworded(text, 4)), (text, half + other)]
-    same, shifted, edited, halved, unrelated, in_long = likenesses(spark, ranks, [*pairs, (text, other), (text, very_long)])
+    pairs += [(text, other), (text, very_long)]
+    same, shifted, edited, halved, unrelated, in_long = likenesses(spark, ranks, pairs)
     assert same == 1 and shifted > 0.9 and 1 > edited > 0.8 and 0.3 < halved < 0.7 and max(unrelated, in_long) < 0.15
 
 

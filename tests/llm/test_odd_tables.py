@@ -89,7 +89,7 @@ def test_a_report_has_a_row_for_every_row(results, odd_rows, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_null_text_counts_as_empty(results, name):
     table = results[name, "odd"].result()
-    table = table.select([column for column in table.column_names if column not in ("text", "held_out")])
+    table = table.drop_columns([*{"text", "held_out", "component_id"}.intersection(table.column_names)])
     assert by_id(table, 1) == by_id(table, 2)
 
 
@@ -114,7 +114,8 @@ def test_a_repeated_row_is_one_document_and_a_row_without_an_id_comes_last(resul
     assert every - kept_ids("near_duplicates") == Counter([3, None])
     assert every - kept_ids("repeated_passages") == Counter([None])
     assert every == kept_ids("decontamination")
-    assert Counter(row["component_id"] for row in by_id(results["copy_groups", "odd"].result(), None)) == {3: 1, None: 2}
+    nameless = by_id(results["copy_groups", "odd"].result(), None)
+    assert Counter(row["component_id"] for row in nameless) == {3: 1, None: 2}
 
 
 def test_bytes_that_are_not_utf8_count_as_a_replacement_character(results):

@@ -78,7 +78,8 @@ def test_no_verbatim_repeat_hides_behind_partial_copies(spark, repeat):
 
     texts = [" ".join(author.words(3) + excerpt() + author.words(n % 3) + excerpt()) for n in range(150)]
     texts += ["la " * 70, "la " * 700, "tic tac " * 90, "tac tic " * 40, texts[0] * 3, texts[0] * 2]
-    assert_complete_and_sound(dict(enumerate(texts)), rows_of(repeated_passages(documents(spark, texts), repeat)), repeat)
+    passages = rows_of(repeated_passages(documents(spark, texts), repeat))
+    assert_complete_and_sound(dict(enumerate(texts)), passages, repeat)
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_that_many_quote(spark):
@@ -86,7 +87,8 @@ def test_a_passage_at_the_end_of_a_very_long_text_that_many_quote(spark):
     passage = author.text(60)
     texts = [f"{author.text(80_000)} {passage}", *[f"{author.text(4)} {n} {passage}" for n in range(3_000)]]
     expected = [(n, 5, 65, [0]) for n in range(1, len(texts))]
-    assert sorted(rows_of(repeated_passages(documents(spark, [*texts, texts[0]])))) == [*expected, (3_001, 0, 80_060, [0])]
+    passages = rows_of(repeated_passages(documents(spark, [*texts, texts[0]])))
+    assert sorted(passages) == [*expected, (3_001, 0, 80_060, [0])]
 
 
 def test_the_job_on_the_samples(spark, larger_dir):
