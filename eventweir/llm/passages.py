@@ -27,7 +27,7 @@ from eventweir.llm.compact_windows import compact_windows
 from eventweir.llm.corpus import Corpus
 from eventweir.llm.ragged import Ragged, from_lists, ranges
 from eventweir.llm.words import hash_runs, mix, ngrams, word_hashes
-from eventweir.operators.joins import hot_keys, skew_join
+from eventweir.operators.joins import broadcast_if_small, hot_keys, skew_join
 from eventweir.workspace import Scratch
 
 # Words are fetched for verification in tiles of this many, so a much-quoted document is never sent whole.
@@ -102,7 +102,10 @@ def drop_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFr
 
 def _cut(corpus: Corpus, repeat: Repeat) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "source_ids"))).alias("passages")
-    rows = corpus.rows.drop("text").join(_find(corpus, repeat).groupBy("key").agg(in_order), "key", "left")
+    found = _find(corpus, repeat)
+    n_sources = found.selectExpr("coalesce(sum(size(source_ids)), 0)").first()[0]
+    by_document = broadcast_if_small(found.groupBy("key").agg(in_order), at_most=n_sources)
+    rows = corpus.rows.drop("text").join(by_document, "key", "left")
 
     def between_passages(words: Column) -> Column:
         starts = F.array_prepend("passages.end", 0)
@@ -256,7 +259,7 @@ def _stretches(shared: DataFrame, verified: DataFrame, repeat: Repeat) -> DataFr
     A run `is_open` if earlier documents have those signatures and yet no verified passage covers it.
     """
     window_ends = shared.selectExpr(
-        "key", "signature", "stack(2, pivot - far, 1, pivot - near + 1, -1) AS (at, change)", "key != source AS is_later"
+        "*", "stack(2, pivot - far, 1, pivot - near + 1, -1) AS (at, change)", "key != source AS is_later"
     ).selectExpr("key", "at", "signature", "change AS held", "if(is_later, change, 0) AS borrowed")
     passage_ends = verified.selectExpr("key", f"stack(2, start, -1, end - {repeat.min_words - 1}, 1) AS (at, borrowed)")
     sweep = "OVER (PARTITION BY key ORDER BY at)"
