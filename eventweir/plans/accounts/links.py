@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators.graph import connected_components, hop_distances
-from eventweir.operators.joins import skew_join
+from eventweir.operators.joins import hot_keys, skew_join
 from eventweir.operators.records import distinct_records, valid_rows
 from eventweir.sources.tables import Inputs
 from eventweir.topics import LOGIN
@@ -26,7 +26,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(members.withColumnRenamed("node", "email"), "email", "left")
         .selectExpr("email", "coalesce(component, email) AS group_email")
     )
-    return skew_join(accounts, sizes, ["group_email"], "left").selectExpr(
+    return skew_join(accounts, sizes, ["group_email"], "left", hot_keys(members, ["component"])).selectExpr(
         "email", "group_email", "coalesce(others, 0) + 1 AS group_size"
     )
 

@@ -42,7 +42,7 @@ def score_unusual_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     known = _session_hours(inputs)
-    new = (
+    new = materialize(
         valid_rows(inputs.log(), [LOGIN])
         .groupBy("session_id")
         .agg(F.expr(f"min(struct({', '.join(ARRIVAL)}, email, event_time)) AS first"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.functions.clock import monday_of, utc_day
+from eventweir.operators.joins import broadcast_if_small
 from eventweir.operators.ordered import before, scan
 from eventweir.operators.records import ARRIVAL
 from eventweir.settings import FlushPolicy
@@ -102,15 +103,15 @@ def feed(query: StreamingQuery, replays: Sequence[Replay], batches: int | None =
 
 
 def policy_batches(log: DataFrame, policy: FlushPolicy) -> DataFrame:
-    """Add each row's `batch`, which is named by the number of rows that arrived before it began.
+    """Add each row's `batch`, a number that rises, with gaps, in the order of arrival.
 
     No batch has more rows than the policy's size, or lasts as long as its timeout. Exact ranks cut the log
     into runs of that size. The timer starts with each run, and cuts one that fills too slowly.
     """
-    ranked = scan(log.withColumn("_tie", F.xxhash64("topic")), [], [*ARRIVAL, "_tie"], _rank=before("sum", "1L"))
-    waited = "unix_micros(broker_ts) - unix_micros(min(broker_ts) OVER (PARTITION BY _run))"
-    return (
-        ranked.selectExpr("*", f"_rank div {policy.batch_size} AS _run")
-        .selectExpr("*", f"({waited}) div {policy.timeout_micros} AS _timeouts")
-        .selectExpr(*log.columns, "min(_rank) OVER (PARTITION BY _run, _timeouts) AS batch")
-    )
+    timed = log.selectExpr("*", "unix_micros(broker_ts) AS _time", "xxhash64(topic) AS _tie")
+    ranked = scan(timed, [], [*ARRIVAL, "_tie"], _rank=before("sum", "1L"))
+    ranked = ranked.selectExpr("*", f"_rank div {policy.batch_size} AS _run")
+    starts = ranked.where(f"_rank % {policy.batch_size} = 0").selectExpr("_run", "_time AS _start")
+    last_tick = f"_time - (_time - _start) % {policy.timeout_micros}"
+    runs = broadcast_if_small(starts, at_most=log.count() // policy.batch_size + 1)
+    return ranked.join(runs, "_run").selectExpr(*log.columns, f"{last_tick} + _run AS batch")
