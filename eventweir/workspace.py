@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from eventweir.sources.files import FileSystem, TemporaryFolder
 from eventweir.threads import run_together
 
+# Rows may be megabytes wide, and by default Parquet gathers a hundred before it looks at their size.
+_SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": str(2**25), "parquet.page.size.row.check.min": "4"}
+
 # Once a table is written, the shuffle files behind it are of no further use. Spark would keep them until it
 # happens to collect its garbage.
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -49,9 +52,9 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return FileSystem(spark, parent).make_temporary_folder(parent)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str, compression: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Write `rows` as Parquet to a path that must not exist yet, and read them back."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
@@ -87,7 +90,7 @@ class Scratch:
         """Like `materialize`, and free the shuffle files that it took."""
         folder = scratch_folder(rows.sparkSession)
         with _shuffle_cleanup(rows.sparkSession):
-            table = write_table(rows, f"{folder.path}/rows", compression="zstd")
+            table = write_table(rows, f"{folder.path}/rows", **_SCRATCH_FORMAT)
         self._folders[table] = folder
         return table
 
