@@ -123,8 +123,9 @@ class _FragmentJoin:
         linkable = scratch.write(self._linkable(sets))
         scratch.release(sets)
         self.segments = scratch.write(_segments(corpus.texts_of(linkable), similarity.words))
-        self.postings = scratch.write(self._rarest_shingles())
-        self._hot_shingles = hot_keys(self.postings, ["shingle"])
+        prefixes = scratch.write(self._rarest_shingles())
+        self._hot_shingles = hot_keys(prefixes, ["shingle"])
+        self.postings = scratch.write(self._within_reach(prefixes))
 
     def _linkable(self, sets: DataFrame) -> DataFrame:
         """The representatives that could still reach the threshold without their unique leading shingles."""
@@ -144,6 +145,15 @@ class _FragmentJoin:
         ranked = shared.selectExpr("key", "shingle", rest).join(outlines, "key")
         return ranked.where(f"100L * rest >= {self._similarity.percent} * size")
 
+    def _within_reach(self, prefixes: DataFrame) -> DataFrame:
+        """The postings whose rest would be enough to link with the smallest holder of their shingle.
+
+        This settles, without a comparison, any number of documents that share a template but too little else.
+        """
+        smallest = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"), F.count("*").alias("holders"))
+        shared = skew_join(prefixes, smallest.where("holders > 1"), ["shingle"], hot=self._hot_shingles)
+        return shared.where(self._similarity.is_met("rest", "size + smallest")).select(*prefixes.columns)
+
     def candidates(self, postings: DataFrame, pivots: DataFrame, condition: str) -> DataFrame:
         """The pairs `a < b` of a posting and a pivot with one shingle that no bound on their overlap rules out."""
         met = skew_join(

@@ -78,6 +78,21 @@ def test_pairs_of_representatives_and_their_members_give_every_link(spark, texts
     assert_same_rows(rows_of(members), enumerate(first))
 
 
+def test_a_crowd_that_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, candidates = [], jaccard._FragmentJoin.candidates
+
+    def count_postings(join, postings, *others):
+        compared.append(postings.select("key").distinct().count())
+        return candidates(join, postings, *others)
+
+    monkeypatch.setattr(jaccard._FragmentJoin, "candidates", count_postings)
+    author = Author(22)
+    template = author.text(104)
+    texts = [f"{template} {author.text(12 if n < 3 else author.randint(14, 20))}" for n in range(3_000)]
+    groups = near_duplicate_groups(documents(spark, texts)).where("doc_id != component_id")
+    assert sorted(rows_of(groups)) == [(1, 112, 0), (2, 112, 0)] and compared == [3]
+
+
 def test_the_first_of_each_group_stays(spark):
     author = Author(6)
     long = author.text(60_000)
