@@ -107,7 +107,8 @@ def _count(blocks: DataFrame, n_blocks: int, order: int, min_count: int, scratch
 
     def table(n: int) -> tuple[DataFrame, int]:
         schema = "bucket bigint, grams array<bigint>, counts array<bigint>, total bigint"
-        return scratch.measure(_explode(blocks, n, buckets).groupBy("bucket").applyInArrow(add_up, schema), "sum(total)")
+        by_bucket = _explode(blocks, n, buckets).groupBy("bucket")
+        return scratch.measure(by_bucket.applyInArrow(add_up, schema), "sum(total)")
 
     buckets = max(n_blocks, 1)
     tables, totals = zip(*map(table, range(1, order + 1)))
@@ -160,6 +161,8 @@ def _score(
         scratch.write(_join(_explode(blocks, n, model.buckets), model.tables[n - 1], lanes)).withColumn("n", F.lit(n))
         for n in range(order, 0, -1)
     ]
+    if without_own:
+        scratch.release(*model.tables)
 
     def sum_up(block: pa.Table, found: pa.Table) -> pa.Table:
         words = word_hashes(block["texts"].combine_chunks().flatten())
@@ -188,10 +191,15 @@ def _score(
 def _counts_in_place(grams: Ragged, of_distinct: np.ndarray, without_own: bool) -> np.ndarray:
     """The count of each n-gram of a block, given those of its distinct ones in ascending order."""
     numbers = np.unique(grams.values, return_inverse=True)[1]
-    if not without_own:
-        return of_distinct[numbers]
-    _, cells, own = np.unique(grams.row_numbers() * len(of_distinct) + numbers, return_inverse=True, return_counts=True)
-    return of_distinct[numbers] - own[cells]
+    counts = of_distinct[numbers]
+    if without_own:
+        # Sorting numbers and places as one integer puts a document's equal n-grams side by side.
+        ordered = np.sort(numbers << 32 | np.arange(len(numbers)))
+        places = ordered & 0xFFFFFFFF
+        runs = np.flatnonzero(np.diff(ordered - places + grams.row_numbers()[places], prepend=-1))
+        own = np.diff(runs, append=len(places))
+        counts[places] -= np.repeat(own, own)
+    return counts
 
 
 def _word_scores(

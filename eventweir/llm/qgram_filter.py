@@ -11,9 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
-from eventweir.llm.ragged import Ragged, code_points, ranges
+from eventweir.llm.ragged import Ragged, code_points, eight_bytes, ranges
 
 # The low bytes of Q characters fill one integer. Characters or slots that collide only add hits.
 Q = 8
@@ -57,13 +56,13 @@ class PatternIndex:
             for start in range(0, bands.shape[1], ALIGNMENTS_AT_ONCE):
                 text, pattern, diagonal = bands[:, start : start + ALIGNMENTS_AT_ONCE]
                 edits = self._align(chars, text, pattern, diagonal)
-                found = _fewest(np.hstack([found, np.stack([text, pattern, edits])[:, edits <= self._budgets[pattern]]]))
+                verified = np.stack([text, pattern, edits])[:, edits <= self._budgets[pattern]]
+                found = _fewest(np.hstack([found, verified]))
         return found
 
     def _slots(self, chars: Ragged) -> np.ndarray:
         """The table slot of the q-gram that starts at each character."""
-        low_bytes = np.pad(chars.values.astype(np.uint8), (0, Q))
-        grams = as_strided(low_bytes[:Q].view(np.uint64), shape=(len(chars.values),), strides=(1,))
+        grams = eight_bytes(chars.values.astype(np.uint8))
         return (grams * _MULTIPLIER >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
     def _bands(self, chars: Ragged) -> Iterator[np.ndarray]:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import as_strided
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,11 @@ def raw_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each byte, it and the next seven as one little-endian integer. Zeros follow the end."""
+    return as_strided(np.pad(data, (0, 8))[:8].view("<u8"), shape=(len(data),), strides=(1,))
+
+
 def to_binary(rows: Ragged, kind: pa.DataType = pa.binary()) -> pa.Array:
     """Rows of bytes as Arrow binaries or strings, without a copy."""
     buffers = [None, pa.py_buffer(rows.offsets.astype(np.int32)), pa.py_buffer(rows.values)]

@@ -8,9 +8,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from eventweir.llm.ragged import Ragged, ranges
+from eventweir.llm.ragged import Ragged, eight_bytes, ranges, raw_bytes
+
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,13 +22,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: pa.Array) -> Ragged:
-    """The words of each text. Each distinct word of the batch is hashed once."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = parts.flatten().cast(pa.binary())
-    coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    split = Ragged(hashes[coded.indices.to_numpy()], parts.offsets.to_numpy())
-    return split.where(pc.binary_length(words).to_numpy() > 0)
+    """The words of each text. A word's hash sums those of its parts of eight bytes, each with its place."""
+    data = raw_bytes(pc.ascii_lower(texts))
+    in_word = (data.values != ord(" ")) & ((data.values < ord("\t")) | (data.values > ord("\r")))
+    continues = np.zeros(len(in_word) + 1, bool)
+    continues[1:-1] = in_word[:-1] & in_word[1:]
+    continues[data.offsets] = False
+    starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+    parts = eight_bytes(data.values)
+
+    def hash_parts(firsts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        left = (word_ends - firsts).view(np.uint64)
+        return mix((parts[firsts] << (8 - np.minimum(left, 8) << 3)) + left * _GOLDEN_RATIO)
+
+    hashes, long = hash_parts(starts, ends), np.flatnonzero(ends - starts > 8)
+    later = ranges(np.ones(len(long), np.int64), (ends[long] - starts[long] - 1) // 8)
+    owners = np.repeat(long, later.lengths)
+    np.add.at(hashes, owners, hash_parts(starts[owners] + 8 * later.values, ends[owners]))
+    return Ragged(hashes, np.searchsorted(starts, data.offsets))
 
 
 def ngrams(words: Ragged, n: int) -> Ragged:
