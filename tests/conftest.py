@@ -19,9 +19,9 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one that is off by 5:45 hours.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        # Few plans here run long enough to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC"
-        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        # Without its native library, Hadoop starts a process for every file that it writes.
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.log.level": "OFF",
     }
     return build_session("local[6]", settings)

@@ -31,7 +31,7 @@ def running_jobs(spark, request):
     def run(name: str, data_dir: str) -> pa.Table:
         return JOBS[name](spark, data_dir).toArrow()
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
         # Small ranges make these few rows take the path that a hot key takes at scale.
         patch.setattr(ordered, "RANGE_ROWS", 15)
         patch.setattr(ordered, "RANGES_PER_TASK", 100)
