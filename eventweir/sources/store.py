@@ -40,6 +40,8 @@ MERGE_ROWS = 10_000_000
 _ADOPTED_LEVEL = 32
 # The offsets of a partition are dealt to the writing tasks in runs of this many, so a busy one spans many files.
 _OFFSET_RUN = 2**18
+# Runs of fewer rows are cheaper to read than to open one by one, so they share a file until they are merged.
+_OWN_FILE_ROWS = 100
 
 # A condition, or a function that drops rows from a frame.
 RowFilter = Column | str | Callable[[DataFrame], DataFrame]
@@ -171,7 +173,7 @@ class TableStore:
                 return
             with self.transaction() as transaction:
                 rows = self._read_segments(table, merged)
-                rows = _by_offset(rows, table) if table.offsets_within else rows.hint("rebalance")
+                rows = _sharded(rows, table, own_file_rows=1) if table.offsets_within else rows.hint("rebalance")
                 path = self.write_segment(table, rows)
                 transaction.added[table.name][path] = _merged(merged.values())
                 transaction.dropped.update(merged)
@@ -186,8 +188,6 @@ class TableStore:
         """Write rows to a new folder that no reader sees yet."""
         segment = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
         if table.offsets_within:
-            # A subfolder for each partition starts a new file wherever the partition changes.
-            rows = rows.withColumn("shard", F.xxhash64(*table.offsets_within))
             rows.sortWithinPartitions("shard", "log_offset").write.partitionBy("shard").parquet(segment)
         else:
             rows.write.parquet(segment)
@@ -227,7 +227,7 @@ class TableStore:
             if self._last_foreign_version > transaction.snapshot.version:
                 raise ConcurrentWriteError(f"another process is writing to {self.root}")
             segments = {
-                name: {path: level for path, level in paths.items() if path not in transaction.dropped}
+                name: {path: segment for path, segment in paths.items() if path not in transaction.dropped}
                 for name, paths in head.segments.items()
             }
             for name, paths in transaction.added.items():
@@ -269,7 +269,7 @@ class Transaction:
         """Append rows, or upsert them if the table has a key, in which they must then be unique."""
         version = [f"{self.snapshot.version + 1}L AS _version"] if table.key else []
         rows = rows.selectExpr(*[f"`{column}`" for column in table.columns], *version)
-        rows = _by_offset(rows, table) if table.offsets_within else rows
+        rows = _sharded(rows, table, _OWN_FILE_ROWS) if table.offsets_within else rows
         row_id, observation = table.id_column or "bigint(NULL)", Observation()
         is_replacing = f"{bool(table.key)} AND {row_id} <= {self.snapshot.last_ids.get(table.name, 0)}"
         measures = ["count(*) AS written", f"count_if({is_replacing}) AS replacing", f"max({row_id}) AS last_id"]
@@ -300,9 +300,11 @@ class Transaction:
         self.dropped.update(self.snapshot.segments.get(table.name, {}))
 
 
-def _by_offset(rows: DataFrame, table: Table) -> DataFrame:
-    runs = rows.withColumn("_run", F.expr(f"log_offset div {_OFFSET_RUN}"))
-    return runs.hint("rebalance", *table.offsets_within, "_run").drop("_run")
+def _sharded(rows: DataFrame, table: Table, own_file_rows: int) -> DataFrame:
+    """Gather each run of offsets in one task, and name the subfolder, or `shard`, that keeps its partition apart."""
+    partition = ", ".join(table.offsets_within)
+    run_rows = f"count(*) OVER (PARTITION BY {partition}, log_offset div {_OFFSET_RUN})"
+    return rows.selectExpr("*", f"if({run_rows} >= {own_file_rows}, xxhash64({partition}), 0) AS shard")
 
 
 def _worth_merging(segments: Mapping[str, Segment]) -> dict[str, Segment]:

@@ -120,26 +120,28 @@ def test_a_backfill_counts_its_changes_without_reading_the_tables(spark, sample_
     assert "FileScan" not in plan and "Exchange" not in plan
 
 
-def test_a_batch_of_new_offsets_meets_no_stored_row_group(spark, store):
-    starts = {("LogIn", 0): 0, ("LogIn", 1): 2**32, ("LogIn", 2): 900, ("Other", 0): 60}
+def test_a_batch_of_new_offsets_meets_only_the_row_groups_of_a_few_recent_rows(spark, store):
+    starts, size = {("LogIn", 0): 0, ("LogIn", 1): 2**32, ("LogIn", 2): 900, ("Other", 0): 600}, 110
 
     def matching_row_groups(table, flush: int) -> int:
         files = ds.dataset([path.removeprefix("file://") for path in store.read(table).inputFiles()])
-        wanted = ds.scalar(False)
+        wanted, topics = ds.scalar(False), ds.field("topic") if table == ERRORS else ds.scalar("LogIn")
         for (topic, partition), start in starts.items():
-            offset, same_topic = ds.field("log_offset"), ds.field("topic") if table == ERRORS else ds.scalar("LogIn")
-            within = (offset >= start + 4 * flush) & (offset < start + 4 * flush + 4)
-            wanted |= (same_topic == topic) & (ds.field("partition_no") == partition) & within
+            first = start + size * flush
+            within = (ds.field("log_offset") >= first) & (ds.field("log_offset") < first + size)
+            wanted |= (topics == topic) & (ds.field("partition_no") == partition) & within
         return sum(len(file.split_by_row_group(wanted)) for file in files.get_fragments())
 
-    sink = StoreSink(store)
+    sink, archive = StoreSink(store), archive_table(LOGIN)
     for flush in range(20):
-        payloads = {n: login(f"s{n}", "a", at()) if n % 2 else "{" for n in range(4 * flush, 4 * flush + 4)}
+        payloads = {n: login("s1", "a", at()) if n % 50 else "{" for n in range(size * flush, size * (flush + 1))}
         log = [(*place, start + n, at(), text) for place, start in starts.items() for n, text in payloads.items()]
         sink.flush(frame(spark, LOG_SCHEMA, log).coalesce(1))
-    for table, partitions in ((archive_table(LOGIN), 3), (ERRORS, 4)):
+    for table in (archive, ERRORS):
         assert [segment.level for segment in store.snapshot().segments[table.name].values()] == [1, 0, 0, 0, 0]
-        assert [matching_row_groups(table, flush) for flush in (3, 19, 20)] == [partitions, partitions, 0]
+    assert [matching_row_groups(archive, flush) for flush in (3, 19, 20)] == [3, 3, 0]
+    # The handful of rejected logins in each of the last four flushes still share a file.
+    assert [matching_row_groups(ERRORS, flush) for flush in (3, 20)] == [len(starts) + 4, 4]
 
 
 def test_the_offset_filter_is_short_complete_and_pushed_to_the_scan(cluster_like, sample_dir, plan_of):
