@@ -35,11 +35,14 @@ class BytePairCodec:
         self._merger = share(tiktoken.Encoding("merges", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}))
         self._token_bytes = share(pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)]))
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, chunk_chars: int = 32_768, overlap_chars: int = 256, round_trip: bool = False
+    ) -> DataFrame:
         """`doc_id` and `ids` for every row. An empty or null text has no ids.
 
         A text that fits one chunk is encoded where it is read. Equal long texts are encoded once.
-        The chunk sizes never change the ids.
+        The chunk sizes never change the ids. With `round_trip`, the column `decoded` follows, which is
+        `decode` of the ids without a second Python worker in every task.
         """
         if not 2 * CONTEXT_CHARS <= overlap_chars <= chunk_chars:
             raise ValueError(f"overlap_chars must be from {2 * CONTEXT_CHARS} to chunk_chars")
@@ -52,7 +55,9 @@ class BytePairCodec:
         in_order = "flatten(array_sort(collect_list(struct(origin, ids)), (a, b) -> a.origin - b.origin).ids)"
         encoded = self._encode_spans(spans).groupBy("digest").agg(F.expr(f"{in_order} AS ids"))
         encoded = skew_join(long.select("doc_id", "digest"), encoded, ["digest"]).drop("digest")
-        return self._encode_whole(rows.where(~is_long)).unionByName(encoded)
+        if round_trip:
+            encoded = encoded.withColumn("decoded", self.decode("ids"))
+        return self._encode_whole(rows.where(~is_long), round_trip).unionByName(encoded)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of the tokens, joined. A cut sequence may end inside a character, so this is not text.
@@ -60,22 +65,16 @@ class BytePairCodec:
         Null counts as no ids. An id outside the vocabulary is an error.
         """
         token_bytes = self._token_bytes
+        return map_column(ids, lambda lists: _concatenate(lists, token_bytes.value), "binary")
 
-        def concatenate(lists: pa.Array) -> pa.Array:
-            ids = from_lists(lists)
-            tokens = raw_bytes(token_bytes.value.take(ids.values))
-            return to_binary(Ragged(tokens.values, tokens.offsets[ids.offsets]))
-
-        return map_column(ids, concatenate, "binary")
-
-    def _encode_whole(self, rows: DataFrame) -> DataFrame:
-        classes, merger = self._classes, self._merger
+    def _encode_whole(self, rows: DataFrame, round_trip: bool) -> DataFrame:
+        classes, merger, token_bytes = self._classes, self._merger, self._token_bytes
 
         def encode(batch: pa.RecordBatch) -> list:
-            starts = pretoken_starts(batch["text"], classes.value)
-            return [batch["doc_id"], _encode_pieces(batch["text"], starts, merger.value)]
+            ids = _encode_pieces(batch["text"], pretoken_starts(batch["text"], classes.value), merger.value)
+            return [batch["doc_id"], ids, *([_concatenate(ids, token_bytes.value)] if round_trip else [])]
 
-        return map_slices(rows, encode, "doc_id bigint, ids array<int>")
+        return map_slices(rows, encode, "doc_id bigint, ids array<int>" + (", decoded binary" if round_trip else ""))
 
     def _pretokenize(self, chunks: DataFrame) -> DataFrame:
         """Add the `starts` of each chunk's pre-tokens, counted from the start of the whole text."""
@@ -143,3 +142,9 @@ def _encode_pieces(texts: pa.Array, starts: Ragged, merger: tiktoken.Encoding) -
     merged = map(merger.encode_ordinary, pieces.dictionary.to_numpy(zero_copy_only=False))
     ids = from_lists(pa.array(merged, pa.list_(pa.int32())).take(pieces.indices))
     return Ragged(ids.values, ids.offsets[starts.offsets]).to_arrow()
+
+
+def _concatenate(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids = from_lists(lists)
+    tokens = raw_bytes(token_bytes.take(ids.values))
+    return to_binary(Ragged(tokens.values, tokens.offsets[ids.offsets]))

@@ -51,11 +51,11 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to token ids and decode them again; digests of both show that nothing was lost."""
     codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE, tokenizer_dir))
-    return codec.encode(read_table(spark, data_dir, "documents")).select(
+    return codec.encode(read_table(spark, data_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -31,7 +31,7 @@ def library_encoding(name: str) -> tiktoken.Encoding:
 
 def assert_round_trip(spark, texts: list[str | None], name: str = queries.RANKS_FILE, **chunking: int) -> None:
     codec, library = BytePairCodec(spark, tokenizer_file(name)), library_encoding(name)
-    encoded = codec.encode(documents(spark, texts), **chunking).withColumn("decoded", codec.decode("ids"))
+    encoded = codec.encode(documents(spark, texts), **chunking, round_trip=True)
     expected = [(n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
     assert sorted(rows_of(encoded)) == expected
 
