@@ -94,10 +94,16 @@ def cut_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFra
     )
 
 
-def drop_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
-    """The rows of `docs` with their `text` cut. A row goes only if the cut leaves it no word."""
+def drop_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat(), length_column: str | None = None) -> DataFrame:
+    """The rows of `docs` with their `text` cut. A row goes only if the cut leaves it no word.
+
+    If `docs` has the `length_column`, it gets the number of characters left in each text that was cut.
+    """
     cut = _cut(Corpus(docs), repeat).where(r"size(passages) = 0 OR remainder RLIKE r'\S'")
-    return cut.select(F.col("row").withField("text", F.col("remainder")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("remainder"))
+    if length_column in docs.columns:
+        row = row.withField(length_column, F.length("remainder").cast(docs.schema[length_column].dataType))
+    return cut.select(F.when(F.size("passages") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def _cut(corpus: Corpus, repeat: Repeat) -> DataFrame:

@@ -70,7 +70,7 @@ def results(spark, sample_dir, odd_rows, tmp_path_factory) -> dict[tuple[str, st
     def run(name: str, kind: str) -> pa.Table:
         return (REPORTS | FILTERS)[name](spark, str(folders[kind])).toArrow()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {(name, kind): pool.submit(run, name, kind) for name in REPORTS | FILTERS for kind in folders}
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from eventweir.operators import joins
 from tests.llm.texts import Author
 from tests.support import arrow_table, rows_of
 
@@ -56,7 +57,8 @@ def test_each_stage_takes_its_own_case_and_no_other(spark, planted, tmp_path):
     assert sorted(rows_of(docs)) == [(n, text, "xx", None, len(text)) for n, text in clean.items()]
 
 
-def test_the_tokens_decode_to_the_clean_texts(spark, planted):
+def test_the_tokens_decode_to_the_clean_texts_even_if_nothing_is_few_enough_to_broadcast(spark, planted, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     folder, _, clean = planted
     tokenized = corpus_pipeline.run(spark, folder)
     digests = [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text in clean.items()]
