@@ -1,12 +1,14 @@
 """From raw documents to the token ids that a language model is trained on.
 
 Each stage takes the documents that the one before kept, and all but the last return the same columns.
+A null text counts as empty. It is scored like any other, is no copy of anything, quotes nothing and has no tokens.
+Of a repeated row, the second stage keeps one. Other columns pass through whatever their names or values, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventweir.llm.bpe import BytePairCodec
 from eventweir.llm.decontamination import drop_contaminated
@@ -30,8 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage of 50 words or more in its first document only, and bring `n_chars` up to date."""
-    cut = drop_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in cut.columns else cut
+    return drop_repeated_passages(docs, length_column="n_chars")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +42,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every document, and the digest of the text that they decode to."""
-    codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE))
-    return codec.encode(docs).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2(codec.decode("ids"), 256)}
-    )
+    encoded = BytePairCodec(spark, tokenizer_file(RANKS_FILE)).encode(docs, round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
