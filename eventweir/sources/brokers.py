@@ -11,10 +11,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventweir.operators.offsets import Offsets, starting_at
-from eventweir.operators.records import subscribed
+from eventweir.operators.offsets import Offsets, offsets_table, starting_at
+from eventweir.operators.records import PARTITION, POSITION, subscribed
 from eventweir.settings import FlushPolicy
 from eventweir.sources.files import FileSystem
 from eventweir.topics import Topic
@@ -51,6 +52,10 @@ class KafkaBroker:
         reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_rows(reader.options(**self.source_options(topics, policy, start)).load())
 
+    def safe_start(self, committed: Offsets, stored: DataFrame) -> Offsets:
+        """A partition is delivered in order, so everything below its committed offset has been read."""
+        return committed
+
     def partition_counts(self, spark: SparkSession, topics: Sequence[Topic]) -> dict[str, int]:
         admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create({"bootstrap.servers": self.servers})
         try:
@@ -129,6 +134,24 @@ class FolderBroker:
         rows = starting_at(subscribed(reader.schema(self.SCHEMA).parquet(self.root), topics), offsets)
         return rows.select("topic", "partition_no", "log_offset", "broker_ts", "payload")
 
+    def safe_start(self, committed: Offsets, stored: DataFrame) -> Offsets:
+        """The committed offsets, moved back over any publication of which only some positions are `stored`.
+
+        The files of one publication are read in any order, so a stream that stopped among them leaves gaps.
+        """
+        spark = stored.sparkSession
+        if not committed or not FileSystem(spark, self.root).exists(self.root):
+            return committed
+        passed = self.read(spark).join(offsets_table(spark, committed), list(PARTITION))
+        publications = (
+            passed.where("log_offset < committed_offset")
+            .join(stored.withColumn("is_stored", F.lit(True)), list(POSITION), "left")
+            .groupBy(*PARTITION, "broker_ts")
+            .agg(F.expr("any(is_stored) AS is_begun"), F.expr("min(if(is_stored, NULL, log_offset)) AS gap"))
+        )
+        gaps = publications.where("is_begun AND gap IS NOT NULL").groupBy(*PARTITION).min("gap")
+        return {**committed, **{(topic, partition): gap for topic, partition, gap in gaps.collect()}}
+
     def poll_millis(self, policy: FlushPolicy) -> int:
         """A folder cannot signal that a batch is full, so the query looks at it once per timeout."""
         return policy.timeout_millis

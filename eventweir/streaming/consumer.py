@@ -17,10 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.operators.decode import decode
 from eventweir.operators.offsets import Offsets
+from eventweir.operators.records import POSITION, by_topic
 from eventweir.settings import FlushPolicy, Subscription
 from eventweir.sources.brokers import Broker
 from eventweir.sources.files import FileSystem
 from eventweir.sources.store import BatchId
+from eventweir.sources.tables import ERRORS, Table, archive_table
 from eventweir.streaming.batch import Batch, cached_batch
 from eventweir.streaming.queries import UNTIL_CAUGHT_UP, Trigger, start_batches
 from eventweir.topics import Topic
@@ -75,6 +77,15 @@ class Sink(ABC):
             raise
         self._tell_listeners(batch, None)
 
+    def stored_positions(self) -> DataFrame:
+        """The topic, partition and offset of every archived record and dead letter."""
+        archives = by_topic({topic: self.read(archive_table(topic)) for topic in self.subscription.topics})
+        return archives.select(*POSITION).union(self.read(ERRORS).select(*POSITION))
+
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """One of the sink's tables as it is now."""
+
     @abstractmethod
     def committed_offsets(self) -> Offsets:
         """Where the group stands by the progress stored last, even if earlier progress was further on."""
@@ -127,15 +138,17 @@ def consume(
     at its earliest record. To let topics fail and progress independently, call this once per topic, each with
     its own checkpoint.
     """
-    messages = broker.stream(spark, sink.subscription.topics, policy, _starting_offsets(spark, sink, checkpoint))
+    offsets = _starting_offsets(spark, broker, sink, checkpoint)
+    messages = broker.stream(spark, sink.subscription.topics, policy, offsets)
     polling = {"processingTime": f"{broker.poll_millis(policy)} milliseconds"}
     return start_consumer(messages, sink, checkpoint, UNTIL_CAUGHT_UP if until_caught_up else polling)
 
 
-def _starting_offsets(spark: SparkSession, sink: Sink, checkpoint: str) -> Offsets:
+def _starting_offsets(spark: SparkSession, broker: Broker, sink: Sink, checkpoint: str) -> Offsets:
     """Where the checkpoint's stream began. Taking the offsets anew on a restart could skip rows that are still due."""
     files, path = FileSystem(spark, checkpoint), f"{checkpoint}/starting_offsets.json"
     if not files.exists(path):
-        offsets = {} if files.names(f"{checkpoint}/offsets") else sink.committed_offsets()
+        is_new = not files.names(f"{checkpoint}/offsets")
+        offsets = broker.safe_start(sink.committed_offsets(), sink.stored_positions()) if is_new else {}
         files.publish_text(path, json.dumps(list(offsets.items())))
     return {tuple(partition): offset for partition, offset in json.loads(files.read_text(path))}

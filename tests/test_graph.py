@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from eventweir.operators import graph
 from eventweir.operators.graph import connected_components, follow_to_roots, hop_distances
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -19,7 +20,9 @@ def test_components_of_a_path_a_star_and_a_cycle(spark):
     assert_same_rows(rows_of(connected_components(frame(spark, "a string, b string", edges))), expected)
 
 
-def test_hops_along_a_path_that_ends_in_a_crowd(spark):
+def test_hops_along_a_path_that_ends_in_a_crowd(spark, monkeypatch):
+    # The frontiers on the path are broadcast, and the crowd is too large for that.
+    monkeypatch.setattr(graph, "BROADCAST_ROWS", 100)
     path, crowd = shuffled_names("p", 11), shuffled_names("c", 200)
     memberships = [(node, f"hub{n}") for n in range(10) for node in path[n : n + 2]]
     memberships += [(node, "crowd") for node in (path[-1], *crowd)]

@@ -73,6 +73,15 @@ def test_a_new_checkpoint_starts_at_the_stored_offsets(spark, store, tmp_path):
     assert store.read(state_table(LOGOUT)).count() == 4
 
 
+def test_a_checkpoint_lost_in_the_middle_of_a_publication_loses_no_message(spark, store, tmp_path):
+    broker = FolderBroker(str(tmp_path / "topics"))
+    publish_logouts(spark, broker, 1, 2, 3, 4)
+    StoreSink(store).flush(broker.read(spark).where("log_offset IN (1, 4)"))
+    consume(spark, broker, StoreSink(store), str(tmp_path / "progress"), FlushPolicy(), True).awaitTermination()
+    assert rows_of(store.read(FLUSHES).orderBy("commit_ts").select("first_offset", "next_offset")) == [(1, 5), (2, 5)]
+    assert store.read(state_table(LOGOUT)).count() == 4
+
+
 def test_kafka_is_given_an_offset_for_every_partition():
     offsets = {("LogIn", 1): 2**33, ("Retired", 0): 5}
     assert json.loads(starting_offsets(offsets, {"LogIn": 3, "LogOut": 1})) == {
