@@ -2,4 +2,4 @@ SELECT if(origin = 'error', 'stored_errors', lower(topic) || '_archive') AS sour
     log_offset,
     sha1 AS stored_sha1, sha1(payload) AS actual_sha1
 FROM messages
-WHERE origin != 'log' AND stored_sha1 != actual_sha1
+WHERE origin IN ('archive', 'error') AND stored_sha1 != actual_sha1
