@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.operators.bloom import blocks_for, build_filter, probe_filter
@@ -51,8 +51,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     partitioning and never change a result.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(_key_hash(keys)).sample(fraction=_SAMPLED_SHARE, seed=0).groupBy("_key_hash").count()
-    lanes = counts.selectExpr("_key_hash", f"ceil(count / {_SAMPLED_SHARE * _LANE_ROWS}) AS lanes").where("lanes > 1")
+    sample = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(fraction=_SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy("key_hash").count()
+    lanes = counts.selectExpr("key_hash", f"ceil(count / {_SAMPLED_SHARE * _LANE_ROWS}) AS lanes").where("lanes > 1")
     return {key: min(wanted, 4 * tasks) for key, wanted in lanes.orderBy(F.desc("lanes")).take(_MOST_HOT_KEYS)}
 
 
@@ -71,15 +72,14 @@ def skew_join(
             read once more to find them.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
-    left, right = (side.select("*", _key_hash(keys)) for side in (rows, other))
     if not hot:
-        return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
-    lanes = f"if(_key_hash IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[_key_hash], 1)"
-    left = left.selectExpr("*", f"int(pmod(xxhash64(*), {lanes})) AS _lane")
-    right = right.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-    return left.join(right, ["_key_hash", "_lane", *keys], how).drop("_key_hash", "_lane")
+        return rows.join(other, list(keys), how)
+    hashes, counts, key_hash = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values())), _key_hash(keys)
+    lanes = f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
+    left = rows.selectExpr("*", f"int(pmod(xxhash64(*), {lanes})) AS _lane")
+    right = other.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    return left.join(right, [*keys, "_lane"], how).drop("_lane")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias("_key_hash")
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
