@@ -3,7 +3,7 @@
 The shingles' hashes give one global order, which is cut into fragments of equal width. That cuts each
 document's set into segments. The overlap of two documents is counted in each fragment separately and summed
 per pair, so no task needs a whole set. See Rong et al., "Fast and Scalable Distributed Set Similarity Joins
-for Big Data Analytics" (2017).
+for Big Data Analytics" (2017). The hashes have 64 bits, and two shingles with the same one count as equal.
 
 Four steps keep the pairs few, and none loses a link:
 
@@ -29,7 +29,7 @@ from eventweir.llm.corpus import Corpus
 from eventweir.llm.ragged import Ragged, from_lengths
 from eventweir.llm.words import shingle_sets, word_hashes
 from eventweir.operators.graph import connected_components
-from eventweir.operators.joins import broadcast_if_small, hot_keys, skew_join
+from eventweir.operators.joins import broadcast_if_small, hot_keys, narrow_to_keys, skew_join
 from eventweir.workspace import Scratch
 
 FRAGMENTS = 8
@@ -129,7 +129,8 @@ class _FragmentJoin:
 
     def _linkable(self, sets: DataFrame) -> DataFrame:
         """The representatives that could still reach the threshold without their unique leading shingles."""
-        distinct = sets.groupBy("digest", "size").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
+        copies = broadcast_if_small(self.classes.where("key != representative").select("key"))
+        distinct = sets.join(copies, "key", "left_anti")
         holders = distinct.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
         unique = holders.agg(F.count("*").alias("holders"), F.min("key").alias("key")).where("holders = 1")
         sizes = self.classes.where("key = representative AND size > 0")
@@ -139,7 +140,8 @@ class _FragmentJoin:
     def _rarest_shingles(self) -> DataFrame:
         """The prefix of each set by rising frequency. Linked sets have a shingle in both prefixes."""
         shingles = self.segments.select("key", F.explode("shingles").alias("shingle"))
-        shared = skew_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
+        frequencies = self._scratch.write(shingles.groupBy("shingle").count().where("count > 1"))
+        shared = skew_join(shingles, frequencies, ["shingle"])
         rest = "row_number() OVER (PARTITION BY key ORDER BY count DESC, shingle DESC) AS rest"
         outlines = self.segments.where("fragment = 0").select("key", "size", *_PARITIES)
         ranked = shared.selectExpr("key", "shingle", rest).join(outlines, "key")
@@ -168,11 +170,12 @@ class _FragmentJoin:
 
     def verify(self, pairs: DataFrame) -> tuple[DataFrame, int]:
         """Count each pair's overlap fragment by fragment. Returns those that link, and their number."""
-        pairs = self._scratch.write(pairs)
+        pairs, n_pairs = self._scratch.measure(pairs)
+        needed = narrow_to_keys(self.segments, pairs.selectExpr("explode(array(a, b)) AS key"), 2 * n_pairs)
         parts = pairs.selectExpr("*", f"explode(sequence(0, {FRAGMENTS - 1})) AS fragment")
         hot = hot_keys(parts.selectExpr("explode(array(a, b)) AS key", "fragment"), ["key", "fragment"])
         for side in "ab":
-            segments = self.segments.selectExpr(f"key AS {side}", "fragment", f"shingles AS of_{side}")
+            segments = needed.selectExpr(f"key AS {side}", "fragment", f"shingles AS of_{side}")
             parts = skew_join(parts, segments, [side, "fragment"], hot=hot)
         summed = parts.groupBy("a", "b", "sizes").agg(F.expr("sum(size(array_intersect(of_a, of_b))) AS overlap"))
         return self._scratch.measure(summed.where(self._similarity.is_met("overlap", "sizes")))
