@@ -50,45 +50,61 @@ class QualityModel:
     slope: float
     intercept: float
 
-    def strength(self) -> Column:
-        return sum(F.col(name) * weight for name, weight in zip(FEATURES, self.weights))
+    def strengths(self, texts: pa.Array) -> np.ndarray:
+        return sum(feature * weight for feature, weight in zip(text_features(texts), self.weights))
 
 
-def score_quality(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_examples: int = 20_000
-) -> DataFrame:
+def train_ranking(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
+    """Learn to prefer the documents that are labelled good to those that are labelled bad.
+
+    Unless there is one of each, there is nothing to learn, and the model accepts everything with a score of 0.5.
+
+    Args:
+        labels: `doc_id` and `quality`, 1 for good and 0 for bad. Nulls, and ids with both labels, are ignored.
+        max_examples: At most this many labelled documents, chosen by a hash, are gathered to fit the model.
+    """
+    texts = Corpus(docs).texts
+    known = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("key"))
+    agreed = known.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
+    chosen = agreed.join(texts, "key", "left_semi").orderBy(F.xxhash64("key")).limit(max_examples)
+
+    def describe(batch: pa.RecordBatch) -> list:
+        return [batch["key"], batch["quality"], *text_features(batch["text"])]
+
+    schema = ", ".join(["key bigint, quality double", *[f"{name} double" for name in FEATURES]])
+    rows = sorted(map_slices(texts.join(F.broadcast(chosen), "key"), describe, schema).collect())
+    examples = np.array(rows, float).reshape(len(rows), len(FEATURES) + 2)
+    return fit(examples[:, 2:], is_good=examples[:, 1] == 1)
+
+
+def score_quality(docs: DataFrame, model: QualityModel, reject_share: float | None = None) -> DataFrame:
     """`doc_id`, `strength`, `score` and `accepted` for every row. Empty and null texts are scored too.
 
     The `score` is the chance of being preferred to a document right at the threshold, so a document is
-    accepted from 0.5 on. Equal texts get equal verdicts. If the labels do not hold both a good and a bad
-    document there is nothing to learn, and all are accepted with a score of 0.5.
+    accepted from 0.5 on. Equal texts get equal verdicts.
 
     Args:
-        labels: `doc_id` and `quality`, 1 for good and 0 for bad. Nulls, and ids with both labels, are ignored.
         reject_share: The quantile of all documents' strengths to put the threshold at. By default it is the
-            share of bad documents that the model expects among them.
-        max_examples: At most this many labelled documents, chosen by a hash, are gathered to fit the model.
+            share of them that are more likely bad than good, so a clean corpus loses nothing.
     """
     corpus = Corpus(docs)
-    return corpus.report(_judge(corpus, labels, reject_share, max_examples))
+    return corpus.report(_verdicts(corpus, model, reject_share))
 
 
-def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_examples: int = 20_000
-) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel, reject_share: float | None = None) -> DataFrame:
     """The rows of `docs` that `score_quality` accepts, with all their columns."""
     corpus = Corpus(docs)
-    return corpus.without(_judge(corpus, labels, reject_share, max_examples).where("NOT accepted").select("key"))
+    return corpus.without(_verdicts(corpus, model, reject_share).where("NOT accepted").select("key"))
 
 
-def _judge(corpus: Corpus, labels: DataFrame, reject_share: float | None, max_examples: int) -> DataFrame:
+def _verdicts(corpus: Corpus, model: QualityModel, reject_share: float | None) -> DataFrame:
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must be from 0 to 1")
-    schema = ", ".join(["key bigint", *[f"{name} double" for name in FEATURES]])
-    features = materialize(map_slices(corpus.texts, lambda rows: [rows["key"], *text_features(rows["text"])], schema))
 
-    model = fit(*_examples(features, labels, max_examples))
-    ranked = features.select("key", model.strength().alias("strength"))
+    def rank(batch: pa.RecordBatch) -> list:
+        return [batch["key"], model.strengths(batch["text"])]
+
+    ranked = materialize(map_slices(corpus.texts, rank, "key bigint, strength double"))
     margin = F.col("strength") - _threshold(ranked, model, reject_share)
     return ranked.withColumn("score", _logistic(margin)).withColumn("accepted", F.col("score") >= 0.5)
 
@@ -136,15 +152,6 @@ def _kind(char: str) -> int:
     return _PUNCTUATION if char in ".,;:?¿'\"。、，？" or category in ("Pd", "Ps", "Pe", "Pi", "Pf") else _SYMBOL
 
 
-def _examples(features: DataFrame, labels: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of at most `most` labelled documents in a fixed random order, and which of them are good."""
-    known = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("key"))
-    agreed = known.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
-    rows = features.join(agreed, "key").orderBy(F.xxhash64("key")).limit(most).select(*FEATURES, "quality").collect()
-    table = np.array(rows, float).reshape(len(rows), len(FEATURES) + 1)
-    return table[:, :-1], table[:, -1] == 1
-
-
 def fit(features: np.ndarray, is_good: np.ndarray) -> QualityModel:
     """Learn from pairs in which a good document is preferred to a bad one. Each is in a few pairs, not in all."""
     good, bad = features[is_good], features[~is_good]
@@ -183,11 +190,11 @@ def _minimize_logistic_loss(rows: np.ndarray, ridge: float) -> np.ndarray:
 
 def _threshold(ranked: DataFrame, model: QualityModel, share: float | None) -> float:
     """The strength that the share of documents lies below, as nearly as ties allow: halfway between two bins."""
-    chance_of_bad = _logistic(-(F.col("strength") * model.slope + model.intercept))
-    low, high, expected = ranked.agg(F.min("strength"), F.max("strength"), F.avg(chance_of_bad)).first()
-    if low == high:
-        return low or 0.0
-    by_bin = ranked.groupBy(F.floor((F.col("strength") - low) / (high - low) * _BINS))
+    is_likely_bad = F.col("strength") * model.slope + model.intercept < 0
+    low, high, expected = ranked.agg(F.min("strength"), F.max("strength"), F.avg(is_likely_bad.cast("int"))).first()
+    if low is None:
+        return 0.0
+    by_bin = ranked.groupBy(F.floor((F.col("strength") - low) / (high - low or 1) * _BINS))
     bins = by_bin.agg(F.count("*"), F.min("strength"), F.max("strength")).collect()
     _, counts, least, most = np.array(sorted(bins)).T
     cuts = np.concatenate([[low], (most[:-1] + least[1:]) / 2, [high + 1]])

@@ -14,7 +14,7 @@ from eventweir.llm.jaccard import Similarity, near_duplicate_groups
 from eventweir.llm.licenses import scan_licenses
 from eventweir.llm.passages import cut_repeated_passages
 from eventweir.llm.pretokens import tokenizer_file
-from eventweir.llm.quality import score_quality
+from eventweir.llm.quality import QualityModel, score_quality, train_ranking
 from eventweir.llm.token_counts import TokenCounter
 from eventweir.llm.urls import Rule, judge_urls
 
@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def reference_sql(job: str) -> str:
+def sql_statement(job: str) -> str:
     """A job's result stated a second time, in plain SQL for DuckDB over views named like the tables."""
     return Path(__file__).with_name(f"{job}.sql").read_text(encoding="utf-8")
 
@@ -44,8 +44,10 @@ def is_held_out() -> Column:
     return F.expr("crc32(CAST(doc_id AS string)) % 3 <=> 1")
 
 
-def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labels").where(~is_held_out())
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The ranking that a folder's documents teach, by the labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return train_ranking(read_table(spark, folder, "documents"), labels)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def backoff_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a ranking that was learned without the held-out labels."""
-    scores = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    scores = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     predicted = F.col("accepted").cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventweir.llm import queries
-from eventweir.llm.quality import drop_low_quality, fit, score_quality
+from eventweir.llm.quality import QualityModel, drop_low_quality, fit, score_quality, train_ranking
 from tests.llm.texts import AWKWARD_TEXTS, Author, documents
 from tests.support import frame, rows_of
 
@@ -22,8 +22,9 @@ def texts() -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def labels(spark):
-    return frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(100)])
+def model(spark, texts) -> QualityModel:
+    labels = frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(100)])
+    return train_ranking(documents(spark, texts), labels, max_examples=80)
 
 
 def test_the_fit_recovers_the_weights_behind_the_preferences():
@@ -33,19 +34,24 @@ def test_the_fit_recovers_the_weights_behind_the_preferences():
     assert learned / learned[0] == pytest.approx(weights / weights[0], abs=0.06)
 
 
-def test_unlabelled_junk_goes_and_prose_stays(spark, texts, labels):
-    kept = drop_low_quality(documents(spark, texts), labels, max_examples=80)
+def test_unlabelled_junk_goes_and_prose_stays(spark, texts, model):
+    kept = drop_low_quality(documents(spark, texts), model)
     assert sorted(rows_of(kept)) == [(n, text) for n, text in enumerate(texts) if n % 4]
 
 
+def test_a_corpus_without_junk_loses_nothing(spark, model):
+    author = Author(23)
+    assert drop_low_quality(documents(spark, [author.prose(20) for _ in range(3_000)]), model).count() == 3_000
+
+
 @pytest.mark.parametrize("share", [0, 0.6, 1])
-def test_the_threshold_is_the_asked_quantile(spark, texts, labels, share):
-    ranked = rows_of(score_quality(documents(spark, texts), labels, share).orderBy("strength").select("accepted"))
+def test_the_threshold_is_the_asked_quantile(spark, texts, model, share):
+    ranked = rows_of(score_quality(documents(spark, texts), model, share).orderBy("strength").select("accepted"))
     assert ranked == [(n >= share * len(texts),) for n in range(len(texts))]
 
 
-def test_equal_texts_tie_and_empty_ones_are_scored(spark, texts, labels):
-    rows = sorted(rows_of(score_quality(documents(spark, [*texts, *AWKWARD_TEXTS, *texts[:9]]), labels)))
+def test_equal_texts_tie_and_empty_ones_are_scored(spark, texts, model):
+    rows = sorted(rows_of(score_quality(documents(spark, [*texts, *AWKWARD_TEXTS, *texts[:9]]), model)))
     assert [row[1:] for row in rows[-9:]] == [row[1:] for row in rows[:9]]
     assert all(0 <= score <= 1 and accepted == (score >= 0.5) for _, _, score, accepted in rows)
     assert rows[200][1:] == rows[201][1:]
@@ -53,7 +59,8 @@ def test_equal_texts_tie_and_empty_ones_are_scored(spark, texts, labels):
 
 def test_labels_that_teach_nothing_reject_nothing(spark, texts):
     labels = frame(spark, LABELS, [(0, 0), (0, 1), (1, 1), (1, 1), (4, None), (None, 0), (999, 0)])
-    scores = score_quality(documents(spark, texts), labels).select("score", "accepted")
+    docs = documents(spark, texts)
+    scores = score_quality(docs, train_ranking(docs, labels)).select("score", "accepted")
     assert rows_of(scores) == [(0.5, True)] * len(texts)
 
 

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from eventweir.llm.queries import reference_sql
+from eventweir.llm.queries import sql_statement
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -80,4 +80,4 @@ def stated_rows(name: str, **tables: pa.Table) -> list[tuple]:
     with duckdb.connect() as connection:
         for table, rows in tables.items():
             connection.register(table, rows)
-        return rows_of(connection.sql(reference_sql(name)).to_arrow_table())
+        return rows_of(connection.sql(sql_statement(name)).to_arrow_table())
