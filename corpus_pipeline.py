@@ -16,13 +16,13 @@ from eventweir.llm.jaccard import drop_near_duplicates
 from eventweir.llm.passages import drop_repeated_passages
 from eventweir.llm.pretokens import tokenizer_file
 from eventweir.llm.quality import drop_low_quality
-from eventweir.llm.queries import RANKS_FILE, read_table, training_labels
+from eventweir.llm.queries import RANKS_FILE, quality_model, read_table
 from eventweir.workspace import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranking learned from the table `labels` rejects."""
-    return drop_low_quality(docs, training_labels(spark, sf_dir))
+    """Drop the documents that a ranking learned from the folder's `documents` and `labels` rejects."""
+    return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
