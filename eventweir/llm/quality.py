@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventweir.llm.batches import map_slices
@@ -67,14 +67,38 @@ def train_ranking(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     known = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("key"))
     agreed = known.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
     chosen = agreed.join(texts, "key", "left_semi").orderBy(F.xxhash64("key")).limit(max_examples)
+    examples = _examples(texts, chosen)
+    return fit(_matrix(examples), is_good=np.array([example.quality == 1 for example in examples], bool))
+
+
+def train_on_preferences(docs: DataFrame, preferences: DataFrame, max_pairs: int = 20_000) -> QualityModel:
+    """Learn from pairs of a `better_id` and a `worse_id`, such as raters give, of which `max_pairs` are gathered.
+
+    Pairs with a null or unknown id are ignored, and a repeated pair counts each time. Preferences do not tell how
+    many documents are bad, so such a model rejects only the `reject_share` that it is applied with.
+    """
+    ids = preferences.selectExpr("bigint(better_id) AS better", "bigint(worse_id) AS worse").dropna()
+    chosen = materialize(ids.orderBy(F.xxhash64("better", "worse")).limit(max_pairs))
+    examples = _examples(Corpus(docs).texts, chosen.selectExpr("explode(array(better, worse)) AS key").distinct())
+    of_key = dict(zip([example.key for example in examples], _matrix(examples)))
+    differences = [of_key[a] - of_key[b] for a, b in sorted(chosen.collect()) if a in of_key and b in of_key]
+    weights = _rank_weights(np.array(differences), _matrix(examples)) if differences else np.zeros(len(FEATURES))
+    return QualityModel(tuple(weights.tolist()), 0.0, 0.0)
+
+
+def _examples(texts: DataFrame, chosen: DataFrame) -> list[Row]:
+    """The rows of a bounded table of distinct keys, in order, with the `FEATURES` of their texts."""
+    columns = chosen.columns
 
     def describe(batch: pa.RecordBatch) -> list:
-        return [batch["key"], batch["quality"], *text_features(batch["text"])]
+        return [*batch.select(columns).columns, *text_features(batch["text"])]
 
-    schema = ", ".join(["key bigint, quality double", *[f"{name} double" for name in FEATURES]])
-    rows = sorted(map_slices(texts.join(F.broadcast(chosen), "key"), describe, schema).collect())
-    examples = np.array(rows, float).reshape(len(rows), len(FEATURES) + 2)
-    return fit(examples[:, 2:], is_good=examples[:, 1] == 1)
+    schema = ", ".join([*map(" ".join, chosen.dtypes), *[f"{name} double" for name in FEATURES]])
+    return sorted(map_slices(texts.join(F.broadcast(chosen), "key"), describe, schema).collect())
+
+
+def _matrix(examples: list[Row]) -> np.ndarray:
+    return np.array([example[-len(FEATURES) :] for example in examples]).reshape(-1, len(FEATURES))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, reject_share: float | None = None) -> DataFrame:
@@ -159,8 +183,7 @@ def fit(features: np.ndarray, is_good: np.ndarray) -> QualityModel:
         return QualityModel((0.0,) * features.shape[1], 0.0, 0.0)
     turns = np.arange(_PARTNERS * max(len(good), len(bad)))
     differences = good[turns % len(good)] - bad[np.random.default_rng(0).permutation(turns) % len(bad)]
-    spread = np.maximum(features.std(axis=0), 0.01)
-    weights = _minimize_logistic_loss(differences / spread, _RIDGE) / spread
+    weights = _rank_weights(differences, features)
 
     # Preferences fix no level, so the labels themselves say which strengths are likely to be bad.
     points = np.column_stack([features @ weights, np.ones(len(features))])
@@ -168,6 +191,12 @@ def fit(features: np.ndarray, is_good: np.ndarray) -> QualityModel:
     return QualityModel(tuple(weights.tolist()), float(slope), float(intercept))
 
 
+def _rank_weights(differences: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Fit the preferred documents' features minus the others'. The penalty is scaled to each feature's spread."""
+    spread = np.maximum(features.std(axis=0), 0.01)
+    return _minimize_logistic_loss(differences / spread, _RIDGE) / spread
+
+
 def _minimize_logistic_loss(rows: np.ndarray, ridge: float) -> np.ndarray:
     """The weights that make `rows @ weights` most surely positive, by Newton's method with step halving."""
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventweir.llm import queries
-from eventweir.llm.quality import QualityModel, drop_low_quality, fit, score_quality, train_ranking
+from eventweir.llm.quality import drop_low_quality, fit, score_quality, train_on_preferences, train_ranking
 from tests.llm.texts import AWKWARD_TEXTS, Author, documents
 from tests.support import frame, rows_of
 
@@ -22,7 +22,7 @@ def texts() -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def model(spark, texts) -> QualityModel:
+def model(spark, texts):
     labels = frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(100)])
     return train_ranking(documents(spark, texts), labels, max_examples=80)
 
@@ -39,6 +39,14 @@ def test_unlabelled_junk_goes_and_prose_stays(spark, texts, model):
     assert sorted(rows_of(kept)) == [(n, text) for n, text in enumerate(texts) if n % 4]
 
 
+def test_preferences_teach_the_ranking_even_if_some_are_wrong(spark, texts):
+    pairs = [(good, bad) for bad in range(0, 100, 4) for good in range(bad + 1, bad + 4)]
+    pairs += [(bad, good) for good, bad in pairs[::9]] + [(None, 1), (999, 1)]
+    docs, preferences = documents(spark, texts), frame(spark, "better_id bigint, worse_id bigint", pairs)
+    kept = drop_low_quality(docs, train_on_preferences(docs, preferences), reject_share=0.25)
+    assert sorted(rows_of(kept)) == [(n, text) for n, text in enumerate(texts) if n % 4]
+
+
 def test_a_corpus_without_junk_loses_nothing(spark, model):
     author = Author(23)
     assert drop_low_quality(documents(spark, [author.prose(20) for _ in range(3_000)]), model).count() == 3_000
