@@ -25,6 +25,7 @@ Verdict = Literal["allow", "block"]
 TRIE_CHARS = 4_000_000
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)"
+_AROUND_HOST_NAME = r"(?s)^.*@|\.?(?::\d*+)?\z"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TO_LOWER = str.maketrans(_UPPER, _UPPER.lower())
 # The fields are in order of precedence, so the greatest match wins; "block" sorts after "allow".
@@ -54,19 +55,28 @@ def judge_urls(
     longest host wins, then the one with the longest path, then the one that blocks. Where none fits, the
     verdict is `default`. Rows are judged one by one, whatever their ids.
     """
-    judged = _with_best_match(pages.select("page_id", "url"), rules, trie_chars)
+    judged = _with_best_match(pages.select("page_id", "url"), *_host_and_path(), rules, trie_chars)
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return judged.select("row.page_id", "host", "path", "best.rule", verdict)
 
 
 def drop_blocked(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allow") -> DataFrame:
-    """The rows of `pages` that `judge_urls` allows, with all their columns."""
-    judged = _with_best_match(pages, rules, TRIE_CHARS)
+    """The rows of `pages` that are allowed, with all their columns.
+
+    Unlike `judge_urls`, which takes a URL literally, this ignores a user name, a port and a final dot around the
+    host, and reads an empty path as `/`. A page therefore cannot escape a rule by another spelling of its address.
+    """
+    host, path = _host_and_path()
+    host, path = F.regexp_replace(host, _AROUND_HOST_NAME, ""), F.regexp_replace(path, r"^\z", "/")
+    judged = _with_best_match(pages, host, path, rules, TRIE_CHARS)
     return judged.where(F.coalesce("best.verdict", F.lit(default)) == "allow").select("row.*")
 
 
-def _with_best_match(pages: DataFrame, rules: Iterable[Rule], trie_chars: int) -> DataFrame:
-    host, path = (F.regexp_extract(whole_text("url"), _URL_PARTS, group) for group in (1, 2))
+def _host_and_path() -> list[Column]:
+    return [F.regexp_extract(whole_text("url"), _URL_PARTS, group) for group in (1, 2)]
+
+
+def _with_best_match(pages: DataFrame, host: Column, path: Column, rules: Iterable[Rule], trie_chars: int) -> DataFrame:
     judged = pages.select(
         F.struct("*").alias("row"),
         F.translate(host, _UPPER, _UPPER.lower()).alias("host"),

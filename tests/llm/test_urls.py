@@ -61,6 +61,11 @@ def test_the_filter_keeps_all_columns_whatever_their_names(spark):
     assert rows_of(judge_urls(pages.limit(0), queries.URL_RULES)) == []
 
 
+def test_the_filter_is_not_escaped_by_another_spelling_of_the_address(spark):
+    urls = ["http://a.net:80/", "http://a.net./", "http://a.net", "http://a.com@a.net.:/", "http://a.net@a.com/"]
+    assert rows_of(drop_blocked(frame(spark, PAGES, enumerate(urls)), queries.URL_RULES)) == [(4, urls[4])]
+
+
 def test_a_very_long_url(spark):
     pages = frame(spark, PAGES, [(1, f"http://{'a.' * 100_000}example.com/de/{'b/' * 100_000}")])
     assert rows_of(judge_urls(pages, queries.URL_RULES).select("rule", "verdict")) == [("example.com/de/", "block")]
