@@ -18,6 +18,7 @@ from eventweir.session import build_session
 from eventweir.settings import DEFAULT_GROUP, BackfillSettings, FlushPolicy, SettingsError, Subscription
 from eventweir.sources.brokers import FolderBroker, KafkaBroker
 from eventweir.sources.database import Database
+from eventweir.sources.replay import REPLAY_POLICY
 from eventweir.sources.store import TableStore
 from eventweir.sources.tables import ERRORS, Inputs, archive_table, state_table
 from eventweir.streaming.consumer import consume
@@ -52,11 +53,17 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    job = jobs()[options.job]
-    if options.output and "output" not in inspect.signature(job).parameters:
-        raise SettingsError(f"{options.job} writes no tables of its own; use --save to keep its result")
-    folders = {"output": options.output} if options.output else {}
-    _deliver(job(build_session(), options.data, **folders), options.save)
+    job, settings = jobs()[options.job], {}
+    accepted = inspect.signature(job).parameters
+    if options.output:
+        if "output" not in accepted:
+            raise SettingsError(f"{options.job} writes no tables of its own; use --save to keep its result")
+        settings["output"] = options.output
+    if options.batch_size is not None:
+        if "policy" not in accepted:
+            raise SettingsError(f"{options.job} has no batch size")
+        settings["policy"] = replace(accepted["policy"].default or REPLAY_POLICY, batch_size=options.batch_size)
+    _deliver(job(build_session(), options.data, **settings), options.save)
 
 
 def _consume(options: argparse.Namespace) -> None:
@@ -167,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--output", help="folder for the tables that the job writes")
+    run.add_argument("--batch-size", type=int, help="messages per flush, for a job that cuts the log into batches")
 
     consumer = commands.add_parser("consume", parents=[broker, merging], help="stream the topics into tables")
     consumer.set_defaults(command=_consume)

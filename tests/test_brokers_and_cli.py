@@ -16,7 +16,7 @@ from eventweir.streaming.consumer import consume
 from eventweir.streaming.producer import publish
 from eventweir.streaming.store_sink import StoreSink
 from eventweir.topics import LOGIN, LOGOUT, SESSION_TOPICS
-from tests.support import assert_same_rows, at, expected_rows, frame, rows_of
+from tests.support import assert_same_rows, at, expected_rows, frame, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -89,6 +89,12 @@ def test_a_listed_job_runs_and_saves_its_result(run, spark, sample_dir, tmp_path
     assert_same_rows(rows_of(saved), expected_rows(sample_dir, "session_durations"))
 
 
+def test_a_replaying_job_takes_its_batch_size_from_the_command_line(run, store, tmp_path):
+    data_dir = write_inputs(tmp_path / "inputs", topic_log=[("LogIn", 0, n, at(), None) for n in range(5)])
+    run("run", "offset_high_water", "--data", data_dir, "--output", store.root, "--batch-size", 2)
+    assert list(store.snapshot().batches.values()) == [2]
+
+
 def test_a_bad_setting_is_reported_before_anything_is_written(run, tmp_path, capsys):
     folders = ["--topic-folder", tmp_path / "a", "--store", tmp_path / "b", "--checkpoint", tmp_path / "c"]
     with pytest.raises(SystemExit):
