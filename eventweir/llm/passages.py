@@ -83,14 +83,15 @@ def repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
 def cut_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """For every row: `doc_id`, `n_removed_words`, the `source_ids` and `passages` that went, and the `text` left.
 
-    A word goes with the white space after it. A text without repeated passages is returned as it is, even null.
+    A word goes with the white space after it. A text without repeated passages is returned as it is, even null,
+    except that it is always valid UTF-8.
     """
     return _cut(Corpus(docs), repeat).selectExpr(
         "doc_id",
         "aggregate(passages, 0L, (words, p) -> words + p.end - p.start) AS n_removed_words",
         "sort_array(array_distinct(flatten(passages.source_ids))) AS source_ids",
         "passages",
-        "remainder AS text",
+        "make_valid_utf8(remainder) AS text",
     )
 
 
