@@ -46,10 +46,6 @@ class Corpus:
         """The `texts` of some documents, given as a written table of distinct values of `key`."""
         return self.texts.join(broadcast_if_small(keys), "key", "left_semi")
 
-    def without(self, keys: DataFrame) -> DataFrame:
-        """The input rows of all other documents than these, given as for `texts_of`."""
-        return self.rows.join(broadcast_if_small(keys), "key", "left_anti").select("row.*")
-
     def report(self, results: DataFrame) -> DataFrame:
         """The `doc_id` of every input row beside its row of `results`, which has at most one for each `key`."""
         return self.rows.select("key", "doc_id").join(results, "key", "left").drop("key")

@@ -8,15 +8,16 @@ one. The segments are broadcast in blocks of bounded size. Each block takes one
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.batches import map_slices, whole_text
+from eventweir.llm.batches import map_column, map_slices, whole_text
 from eventweir.llm.corpus import Corpus
 from eventweir.llm.qgram_filter import PatternIndex, Q
 from eventweir.operators.joins import skew_join
@@ -25,6 +26,9 @@ from eventweir.workspace import Scratch
 
 BLOCK_SEGMENTS = 16_384
 
+# Looks for one block in a slice of texts. For each match it gives the row, the segment's hash and the edits.
+_Search = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Leak:
@@ -55,17 +59,39 @@ def find_leaks(
     all. Equal items are each reported, and a repeated row of `benchmark` once.
     """
     corpus = Corpus(docs)
+    with Scratch() as scratch:
+        segments = scratch.write(_segments(benchmark, leak))
+        searches = _searches(segments, leak.edit_percent, block_segments, scratch)
+        matches = [scratch.write(_matches(corpus.texts, search)) for search in searches]
+        if not matches:
+            matches = [segments.selectExpr("0L AS key", "segment", "0L AS edits")]
+        found = skew_join(union_all(matches), segments.drop("text"), ["segment"])
+        quoted = found.groupBy("key", "item_id", "n_segments")
+        quoted = scratch.keep(scratch.write(quoted.agg(F.count("*").alias("found"), F.sum("edits").alias("edits"))))
     in_order = F.sort_array(F.collect_list(F.struct("item_id", "n_segments", "found", "edits"))).alias("leaks")
-    leaks = _leaks(corpus, benchmark, leak, block_segments).groupBy("key").agg(in_order)
-    return corpus.report(leaks).selectExpr(
+    return corpus.report(quoted.groupBy("key").agg(in_order)).selectExpr(
         "doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks"
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
-    """The rows of `docs` that quote no item, with all their columns."""
-    corpus = Corpus(docs)
-    return corpus.without(_leaks(corpus, benchmark, leak, BLOCK_SEGMENTS).select("key").distinct())
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_segments: int = BLOCK_SEGMENTS
+) -> DataFrame:
+    """The rows of `docs` that quote no item, with all their columns.
+
+    Rows are dropped in the scan that searches them. With several blocks, each reads what the one before has left.
+    """
+    with Scratch() as scratch:
+        searches, written = _searches(_segments(benchmark, leak), leak.edit_percent, block_segments, scratch), []
+        for number, search in enumerate(searches):
+            if number:
+                docs = scratch.write(docs)
+                scratch.release(*written)
+                written = [docs]
+            docs = docs.where(~_has_match(search))
+        for table in written:
+            scratch.keep(table)
+    return docs
 
 
 def normalize(text: str) -> str:
@@ -78,43 +104,48 @@ def segments_of(item: str, leak: Leak) -> list[str]:
     return [text[len(text) * part // parts : len(text) * (part + 1) // parts] for part in range(parts)]
 
 
-def _leaks(corpus: Corpus, benchmark: DataFrame, leak: Leak, block_segments: int) -> DataFrame:
+def _segments(benchmark: DataFrame, leak: Leak) -> DataFrame:
+    """`item_id`, its `n_segments`, and the `text` and hash of each `segment`."""
+
     def cut(batch: pa.RecordBatch) -> list:
         return [batch["item_id"], [segments_of(text, leak) for text in batch["text"].to_pylist()]]
 
     items = benchmark.select("item_id", whole_text()).distinct()
     items = map_slices(items, cut, f"item_id {items.schema['item_id'].dataType.simpleString()}, segments array<string>")
     segments = items.selectExpr("item_id", "size(segments) AS n_segments", "explode(segments) AS text")
-    with Scratch() as scratch:
-        segments = scratch.write(segments.withColumn("segment", F.xxhash64("text")))
-        matches = [
-            scratch.write(_search(corpus.texts, block, leak.edit_percent))
-            for block in _blocks(segments, block_segments, scratch)
-        ]
-        if not matches:
-            matches = [segments.selectExpr("0L AS key", "segment", "0L AS edits")]
-        found = skew_join(union_all(matches), segments.drop("text"), ["segment"])
-        quoted = found.groupBy("key", "item_id", "n_segments")
-        return scratch.keep(scratch.write(quoted.agg(F.count("*").alias("found"), F.sum("edits").alias("edits"))))
+    return segments.withColumn("segment", F.xxhash64("text"))
 
 
-def _blocks(segments: DataFrame, size: int, scratch: Scratch) -> Iterator[dict[int, str]]:
-    """The distinct segments by their hash, gathered about `size` at a time."""
+def _searches(segments: DataFrame, edit_percent: int, size: int, scratch: Scratch) -> Iterator[_Search]:
+    """A search for each block of about `size` distinct segments. The blocks are gathered one at a time."""
     distinct, count = scratch.measure(segments.select("segment", "text").distinct())
     blocks = math.ceil(count / size)
-    yield from filter(None, (dict(distinct.where(f"pmod(segment, {blocks}) = {n}").collect()) for n in range(blocks)))
+    for number in range(blocks):
+        if block := dict(distinct.where(f"pmod(segment, {blocks}) = {number}").collect()):
+            yield _search_for(segments.sparkSession.sparkContext.broadcast(block), edit_percent)
 
 
-def _search(texts: DataFrame, block: dict[int, str], edit_percent: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+def _search_for(block: Broadcast[dict[int, str]], edit_percent: int) -> _Search:
     # Each task gets its own copy of this list, and indexes the block when its first slice arrives.
     built: list[tuple[PatternIndex, np.ndarray]] = []
 
-    def search(batch: pa.RecordBatch) -> list:
+    def search(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not built:
-            built.append((PatternIndex(list(shared.value.values()), edit_percent), np.array(list(shared.value))))
+            built.append((PatternIndex(list(block.value.values()), edit_percent), np.array(list(block.value))))
         index, names = built[0]
-        row, pattern, edits = index.search([normalize(text) for text in batch["text"].to_pylist()])
-        return [batch["key"].take(row), names[pattern], edits]
+        row, pattern, edits = index.search([normalize(text) for text in texts.to_pylist()])
+        return row, names[pattern], edits
+
+    return search
+
+
+def _matches(texts: DataFrame, search: _Search) -> DataFrame:
+    def find(batch: pa.RecordBatch) -> list:
+        row, segment, edits = search(batch["text"])
+        return [batch["key"].take(row), segment, edits]
+
+    return map_slices(texts, find, "key bigint, segment bigint, edits bigint")
+
 
-    return map_slices(texts, search, "key bigint, segment bigint, edits bigint")
+def _has_match(search: _Search) -> Column:
+    return map_column(whole_text(), lambda texts: pa.array(np.isin(range(len(texts)), search(texts)[0])), "boolean")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventweir.llm.batches import map_slices
+from eventweir.llm.batches import map_column, map_slices, whole_text
 from eventweir.llm.corpus import Corpus
 from eventweir.llm.ragged import Ragged, code_points
 from eventweir.llm.words import ngrams, word_hashes
@@ -112,16 +112,23 @@ def score_quality(docs: DataFrame, model: QualityModel, reject_share: float | No
             share of them that are more likely bad than good, so a clean corpus loses nothing.
     """
     corpus = Corpus(docs)
-    return corpus.report(_verdicts(corpus, model, reject_share))
+    ranked, threshold = _rank(corpus, model, reject_share)
+    scored = ranked.withColumn("score", _logistic(F.col("strength") - threshold))
+    return corpus.report(scored.withColumn("accepted", F.col("score") >= 0.5))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, reject_share: float | None = None) -> DataFrame:
-    """The rows of `docs` that `score_quality` accepts, with all their columns."""
-    corpus = Corpus(docs)
-    return corpus.without(_verdicts(corpus, model, reject_share).where("NOT accepted").select("key"))
+    """The rows of `docs` that `score_quality` accepts, with all their columns.
+
+    One scan finds the threshold and a second applies it, so no text is shuffled however many are rejected.
+    """
+    _, threshold = _rank(Corpus(docs), model, reject_share)
+    strength = map_column(whole_text(), lambda texts: pa.array(model.strengths(texts)), "double")
+    return docs.where(_logistic(strength - threshold) >= 0.5)
 
 
-def _verdicts(corpus: Corpus, model: QualityModel, reject_share: float | None) -> DataFrame:
+def _rank(corpus: Corpus, model: QualityModel, reject_share: float | None) -> tuple[DataFrame, float]:
+    """The `strength` of each `key`, and the threshold."""
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must be from 0 to 1")
 
@@ -129,8 +136,7 @@ def _verdicts(corpus: Corpus, model: QualityModel, reject_share: float | None) -
         return [batch["key"], model.strengths(batch["text"])]
 
     ranked = materialize(map_slices(corpus.texts, rank, "key bigint, strength double"))
-    margin = F.col("strength") - _threshold(ranked, model, reject_share)
-    return ranked.withColumn("score", _logistic(margin)).withColumn("accepted", F.col("score") >= 0.5)
+    return ranked, _threshold(ranked, model, reject_share)
 
 
 def text_features(texts: pa.Array) -> list[np.ndarray]:

@@ -82,6 +82,17 @@ def test_the_filter_drops_only_documents_that_quote(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 5
 
 
+@pytest.mark.parametrize("block_segments", [16_384, 2], ids=["one_block", "several_blocks"])
+def test_the_filter_applies_every_block_and_shuffles_nothing(spark, block_segments, capsys):
+    author = Author(24)
+    texts = [*[author.prose(5) for _ in range(12)], *AWKWARD_TEXTS]
+    benchmark = frame(spark, BENCHMARK, [(n, texts[n][10:110]) for n in range(8)])
+    kept = drop_contaminated(documents(spark, texts), benchmark, block_segments=block_segments)
+    assert sorted(rows_of(kept)) == list(enumerate(texts))[8:]
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_the_job_flags_every_verbatim_quote_in_the_samples_and_few_others(spark, larger_dir):
     items = {item_id: normalize(text) for item_id, text in rows_of(pq.read_table(f"{larger_dir}/benchmark.parquet"))}
     texts = {doc_id: normalize(text) for doc_id, text in read_texts(larger_dir).items()}

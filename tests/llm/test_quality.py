@@ -8,6 +8,7 @@ import pytest
 
 from eventweir.llm import queries
 from eventweir.llm.quality import drop_low_quality, fit, score_quality, train_on_preferences, train_ranking
+from eventweir.operators import joins
 from tests.llm.texts import AWKWARD_TEXTS, Author, documents
 from tests.support import frame, rows_of
 
@@ -65,6 +66,15 @@ def test_equal_texts_tie_and_empty_ones_are_scored(spark, texts, model):
     assert rows[200][1:] == rows[201][1:]
 
 
+def test_the_filter_follows_the_scores_and_shuffles_nothing_however_many_go(spark, texts, model, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    docs = documents(spark, [*texts, *AWKWARD_TEXTS])
+    kept, accepted = drop_low_quality(docs, model, 0.5), score_quality(docs, model, 0.5).where("accepted")
+    assert sorted(rows_of(kept.select("doc_id"))) == sorted(rows_of(accepted.select("doc_id")))
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_labels_that_teach_nothing_reject_nothing(spark, texts):
     labels = frame(spark, LABELS, [(0, 0), (0, 1), (1, 1), (1, 1), (4, None), (None, 0), (999, 0)])
     docs = documents(spark, texts)
