@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventweir.llm.backoff import score_against_rest
 from eventweir.llm.bpe import BytePairCodec
 from eventweir.llm.decontamination import find_leaks
+from eventweir.llm.fingerprints import digest, entropy_ranks
 from eventweir.llm.jaccard import Similarity, near_duplicate_groups
 from eventweir.llm.licenses import scan_licenses
 from eventweir.llm.passages import cut_repeated_passages
@@ -100,6 +101,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def similarity_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of every document, from which its likeness to any other of the table can be told."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", digest("text", entropy_ranks(docs)).alias("digest"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document quotes."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventweir.llm import queries
-from eventweir.llm.fingerprints import digest, entropy_ranks
 from tests.llm.texts import DOCUMENTS, Author
 from tests.support import frame, rows_of
 
@@ -21,11 +20,6 @@ CLASHING = (
 ).split()
 
 
-def digests(spark, data_dir: str):
-    docs = queries.read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", digest("text", entropy_ranks(docs)).alias("digest"))
-
-
 def as_job(stage):
     return lambda spark, data_dir: stage(spark, queries.read_table(spark, data_dir, "documents"), data_dir)
 
@@ -41,7 +35,7 @@ REPORTS = {
         queries.token_counts,
         queries.deduplicated_passages,
         queries.benchmark_leaks,
-        digests,
+        queries.similarity_digests,
     )
 } | {"tokenization": as_job(corpus_pipeline.tokenize)}
 FILTERS = {name: as_job(stage) for name, stage in corpus_pipeline.STAGES[:-1]}
