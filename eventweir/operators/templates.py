@@ -4,7 +4,8 @@ Three steps each make the set of distinct messages smaller, and none compares me
 
 1. Words with a digit in them, and quoted text, are parameters.
 2. So is a word that is far rarer in its place than the words around it.
-3. Messages that differ in a single word are one template, with a parameter there.
+3. Messages that differ in a single word are one template, with a parameter there, unless nearly all have the same
+   word. A few damaged copies therefore leave a template as it is.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from eventweir.workspace import materialize
 
 PARAMETER = "<*>"
 
-# A word is rare if it has less than this share of the count of its message's median word.
+# A word is rare if it has less than this share of the count of its message's median word, or of its alternatives.
 RARE_SHARE = 0.1
 # Two messages are merged only if they have this many other words in common.
 SHARED_WORDS = 3
@@ -31,7 +32,7 @@ _WORD = r"(?U)\w"
 def shape_of(text: Column | str) -> Column:
     """The text with its obvious parameters masked and its white space made uniform."""
     masked = F.regexp_replace(F.regexp_replace(text, _QUOTED, PARAMETER), _WORD_WITH_DIGIT, PARAMETER)
-    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+    return F.trim(F.regexp_replace(masked, r"(?U)\s+", " "))
 
 
 def with_templates(shapes: DataFrame, weight: str) -> DataFrame:
@@ -55,7 +56,7 @@ def _mask_rare_words(tokens: DataFrame) -> DataFrame:
     counted = skew_join(tokens, tokens.groupBy(slot).agg(F.expr("sum(count) AS support")), slot)
     typical = counted.groupBy("_shape_id").agg(F.expr("median(support) AS typical"))
     is_rare = F.col("support") < RARE_SHARE * F.col("typical")
-    return counted.join(typical, "_shape_id").select("_shape_id", "place", _masked_if(is_rare))
+    return counted.join(typical, "_shape_id").select("_shape_id", "count", "place", _masked_if(is_rare))
 
 
 def _merge_near_twins(tokens: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def _merge_near_twins(tokens: DataFrame) -> DataFrame:
         F.expr("bit_xor(xxhash64(place, token)) AS whole"), F.count_if(F.col("token").rlike(_WORD)).alias("words")
     )
     rests = tokens.join(wholes, "_shape_id").selectExpr("*", "whole ^ xxhash64(place, token) AS rest")
-    twins = rests.groupBy("rest", "place").agg(F.expr("min(whole) != max(whole) AS varies"))
+    choices = rests.groupBy("rest", "place", "whole").agg(F.expr("sum(count) AS count"))
+    twins = choices.groupBy("rest", "place").agg(F.expr(f"1 - max(count) / sum(count) >= {RARE_SHARE} AS varies"))
     is_parameter = F.col("varies") & (F.col("words") > SHARED_WORDS)
     return skew_join(rests, twins, ["rest", "place"]).select("_shape_id", "place", _masked_if(is_parameter))
 

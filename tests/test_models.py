@@ -121,3 +121,12 @@ def test_templates_are_recovered_from_the_messages_that_they_made(spark, tmp_pat
     result = mine_error_templates(spark, write_inputs(tmp_path, stored_errors=errors))
     assert dict(rows_of(result.select("template", "dead_letters"))) == dict.fromkeys(makers, 40)
     assert rows_of(result.where("cause != 'malformed_json'").select("template", "retryable")) == [("disk full", 40)]
+
+
+def test_a_few_damaged_copies_leave_a_template_as_it_is(spark, tmp_path):
+    # The error text is made up for this test, and cut short or oddly spaced on purpose.
+    text = "every broker is down, trying again"
+    texts = [*[text] * 50, text[:-2], text.replace(" ", "\u00a0", 1)]
+    errors = [(n, "LogOut", 0, n, "{", sha1("{"), damaged) for n, damaged in enumerate(texts)]
+    result = mine_error_templates(spark, write_inputs(tmp_path, stored_errors=errors))
+    assert dict(rows_of(result.select("template", "dead_letters")))[text] == 51
