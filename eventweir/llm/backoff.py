@@ -28,7 +28,7 @@ from eventweir.operators.records import union_all
 from eventweir.workspace import Scratch
 
 # The text in one block of documents, and the text whose n-grams fill one partition of a count table.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -98,9 +98,10 @@ def _count(blocks: DataFrame, n_blocks: int, order: int, min_count: int, scratch
         raise ValueError("order must be at least 1")
 
     def add_up(rows: pa.Table) -> pa.Table:
-        grams, numbers = np.unique(from_lists(rows["grams"]).values, return_inverse=True)
-        counts = np.bincount(numbers, from_lists(rows["counts"]).values).astype(np.int64)
-        kept = counts >= min_count
+        grams = from_lists(rows["grams"]).values
+        places, is_new = _sort(grams)
+        counts = np.add.reduceat(from_lists(rows["counts"]).values[places], np.flatnonzero(is_new), dtype=np.int64)
+        grams, kept = grams[places[is_new]], counts >= min_count
         return pa.table(
             {"bucket": rows["bucket"][:1], "grams": [grams[kept]], "counts": [counts[kept]], "total": [counts.sum()]}
         )
@@ -190,16 +191,29 @@ def _score(
 
 def _counts_in_place(grams: Ragged, of_distinct: np.ndarray, without_own: bool) -> np.ndarray:
     """The count of each n-gram of a block, given those of its distinct ones in ascending order."""
-    numbers = np.unique(grams.values, return_inverse=True)[1]
-    counts = of_distinct[numbers]
+    places, is_new = _sort(grams.values)
+    counts = of_distinct[np.cumsum(is_new) - 1]
     if without_own:
-        # Sorting numbers and places as one integer puts a document's equal n-grams side by side.
-        ordered = np.sort(numbers << 32 | np.arange(len(numbers)))
-        places = ordered & 0xFFFFFFFF
-        runs = np.flatnonzero(np.diff(ordered - places + grams.row_numbers()[places], prepend=-1))
-        own = np.diff(runs, append=len(places))
-        counts[places] -= np.repeat(own, own)
-    return counts
+        is_new |= np.diff(grams.row_numbers()[places], prepend=0) != 0
+        own = np.diff(np.flatnonzero(is_new), append=len(places))
+        counts -= np.repeat(own, own)
+    in_place = np.empty_like(counts)
+    in_place[places] = counts
+    return in_place
+
+
+def _sort(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of hashes in ascending order, equal ones by their place, and which of those begin a new hash.
+
+    Sorting high bits and places as one integer is much faster than an argsort, and leaves it only rare ties to mend.
+    """
+    bits = len(grams).bit_length()
+    places = np.sort(grams >> bits << bits | np.arange(len(grams))) & (2**bits - 1)
+    ordered = grams[places]
+    mended = np.argsort(ordered, kind="stable")
+    ordered, is_new = ordered[mended], np.ones(len(grams), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return places[mended], is_new
 
 
 def _word_scores(
