@@ -6,7 +6,8 @@ known n-gram that it ends, over the count of that n-gram's context, times `alpha
 given up. See Brants et al., "Large Language Models in Machine Translation" (2007).
 
 A row for each n-gram would make the shuffle several times larger than the corpus. So the distinct n-grams
-that a block of documents has for one partition travel as one row of arrays, and only counts travel back.
+that a block of documents has for one partition travel as one row of arrays, and only counts travel back. Both
+blocks and partitions grow in number with the corpus, so the arrays get shorter, at worst to one n-gram a row.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from eventweir.llm.words import ngrams, word_hashes
 from eventweir.operators.records import union_all
 from eventweir.workspace import Scratch
 
-# The text in one block of documents, and the text whose n-grams fill one partition of a count table.
+# The text in one block of documents.
 BLOCK_BYTES = 2 * 2**20
+# A partition of a count table takes this many blocks' worth of n-grams. Counting needs far less memory than scoring.
+_BLOCKS_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,10 @@ def _blocks(corpus: Corpus, size: int, scratch: Scratch) -> tuple[DataFrame, int
     return scratch.measure(map_slices(corpus.texts, pack, schema, size=size))
 
 
+def _buckets_for(n_blocks: int) -> int:
+    return max(math.ceil(n_blocks / _BLOCKS_PER_BUCKET), 1)
+
+
 def _count(blocks: DataFrame, n_blocks: int, order: int, min_count: int, scratch: Scratch) -> NgramCounts:
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -111,7 +118,7 @@ def _count(blocks: DataFrame, n_blocks: int, order: int, min_count: int, scratch
         by_bucket = _explode(blocks, n, buckets).groupBy("bucket")
         return scratch.measure(by_bucket.applyInArrow(add_up, schema), "sum(total)")
 
-    buckets = max(n_blocks, 1)
+    buckets = _buckets_for(n_blocks)
     tables, totals = zip(*map(table, range(1, order + 1)))
     return NgramCounts(tables, buckets, totals[0])
 
@@ -157,7 +164,7 @@ def _score(
         raise ValueError("alpha must be above 0 and at most 1")
     order, corpus_words = len(model.tables), model.words
     # Where the documents outgrow the model, its buckets are copied, so that a join's task stays the same size.
-    lanes = max(1, math.ceil(n_blocks / model.buckets))
+    lanes = math.ceil(_buckets_for(n_blocks) / model.buckets)
     joined = [
         scratch.write(_join(_explode(blocks, n, model.buckets), model.tables[n - 1], lanes)).withColumn("n", F.lit(n))
         for n in range(order, 0, -1)
