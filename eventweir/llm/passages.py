@@ -7,14 +7,21 @@
 4. Those stretches and their surroundings are verified on the words of both documents.
 
 The first holder of a signature may have only a part of a passage, and so hide the document that has all of it.
-A last step therefore compares exactly those stretches that step 4 left open although all their signatures
-occur earlier. With it every verbatim repeat is found; a near one is found with high probability.
+So the search goes on wherever step 4 left a stretch open although an earlier one has enough of its signatures:
+
+5. The shingles around all such stretches are counted. Where those seen earlier could make a passage with a word
+   that is not cut yet, the rarest become probes, so many that any source of that passage must hold one.
+6. The earlier holders of the probes are verified, more in each pass, until the word is cut or none is left.
+
+Every verbatim repeat is found. A near one is found if enough hash functions agree with any of its sources,
+whatever other documents hold parts of it.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +32,18 @@ from eventweir.functions.binding import let
 from eventweir.llm.batches import map_slices
 from eventweir.llm.compact_windows import compact_windows
 from eventweir.llm.corpus import Corpus
-from eventweir.llm.ragged import Ragged, from_lists, ranges
-from eventweir.llm.words import hash_runs, mix, ngrams, word_hashes
-from eventweir.operators.joins import broadcast_if_small, hot_keys, skew_join
+from eventweir.llm.ragged import Ragged, from_lengths, from_lists, ranges
+from eventweir.llm.words import mix, ngrams, word_hashes
+from eventweir.operators.joins import broadcast_if_small, hot_keys, narrow_to_keys, skew_join
 from eventweir.workspace import Scratch
 
 # Words are fetched for verification in tiles of this many, so a much-quoted document is never sent whole.
 _TILE_WORDS = 256
 
+# About this many holders of a probe are tried in the first pass, and so many times more in each later one.
+_FIRST_HOLDERS = 4
+_HOLDERS_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Repeat:
@@ -135,14 +146,21 @@ def _find(corpus: Corpus, repeat: Repeat) -> DataFrame:
 
         candidates = scratch.write(_agreeing(_matches(shared, hot), repeat))
         verified = scratch.write(_verify(_with_words(candidates, corpus, scratch), repeat))
-        doubtful = scratch.write(_doubtful(scratch.write(_stretches(shared, verified, repeat))))
-        verbatim = _verbatim(scratch.write(_exact_hashes(doubtful, corpus, repeat)), repeat)
-        return scratch.keep(scratch.write(_merge(corpus.as_ids(verified.unionByName(verbatim), "source"))))
+        stretches = scratch.write(_stretches(shared, verified, repeat))
+        scratch.release(shared, candidates)
+        doubtful = scratch.write(_doubtful(stretches, repeat, scratch))
+        shingles = scratch.write(_shingles(doubtful, corpus, repeat))
+        held = scratch.write(_held(shingles))
+        scratch.release(stretches, doubtful, shingles)
+
+        verified = _with_other_holders(verified, held, corpus, repeat, scratch)
+        return scratch.keep(scratch.write(_merge(corpus.as_ids(verified, "source"))))
 
 
 def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
     """The compact windows. The passages of the least length that start `near` to `far` words before the
-    `pivot` have its `signature`; longer passages are made of those.
+    `pivot` have its `signature`; longer passages are made of those. A signature modulo the number of hash
+    functions is the function that made it.
     """
 
     def group(batch: pa.RecordBatch) -> list:
@@ -151,7 +169,8 @@ def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
             hashes = mix(shingles.values + np.uint64(function))
             left, pivot, right = compact_windows(Ragged(hashes, shingles.offsets), repeat.width)
             near, far = np.maximum(pivot + repeat.width - right, 0), np.minimum(pivot - left, repeat.width - 1)
-            parts.append(np.stack([pivot, hashes[pivot].view(np.int64), near, far]))
+            signature = hashes[pivot].view(np.int64) // (2 * repeat.hashes) * repeat.hashes + function
+            parts.append(np.stack([pivot, signature, near, far]))
         windows = np.concatenate(parts, axis=1)
         pivot, signature, near, far = windows[:, np.argsort(windows[0])]
         row = shingles.rows_at(pivot)
@@ -245,66 +264,158 @@ def similar_spans(words: Ragged, source_words: Ragged, repeat: Repeat) -> tuple[
     for distance in range(1, repeat.width - repeat.min_shared + 1):
         is_shared[distance:] |= own_shingles[distance:] == other_shingles[:-distance]
         is_shared[:-distance] |= own_shingles[:-distance] == other_shingles[distance:]
+    return _spans(Ragged(is_shared, own.offsets), repeat)
 
-    shared_before = np.concatenate([[0], np.cumsum(is_shared)])
-    starts = ranges(own.offsets[:-1], np.maximum(own.lengths - repeat.width + 1, 0)).values
+
+def _spans(is_shared: Ragged, repeat: Repeat) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each passage that the marked shingles make. More marks never make less."""
+    shared_before = np.concatenate([[0], np.cumsum(is_shared.values)])
+    starts = ranges(is_shared.offsets[:-1], np.maximum(is_shared.lengths - repeat.width + 1, 0)).values
     starts = starts[shared_before[starts + repeat.width] - shared_before[starts] >= repeat.min_shared]
-    row = own.rows_at(starts)
+    row = is_shared.rows_at(starts)
     opens = (np.diff(starts, prepend=0) > repeat.width) | (np.diff(row, prepend=-1) > 0)
     closes = np.roll(opens, -1)
 
-    shared, row = np.flatnonzero(is_shared), row[opens]
-    start = shared[shared_before[starts[opens]]] - own.offsets[row]
-    end = shared[shared_before[starts[closes] + repeat.width] - 1] + repeat.shingle_words - own.offsets[row]
+    shared, row = np.flatnonzero(is_shared.values), row[opens]
+    start = shared[shared_before[starts[opens]]] - is_shared.offsets[row]
+    end = shared[shared_before[starts[closes] + repeat.width] - 1] + repeat.shingle_words - is_shared.offsets[row]
     is_long = end - start >= repeat.min_words
     return row[is_long], start[is_long], end[is_long]
 
 
 def _stretches(shared: DataFrame, verified: DataFrame, repeat: Repeat) -> DataFrame:
-    """The runs of passage starts whose every signature another document has too, with a `sketch` of them all.
+    """The runs of passage starts with enough shared `signatures`: one for each hash function, 0 if not shared.
 
-    A run `is_open` if earlier documents have those signatures and yet no verified passage covers it.
+    A run `is_open` if enough of them occur earlier and yet no verified passage covers it.
     """
     window_ends = shared.selectExpr(
         "*", "stack(2, pivot - far, 1, pivot - near + 1, -1) AS (at, change)", "key != source AS is_later"
     ).selectExpr("key", "at", "signature", "change AS held", "if(is_later, change, 0) AS borrowed")
-    passage_ends = verified.selectExpr("key", f"stack(2, start, -1, end - {repeat.min_words - 1}, 1) AS (at, borrowed)")
+    passage_ends = verified.selectExpr("key", f"stack(2, start, 1, end - {repeat.min_words - 1}, -1) AS (at, covered)")
     sweep = "OVER (PARTITION BY key ORDER BY at)"
+    function = f"pmod(signature, {repeat.hashes})"
+    signatures = [f"bit_xor(if({function} = {n}, signature, 0)) {sweep}" for n in range(repeat.hashes)]
     stretches = window_ends.unionByName(passage_ends, allowMissingColumns=True).selectExpr(
         "key",
         "at",
         f"lead(at) {sweep} - at AS length",
-        f"bit_xor(signature) {sweep} AS sketch",
+        f"array({', '.join(signatures)}) AS signatures",
         f"sum(held) {sweep} AS held",
-        f"sum(borrowed) {sweep} = {repeat.hashes} AS is_open",
+        f"sum(borrowed) {sweep} >= {repeat.min_agreeing} AND sum(coalesce(covered, 0)) {sweep} = 0 AS is_open",
     )
-    return stretches.where(f"held = {repeat.hashes} AND length > 0").drop("held")
+    return stretches.where(f"held >= {repeat.min_agreeing} AND length > 0").drop("held")
+
 
+def _doubtful(stretches: DataFrame, repeat: Repeat, scratch: Scratch) -> DataFrame:
+    """By document, the stretches with a sketch that is open in one place and present in an earlier one.
 
-def _doubtful(stretches: DataFrame) -> DataFrame:
-    """By document, the stretches with a sketch that is open in one document and present in an earlier one."""
-    holders = stretches.groupBy("sketch").agg(F.expr("min(key) < max(if(is_open, key, NULL)) AS is_doubtful"))
-    doubtful = skew_join(stretches, holders.where("is_doubtful").select("sketch"), ["sketch"])
-    runs = doubtful.groupBy("key").agg(F.collect_list(F.struct("at", "length")).alias("runs"))
+    A sketch stands for `min_agreeing` signatures of a stretch, and there is one for every choice of them.
+    """
+    choices = [[f"signatures[{n}]" for n in some] for some in combinations(range(repeat.hashes), repeat.min_agreeing)]
+    sketches = [f"if(0 IN ({chosen}), NULL, xxhash64({chosen}))" for chosen in map(", ".join, choices)]
+    sketched = stretches.selectExpr("*", f"explode(array({', '.join(sketches)})) AS sketch").drop("signatures")
+    sketched = sketched.where("sketch IS NOT NULL")
+    holders = sketched.groupBy("sketch").agg(F.expr("min(key) < max(if(is_open, key, NULL)) AS is_doubtful"))
+    wanted, count = scratch.measure(holders.where("is_doubtful").select("sketch"))
+    doubtful = skew_join(narrow_to_keys(sketched, wanted, count), wanted, ["sketch"])
+    runs = doubtful.groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("runs"))
     return runs.selectExpr("key", "runs.at AS starts", "runs.length AS lengths")
 
 
-def _exact_hashes(doubtful: DataFrame, corpus: Corpus, repeat: Repeat) -> DataFrame:
-    def hash_passages(batch: pa.RecordBatch) -> list:
-        words, runs = word_hashes(batch["text"]), from_lists(batch["starts"])
-        starts = ranges(runs.values, from_lists(batch["lengths"]).values)
-        row = np.repeat(runs.row_numbers(), starts.lengths)
-        hashes = hash_runs(words.values, words.offsets[row] + starts.values, repeat.min_words)
-        return [batch["key"].take(row), starts.values, hashes.view(np.int64)]
+def _shingles(doubtful: DataFrame, corpus: Corpus, repeat: Repeat) -> DataFrame:
+    """Each `shingle` in and around the doubtful stretches, with its `place`."""
+
+    def pick(batch: pa.RecordBatch) -> list:
+        shingles, runs = ngrams(word_hashes(batch["text"]), repeat.shingle_words), from_lists(batch["starts"])
+        low, high = shingles.offsets[runs.row_numbers()], shingles.offsets[runs.row_numbers() + 1]
+        starts = low + runs.values - repeat.min_words
+        ends = low + runs.values + from_lists(batch["lengths"]).values + repeat.width + repeat.min_words
+        at = np.flatnonzero(_covered(np.maximum(starts, low), np.minimum(ends, high), len(shingles.values)))
+        row = shingles.rows_at(at)
+        return [batch["key"].take(row), at - shingles.offsets[row], shingles.values[at].view(np.int64)]
 
     texts = corpus.texts_of(doubtful.select("key")).join(doubtful, "key")
-    return map_slices(texts, hash_passages, "key bigint, start int, wording bigint")
+    return map_slices(texts, pick, "key bigint, place int, shingle bigint")
+
+
+def _held(shingles: DataFrame) -> DataFrame:
+    """The shingles that recur, each with its number of `holders` and whether it `is_later` than the first."""
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("first"))
+    held = skew_join(shingles, counts.where("holders > 1"), ["shingle"])
+    return held.selectExpr("key", "place", "shingle", "holders", "key != first AS is_later")
 
 
-def _verbatim(passages: DataFrame, repeat: Repeat) -> DataFrame:
-    holders = passages.groupBy("wording").agg(F.min("key").alias("source"), F.max("key").alias("latest"))
-    repeats = skew_join(passages, holders.where("source < latest"), ["wording"]).where("source < key")
-    return repeats.selectExpr("key", "source", "start", f"start + {repeat.min_words} AS end")
+def _with_other_holders(
+    verified: DataFrame, held: DataFrame, corpus: Corpus, repeat: Repeat, scratch: Scratch
+) -> DataFrame:
+    """Add the passages whose source is not the first holder of their signatures.
+
+    A document takes part until it has no probe left, or all holders of its probes were tried. A much-repeated
+    passage is thus settled by a few of its holders, and the others are never paired with each other.
+    """
+    later, tried = held.where("is_later"), _FIRST_HOLDERS
+    while True:
+        probes, count = scratch.measure(_probes(later, verified, repeat))
+        if not count:
+            return verified
+        holders = narrow_to_keys(held, probes.select("shingle"), count)
+        candidates = scratch.write(_probed(probes, holders, tried, repeat))
+        verified = verified.unionByName(scratch.write(_verify(_with_words(candidates, corpus, scratch), repeat)))
+        unsettled, count = scratch.measure(probes.where(f"holders > {tried}").select("key").distinct())
+        scratch.release(probes, candidates)
+        if not count:
+            return verified
+        later = held.where("is_later").join(broadcast_if_small(unsettled, count), "key", "left_semi")
+        tried *= _HOLDERS_GROWTH
+
+
+def _probes(later: DataFrame, verified: DataFrame, repeat: Repeat) -> DataFrame:
+    def choose(batch: pa.RecordBatch) -> list:
+        places, shingles, holders, starts, ends = map(from_lists, batch.columns[1:])
+        documents = zip(places.rows(), holders.rows(), starts.rows(), ends.rows())
+        at = np.flatnonzero(np.concatenate([_is_probe(*document, repeat) for document in documents]))
+        return [batch["key"].take(places.rows_at(at)), places.values[at], shingles.values[at], holders.values[at]]
+
+    seen = later.groupBy("key").agg(F.collect_list(F.struct("place", "shingle", "holders")).alias("seen"))
+    cut = verified.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cut"))
+    rows = seen.where(f"size(seen) >= {repeat.min_shared}").join(cut, "key", "left")
+    rows = rows.select("key", "seen.place", "seen.shingle", "seen.holders", "cut.start", "cut.end")
+    return map_slices(rows, choose, "key bigint, place int, shingle bigint, holders bigint", by="place", size=2**18)
+
+
+def _is_probe(
+    places: np.ndarray, holders: np.ndarray, starts: np.ndarray, ends: np.ndarray, repeat: Repeat
+) -> np.ndarray:
+    """Of a document's shingles that occur earlier, mark rare ones until the rest could add no word to what is cut."""
+    size = places.max() + repeat.min_words
+    is_cut, is_left = _covered(starts, ends, size), _covered(places, places + 1, size)
+    while True:
+        _, first, last = _spans(from_lengths(is_left, np.array([size])), repeat)
+        words = np.flatnonzero(_covered(first, last, size) & ~is_cut)
+        if not len(words):
+            return ~is_left[places]
+        is_near = (is_left & _covered(words - repeat.min_words, words + repeat.min_words, size))[places]
+        is_rare = is_near & (holders <= 2 * holders[is_near].min())
+        has_word = is_rare & _covered(words - repeat.shingle_words + 1, words + 1, size)[places]
+        is_left[places[has_word if has_word.any() else is_rare]] = False
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in one of the ranges."""
+    opened, closed = (np.bincount(at.clip(0, size), minlength=size + 1) for at in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _probed(probes: DataFrame, held: DataFrame, tried: int, repeat: Repeat) -> DataFrame:
+    """Candidates from each probe's first holder and about `tried` others, or from all if it has no more."""
+    lot = f"pmod(xxhash64(key, place div {repeat.min_words}), {2**40}) / {2**40}"
+    drawn = held.where(f"NOT is_later OR {lot} * holders < {tried}")
+    pairs = skew_join(probes, drawn.selectExpr("shingle", "key AS source", "place AS origin"), ["shingle"])
+    pairs = pairs.selectExpr("key", "source", "origin - place AS shift", "place").where("source < key")
+    margin = 3 * repeat.min_words
+    return pairs.groupBy("key", "source", "shift").agg(
+        F.expr(f"greatest(min(place) - {margin}, 0) AS start"), F.expr(f"max(place) + {margin} AS end")
+    )
 
 
 def _merge(spans: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -82,6 +84,43 @@ def test_no_verbatim_repeat_hides_behind_partial_copies(spark, repeat):
     assert_complete_and_sound(dict(enumerate(texts)), passages, repeat)
 
 
+def near_repeats(texts: list[str], repeat: Repeat) -> set[tuple[int, int]]:
+    """The document and place of every word in a passage that an earlier text has, but for replaced words."""
+    holders, shared, found = defaultdict(list), defaultdict(list), set()
+    for doc_id, text in enumerate(texts):
+        for place, shingle in enumerate(runs_of(words_of(text), repeat.shingle_words)):
+            for source, origin in holders[shingle]:
+                if source < doc_id:
+                    shared[doc_id, source, origin - place].append(place)
+            holders[shingle].append((doc_id, place))
+    for (doc_id, _, _), places in shared.items():
+        for first in places:
+            inside = [place for place in places if first <= place < first + repeat.width]
+            if len(inside) >= repeat.min_shared and inside[-1] == first + repeat.width - 1:
+                found.update((doc_id, first + step) for step in range(repeat.min_words))
+    return found
+
+
+def assert_all_near_repeats_are_found(spark, texts: list[str]) -> set[tuple[int, int]]:
+    passages, expected = rows_of(repeated_passages(documents(spark, texts))), near_repeats(texts, Repeat())
+    listed = {(doc_id, place) for doc_id, start, end, _ in passages for place in range(start, end)}
+    incomplete = len({doc_id for doc_id, _ in expected - listed})
+    assert incomplete == 0
+    assert_complete_and_sound(dict(enumerate(texts)), passages, Repeat())
+    return expected
+
+
+def test_no_near_repeat_hides_behind_partial_copies_and_frequent_phrases(spark):
+    author, texts = Author(25), []
+    for n in range(30):
+        words = author.words(60)
+        phrases = [words[start : start + 12] for start in range(0, 50, 7)]
+        halves = [words[:35], words[25:]] * (40 if n < 3 else 1)
+        parts = [*phrases, *halves, words, words[:30] + author.words(1) + words[31:]]
+        texts += [" ".join(author.words(30) + part + author.words(30)) for part in parts]
+    assert len(assert_all_near_repeats_are_found(spark, texts)) == 30 * 60
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_that_many_quote(spark):
     author = Author(12)
     passage = author.text(60)
