@@ -1,8 +1,9 @@
 """Find documents that quote a benchmark, even with small edits, so that it stays out of the training data.
 
-Items are cut into segments of about a sentence, which catches a document that quotes only a part of a long
-one. The segments are broadcast in blocks of bounded size. Each block takes one scan of the documents, in which
-`PatternIndex` filters by q-grams and verifies by alignment. No text is shuffled, and only matches leave a task.
+Items are cut into segments of about a sentence, which tell how much of an item a document has. A quote need not
+hold a whole one: every window of the least quote length is sought too, in excerpts that overlap across the cuts.
+Both are broadcast in blocks of bounded size. Each block takes one scan of the documents, in which `PatternIndex`
+filters by q-grams and verifies by alignment. No text is shuffled, and only matches leave a task.
 """
 
 from __future__ import annotations
@@ -35,19 +36,23 @@ class Leak:
     """What counts as a quote. Texts are compared without case, and with any run of white space as one blank.
 
     Attributes:
-        edit_percent: The edits allowed in a segment, as a share of its characters. A document that has a whole
-            item within that share has at least one of its segments within it.
+        edit_percent: The edits allowed in a segment or window, as a share of its characters. A document that has
+            a whole item within that share has at least one of its segments within it.
         segment_chars: A longer item is cut into equal segments of at most this length.
         min_chars: A shorter item, such as an empty or null one, is too common a phrase to prove anything.
+        quote_chars: So many characters in a row of an item are a quote, wherever in it they start.
     """
 
     edit_percent: int = 10
     segment_chars: int = 160
     min_chars: int = 32
+    quote_chars: int = 64
 
     def __post_init__(self) -> None:
         if not 0 <= self.edit_percent < 100 / Q or self.min_chars < Q or self.segment_chars < 2 * self.min_chars:
             raise ValueError(f"need edit_percent below {100 / Q}, and {Q} <= min_chars <= segment_chars / 2")
+        if self.quote_chars < Q:
+            raise ValueError(f"need quote_chars of at least {Q}")
 
 
 def find_leaks(
@@ -55,8 +60,9 @@ def find_leaks(
 ) -> DataFrame:
     """For every row: `doc_id`, whether it is `contaminated`, and its `leaks`. An empty or null text has none.
 
-    A leak has the `item_id` of `benchmark`, how many of its `n_segments` were `found`, and their `edits` in
-    all. Equal items are each reported, and a repeated row of `benchmark` once.
+    A leak has the `item_id` of `benchmark`, how many of its `n_segments` were `found` whole, and their `edits`
+    in all; both are 0 for a quote that holds no whole segment. Equal items are each reported, and a repeated row
+    of `benchmark` once.
     """
     corpus = Corpus(docs)
     with Scratch() as scratch:
@@ -65,9 +71,10 @@ def find_leaks(
         matches = [scratch.write(_matches(corpus.texts, search)) for search in searches]
         if not matches:
             matches = [segments.selectExpr("0L AS key", "segment", "0L AS edits")]
-        found = skew_join(union_all(matches), segments.drop("text"), ["segment"])
+        found = skew_join(union_all(matches), segments.drop("text", "window"), ["segment"])
         quoted = found.groupBy("key", "item_id", "n_segments")
-        quoted = scratch.keep(scratch.write(quoted.agg(F.count("*").alias("found"), F.sum("edits").alias("edits"))))
+        quoted = quoted.agg(F.expr("count_if(is_whole) AS found"), F.expr("sum(if(is_whole, edits, 0)) AS edits"))
+        quoted = scratch.keep(scratch.write(quoted))
     in_order = F.sort_array(F.collect_list(F.struct("item_id", "n_segments", "found", "edits"))).alias("leaks")
     return corpus.report(quoted.groupBy("key").agg(in_order)).selectExpr(
         "doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks"
@@ -104,34 +111,48 @@ def segments_of(item: str, leak: Leak) -> list[str]:
     return [text[len(text) * part // parts : len(text) * (part + 1) // parts] for part in range(parts)]
 
 
+def _excerpts_of(item: str, leak: Leak) -> list[str]:
+    """Parts of bounded length, such that each window of `quote_chars` characters lies in exactly one."""
+    text, length = normalize(item), leak.segment_chars + leak.quote_chars - 1
+    return [text[start : start + length] for start in range(0, len(text) - leak.quote_chars + 1, leak.segment_chars)]
+
+
 def _segments(benchmark: DataFrame, leak: Leak) -> DataFrame:
-    """`item_id`, its `n_segments`, and the `text` and hash of each `segment`."""
+    """`item_id`, its `n_segments`, and the `text` and hash of each `segment` that `is_whole`, or else an excerpt.
+
+    A document must have a `window` of so many characters of the text.
+    """
 
     def cut(batch: pa.RecordBatch) -> list:
-        return [batch["item_id"], [segments_of(text, leak) for text in batch["text"].to_pylist()]]
+        texts = batch["text"].to_pylist()
+        return [batch["item_id"], *([parts(text, leak) for text in texts] for parts in (segments_of, _excerpts_of))]
 
     items = benchmark.select("item_id", whole_text()).distinct()
-    items = map_slices(items, cut, f"item_id {items.schema['item_id'].dataType.simpleString()}, segments array<string>")
-    segments = items.selectExpr("item_id", "size(segments) AS n_segments", "explode(segments) AS text")
-    return segments.withColumn("segment", F.xxhash64("text"))
+    id_type = items.schema["item_id"].dataType.simpleString()
+    items = map_slices(items, cut, f"item_id {id_type}, segments array<string>, excerpts array<string>")
+    parts = items.selectExpr("item_id", "size(segments) AS n_segments", "posexplode(concat(segments, excerpts))")
+    parts = parts.selectExpr("item_id", "n_segments", "col AS text", "pos < n_segments AS is_whole")
+    parts = parts.withColumn("window", F.expr(f"if(is_whole, length(text), {leak.quote_chars})"))
+    return parts.withColumn("segment", F.xxhash64("text", "window"))
 
 
 def _searches(segments: DataFrame, edit_percent: int, size: int, scratch: Scratch) -> Iterator[_Search]:
     """A search for each block of about `size` distinct segments. The blocks are gathered one at a time."""
-    distinct, count = scratch.measure(segments.select("segment", "text").distinct())
+    distinct, count = scratch.measure(segments.select("segment", "text", "window").distinct())
     blocks = math.ceil(count / size)
     for number in range(blocks):
-        if block := dict(distinct.where(f"pmod(segment, {blocks}) = {number}").collect()):
+        if block := [tuple(row) for row in distinct.where(f"pmod(segment, {blocks}) = {number}").collect()]:
             yield _search_for(segments.sparkSession.sparkContext.broadcast(block), edit_percent)
 
 
-def _search_for(block: Broadcast[dict[int, str]], edit_percent: int) -> _Search:
+def _search_for(block: Broadcast[list[tuple[int, str, int]]], edit_percent: int) -> _Search:
     # Each task gets its own copy of this list, and indexes the block when its first slice arrives.
     built: list[tuple[PatternIndex, np.ndarray]] = []
 
     def search(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not built:
-            built.append((PatternIndex(list(block.value.values()), edit_percent), np.array(list(block.value))))
+            hashes, patterns, windows = map(list, zip(*block.value))
+            built.append((PatternIndex(patterns, edit_percent, windows), np.array(hashes)))
         index, names = built[0]
         row, pattern, edits = index.search([normalize(text) for text in texts.to_pylist()])
         return row, names[pattern], edits

@@ -4,11 +4,15 @@ By the q-gram lemma, a pattern of m characters shares at least m - q + 1 - k * q
 within k edits of it, and those hits lie on at most k + 1 adjacent diagonals. So hits are counted in overlapping
 bands of diagonals, and only bands that reach the bound are aligned. No occurrence is lost. See Rasmussen, Stoye
 and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given Length" (2006).
+
+A pattern may also be sought by its windows of m characters, wherever they start. The bound is then that of one
+window. In a band that reaches it, the lemma is applied to each window again with shorter grams, which is stricter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -16,6 +20,7 @@ from eventweir.llm.ragged import Ragged, code_points, eight_bytes, ranges
 
 # The low bytes of Q characters fill one integer. Characters or slots that collide only add hits.
 Q = 8
+_SHORT_Q = 3
 
 HITS_AT_ONCE = 1_000_000
 ALIGNMENTS_AT_ONCE = 2_048
@@ -28,13 +33,17 @@ def edit_budgets(lengths: np.ndarray, percent: int) -> np.ndarray:
 
 
 class PatternIndex:
-    """The q-grams of patterns that have at least `Q` characters each."""
+    """The q-grams of patterns that have at least `Q` characters each.
+
+    A pattern occurs if any of its windows does. `windows` has their length for each pattern, by default its own.
+    """
 
-    def __init__(self, patterns: list[str], edit_percent: int) -> None:
+    def __init__(self, patterns: list[str], edit_percent: int, windows: list[int] | None = None) -> None:
         self._patterns = code_points(patterns)
         lengths = self._patterns.lengths
-        self._budgets = edit_budgets(lengths, edit_percent)
-        self._min_hits = lengths - Q + 1 - Q * self._budgets
+        self._windows = lengths if windows is None else np.array(windows)
+        self._budgets = edit_budgets(self._windows, edit_percent)
+        self._min_hits = self._windows - Q + 1 - Q * self._budgets
         # A band is two bins wide and starts at every bin, so any k + 1 adjacent diagonals lie within one.
         self._bin = max(int(self._budgets.max()), 1)
         self._reach = int(lengths.max()) + self._bin
@@ -55,7 +64,7 @@ class PatternIndex:
         for bands in self._bands(chars):
             for start in range(0, bands.shape[1], ALIGNMENTS_AT_ONCE):
                 text, pattern, diagonal = bands[:, start : start + ALIGNMENTS_AT_ONCE]
-                edits = self._align(chars, text, pattern, diagonal)
+                edits = self._best_windows(chars, text, pattern, diagonal)
                 verified = np.stack([text, pattern, edits])[:, edits <= self._budgets[pattern]]
                 found = _fewest(np.hstack([found, verified]))
         return found
@@ -92,19 +101,46 @@ class PatternIndex:
         text, pattern, band = np.unravel_index(bins[is_dense], shape)
         return np.stack([text, pattern, band * self._bin - self._reach])[:, hits[is_dense] >= self._min_hits[pattern]]
 
-    def _align(self, chars: Ragged, text: np.ndarray, pattern: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The edit distance of each pattern to the best substring in its band, for all bands at once.
+    def _best_windows(self, chars: Ragged, text: np.ndarray, pattern: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """For each band, the fewest edits that a window of its pattern takes, or some number over the budget.
 
-        A row of the table holds the band and one bin on either side, which is as far as a path can stray.
+        A region holds the band and one bin on either side, which is as far as a path can stray.
         """
-        lengths, lanes = self._patterns.lengths[pattern], np.arange(4 * self._bin, dtype=np.int32)[:, None]
-        at = diagonal - self._bin + np.arange(lengths.max() + len(lanes))[:, None]
+        places = np.arange(self._patterns.lengths[pattern].max() + 4 * self._bin)[:, None]
+        at = diagonal - self._bin + places
         is_inside = (at >= 0) & (at < chars.lengths[text])
         region = np.where(is_inside, chars.values.take(chars.offsets[text] + at, mode="clip"), -1)
+        expected = self._patterns.values.take(self._patterns.offsets[pattern] + places[: -4 * self._bin], mode="clip")
+        surplus, edits = self._surplus(region, expected, pattern), self._budgets[pattern] + 1
+
+        # The likeliest window goes first: if it needs no edit, the others cannot do better.
+        is_likeliest = np.arange(len(surplus))[:, None] == surplus.argmax(axis=0)
+        for is_due in (is_likeliest, ~is_likeliest):
+            due = np.argwhere(is_due & (surplus >= 0) & (edits > 0)).T
+            for first in range(0, due.shape[1], ALIGNMENTS_AT_ONCE):
+                start, band = due[:, first : first + ALIGNMENTS_AT_ONCE]
+                window = region[np.minimum(start + places, len(places) - 1), band]
+                np.minimum.at(edits, band, self._align(window, pattern[band], start))
+        return edits
 
-        costs, edits = np.zeros((len(lanes), len(text)), np.int32), np.zeros(len(text), np.int64)
+    def _surplus(self, region: np.ndarray, expected: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+        """By start and band, how many more short grams of a window the region has than an occurrence needs."""
+        is_hit = np.zeros((len(expected) - _SHORT_Q + 1, len(pattern)), bool)
+        for lane in range(4 * self._bin):
+            is_equal = region[lane : lane + len(expected)] == expected
+            is_hit |= reduce(np.logical_and, (is_equal[step : step + len(is_hit)] for step in range(_SHORT_Q)))
+        before, windows = np.pad(np.cumsum(is_hit, axis=0), ((1, 0), (0, 0))), self._windows[pattern]
+        last, grams = self._patterns.lengths[pattern] - windows, windows - _SHORT_Q + 1
+        starts = np.arange(last.max() + 1)[:, None]
+        hits = np.take_along_axis(before, np.minimum(starts, last) + grams, axis=0) - before[: len(starts)]
+        return np.where(starts <= last, hits - grams + _SHORT_Q * self._budgets[pattern], -1)
+
+    def _align(self, region: np.ndarray, pattern: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The edit distance of the window at each `start` to the best substring in its region, for all at once."""
+        lengths, lanes = self._windows[pattern], np.arange(4 * self._bin, dtype=np.int32)[:, None]
+        costs, edits = np.zeros((len(lanes), len(pattern)), np.int32), np.zeros(len(pattern), np.int64)
         for row in range(lengths.max()):
-            expected = self._patterns.values.take(self._patterns.offsets[pattern] + row, mode="clip")
+            expected = self._patterns.values.take(self._patterns.offsets[pattern] + start + row, mode="clip")
             above, costs = costs, costs + (region[row : row + len(lanes)] != expected)
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
             costs = np.minimum.accumulate(costs - lanes) + lanes

@@ -71,7 +71,34 @@ def test_quotes_are_found_through_case_spacing_typos_and_cuts(spark, block_segme
     ]
     leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, benchmark), block_segments=block_segments)
     found = [[leak[:3] for leak in row.leaks] for row in leaks.orderBy("doc_id").collect()]
-    assert found == [[(1, 1, 1), (5, 1, 1)], [(2, 3, 3)], [(2, 3, 1)], *[[]] * (len(texts) - 3)]
+    partial = [(1, 1, 0), (5, 1, 0)]
+    assert found == [[(1, 1, 1), (5, 1, 1)], [(2, 3, 3)], [(2, 3, 1)], partial, *[[]] * (len(texts) - 4)]
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdeš 漢"])
+@pytest.mark.parametrize("hits_at_once", [50, 1_000_000])
+def test_the_filter_finds_the_best_window_wherever_it_starts(monkeypatch, letters, hits_at_once):
+    monkeypatch.setattr(qgram_filter, "HITS_AT_ONCE", hits_at_once)
+    dice = random.Random(27)
+    patterns, windows = ["".join(dice.choices(letters, k=length)) for length in (64, 75, 90)], [64, 40, 64]
+    # The quotes and their typos are made up for the test.
+    texts = [with_typos(dice, text[dice.randrange(20) :][:70], dice.randrange(8), letters) for text in patterns * 8]
+    expected = []
+    for (t, text), (p, (pattern, window)) in product(enumerate(texts), enumerate(zip(patterns, windows))):
+        edits = min(fewest_edits(pattern[start : start + window], text) for start in range(len(pattern) - window + 1))
+        expected += [[t, p, edits]] * (10 * edits <= window)
+    assert len(expected) > 10 and PatternIndex(patterns, 10, windows).search(texts).T.tolist() == expected
+
+
+def test_a_quote_from_the_middle_of_an_item_is_found(spark):
+    author = Author(28)
+    item = "-".join(author.words(70))[:300]
+    # The quotes and their typos are made up for the test.
+    quotes = [item[30:270], with_typos(author, item[110:190], 5), *(item[start : start + 64] for start in range(237))]
+    docs = documents(spark, [f"{author.text(9)} ======= {quote} =======" for quote in [item[125:175], *quotes]])
+    benchmark = frame(spark, BENCHMARK, [(1, item)])
+    assert rows_of(find_leaks(docs, benchmark).where("NOT contaminated").select("doc_id")) == [(0,)]
+    assert rows_of(drop_contaminated(docs, benchmark).select("doc_id")) == [(0,)]
 
 
 def test_the_filter_drops_only_documents_that_quote(spark):
