@@ -1,4 +1,4 @@
-"""Find and remove passages that an earlier document has too, word for word or nearly.
+"""Find and remove passages that occur earlier, in another document or their own, word for word or nearly.
 
 1. Under each of several hash functions, a document's shingles are grouped into compact windows.
 2. Each window is joined to the first window with its signature, so a passage that a million documents share
@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.binding import let
-from eventweir.llm.batches import map_slices
+from eventweir.llm.batches import SLICE_BYTES, map_slices
 from eventweir.llm.compact_windows import compact_windows
 from eventweir.llm.corpus import Corpus
 from eventweir.llm.ragged import Ragged, from_lengths, from_lists, ranges
 from eventweir.llm.words import mix, ngrams, word_hashes
-from eventweir.operators.joins import broadcast_if_small, hot_keys, narrow_to_keys, skew_join
-from eventweir.workspace import Scratch
+from eventweir.operators.joins import broadcast_if_small, hot_keys, lookup, narrow_to_keys, skew_join
+from eventweir.workspace import Scratch, session_settings
 
 # Words are fetched for verification in tiles of this many, so a much-quoted document is never sent whole.
 _TILE_WORDS = 256
@@ -44,6 +44,9 @@ _TILE_WORDS = 256
 _FIRST_HOLDERS = 4
 _HOLDERS_GROWTH = 16
 
+# A worker takes a slice at a time, so a larger batch would only sit in its memory and in the JVM's.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+
 
 @dataclass(frozen=True)
 class Repeat:
@@ -83,9 +86,9 @@ class Repeat:
 def repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """A row for each repeated passage: `doc_id`, the words from `start` up to `end`, and its `source_ids`.
 
-    A source is a document with a smaller id, so the first occurrence of a passage is not listed, nor is one
-    that recurs within one document only. Passages that overlap or touch are merged. A text of fewer than
-    `min_words` words, such as an empty or null one, has none. A repeated row has its passages listed once.
+    A source is a document with a smaller id, or the document itself if it has the passage at least `min_words`
+    words earlier, so the first occurrence is not listed. Passages that overlap or touch are merged. A text of fewer
+    than `min_words` words, such as an empty or null one, has none. A repeated row has its passages listed once.
     """
     corpus = Corpus(docs)
     return corpus.as_ids(_find(corpus, repeat), "key").withColumnRenamed("key", "doc_id")
@@ -136,21 +139,21 @@ def _cut(corpus: Corpus, repeat: Repeat) -> DataFrame:
 
 
 def _find(corpus: Corpus, repeat: Repeat) -> DataFrame:
-    with Scratch() as scratch:
+    with Scratch() as scratch, session_settings(corpus.texts.sparkSession, _SMALL_BATCHES):
         windows = scratch.write(_windows(corpus.texts, repeat))
         hot = hot_keys(windows, ["signature"])
-        holders = windows.groupBy("signature").agg(F.min("key").alias("source"), F.max("key").alias("latest"))
-        sources = holders.where("source < latest").select("signature", "source")
+        holders = windows.groupBy("signature").agg(F.min("key").alias("source"), F.count("*").alias("holders"))
+        sources = holders.where("holders > 1").select("signature", "source")
         shared = scratch.write(skew_join(windows, sources, ["signature"], hot=hot))
         scratch.release(windows)
 
-        candidates = scratch.write(_agreeing(_matches(shared, hot), repeat))
+        candidates = scratch.write(_agreeing(_matches(shared, hot, repeat), repeat))
         verified = scratch.write(_verify(_with_words(candidates, corpus, scratch), repeat))
         stretches = scratch.write(_stretches(shared, verified, repeat))
         scratch.release(shared, candidates)
         doubtful = scratch.write(_doubtful(stretches, repeat, scratch))
         shingles = scratch.write(_shingles(doubtful, corpus, repeat))
-        held = scratch.write(_held(shingles))
+        held = scratch.write(_held(shingles, repeat))
         scratch.release(stretches, doubtful, shingles)
 
         verified = _with_other_holders(verified, held, corpus, repeat, scratch)
@@ -160,7 +163,7 @@ def _find(corpus: Corpus, repeat: Repeat) -> DataFrame:
 def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
     """The compact windows. The passages of the least length that start `near` to `far` words before the
     `pivot` have its `signature`; longer passages are made of those. A signature modulo the number of hash
-    functions is the function that made it.
+    functions is the function that made it. A window `recurs` if an earlier one of its document has its signature.
     """
 
     def group(batch: pa.RecordBatch) -> list:
@@ -174,23 +177,35 @@ def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
         windows = np.concatenate(parts, axis=1)
         pivot, signature, near, far = windows[:, np.argsort(windows[0])]
         row = shingles.rows_at(pivot)
-        return [batch["key"].take(row), signature, pivot - shingles.offsets[row], near, far]
+        recurs = _first_in_row(signature, row) < np.arange(len(row))
+        return [batch["key"].take(row), signature, pivot - shingles.offsets[row], near, far, recurs]
+
+    return map_slices(texts, group, "key bigint, signature bigint, pivot int, near int, far int, recurs boolean")
+
+
+def _first_in_row(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """For each hash, the index at which its row has it first."""
+    salted = hashes.view(np.uint64) + mix(row.astype(np.uint64))
+    _, firsts, groups = np.unique(salted, return_index=True, return_inverse=True)
+    return firsts[groups]
 
-    return map_slices(texts, group, "key bigint, signature bigint, pivot int, near int, far int")
 
+def _is_earlier(repeat: Repeat) -> str:
+    """Whether the passage `shift` words on in `source` comes before one in `key`, and does not overlap it."""
+    return f"source < key OR source = key AND shift <= -{repeat.min_words}"
 
-def _matches(shared: DataFrame, hot: dict[int, int]) -> DataFrame:
+
+def _matches(shared: DataFrame, hot: dict[int, int], repeat: Repeat) -> DataFrame:
     """The passage starts, from `first` to `last`, that have the same min-hash as those `shift` on in `source`."""
-    earliest = F.min(F.struct("pivot", "near", "far")).alias("origin")
-    origins = shared.where("key = source").groupBy("signature").agg(earliest)
-    matches = skew_join(shared.where("key != source"), origins, ["signature"], hot=hot).selectExpr(
+    origins = shared.where("key = source AND NOT recurs").selectExpr("signature", "struct(pivot, near, far) AS origin")
+    matches = skew_join(shared.where("key != source OR recurs"), origins, ["signature"], hot=hot).selectExpr(
         "key",
         "source",
         "origin.pivot - pivot AS shift",
         "pivot - least(far, origin.far) AS first",
         "pivot - greatest(near, origin.near) AS last",
     )
-    return matches.where("first <= last")
+    return matches.where("first <= last").where(_is_earlier(repeat))
 
 
 def _agreeing(matches: DataFrame, repeat: Repeat) -> DataFrame:
@@ -227,7 +242,7 @@ def _with_words(candidates: DataFrame, corpus: Corpus, scratch: Scratch) -> Data
     return (
         fetched.groupBy("key", "source", "shift", "start")
         .agg(gathered("is_own").alias("words"), gathered("NOT is_own").alias("found"))
-        .selectExpr("key", "source", "start", "words", f"slice({padded}, 1, size(words)) AS source_words")
+        .selectExpr("key", "source", "shift", "start", "words", f"slice({padded}, 1, size(words)) AS source_words")
     )
 
 
@@ -244,26 +259,31 @@ def _tiles(texts: DataFrame) -> DataFrame:
 
 def _verify(candidates: DataFrame, repeat: Repeat) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> list:
-        row, start, end = similar_spans(from_lists(batch["words"]), from_lists(batch["source_words"]), repeat)
+        is_own = batch["key"].to_numpy() == batch["source"].to_numpy()
+        room = np.where(is_own, -batch["shift"].to_numpy() - repeat.min_words, repeat.width)
+        row, start, end = similar_spans(from_lists(batch["words"]), from_lists(batch["source_words"]), room, repeat)
         origin = batch["start"].to_numpy()[row]
         return [batch["key"].take(row), batch["source"].take(row), origin + start, origin + end]
 
     return map_slices(candidates, verify, "key bigint, source bigint, start int, end int", by="words", size=2**18)
 
 
-def similar_spans(words: Ragged, source_words: Ragged, repeat: Repeat) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def similar_spans(
+    words: Ragged, source_words: Ragged, room: np.ndarray, repeat: Repeat
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of each repeated passage in rows that lie beside source rows of the same lengths.
 
     A shingle is shared if the source has it in the same place, or as far off as the words that a similar
-    passage may have gained or lost. A passage starts and ends with a shared shingle.
+    passage may have gained or lost, but at most the row's `room` further on, which keeps a text from overlapping
+    itself. A passage starts and ends with a shared shingle.
     """
     own, other = ngrams(words, repeat.shingle_words), ngrams(source_words, repeat.shingle_words)
     rows = own.row_numbers().astype(np.uint64)
     own_shingles, other_shingles = own.values + rows, other.values + rows
-    is_shared = own_shingles == other_shingles
-    for distance in range(1, repeat.width - repeat.min_shared + 1):
-        is_shared[distance:] |= own_shingles[distance:] == other_shingles[:-distance]
-        is_shared[:-distance] |= own_shingles[:-distance] == other_shingles[distance:]
+    is_shared, room = own_shingles == other_shingles, np.repeat(room, own.lengths)
+    for step in range(1, repeat.width - repeat.min_shared + 1):
+        is_shared[step:] |= own_shingles[step:] == other_shingles[:-step]
+        is_shared[:-step] |= (own_shingles[:-step] == other_shingles[step:]) & (room[:-step] >= step)
     return _spans(Ragged(is_shared, own.offsets), repeat)
 
 
@@ -289,7 +309,7 @@ def _stretches(shared: DataFrame, verified: DataFrame, repeat: Repeat) -> DataFr
     A run `is_open` if enough of them occur earlier and yet no verified passage covers it.
     """
     window_ends = shared.selectExpr(
-        "*", "stack(2, pivot - far, 1, pivot - near + 1, -1) AS (at, change)", "key != source AS is_later"
+        "*", "stack(2, pivot - far, 1, pivot - near + 1, -1) AS (at, change)", "key != source OR recurs AS is_later"
     ).selectExpr("key", "at", "signature", "change AS held", "if(is_later, change, 0) AS borrowed")
     passage_ends = verified.selectExpr("key", f"stack(2, start, 1, end - {repeat.min_words - 1}, -1) AS (at, covered)")
     sweep = "OVER (PARTITION BY key ORDER BY at)"
@@ -315,15 +335,16 @@ def _doubtful(stretches: DataFrame, repeat: Repeat, scratch: Scratch) -> DataFra
     sketches = [f"if(0 IN ({chosen}), NULL, xxhash64({chosen}))" for chosen in map(", ".join, choices)]
     sketched = stretches.selectExpr("*", f"explode(array({', '.join(sketches)})) AS sketch").drop("signatures")
     sketched = sketched.where("sketch IS NOT NULL")
-    holders = sketched.groupBy("sketch").agg(F.expr("min(key) < max(if(is_open, key, NULL)) AS is_doubtful"))
-    wanted, count = scratch.measure(holders.where("is_doubtful").select("sketch"))
-    doubtful = skew_join(narrow_to_keys(sketched, wanted, count), wanted, ["sketch"])
+    across = "min(key) < max(if(is_open, key, NULL))"
+    within = f"min(at) + {repeat.min_shared} < max(if(is_open, at + length, NULL)) AND count(*) > 1"
+    holders = sketched.groupBy("sketch").agg(F.expr(f"{across} OR {within} AS is_doubtful"))
+    doubtful = lookup(sketched, scratch.write(holders.where("is_doubtful").select("sketch")), ["sketch"])
     runs = doubtful.groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("runs"))
     return runs.selectExpr("key", "runs.at AS starts", "runs.length AS lengths")
 
 
 def _shingles(doubtful: DataFrame, corpus: Corpus, repeat: Repeat) -> DataFrame:
-    """Each `shingle` in and around the doubtful stretches, with its `place`."""
+    """Each `shingle` in and around the doubtful stretches, its `place`, and the `gap` since its first in the text."""
 
     def pick(batch: pa.RecordBatch) -> list:
         shingles, runs = ngrams(word_hashes(batch["text"]), repeat.shingle_words), from_lists(batch["starts"])
@@ -332,17 +353,19 @@ def _shingles(doubtful: DataFrame, corpus: Corpus, repeat: Repeat) -> DataFrame:
         ends = low + runs.values + from_lists(batch["lengths"]).values + repeat.width + repeat.min_words
         at = np.flatnonzero(_covered(np.maximum(starts, low), np.minimum(ends, high), len(shingles.values)))
         row = shingles.rows_at(at)
-        return [batch["key"].take(row), at - shingles.offsets[row], shingles.values[at].view(np.int64)]
+        place, shingle = at - shingles.offsets[row], shingles.values[at].view(np.int64)
+        return [batch["key"].take(row), place, shingle, place - place[_first_in_row(shingle, row)]]
 
     texts = corpus.texts_of(doubtful.select("key")).join(doubtful, "key")
-    return map_slices(texts, pick, "key bigint, place int, shingle bigint")
+    return map_slices(texts, pick, "key bigint, place int, shingle bigint, gap int")
 
 
-def _held(shingles: DataFrame) -> DataFrame:
-    """The shingles that recur, each with its number of `holders` and whether it `is_later` than the first."""
+def _held(shingles: DataFrame, repeat: Repeat) -> DataFrame:
+    """The shingles that recur, with their number of `holders`. One `is_first`; one that can repeat it `is_later`."""
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("first"))
     held = skew_join(shingles, counts.where("holders > 1"), ["shingle"])
-    return held.selectExpr("key", "place", "shingle", "holders", "key != first AS is_later")
+    order = "key = first AND gap = 0 AS is_first", f"key != first OR gap >= {repeat.min_words} AS is_later"
+    return held.selectExpr("key", "place", "shingle", "holders", *order)
 
 
 def _with_other_holders(
@@ -358,11 +381,12 @@ def _with_other_holders(
         probes, count = scratch.measure(_probes(later, verified, repeat))
         if not count:
             return verified
-        holders = narrow_to_keys(held, probes.select("shingle"), count)
+        wanted = probes.selectExpr("explode(array(shingle, companion)) AS shingle").distinct()
+        holders = scratch.write(narrow_to_keys(held, wanted, 2 * count))
         candidates = scratch.write(_probed(probes, holders, tried, repeat))
         verified = verified.unionByName(scratch.write(_verify(_with_words(candidates, corpus, scratch), repeat)))
         unsettled, count = scratch.measure(probes.where(f"holders > {tried}").select("key").distinct())
-        scratch.release(probes, candidates)
+        scratch.release(probes, holders, candidates)
         if not count:
             return verified
         later = held.where("is_later").join(broadcast_if_small(unsettled, count), "key", "left_semi")
@@ -370,28 +394,58 @@ def _with_other_holders(
 
 
 def _probes(later: DataFrame, verified: DataFrame, repeat: Repeat) -> DataFrame:
+    """Each probe's `place`, `shingle` and `holders`, and the `companion` that a source must have beside it, or 0."""
+
     def choose(batch: pa.RecordBatch) -> list:
-        places, shingles, holders, starts, ends = map(from_lists, batch.columns[1:])
-        documents = zip(places.rows(), holders.rows(), starts.rows(), ends.rows())
-        at = np.flatnonzero(np.concatenate([_is_probe(*document, repeat) for document in documents]))
-        return [batch["key"].take(places.rows_at(at)), places.values[at], shingles.values[at], holders.values[at]]
+        places, shingles, holders, *_ = columns = [from_lists(column) for column in batch.columns[1:]]
+        chosen = [_probes_of(*document, repeat) for document in zip(*(column.rows() for column in columns))]
+        at, companion = np.hstack([found + [[offset], [0]] for found, offset in zip(chosen, places.offsets)])
+        return [batch["key"].take(places.rows_at(at)), *(c.values[at] for c in (places, shingles, holders)), companion]
 
     seen = later.groupBy("key").agg(F.collect_list(F.struct("place", "shingle", "holders")).alias("seen"))
     cut = verified.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cut"))
     rows = seen.where(f"size(seen) >= {repeat.min_shared}").join(cut, "key", "left")
     rows = rows.select("key", "seen.place", "seen.shingle", "seen.holders", "cut.start", "cut.end")
-    return map_slices(rows, choose, "key bigint, place int, shingle bigint, holders bigint", by="place", size=2**18)
+    schema = "key bigint, place int, shingle bigint, holders bigint, companion bigint"
+    return map_slices(rows, choose, schema, by="place", size=2**18)
 
 
-def _is_probe(
-    places: np.ndarray, holders: np.ndarray, starts: np.ndarray, ends: np.ndarray, repeat: Repeat
+def _probes_of(
+    places: np.ndarray, shingles: np.ndarray, holders: np.ndarray, starts: np.ndarray, ends: np.ndarray, repeat: Repeat
 ) -> np.ndarray:
-    """Of a document's shingles that occur earlier, mark rare ones until the rest could add no word to what is cut."""
-    size = places.max() + repeat.min_words
-    is_cut, is_left = _covered(starts, ends, size), _covered(places, places + 1, size)
+    """The index and companion of each probe, given a document's shingles that occur earlier and what is cut.
+
+    A run of one word fits every other run of it at every alignment. Unless it makes a passage by itself, a source
+    must also share a shingle next to it. Those then probe in its stead, with the run's shingle as their companion.
+    """
+    size, reach = places.max() + repeat.min_words, 2 * (repeat.width - repeat.min_shared) + 1
+    is_cut, in_order = _covered(starts, ends, size), shingles[np.argsort(places)]
+    is_probe, found = _is_probe(places, holders, is_cut, repeat), []
+    for shingle in np.intersect1d(in_order[1:][np.diff(in_order) == 0], shingles[is_probe]):
+        in_run = shingles == shingle
+        run, probing = places[in_run], places[in_run & is_probe]
+        if not len(_gained(_covered(run, run + 1, size), is_cut, repeat)):
+            is_next = _covered(run - reach, run + reach + 1, size)
+            is_next &= _covered(probing - 3 * repeat.min_words, probing + 3 * repeat.min_words, size)
+            beside = np.flatnonzero(is_next[places] & ~in_run)
+            found.append([beside, np.full(len(beside), shingle)])
+            is_probe &= ~in_run
+    alone = np.flatnonzero(is_probe)
+    return np.hstack([[alone, np.zeros_like(alone)], *found])
+
+
+def _gained(is_shared: np.ndarray, is_cut: np.ndarray, repeat: Repeat) -> np.ndarray:
+    """The words that a source with the marked shingles would add to those that are cut."""
+    _, starts, ends = _spans(from_lengths(is_shared, np.array([len(is_shared)])), repeat)
+    return np.flatnonzero(_covered(starts, ends, len(is_cut)) & ~is_cut)
+
+
+def _is_probe(places: np.ndarray, holders: np.ndarray, is_cut: np.ndarray, repeat: Repeat) -> np.ndarray:
+    """Mark rare shingles until the rest could add no word to what is cut."""
+    size = len(is_cut)
+    is_left = _covered(places, places + 1, size)
     while True:
-        _, first, last = _spans(from_lengths(is_left, np.array([size])), repeat)
-        words = np.flatnonzero(_covered(first, last, size) & ~is_cut)
+        words = _gained(is_left, is_cut, repeat)
         if not len(words):
             return ~is_left[places]
         is_near = (is_left & _covered(words - repeat.min_words, words + repeat.min_words, size))[places]
@@ -409,9 +463,15 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 def _probed(probes: DataFrame, held: DataFrame, tried: int, repeat: Repeat) -> DataFrame:
     """Candidates from each probe's first holder and about `tried` others, or from all if it has no more."""
     lot = f"pmod(xxhash64(key, place div {repeat.min_words}), {2**40}) / {2**40}"
-    drawn = held.where(f"NOT is_later OR {lot} * holders < {tried}")
-    pairs = skew_join(probes, drawn.selectExpr("shingle", "key AS source", "place AS origin"), ["shingle"])
-    pairs = pairs.selectExpr("key", "source", "origin - place AS shift", "place").where("source < key")
+    drawn = held.where(f"is_first OR {lot} * holders < {tried}")
+    reach = 4 * (repeat.width - repeat.min_shared) + 1
+    runs = skew_join(held, probes.selectExpr("companion AS shingle").distinct(), ["shingle"], "left_semi")
+    around = f"explode(sequence(place div {reach} - 1, place div {reach} + 1)) AS block"
+    runs = runs.selectExpr("key", "shingle AS companion", around).distinct()
+    drawn = drawn.selectExpr("key", f"place div {reach} AS block", "shingle", "place AS origin")
+    drawn = drawn.selectExpr("*", "0L AS companion").unionByName(drawn.join(runs, ["key", "block"]))
+    pairs = skew_join(probes, drawn.withColumnRenamed("key", "source"), ["shingle", "companion"])
+    pairs = pairs.selectExpr("key", "source", "origin - place AS shift", "place").where(_is_earlier(repeat))
     margin = 3 * repeat.min_words
     return pairs.groupBy("key", "source", "shift").agg(
         F.expr(f"greatest(min(place) - {margin}, 0) AS start"), F.expr(f"max(place) + {margin} AS end")

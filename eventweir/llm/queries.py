@@ -92,7 +92,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier one has, and what was cut."""
+    """Every document without the passages of 50 words or more that occur earlier, and what was cut."""
     return cut_repeated_passages(read_table(spark, data_dir, "documents"))
 
 

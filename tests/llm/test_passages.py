@@ -34,14 +34,17 @@ def assert_complete_and_sound(texts: dict[int, str | None], passages: list[tuple
     listed = {(doc_id, place) for doc_id, start, end, _ in passages for place in range(start, end)}
     for doc_id, own in words.items():
         runs = runs_of(own, repeat.min_words)
-        for start in (start for start, run in enumerate(runs) if run in seen):
+        firsts = {run: start for start, run in reversed(list(enumerate(runs)))}
+        for start in (n for n, run in enumerate(runs) if run in seen or firsts[run] + repeat.min_words <= n):
             assert all((doc_id, start + step) in listed for step in range(repeat.min_words))
         seen.update(runs)
 
     for doc_id, start, end, sources in passages:
-        assert end - start >= repeat.min_words and max(sources) < doc_id
-        known = {shingle for source in sources for shingle in runs_of(words[source], repeat.shingle_words)}
-        is_shared = [shingle in known for shingle in runs_of(words[doc_id], repeat.shingle_words)]
+        assert end - start >= repeat.min_words and max(sources) <= doc_id
+        known = {run for source in set(sources) - {doc_id} for run in runs_of(words[source], repeat.shingle_words)}
+        own = runs_of(words[doc_id], repeat.shingle_words)
+        firsts = {shingle: n for n, shingle in reversed(list(enumerate(own))) if doc_id in sources}
+        is_shared = [run in known or firsts.get(run, n) + repeat.min_words <= n for n, run in enumerate(own)]
         similar = np.flatnonzero(np.convolve(is_shared, np.ones(repeat.width), "valid") >= repeat.min_shared)
         assert set(range(start, end)) <= {first + step for first in similar for step in range(repeat.min_words)}
 
@@ -53,10 +56,21 @@ def test_only_later_occurrences_of_long_enough_passages_are_cut(spark):
     texts = [f"{a} {passage} {b} {short}", f" {c}\t{shouted} \n{d}", passage, short, f"{a} " * 4, *AWKWARD_TEXTS]
     rows = sorted(rows_of(cut_repeated_passages(documents(spark, texts)).drop("passages")))
     untouched = [(n, 0, [], text) for n, text in enumerate(texts)]
-    assert rows == [untouched[0], (1, 50, [0], f" {c}\t{d}"), (2, 50, [0], ""), *untouched[3:]]
+    cut = {1: (1, 50, [0], f" {c}\t{d}"), 2: (2, 50, [0], ""), 4: (4, 60, [4], f"{a} " * 2)}
+    assert rows == [cut.get(row[0], row) for row in untouched]
     assert sorted(rows_of(drop_repeated_passages(documents(spark, texts)))) == [(r[0], r[3]) for r in rows if r[0] != 2]
 
 
+def test_a_passage_that_recurs_within_one_document_stays_only_in_its_first_place(spark):
+    author = Author(26)
+    words, other = author.words(60), author.words(90)
+    thrice = words + author.words(10) + words + author.words(10) + words
+    edited = other + author.words(10) + other[:45] + author.words(1) + other[46:]
+    texts = [" ".join(thrice), " ".join(edited), "la " * 99, "do " * 100, "re " * 3_000]
+    expected = [(0, 70, 130, [0]), (0, 140, 200, [0]), (1, 100, 190, [1]), (3, 50, 100, [3]), (4, 50, 3_000, [4])]
+    assert sorted(rows_of(repeated_passages(documents(spark, texts)))) == expected
+
+
 def test_passages_with_a_changed_added_or_lost_word_are_found(spark):
     author, texts = Author(10), []
     for n in range(90):
@@ -121,6 +135,14 @@ def test_no_near_repeat_hides_behind_partial_copies_and_frequent_phrases(spark):
     assert len(assert_all_near_repeats_are_found(spark, texts)) == 30 * 60
 
 
+def test_no_repeat_hides_among_runs_of_one_word(spark):
+    author = Author(30)
+    words = author.words(5)
+    # The stuttering texts are made up for the test.
+    texts = ["".join(f"{word} " * author.randint(15, 60) for word in author.sample(words, 3)) for _ in range(40)]
+    assert_complete_and_sound(dict(enumerate(texts)), rows_of(repeated_passages(documents(spark, texts))), Repeat())
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_that_many_quote(spark):
     author = Author(12)
     passage = author.text(60)
