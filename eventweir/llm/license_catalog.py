@@ -37,7 +37,10 @@ _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 
 def common_licenses(spark: SparkSession) -> DataFrame:
-    """Short licences and standard headers in full, with and without a title, and one-sentence notices."""
+    """Licences and standard headers in full, and one-sentence notices.
+
+    Short texts come with and without a title. Long ones have their own, and come with and without their appendix.
+    """
     names = _literal_table(spark, list(_names()))
     openings = F.explode(F.split(F.lit("|".join(map(" ".join, product(_SUBJECTS, _VERBS, _LINKS)))), r"\|"))
     notices = names.withColumn("opening", openings).withColumn("ending", F.explode(F.lit(list(_ENDINGS))))
@@ -65,7 +68,11 @@ def _names() -> Iterator[tuple[str, str]]:
 
 def _full_texts() -> Iterator[tuple[str, str]]:
     for path in sorted(LICENSE_TEXTS.glob("*.txt")):
-        name, text = path.stem, path.read_text(encoding="utf-8")
+        name, text = path.stem.removesuffix(".full"), path.read_text(encoding="utf-8")
+        if name != path.stem:
+            terms, closing, _ = text.partition("END OF TERMS AND CONDITIONS")
+            yield from ((name, variant) for variant in dict.fromkeys([text, terms + closing, terms]))
+            continue
         for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):
             yield name, f"{title}\n\n{text}"
 

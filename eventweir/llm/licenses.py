@@ -46,14 +46,16 @@ _COPYRIGHT = r"(?:(?:portions\h+)?copyright[\h:]*(?:\(c\)|©|\d{4}|[<\[{])|(?<=\
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h+\p{L})"
 _IGNORED = rf"(?md)^(?:{_MARKS}*+(?:{_COPYRIGHT}|{_LIST_NUMBER})|[^\p{{L}}\p{{N}}\n©]*+©.*\n?)"
 _RESERVATION = "allrightsreserved"
+_OPENING_CHARS = 32
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """For every row: `doc_id`, the `digest` of its canonical text, and what was recognized.
 
-    The entire text is looked up, and so is each entire paragraph and line, which finds a notice inside a longer
-    document. `whole_text_license` is the licence that the text as a whole is, the least id if several have that
-    text, or null. `licenses` holds all that were found, sorted. An empty or null text has none.
+    The entire text is looked up, and so is each entire line, paragraph and run of consecutive paragraphs, which
+    finds a notice or licence inside a longer document. `whole_text_license` is the licence that the text as a whole
+    is, the least id if several have that text, or null. `licenses` holds all that were found, sorted. An empty or
+    null text has none.
 
     Args:
         known: The `license` and `text` to look for, by default `common_licenses`. Rows without either are ignored.
@@ -61,11 +63,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     corpus = Corpus(docs)
     table = _digest_table(common_licenses(docs.sparkSession) if known is None else known)
     texts = corpus.texts.select("key", canonical_lines(F.col("text")).alias("text"))
-    paragraphs = F.when(F.contains("text", F.lit("\n\n")), F.split("text", "\n\n+")).otherwise(F.array())
-    units = texts.select("key", F.posexplode(F.concat(F.array("text"), paragraphs, F.split("text", "\n"))))
-    units = units.select("key", (F.col("pos") == 0).alias("is_whole"), _digest(F.col("col")))
+    units = _units(texts, table).select("key", "is_whole", _digest(F.col("unit")))
 
-    found = units.join(broadcast_if_small(table), "digest", "left").where("is_whole OR ids IS NOT NULL")
+    found = units.join(broadcast_if_small(table.select("digest", "ids")), "digest", "left").where("is_whole OR ids IS NOT NULL")
     summary = found.groupBy("key").agg(
         F.expr("max(digest) FILTER (WHERE is_whole) AS digest"),
         F.expr("min(array_min(ids)) FILTER (WHERE is_whole) AS whole_text_license"),
@@ -83,13 +83,43 @@ def canonical_lines(text: Column) -> Column:
     return text
 
 
-def _digest(lines: Column) -> Column:
+def _units(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """Each `unit` of the canonical texts to look up.
+
+    A run of paragraphs can only equal a known text with its opening and its length, so no other is put together.
+    """
+    shortest = min(table.agg(F.min("length")).first()[0] or 1, _OPENING_CHARS)
+    reserved = f"'{_RESERVATION}' || opening, length + {len(_RESERVATION)}"
+    openings = table.selectExpr(f"stack(2, opening, length, {reserved}) AS (opening, length)")
+    openings = openings.groupBy(F.substring("opening", 1, shortest).alias("opening"))
+    openings = materialize(openings.agg(F.collect_set("length").alias("lengths")))
+
+    unwrapped = F.array_remove(F.split(F.regexp_replace("text", "\n(?<!\n\n)(?!\n)", ""), "\n"), "")
+    texts = texts.withColumn("paragraphs", F.when(F.contains("text", F.lit("\n\n")), unwrapped).otherwise(F.array()))
+    units = F.posexplode(F.concat(F.array("text"), "paragraphs", F.split("text", "\n")))
+    opening = F.expr(f"left(array_join(slice(paragraphs, pos, {shortest}), ''), {shortest})")
+    opening = F.when(F.expr("0 < pos AND pos < size(paragraphs)"), opening)
+    parts = texts.select("key", "paragraphs", units).withColumn("opening", opening)
+    parts = parts.join(broadcast_if_small(openings), "opening", "left").selectExpr(
+        "key", "pos", "col", "lengths", "if(lengths IS NULL, NULL, slice(paragraphs, pos, array_max(lengths))) AS rest"
+    )
+    fitting = "filter(lengths, n -> aggregate(rest, 0, (chars, p) -> if(chars < n, chars + length(p), chars)) = n)"
+    runs = f"transform({fitting}, n -> left(array_join(slice(rest, 1, n), ''), n))"
+    return parts.selectExpr("key", "pos = 0 AS is_whole", f"explode(array(col) || coalesce({runs}, array())) AS unit")
+
+
+def _joined(lines: Column) -> Column:
     """A reservation of rights in front of other terms belongs to the copyright line, and is dropped like it."""
-    joined = F.regexp_replace(F.replace(lines, F.lit("\n")), f"^{_RESERVATION}(?=.)", "")
-    return F.sha2(joined, 256).alias("digest")
+    return F.regexp_replace(F.replace(lines, F.lit("\n")), f"^{_RESERVATION}(?=.)", "")
+
+
+def _digest(lines: Column) -> Column:
+    return F.sha2(_joined(lines), 256).alias("digest")
 
 
 def _digest_table(known: DataFrame) -> DataFrame:
     texts = known.where("license IS NOT NULL").select("license", canonical_lines(whole_text()).alias("text"))
-    digests = texts.where(F.col("text").rlike(r"[^\n]")).select("license", _digest(F.col("text")))
-    return materialize(digests.groupBy("digest").agg(F.collect_set("license").alias("ids")))
+    joined = _joined(F.col("text"))
+    shape = F.substring(joined, 1, _OPENING_CHARS).alias("opening"), F.length(joined).alias("length")
+    digests = texts.where(F.col("text").rlike(r"[^\n]")).select("license", _digest(F.col("text")), *shape)
+    return materialize(digests.groupBy("digest", "opening", "length").agg(F.collect_set("license").alias("ids")))

@@ -50,6 +50,22 @@ def test_notices_are_found_anywhere_in_a_very_long_text(spark):
     assert scan(spark, [text]) == [(None, ["CC-BY-SA-4.0", "MIT"])]
 
 
+def test_long_licences_are_known_in_full(spark):
+    names = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0".split()
+    texts = [(LICENSE_TEXTS / f"{name}.full.txt").read_text() for name in names]
+    without_appendix = texts[0].partition("APPENDIX: How")[0]
+    assert [row[0] for row in scan(spark, [*texts, without_appendix])] == [*names, "Apache-2.0"]
+
+
+def test_licences_of_several_paragraphs_are_found_inside_a_longer_text(spark):
+    header, gpl = ((LICENSE_TEXTS / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0.full"))
+    prose, with_holder = Author(29).prose(5), f"Copyright 2001 Example Works.\nAll rights reserved.\n{BSD}"
+    inserts = [MIT, MIT.replace("\n", "\n\n"), textwrap.indent(header, "# "), gpl, with_holder]
+    inserts += [MIT.replace("shall be", "shall not be"), f"{MIT.strip()} Except in Ruritania."]
+    expected = [["MIT"], ["MIT"], ["Apache-2.0"], ["GPL-3.0"], ["BSD-3-Clause", ALL_RIGHTS_RESERVED], [], []]
+    assert scan(spark, [f"{prose}\n\n{insert}\n\n{prose}" for insert in inserts]) == [(None, ids) for ids in expected]
+
+
 def test_a_catalog_of_ones_own(spark, tmp_path):
     (tmp_path / "Sharing-1.0.txt").write_text("Share it whilst you may.\n")
     more = [("Alias", "share it while you may"), (None, "one"), ("Blank", " "), ("Null", None)]
