@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.batches import map_column, map_slices, whole_text
 from eventweir.llm.corpus import Corpus
+from eventweir.llm.phrases import PhraseIndex
 from eventweir.llm.qgram_filter import PatternIndex, Q
 from eventweir.operators.joins import skew_join
 from eventweir.operators.records import union_all
@@ -39,7 +40,7 @@ class Leak:
         edit_percent: The edits allowed in a segment or window, as a share of its characters. A document that has
             a whole item within that share has at least one of its segments within it.
         segment_chars: A longer item is cut into equal segments of at most this length.
-        min_chars: A shorter item, such as an empty or null one, is too common a phrase to prove anything.
+        min_chars: A shorter item counts only verbatim and at word boundaries. An empty or null one never does.
         quote_chars: So many characters in a row of an item are a quote, wherever in it they start.
     """
 
@@ -107,7 +108,7 @@ def normalize(text: str) -> str:
 
 def segments_of(item: str, leak: Leak) -> list[str]:
     text = normalize(item)
-    parts = math.ceil(len(text) / leak.segment_chars) if len(text) >= leak.min_chars else 0
+    parts = math.ceil(len(text) / leak.segment_chars)
     return [text[len(text) * part // parts : len(text) * (part + 1) // parts] for part in range(parts)]
 
 
@@ -120,7 +121,7 @@ def _excerpts_of(item: str, leak: Leak) -> list[str]:
 def _segments(benchmark: DataFrame, leak: Leak) -> DataFrame:
     """`item_id`, its `n_segments`, and the `text` and hash of each `segment` that `is_whole`, or else an excerpt.
 
-    A document must have a `window` of so many characters of the text.
+    A document must have a `window` of so many characters of the text. 0 asks for all of it, verbatim.
     """
 
     def cut(batch: pa.RecordBatch) -> list:
@@ -132,7 +133,8 @@ def _segments(benchmark: DataFrame, leak: Leak) -> DataFrame:
     items = map_slices(items, cut, f"item_id {id_type}, segments array<string>, excerpts array<string>")
     parts = items.selectExpr("item_id", "size(segments) AS n_segments", "posexplode(concat(segments, excerpts))")
     parts = parts.selectExpr("item_id", "n_segments", "col AS text", "pos < n_segments AS is_whole")
-    parts = parts.withColumn("window", F.expr(f"if(is_whole, length(text), {leak.quote_chars})"))
+    whole = f"if(length(text) < {leak.min_chars}, 0, length(text))"
+    parts = parts.withColumn("window", F.expr(f"if(is_whole, {whole}, {leak.quote_chars})"))
     return parts.withColumn("segment", F.xxhash64("text", "window"))
 
 
@@ -147,19 +149,31 @@ def _searches(segments: DataFrame, edit_percent: int, size: int, scratch: Scratc
 
 def _search_for(block: Broadcast[list[tuple[int, str, int]]], edit_percent: int) -> _Search:
     # Each task gets its own copy of this list, and indexes the block when its first slice arrives.
-    built: list[tuple[PatternIndex, np.ndarray]] = []
+    built: list[tuple[PatternIndex | PhraseIndex, np.ndarray]] = []
 
     def search(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not built:
-            hashes, patterns, windows = map(list, zip(*block.value))
-            built.append((PatternIndex(patterns, edit_percent, windows), np.array(hashes)))
-        index, names = built[0]
-        row, pattern, edits = index.search([normalize(text) for text in texts.to_pylist()])
-        return row, names[pattern], edits
+            built.extend(_indexes(block.value, edit_percent))
+        normalized, found = [normalize(text) for text in texts.to_pylist()], []
+        for index, names in built:
+            row, pattern, edits = index.search(normalized)
+            found.append(np.stack([row, names[pattern], edits]))
+        return tuple(np.hstack(found))
 
     return search
 
 
+def _indexes(
+    block: list[tuple[int, str, int]], edit_percent: int
+) -> Iterator[tuple[PatternIndex | PhraseIndex, np.ndarray]]:
+    """An index for the long segments and one for the short, if there are any, each with the segments' hashes."""
+    if long := [(name, text, window) for name, text, window in block if window]:
+        names, patterns, windows = map(list, zip(*long))
+        yield PatternIndex(patterns, edit_percent, windows), np.array(names)
+    if short := {name: text for name, text, window in block if not window}:
+        yield PhraseIndex(list(short.values())), np.array(list(short))
+
+
 def _matches(texts: DataFrame, search: _Search) -> DataFrame:
     def find(batch: pa.RecordBatch) -> list:
         row, segment, edits = search(batch["text"])

@@ -71,7 +71,7 @@ def test_quotes_are_found_through_case_spacing_typos_and_cuts(spark, block_segme
     ]
     leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, benchmark), block_segments=block_segments)
     found = [[leak[:3] for leak in row.leaks] for row in leaks.orderBy("doc_id").collect()]
-    partial = [(1, 1, 0), (5, 1, 0)]
+    partial = [(1, 1, 0), (3, 1, 1), (5, 1, 0)]
     assert found == [[(1, 1, 1), (5, 1, 1)], [(2, 3, 3)], [(2, 3, 1)], partial, *[[]] * (len(texts) - 4)]
 
 
@@ -101,6 +101,17 @@ def test_a_quote_from_the_middle_of_an_item_is_found(spark):
     assert rows_of(drop_contaminated(docs, benchmark).select("doc_id")) == [(0,)]
 
 
+def test_short_items_are_found_verbatim_and_at_word_boundaries(spark):
+    # The questions and their altered forms are made up for the test.
+    benchmark = frame(spark, BENCHMARK, [(1, "Who built Zorn?"), (2, "谁建了那座桥"), (3, "ox"), (4, " "), (5, None)])
+    quoting = ["(WHO  built\nZorn?)", "请问谁建了那座桥呢", "an ox, an ox", "ox"]
+    clean = ["who built Zarn?", "box oxen oxé", "o", "x", "", None]
+    docs = documents(spark, quoting + clean)
+    found = [[tuple(leak) for leak in row.leaks] for row in find_leaks(docs, benchmark).orderBy("doc_id").collect()]
+    assert found == [[(item_id, 1, 1, 0)] for item_id in (1, 2, 3, 3)] + [[]] * len(clean)
+    assert [row.text for row in drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == clean
+
+
 def test_the_filter_drops_only_documents_that_quote(spark):
     author = Author(19)
     texts = [author.prose(5) for _ in range(5)]
