@@ -30,6 +30,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return skew_join(rows, table, keys, how)
 
 
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not in `table`, which has each key once. Nothing passes through the driver.
+
+    Left to itself, Spark broadcasts a small `table`, in a stream once for every batch. It would also move an
+    anti join ahead of an aggregation of `rows`, whose copies would then reach the shuffle uncombined.
+    """
+    held = table.select(*keys, F.lit(True).alias("_held")).hint("merge")
+    return rows.join(held, list(keys), "left").where("_held IS NULL").select(*rows.columns)
+
+
 def narrow_to_keys(table: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Thin out a large table in its scan, ahead of a shuffle in which only the rows with the given keys matter.
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.functions.clock import HOUR, micros_between, shifted
 from eventweir.operators.decode import decode
-from eventweir.operators.joins import narrow_to_keys, skew_join
+from eventweir.operators.joins import narrow_to_keys, skew_join, without_keys
 from eventweir.operators.records import ARRIVAL, valid_rows
 from eventweir.sources.store import TableStore, Transaction
 from eventweir.sources.tables import Table
@@ -90,11 +90,8 @@ def _raise_timeouts(changed: DataFrame, transaction: Transaction) -> None:
         # A deadline before the old clock was settled by an earlier batch.
         unsettled = then.isNull() | (F.col("deadline") >= then)
         unanswered = "session_id IS NOT NULL AND (first_logout_ts IS NULL OR first_logout_ts > deadline)"
-        watched = (
-            waiting.where("session_id IS NOT NULL")
-            .join(changed, "session_id", "left_anti")
-            .unionByName(changed.where(unanswered).where(unsettled).select(*TIMEOUTS.columns))
-        )
+        untouched = without_keys(waiting.where("session_id IS NOT NULL"), changed, ["session_id"])
+        watched = untouched.unionByName(changed.where(unanswered).where(unsettled).select(*TIMEOUTS.columns))
         clock = changed.sparkSession.range(0, 1, numPartitions=1).select(now.alias("deadline"))
         still_waiting = watched.where(F.col("deadline") >= now).unionByName(clock, allowMissingColumns=True)
         transaction.clear(_WAITING)
