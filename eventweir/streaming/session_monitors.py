@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.functions.clock import HOUR, micros_between, shifted
 from eventweir.operators.decode import decode
-from eventweir.operators.joins import narrow_to_keys, skew_join, without_keys
+from eventweir.operators.joins import screen_by_keys, skew_join, without_keys
 from eventweir.operators.records import ARRIVAL, valid_rows
 from eventweir.sources.store import TableStore, Transaction
 from eventweir.sources.tables import Table
@@ -107,7 +107,7 @@ def start_enriching_logouts(log: DataFrame, store: TableStore, sessions: DataFra
 
     def write(logouts: DataFrame, transaction: Transaction) -> None:
         with cached(logouts):
-            needed = narrow_to_keys(sessions, logouts.select("session_id"), logouts.count())
+            needed = screen_by_keys(sessions, logouts.select("session_id"), logouts.count()).hint("merge")
             transaction.write(ENRICHED_LOGOUTS, skew_join(logouts, needed, ["session_id"], "left"))
 
     columns = ("partition_no", "log_offset", "session_id", "event_time AS logout_time")
