@@ -98,6 +98,15 @@ def test_a_stream_s_compaction_leaves_large_segments_alone(store, monkeypatch):
     assert content(store, KEYED) == [("k0", 4), ("k1", 1), ("k2", 1), ("k3", 1)]
 
 
+def test_the_folders_of_a_segment_do_not_grow_with_the_broker_s_partitions(spark, store):
+    table = Table("positions", "partition_no bigint, log_offset bigint", offsets_within=("partition_no",))
+    positions = [(partition, offset) for partition in range(70) for offset in range(100)]
+    write(store, table, *positions)
+    folders = {path.rpartition("/")[0] for path in store.read(table).inputFiles()}
+    assert len(folders) <= int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
+    assert content(store, table) == positions
+
+
 def test_an_adopted_table_is_extended_but_never_touched(spark, store, tmp_path):
     source = tmp_path / "source"
     frame(spark, KEYED.schema, [("a", 1), ("b", 1)]).write.parquet(str(source))
