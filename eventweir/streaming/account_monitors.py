@@ -100,7 +100,7 @@ def _update_visits(logins: DataFrame, transaction: Transaction) -> None:
         if not (time_range := _time_range(sightings)):
             return
         was_open, stays_open = (F.col("visit_end") >= shifted(time, -VISIT_GAP) for time in time_range)
-        open_visits = transaction.read(VISITS, was_open)
+        open_visits = transaction.read_few(VISITS, was_open)
         oldest_open = open_visits.selectExpr("min(visit_start)").scalar()
         known = transaction.read(_VISIT_SESSIONS, F.col("visit_start") >= oldest_open)
         totals = ["visit_end", "visit_logins", "known_sessions"]
