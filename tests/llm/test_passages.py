@@ -13,6 +13,7 @@ from eventweir.llm import queries
 from eventweir.llm.compact_windows import compact_windows
 from eventweir.llm.passages import Repeat, cut_repeated_passages, drop_repeated_passages, repeated_passages
 from eventweir.llm.ragged import from_lengths
+from eventweir.workspace import Scratch
 from tests.llm.texts import AWKWARD_TEXTS, Author, documents, read_texts, runs_of, words_of
 from tests.support import rows_of
 
@@ -135,6 +136,23 @@ def test_no_near_repeat_hides_behind_partial_copies_and_frequent_phrases(spark):
     assert len(assert_all_near_repeats_are_found(spark, texts)) == 30 * 60
 
 
+def test_further_passes_do_not_gather_a_document_s_shingles_again(spark, monkeypatch, capsys):
+    author, write = Author(31), Scratch.write
+    words = author.words(60)
+
+    def explaining(scratch, rows):
+        rows.explain()
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "write", explaining)
+    parts = [*[words[:45], words[15:]] * 12, words, words[:30] + author.words(1) + words[31:]]
+    texts = [" ".join(author.words(30) + part + author.words(30)) for part in parts]
+    assert len(assert_all_near_repeats_are_found(spark, texts)) == 60
+    plans = capsys.readouterr().out
+    passes = plans.count("partial_collect_set(struct(start")
+    assert passes > 1 and plans.count("partial_collect_list(struct(place") == 1
+
+
 def test_no_repeat_hides_among_runs_of_one_word(spark):
     author = Author(30)
     words = author.words(5)
