@@ -174,3 +174,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_reading_state_that_outgrew_its_first_batch_broadcasts_no_keys(spark, store, plan_of):
+    table = state_table(LOGIN)
+    batches = [[(n, "a", at(hour), f"s{n}", at(), None) for n in range(hour, hour + 3)] for hour in (1, 2, 3)]
+    for logins in batches:
+        with store.transaction() as transaction:
+            transaction.write(table, frame(spark, table.schema, logins))
+    newest = [batches[0][0], batches[1][0], *batches[2]]
+    assert "Broadcast" not in plan_of(store.read(table))
+    assert_same_rows(rows_of(store.read(table)), newest)
+    store.compact(table, whole=True)
+    assert_same_rows(rows_of(store.read(table)), newest)
