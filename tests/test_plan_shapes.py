@@ -187,3 +187,11 @@ def test_reading_state_that_outgrew_its_first_batch_broadcasts_no_keys(spark, st
     assert_same_rows(rows_of(store.read(table)), newest)
     store.compact(table, whole=True)
     assert_same_rows(rows_of(store.read(table)), newest)
+
+
+def test_committed_offsets_are_broadcast_under_an_integer_key(spark, plan_of):
+    log = frame(spark, LOG_SCHEMA, [(topic, 0, n, at(), None) for topic in ("LogIn", "LogOut", "New") for n in (1, 2)])
+    pending = offsets.starting_at(log, {("LogIn", 0): 2, ("LogOut", 0): 1})
+    assert re.search(r"BroadcastHashJoin \[partition_no#\d+L\]", plan_of(pending))
+    expected = [("LogIn", 2, 2), ("LogOut", 1, 1), ("LogOut", 2, 1), ("New", 1, None), ("New", 2, None)]
+    assert_same_rows(rows_of(pending.select("topic", "log_offset", "committed_offset")), expected)
