@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -153,6 +153,32 @@ def test_further_passes_do_not_gather_a_document_s_shingles_again(spark, monkeyp
     assert passes > 1 and plans.count("partial_collect_list(struct(place") == 1
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[tuple[set[str], list]]:
+    """The column names and rows of every intermediate table, in the order of writing."""
+    tables, write = [], Scratch.write
+
+    def recording(scratch, rows):
+        table = write(scratch, rows)
+        tables.append((set(table.columns), table.collect()))
+        return table
+
+    monkeypatch.setattr(Scratch, "write", recording)
+    return tables
+
+
+def test_a_pass_fetches_only_the_holders_that_it_tries(spark, written):
+    author = Author(31)
+    words = author.words(60)
+    parts = [*[words[:45], words[15:]] * 60, words, words[:30] + author.words(1) + words[31:]]
+    texts = [" ".join(author.words(30) + part + author.words(30)) for part in parts]
+    assert len(assert_all_near_repeats_are_found(spark, texts)) == 60
+    first_probes = next(n for n, (columns, _) in enumerate(written) if "companion" in columns)
+    (_, probes), (_, holders) = written[first_probes : first_probes + 2]
+    assert max(probe.holders for probe in probes) > 60
+    assert max(Counter(holder.shingle for holder in holders).values()) < 15
+
+
 def test_no_repeat_hides_among_runs_of_one_word(spark):
     author = Author(30)
     words = author.words(5)
