@@ -187,6 +187,18 @@ def test_no_repeat_hides_among_runs_of_one_word(spark):
     assert_complete_and_sound(dict(enumerate(texts)), rows_of(repeated_passages(documents(spark, texts))), Repeat())
 
 
+def test_two_runs_of_one_word_are_fetched_once_for_all_their_alignments(spark, written):
+    author = Author(30)
+    words = author.words(5)
+    # The stuttering texts are made up for the test.
+    texts = ["".join(f"{word} " * author.randint(15, 60) for word in author.sample(words, 3)) for _ in range(20)]
+    assert_complete_and_sound(dict(enumerate(texts)), rows_of(repeated_passages(documents(spark, texts))), Repeat())
+    passes = [rows for columns, rows in written if columns & {"shift", "alignments"}]
+    assert len(passes) > 1
+    for candidates in passes:
+        assert len(candidates) == len({(candidate.key, candidate.source) for candidate in candidates})
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_that_many_quote(spark):
     author = Author(12)
     passage = author.text(60)
