@@ -199,6 +199,33 @@ def test_two_runs_of_one_word_are_fetched_once_for_all_their_alignments(spark, w
         assert len(candidates) == len({(candidate.key, candidate.source) for candidate in candidates})
 
 
+def test_a_common_line_after_a_run_of_one_word_does_not_meet_all_its_holders(spark, written):
+    author = Author(32)
+    line, words = author.words(30), author.words(6)
+    # The stuttering texts are made up for the test.
+    texts = [f"{word} " * 1_000 for word in words]
+    texts += [" ".join(author.words(15) + line + author.words(15)) for _ in range(400)]
+    source = len(texts)
+    texts += [" ".join([word] * 40 + author.words(1) + line[1:]) for word in words[:3]]
+    first = len(texts)
+    texts += [" ".join([word] * 60 + line + author.words(15)) for word in words]
+    passages = rows_of(repeated_passages(documents(spark, texts)))
+    assert_complete_and_sound(dict(enumerate(texts)), passages, Repeat())
+    last = sorted(passage for passage in passages if passage[0] >= first)
+    assert [passage[:3] for passage in last] == [(first + n, 0, 90 if n < 3 else 60) for n in range(6)]
+    assert all(source + n in last[n][3] for n in range(3))
+    pairs = {(row.key, row.source) for columns, rows in written if "alignments" in columns for row in rows}
+    assert max(Counter(key for key, _ in pairs).values()) < 100
+
+
+def test_no_table_has_a_row_for_each_window_or_shingle(spark, written):
+    author = Author(33)
+    phrases = [author.words(45) for _ in range(10)]
+    texts = [" ".join(word for phrase in phrases for word in phrase + author.words(60)) for _ in range(20)]
+    assert rows_of(repeated_passages(documents(spark, texts))) == []
+    assert max(len(rows) for _, rows in written) <= len(texts) * len(phrases)
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_that_many_quote(spark):
     author = Author(12)
     passage = author.text(60)
